@@ -10,6 +10,14 @@ from importlib.resources import files
 
 _SELECTS = {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in (files(__package__) / "sql").iterdir()}
 
+# The statements that read other statements in the place of input tables.
+_STAND_INS = {
+    "build_warehouse_from_files": {
+        "left_products": "delivered_left_products",
+        "right_products": "delivered_right_products",
+    },
+}
+
 
 def stated_names() -> list[str]:
     """The names of all statements. Most are named after a job; the others are parts that those share."""
@@ -18,10 +26,11 @@ def stated_names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the input tables, with the statements it builds on as common table expressions."""
+    selects = _SELECTS | {table: _SELECTS[stand_in] for table, stand_in in _STAND_INS.get(name, {}).items()}
     uses, pending = {}, [name]
     while pending:
         current = pending.pop()
-        uses[current] = sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", _SELECTS[current])) & set(_SELECTS))
+        uses[current] = sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", selects[current])) & set(selects))
         pending += [used for used in uses[current] if used not in uses]
-    parts = (f"{part} AS MATERIALIZED (\n{_SELECTS[part]})" for part in TopologicalSorter(uses).static_order())
+    parts = (f"{part} AS MATERIALIZED (\n{selects[part]})" for part in TopologicalSorter(uses).static_order())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
