@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twinshelf.functions.ratios import GAP_PERCENT, MONEY
 from twinshelf.settings import LEFT_CHEAPER, NO_PRICE, PARITY, RIGHT_CHEAPER
 
-DECORATION = "[$, ]"
+DECORATION = "$, "
 NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 PARITY_BAND_PCT = 5
@@ -14,9 +14,11 @@ PARITY_BAND_PCT = 5
 
 def parse_price(text: Column | str) -> Column:
     """The amount in a text like '$1,299.00', to the cent; null if it is no number or does not fit."""
-    number = F.regexp_extract(F.regexp_replace(text, DECORATION, ""), NUMBER, 0)
+    number = text
+    for character in DECORATION:
+        number = F.replace(number, F.lit(character))
     # The decimal cast overflows on extreme exponents, so a double sorts those out first.
-    magnitude = F.abs(number.try_cast("double"))
+    magnitude = F.abs(F.when(number.rlike(NUMBER), number).cast("double"))
     return F.when(magnitude < 1e-3, F.lit(0).cast(MONEY)).when(magnitude < 1e9, number.try_cast(MONEY))
 
 

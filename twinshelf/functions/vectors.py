@@ -11,14 +11,10 @@ from twinshelf.settings import HIGH, LOW, MEDIUM, SIMILARITY_PLACES, VECTOR_WIDT
 def is_usable(vector: Column | str, width: int = VECTOR_WIDTH) -> Column:
     """True for `width` finite numbers that are not all zero; false or null otherwise."""
     infinity = F.lit(float("inf")).cast("float")
-    least, greatest = F.array_min(vector), F.array_max(vector)
-    # No lambda functions, so the check stays in generated code: a search that fails is null if an element is null,
-    # and NaN sorts above infinity.
-    return (
-        (F.size(vector) == width)
-        & F.array_contains(vector, infinity).isNotNull()
-        & F.greatest(greatest, -least).between(float(np.finfo("f").smallest_subnormal), float(np.finfo("f").max))
-    )
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # No lambda functions, so the check stays in generated code. A search that fails is null if an element is null,
+    # the logarithm of zero is null, and NaN sorts above infinity.
+    return (F.size(vector) == width) & ~F.array_contains(vector, infinity) & (F.log(largest) < infinity)
 
 
 def confidence_tier(score: Column, profile: MatchProfile) -> Column:

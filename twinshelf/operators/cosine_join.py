@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from twinshelf.functions.vectors import from_matrix, to_matrix
-from twinshelf.operators.pairs import SideSizes, spread_over_grid, split_buckets
+from twinshelf.operators.pairs import SideSizes, split_buckets, spread_over_grid
 from twinshelf.operators.tile_scoring import score_tile
 from twinshelf.session import task_count
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY
@@ -44,9 +44,7 @@ def cosine_join(
     product: equally sized tiles, each multiplied in one task, from which only the similar pairs emerge. With `best`,
     a tile emits just that many partners per own product, among which are the best ones overall.
     """
-    even_share = math.isqrt(sizes.left * sizes.right // products.sparkSession.sparkContext.defaultParallelism)
-    edge = min(max(even_share, MIN_TILE_EDGE), max_tile_edge)
-    height, width = (max(math.ceil(size / edge), 1) for size in sizes)
+    height, width = _grid_shape(sizes, products.sparkSession.sparkContext.defaultParallelism, max_tile_edge)
     tiles = spread_over_grid(products, F.lit(height), F.lit(width))
     tasks = min(height * width, MAX_TASKS)
     # Hashing would give some tasks several tiles and others none.
@@ -76,6 +74,14 @@ def approximate_cosine_join(
     return _score_tiles(tiles, tile_key, min_similarity, None).dropDuplicates(PAIR_KEY)
 
 
+def _grid_shape(sizes: SideSizes, cores: int, max_tile_edge: int) -> tuple[int, int]:
+    """As few tiles as memory allows, since every further one copies vectors, but one per core if they stay sizeable."""
+    left, right = (max(size, 1) for size in sizes)
+    height = min(max(math.isqrt(cores * left // right), 1), cores, math.ceil(left / MIN_TILE_EDGE))
+    width = min(cores // height, math.ceil(right / MIN_TILE_EDGE))
+    return max(height, math.ceil(left / max_tile_edge)), max(width, math.ceil(right / max_tile_edge))
+
+
 def _score_tiles(tiles: DataFrame, tile_key: list[str], min_similarity: float, best: int | None) -> DataFrame:
     carried = {"id": "product_id"} | {
         name: name for name in tiles.columns if name not in (*PRODUCT_KEY, "embedding", *tile_key)
@@ -98,7 +104,11 @@ def _score_tiles(tiles: DataFrame, tile_key: list[str], min_similarity: float, b
 
 
 def _nearest_directions(vector: Column, directions: int, probes: int) -> Column:
-    """The `probes` seeded random directions with the largest projections; each way along one is its own bucket."""
+    """The `probes` seeded random directions with the largest projections; each way along one is its own bucket.
+
+    Vectors and directions are rounded to small whole numbers, which multiply exactly. So a vector gets the same
+    buckets on any machine and in any batch.
+    """
 
     @F.arrow_udf("array<long>")
     def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -107,11 +117,11 @@ def _nearest_directions(vector: Column, directions: int, probes: int) -> Column:
             vectors = to_matrix(batch)
             if basis is None:
                 shape = (vectors.shape[1], directions)
-                basis = np.random.default_rng(DIRECTION_SEED).standard_normal(shape, dtype=np.float32)
+                basis = np.rint(8 * np.random.default_rng(DIRECTION_SEED).standard_normal(shape, dtype=np.float32))
             chosen = []
             for start in range(0, len(vectors), VECTORS_PER_PROJECTION):
                 part = vectors[start : start + VECTORS_PER_PROJECTION]
-                projections = (part / np.abs(part).max(axis=1, keepdims=True)) @ basis
+                projections = np.rint(part / np.abs(part).max(axis=1, keepdims=True) * 127) @ basis
                 nearest = np.argpartition(np.abs(projections), -probes)[:, -probes:]
                 chosen.append(2 * nearest + (np.take_along_axis(projections, nearest, axis=1) > 0))
             yield from_matrix(np.concatenate(chosen))

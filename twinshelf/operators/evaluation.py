@@ -150,7 +150,8 @@ def missed_true_pairs(
     true_pairs: DataFrame, products: DataFrame, vectors: DataFrame, profile: MatchProfile = WIDE
 ) -> DataFrame:
     """The confirmed pairs that are no confident match, each with its cause. Only these pairs are scored."""
-    embedded = products.join(vectors, PRODUCT_KEY, "left").withColumn("staged", F.lit(True))
+    # Spark underestimates vectors, so they must not be broadcast on an estimate.
+    embedded = products.join(vectors, PRODUCT_KEY, "left").withColumn("staged", F.lit(True)).hint("merge")
     scored = with_details(distinct_pairs(true_pairs), embedded, "staged", "embedding", how="left").select(
         *PAIR_KEY,
         (F.col("left_staged") & F.col("right_staged")).isNull().alias("unknown"),

@@ -13,7 +13,7 @@ from twinshelf.functions.text import words
 from twinshelf.session import checkpoint, task_count
 from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RETAILERS
 
-PRODUCTS_PER_CELL = 128
+PRODUCTS_PER_CELL = 64
 
 
 class SideSizes(NamedTuple):
@@ -100,8 +100,9 @@ def split_buckets(products: DataFrame, products_per_cell: int) -> DataFrame:
     )
     # Adaptive execution cannot split a crowded bucket in a join that reuses the partitioning of an aggregate.
     grids = checkpoint(grids.where((F.col("height") > 0) & (F.col("width") > 0)))
-    # Spark's size estimates ignore the growth from exploding, so they must not lead to a broadcast here.
-    placed = members.hint("merge").join(grids, "bucket").join(products.drop("buckets"), PRODUCT_KEY, "left")
+    # Spark underestimates arrays and what is exploded from them, so nothing here may be broadcast on an estimate.
+    details = products.drop("buckets")
+    placed = members.join(grids.hint("merge"), "bucket").join(details.hint("merge"), PRODUCT_KEY)
     return spread_over_grid(placed, F.col("height"), F.col("width")).drop("height", "width")
 
 

@@ -66,15 +66,12 @@ def _find_products(own_products: DataFrame, searches: DataFrame) -> DataFrame:
     A name that holds a term also holds the term's first characters. So the terms are equi-joined on those to all the
     short substrings of each name, and only then compared in full.
     """
-    name = F.col("lowered_name")
-
-    def substrings(length: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(name)), lambda start: F.substring(name, start, length))
-
-    anchors = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(ANCHOR_LENGTH)), substrings)))
+    substrings = (
+        F.regexp_extract_all(F.lower("left_name"), F.lit(f"(?s)(?=(.{{{length}}}))"))
+        for length in range(1, ANCHOR_LENGTH + 1)
+    )
     return (
-        own_products.withColumn("lowered_name", F.lower("left_name"))
-        .withColumn("anchor", F.explode(anchors))
+        own_products.withColumn("anchor", F.explode(F.array_distinct(F.concat(*substrings))))
         .join(searches.withColumn("anchor", F.substring(F.lower("term"), 1, ANCHOR_LENGTH)), "anchor")
         .where(mentions("left_name", F.col("term")) & _in_price_range(F.col("price_range")))
         .select("left_id", "search_id", "min_similarity", "max_results")

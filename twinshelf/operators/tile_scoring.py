@@ -1,5 +1,6 @@
 """The matrix product that one task of a cosine join runs on its tile."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -13,18 +14,19 @@ from twinshelf.settings import LEFT
 
 # These bound the memory of a task, even if every pair of its tile is similar.
 SCORES_PER_STEP = 8_000_000
-PAIRS_PER_RESCORING = 256
+PAIRS_PER_RESCORING = 64
 PAIRS_PER_BATCH = 10_000
 
+# These affect only speed: the bound is sized to rule out pairs up to the first cosine, and is given up on a tile
+# where it lets more than the second share of the pairs through.
+UNRELATED_COSINE = 0.28
+LOOSE_BOUND_SHARE = 0.005
+
 
 def score_tile(
     tile: pa.RecordBatch, min_similarity: float, best: int | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield the similar pairs of a tile as row numbers of own products, of competitor products, and similarities.
-
-    A single-precision product screens the pairs, with a margin wider than its rounding error. Only the pairs that
-    pass are scored in double precision.
-    """
+    """Yield the similar pairs of a tile as row numbers of own products, of competitor products, and similarities."""
     vectors, ids = to_matrix(tile["embedding"]), tile["product_id"].to_numpy()
     own = np.asarray(pc.equal(tile["source_retailer"], LEFT))
     all_lefts, all_rights = np.flatnonzero(own), np.flatnonzero(~own)
@@ -32,18 +34,8 @@ def score_tile(
         return
     if best:
         all_rights = _without_surplus_copies(all_rights, vectors, ids, best)
-    right_units = _unit_length(vectors[all_rights]).T
-    margin = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
-
-    for step in _pieces(len(all_lefts), max(SCORES_PER_STEP // len(all_rights), 1)):
-        rough = _unit_length(vectors[all_lefts[step]]) @ right_units
-        passed = rough >= min_similarity - margin
-        if best:
-            for row in np.flatnonzero(np.count_nonzero(passed, axis=1) > best):
-                passed[row] &= rough[row] >= np.partition(rough[row], -best)[-best] - margin
-        rows, columns = np.divmod(np.flatnonzero(passed), len(all_rights))
-        lefts, rights = all_lefts[step][rows], all_rights[columns]
 
+    for lefts, rights in _screen(vectors, all_lefts, all_rights, min_similarity, best):
         similarities = np.empty(len(lefts))
         for part in _pieces(len(lefts), PAIRS_PER_RESCORING):
             similarities[part] = row_cosines(vectors[lefts[part]], vectors[rights[part]])
@@ -53,13 +45,41 @@ def score_tile(
             yield lefts[kept[part]], rights[kept[part]], similarities[kept[part]]
 
 
-def _pieces(length: int, size: int) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, length, size))
+def _screen(
+    vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray, min_similarity: float, best: int | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the pairs that may qualify, working in single precision with a margin wider than its rounding error.
 
+    A cosine is at most the product over the first coordinates plus the product of the lengths of the remaining ones
+    (Cauchy-Schwarz). That bound rules out unrelated pairs for a part of the arithmetic, and never a similar one.
+    """
+    width = vectors.shape[1]
+    margin = 2 * (width + 2) * np.finfo(np.float32).eps
+    head = min(math.ceil(width * (1 - min_similarity) / (1 - UNRELATED_COSINE)), width)
+    right_side = _shortened_units(vectors[rights], head).T
+    for step in _pieces(len(lefts), max(SCORES_PER_STEP // len(rights), 1)):
+        scores = _shortened_units(vectors[lefts[step]], head) @ right_side
+        passed = scores >= min_similarity - margin
+        if head < width and np.count_nonzero(passed) > LOOSE_BOUND_SHARE * passed.size:
+            head, right_side = width, _shortened_units(vectors[rights], width).T
+            scores = _shortened_units(vectors[lefts[step]], width) @ right_side
+            passed = scores >= min_similarity - margin
+        if best and head == width:
+            for row in np.flatnonzero(np.count_nonzero(passed, axis=1) > best):
+                passed[row] &= scores[row] >= np.partition(scores[row], -best)[-best] - margin
+        rows, columns = np.divmod(np.flatnonzero(passed), len(rights))
+        yield lefts[step][rows], rights[columns]
 
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
-    return np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
+
+def _shortened_units(vectors: np.ndarray, head: int) -> np.ndarray:
+    """The vectors at unit length, with all coordinates after the first `head` replaced by their joint length."""
+    parts = vectors[:, :head], vectors[:, head:]
+    head_squares, tail_squares = (np.einsum("ij,ij->i", part, part, dtype=np.float64) for part in parts)
+    lengths = np.sqrt(head_squares + tail_squares)
+    units = np.empty((len(vectors), head + 1), np.float32)
+    np.divide(parts[0], lengths[:, None], out=units[:, :head])
+    units[:, head] = np.sqrt(tail_squares) / lengths
+    return units
 
 
 def _without_surplus_copies(rows: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: int) -> np.ndarray:
@@ -79,3 +99,7 @@ def _best_partners(lefts: np.ndarray, right_ids: np.ndarray, similarities: np.nd
     order = np.lexsort((right_ids, -similarities, lefts))
     rank = np.arange(len(order)) - np.searchsorted(lefts[order], lefts[order])
     return order[rank < best]
+
+
+def _pieces(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))

@@ -35,7 +35,8 @@ def build_warehouse_from_files(
     """Load a delivery of CSV files, publish all layers from it, and list where the competitor undercuts us."""
     target = Warehouse.at(spark, warehouse)
     loaded = load_records(delivered_records(spark, data_dir, upload_dir), target)
-    return _publish_derived_layers(Relations(spark, data_dir, loaded), target, encoder, model)[relations.OPPORTUNITIES]
+    stored = _publish_derived_layers(Relations(spark, data_dir, given=loaded), target, encoder, model)
+    return stored[relations.OPPORTUNITIES]
 
 
 def publish_layers(
@@ -46,7 +47,8 @@ def publish_layers(
     model: CategoryModel | None = None,
 ) -> DataFrame:
     """Publish the raw tables and every relation derived from them, and count the rows of each as stored."""
-    source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse)
+    source = Relations(spark, data_dir, target)
     raw = {f"raw.{name}": source.table(name) for name in (*relations.RAW_CATALOGS.values(), "true_pairs")}
     stored_raw, derived = run_together(
         spark, [lambda: target.publish_all(raw), lambda: _publish_derived_layers(source, target, encoder, model)]
@@ -67,7 +69,8 @@ def build_capped_analytics(
     model: CategoryModel | None = None,
 ) -> DataFrame:
     """Publish matches, prices and validation under a stricter profile, and sum them up in one row."""
-    source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
+    target = Warehouse.at(spark, warehouse)
+    source = Relations(spark, data_dir, target)
     stored, sizes = _publish_products(source, target, encoder, model)
     published = PublishedRelations(target)
     described = select_details(published.products, "name", "description", "price").join(published.vectors, PRODUCT_KEY)

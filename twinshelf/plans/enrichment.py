@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from twinshelf.models.encoder import HashingEncoder
 from twinshelf.operators import categories
 from twinshelf.operators.embeddings import Encoder, encode_products, input_text
-from twinshelf.plans.relations import CATEGORIES, open_relations
+from twinshelf.plans.relations import CATEGORIES, Relations, open_relations
 from twinshelf.plans.steps import publish_embeddings
 from twinshelf.settings import PRODUCT_KEY
 from twinshelf.sources.warehouse import Location, Warehouse
@@ -26,7 +26,7 @@ def categorize_products(
     spark: SparkSession, data_dir: str, model: Callable[[Column], Column] | None = None, warehouse: Location = None
 ) -> DataFrame:
     """Store every product's category: a language model's stored reply or your own model's, cleaned."""
-    source = open_relations(spark, data_dir)
+    source = Relations(spark, data_dir)
     categorized = categories.with_model_categories(source.products, model) if model else source.categorized
     stored = Warehouse.at(spark, warehouse).publish(CATEGORIES, categories.category_table(categorized))
     return stored.drop("categorized_at")

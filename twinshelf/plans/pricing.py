@@ -13,7 +13,7 @@ from twinshelf.sources.warehouse import Location, Warehouse
 
 def price_intelligence(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Publish gap, position, competitiveness score and category for every confident match with both prices."""
-    prices = open_relations(spark, data_dir).prices("name", "category")
+    prices = pricing.price_intelligence(open_relations(spark, data_dir).matches("name", "price", "category"))
     return Warehouse.at(spark, warehouse).publish(PRICE_INTELLIGENCE, prices)
 
 

@@ -11,7 +11,7 @@ from twinshelf.operators.frames import stack
 from twinshelf.operators.matching import MATCH_COLUMNS, match_products, narrow_matches
 from twinshelf.operators.pairs import count_sides, is_left, one_side, select_details, with_details
 from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
-from twinshelf.sources.tables import read_table
+from twinshelf.sources.tables import has_table, read_table
 from twinshelf.sources.warehouse import Warehouse
 
 RAW_CATALOGS = {LEFT: "left_products", RIGHT: "right_products"}
@@ -26,16 +26,31 @@ OPPORTUNITIES = "mart.price_opportunities"
 
 
 class Relations:
-    """Derives the shared relations from the input tables in a folder, or from `loaded` ones in their place."""
-
-    def __init__(self, spark: SparkSession, folder: str, loaded: dict[str, DataFrame] | None = None) -> None:
+    """Derives the shared relations from input tables.
+
+    A table is taken from `given` if it is there, else from the folder, else from the raw layer of the `warehouse`,
+    which by default is the one in that same folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        warehouse: Warehouse | None = None,
+        given: dict[str, DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
-        self.loaded = loaded or {}
+        self.warehouse = warehouse or Warehouse(spark, folder)
+        self.given = given or {}
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return self.loaded[name] if name in self.loaded else read_table(self.spark, self.folder, name)
+        if name in self.given:
+            return self.given[name]
+        if not has_table(self.spark, self.folder, name) and self.warehouse.has(f"raw.{name}"):
+            return self.warehouse.read(f"raw.{name}")
+        return read_table(self.spark, self.folder, name)
 
     def listings_of(self, retailer: str) -> DataFrame:
         """The raw listings of one retailer."""
@@ -79,7 +94,9 @@ class Relations:
         if own is not None:
             products = products.where(~is_left() | own)
         sizes = count_sides(self.table("product_vectors") if own is None else products)
-        return match_products(select_details(products, *details).join(self.vectors, PRODUCT_KEY), profile, sizes)
+        # Both sides are already partitioned and sorted by product, so merging them needs no shuffle.
+        embedded = select_details(products, *details).join(self.vectors.hint("merge"), PRODUCT_KEY)
+        return match_products(embedded, profile, sizes)
 
     def prices(self, *details: str) -> DataFrame:
         """Price intelligence, with at least the named details besides the prices."""
@@ -97,11 +114,7 @@ class PublishedRelations(Relations):
     """The same relations, read from the tables that `publish_layers` stored."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.root)
-        self.warehouse = warehouse
-
-    def table(self, name: str) -> DataFrame:
-        return self.warehouse.read(f"raw.{name}")
+        super().__init__(warehouse.spark, warehouse.root, warehouse)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -123,7 +136,8 @@ class PublishedRelations(Relations):
             matches = matches.join(one_side(self.products.where(own), LEFT), "left_id", "left_semi")
         if missing := tuple(name for name in details if f"left_{name}" not in matches.columns):
             matches = with_details(matches, self._described_by(missing), *missing)
-        return matches.select(*PAIR_KEY, *(f"{side}_{name}" for name in details for side in ("left", "right")), *MATCH_COLUMNS)
+        paired_details = (f"{side}_{name}" for name in details for side in ("left", "right"))
+        return matches.select(*PAIR_KEY, *paired_details, *MATCH_COLUMNS)
 
     def prices(self, *details: str) -> DataFrame:
         return self.warehouse.read(PRICE_INTELLIGENCE)

@@ -12,11 +12,19 @@ from twinshelf.streaming import ingest, matches, prices
 
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Location = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    upload_dir: str | None = None,
+    warehouse: Location = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Load catalog and truth records as they arrive, keeping a load report per file."""
+    """Load the CSV files in `upload_dir`, or else the `upload_records`, as they arrive, with a report per file."""
     target = Warehouse.at(spark, warehouse)
-    ingest.ingest_records(stream_table(spark, data_dir, "upload_records"), target, every).awaitTermination()
+    if upload_dir:
+        stream = ingest.ingest_folder(upload_dir, target, every)
+    else:
+        stream = ingest.ingest_records(stream_table(spark, data_dir, "upload_records"), target, every)
+    stream.awaitTermination()
     return ingest.total_per_file(target.read(ingest.LOAD_REPORT))
 
 

@@ -1,9 +1,9 @@
 """The input tables: one Parquet file or folder named `<table>.parquet` each, read with a declared schema."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from twinshelf.sources.files import escape_glob, find
+
 SCHEMAS = {
     "left_products": "id long, name string, description string, price string, loaded_at timestamp_ntz",
     "right_products": (
@@ -30,18 +30,18 @@ SCHEMAS = {
 BYTES_PER_BATCH = 64 * 2**30
 
 
-def escape_glob(path: str) -> str:
-    """The path as a Hadoop glob pattern that matches only itself."""
-    return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds an input table."""
+    return bool(find(spark, folder, f"{name}.parquet"))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(str(folder))}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(folder)}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The rows of an input table as a stream that picks up files as they are added to it."""
     # The file source wants a folder or a pattern; the braces make a pattern that also fits a single file.
-    pattern = f"{escape_glob(str(folder))}/{{{name}.parquet}}"
+    pattern = f"{escape_glob(folder)}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

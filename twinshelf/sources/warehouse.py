@@ -8,7 +8,6 @@ deleted: `superseded` lists the folders that a retention policy may remove.
 from functools import partial
 from typing import Self
 
-from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from twinshelf.session import run_together, scratch_folder
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY
-from twinshelf.sources.tables import escape_glob
+from twinshelf.sources.files import create_marker, escape_glob, find
 
 LAYERS = ("raw", "staging", "analytics", "mart")
 
@@ -122,8 +121,7 @@ class Warehouse:
         """Keep a trained model as the newest of its name."""
         folder = self.new_folder(f"models.{name}", "model")
         model.save(folder)
-        marker, files = self._locate(f"{folder}/{FINISHED}")
-        files.create(marker).close()
+        create_marker(self.spark, f"{folder}/{FINISHED}")
 
     def load_model(self, name: str) -> PipelineModel:
         """The newest model of a name that was saved completely."""
@@ -168,13 +166,7 @@ class Warehouse:
         return [marker.rpartition("/")[0] for marker in self._list(f"{_path(table)}/*-{label}/{FINISHED}")]
 
     def _list(self, pattern: str) -> list[str]:
-        path, files = self._locate(f"{escape_glob(self.root)}/{pattern}")
-        return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
-
-    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
-        """A Hadoop path and its file system, which reaches whatever storage Spark itself can."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return find(self.spark, self.root, pattern)
 
 
 Location = Warehouse | str | None

@@ -7,25 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinshelf.session import cached, run_together
+from twinshelf.sources.csv_files import FILES_PER_BATCH, read_csv_records, stream_csv_paths
 from twinshelf.sources.csv_records import check_records, load_report, raw_tables
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming.runner import start
 
 LOAD_REPORT = "raw.load_report"
+# Appends are told apart by their batch number, so a warehouse has one ingest stream, whatever its source.
+STREAM_NAME = "ingest"
 
 
 def ingest_records(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append streamed records to the raw tables or the quarantine, and their counts to the load report."""
+    writer = records.writeStream.foreachBatch(partial(_load_batch, warehouse))
+    return start(writer, warehouse, STREAM_NAME, every)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(check_records(batch)) as checked:
-            tables = raw_tables(checked) | {LOAD_REPORT: load_report(checked)}
-            run_together(warehouse.spark, (partial(warehouse.append, *item, batch_id) for item in tables.items()))
 
-    return start(records.writeStream.foreachBatch(load), warehouse, "ingest_records", every)
+def ingest_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Like `ingest_records`, for the plain and gzipped CSV files that arrive in a folder."""
+
+    def load_files(files: DataFrame, batch_id: int) -> None:
+        paths = [file.path for file in files.head(FILES_PER_BATCH)]
+        _load_batch(warehouse, read_csv_records(warehouse.spark, *paths), batch_id)
+
+    writer = stream_csv_paths(warehouse.spark, folder).writeStream.foreachBatch(load_files)
+    return start(writer, warehouse, STREAM_NAME, every)
 
 
 def total_per_file(report: DataFrame) -> DataFrame:
     """Add up the load report, which has a row for each batch that a file's records came in."""
     key = ["file_name", "file_kind"]
     return report.groupBy(*key).agg(*(F.sum(name).alias(name) for name in report.columns if name not in key))
+
+
+def _load_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
+    with cached(check_records(records)) as checked:
+        tables = raw_tables(checked) | {LOAD_REPORT: load_report(checked)}
+        run_together(warehouse.spark, (partial(warehouse.append, *item, batch_id) for item in tables.items()))
