@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.functions.text import LETTER_RUN, words
 from twinshelf.operators.embeddings import input_text
-from twinshelf.settings import CATEGORIES, FALLBACK_CATEGORY
+from twinshelf.settings import CATEGORY_NAMES, FALLBACK_CATEGORY
 
 WORD_SLOTS = 2**16
 SMOOTHING = 0.01
@@ -16,7 +16,7 @@ SMOOTHING = 0.01
 
 def known_category() -> Column:
     """A product's `category` if it is exactly one of those on offer, else null."""
-    return F.when(F.col("category").isin([name.upper() for name in CATEGORIES]), F.col("category"))
+    return F.when(F.col("category").isin([name.upper() for name in CATEGORY_NAMES]), F.col("category"))
 
 
 def train_category_classifier(products: DataFrame, word_slots: int = WORD_SLOTS) -> PipelineModel | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.functions.text import ALPHANUMERIC_RUN, canonical, words
 from twinshelf.operators.frames import greatest_per_key
-from twinshelf.settings import CATEGORIES, FALLBACK_CATEGORY, PRODUCT_KEY
+from twinshelf.settings import CATEGORY_NAMES, FALLBACK_CATEGORY, PRODUCT_KEY
 
 PROMPT = (
     "Which one of these categories fits the product best? Answer with just the name of the category.\n"
@@ -25,7 +25,7 @@ def with_stored_categories(products: DataFrame, replies: DataFrame) -> DataFrame
 def with_model_categories(products: DataFrame, model: Callable[[Column], Column]) -> DataFrame:
     """Like `with_stored_categories`, but ask `model`, which turns a column of prompts into a column of replies."""
     description = F.coalesce("description", F.lit("N/A"))
-    prompt = F.format_string(PROMPT, F.lit(", ".join(CATEGORIES)), "product_name", description)
+    prompt = F.format_string(PROMPT, F.lit(", ".join(CATEGORY_NAMES)), "product_name", description)
     return products.withColumn("ai_category", model(prompt)).withColumn("category", canonical("ai_category"))
 
 

@@ -77,8 +77,8 @@ def approximate_cosine_join(
 def _grid_shape(sizes: SideSizes, cores: int, max_tile_edge: int) -> tuple[int, int]:
     """As few tiles as memory allows, since every further one copies vectors, but one per core if they stay sizeable."""
     left, right = (max(size, 1) for size in sizes)
-    height = min(max(math.isqrt(cores * left // right), 1), cores, math.ceil(left / MIN_TILE_EDGE))
-    width = min(cores // height, math.ceil(right / MIN_TILE_EDGE))
+    height = min(max(math.isqrt(cores * left // right), 1), cores, max(left // MIN_TILE_EDGE, 2))
+    width = min(cores // height, max(right // MIN_TILE_EDGE, 2))
     return max(height, math.ceil(left / max_tile_edge)), max(width, math.ceil(right / max_tile_edge))
 
 

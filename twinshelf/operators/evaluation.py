@@ -146,6 +146,16 @@ def compare_match_strategies(matches: DataFrame, true_pairs: DataFrame) -> DataF
     )
 
 
+def first_match_accuracy(matches: DataFrame, true_pairs: DataFrame) -> DataFrame:
+    """One row with how often the first match of an own product is a confirmed partner."""
+    picks = with_truth(matches.where(F.col("match_rank") == 1), true_pairs)
+    return picks.agg(
+        F.count("*").alias("judged_products"),
+        F.count_if("is_true").alias("correct_picks"),
+        percentage(F.count_if("is_true"), F.count("*")).alias("accuracy_pct"),
+    )
+
+
 def missed_true_pairs(
     true_pairs: DataFrame, products: DataFrame, vectors: DataFrame, profile: MatchProfile = WIDE
 ) -> DataFrame:

@@ -110,13 +110,19 @@ def confidence_share(matches: DataFrame) -> DataFrame:
     return per_tier.withColumn("percentage", percentage(F.col("match_count"), all_tiers))
 
 
-def high_confidence_rate(matches: DataFrame, products: DataFrame) -> DataFrame:
-    """One row with the share of our products that have a HIGH match."""
+def match_rate(matches: DataFrame, products: DataFrame) -> DataFrame:
+    """One row with the share of our products that occur in the matches."""
     counts = side_by_side(
         products.agg(F.count_if(is_left()).alias("total_products")),
-        matches.where(in_tier(HIGH)).agg(F.count_distinct("left_id").alias("high_matched_products")),
+        matches.agg(F.count_distinct("left_id").alias("matched_products")),
     )
-    return counts.withColumn("high_confidence_pct", percentage(F.col("high_matched_products"), F.col("total_products")))
+    return counts.withColumn("matched_pct", percentage(F.col("matched_products"), F.col("total_products")))
+
+
+def high_confidence_rate(matches: DataFrame, products: DataFrame) -> DataFrame:
+    """One row with the share of our products that have a HIGH match."""
+    names = {"matched_products": "high_matched_products", "matched_pct": "high_confidence_pct"}
+    return match_rate(matches.where(in_tier(HIGH)), products).withColumnsRenamed(names)
 
 
 def similarity_histogram(matches: DataFrame, bands: dict[str, float | None] = SIMILARITY_BANDS) -> DataFrame:

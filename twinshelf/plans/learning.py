@@ -1,18 +1,24 @@
 """Jobs that train a model, keep it in the warehouse, and report how it does on products it has not seen."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinshelf.functions.vectors import is_usable
 from twinshelf.models import category_classifier, pair_matcher, price_model
 from twinshelf.models.encoder import HashingEncoder, learn_word_weights
 from twinshelf.models.holdout import is_held_out
-from twinshelf.operators.embeddings import encode_products, input_text
-from twinshelf.operators.evaluation import with_truth
+from twinshelf.operators.embeddings import Encoder, encode_products, input_text
+from twinshelf.operators.evaluation import first_match_accuracy, with_truth
 from twinshelf.operators.features import FEATURE_DETAILS, FEATURES, with_features
+from twinshelf.operators.frames import stack
+from twinshelf.operators.matching import match_products
+from twinshelf.operators.pairs import count_sides, is_left, pair_members
 from twinshelf.plans.relations import open_relations
 from twinshelf.plans.steps import publish_embeddings, report
 from twinshelf.session import checkpoint
-from twinshelf.settings import PAIR_KEY, PRODUCT_KEY
+from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, WIDE
 from twinshelf.sources.warehouse import Location, Warehouse
 
 CATEGORY_MODEL = "category_classifier"
@@ -62,7 +68,7 @@ def predict_prices(spark: SparkSession, data_dir: str, warehouse: Location = Non
 def fine_tune_encoder(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Learn from confirmed pairs which words identify a product, and encode both catalogs again with those weights.
 
-    The pairs of held-out own products are not used, so they can measure the result.
+    The pairs of held-out own products are not used, so that `compare_encoders` can measure the gain on them.
     """
     source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
     products = checkpoint(source.products.select(*PRODUCT_KEY, "product_name", "description"))
@@ -70,3 +76,24 @@ def fine_tune_encoder(spark: SparkSession, data_dir: str, warehouse: Location =
     encoder = HashingEncoder.tuned(target.publish(WORD_WEIGHTS, weights))
     embeddings, _ = publish_embeddings(encode_products(products, encoder), target)
     return embeddings.select(*PRODUCT_KEY, input_text().alias("input_text"), "product_embedding")
+
+
+def compare_encoders(spark: SparkSession, data_dir: str, encoders: dict[str, Encoder] | None = None) -> DataFrame:
+    """Measure how often the nearest competitor product of a held-out own product is a confirmed partner.
+
+    It compares the default encoder, the tuned one, and any further `encoders` by name.
+    """
+    source = open_relations(spark, data_dir)
+    products = checkpoint(source.products.select(*PRODUCT_KEY, "product_name", "description"))
+    held_out = is_held_out("left_id")
+    tuned = HashingEncoder.tuned(learn_word_weights(products, source.true_pairs.where(~held_out)))
+    judged = products.where(is_left()).join(pair_members(source.true_pairs.where(held_out)).distinct(), PRODUCT_KEY)
+    contestants = checkpoint(judged.unionByName(products.where(~is_left())))
+    sizes = count_sides(contestants)
+
+    def accuracy(name: str, encoder: Encoder) -> DataFrame:
+        vectors = encode_products(contestants, encoder).select(*PRODUCT_KEY, "embedding").where(is_usable("embedding"))
+        nearest = match_products(vectors, replace(WIDE, floor=-1, cap=1), sizes)
+        return first_match_accuracy(nearest, source.true_pairs).select(F.lit(name).alias("encoder"), "*")
+
+    return stack(accuracy(*item) for item in {"default": HashingEncoder(), "tuned": tuned, **(encoders or {})}.items())

@@ -15,7 +15,7 @@ from twinshelf.sources.csv_records import LAYOUTS, QUARANTINE, FileLayout, check
 from twinshelf.sources.tables import read_table
 from twinshelf.sources.warehouse import Warehouse
 
-log = logging.getLogger("twinshelf")
+log = logging.getLogger(__name__)
 
 
 def delivered_records(spark: SparkSession, data_dir: str, upload_dir: str | None) -> DataFrame:

@@ -27,7 +27,7 @@ NO_PRICE = "No Price Data"
 PRICE_POSITIONS = (PARITY, RIGHT_CHEAPER, LEFT_CHEAPER, NO_PRICE)
 
 # The categories that a model may choose from.
-CATEGORIES = (
+CATEGORY_NAMES = (
     "Electronics",
     "Home & Garden",
     "Sports & Outdoors",

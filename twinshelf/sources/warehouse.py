@@ -5,6 +5,7 @@ once Spark has marked it finished. A job that stops midway leaves the earlier ta
 deleted: `superseded` lists the folders that a retention policy may remove.
 """
 
+import logging
 from functools import partial
 from typing import Self
 
@@ -17,6 +18,8 @@ from twinshelf.session import run_together, scratch_folder
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY
 from twinshelf.sources.files import create_marker, escape_glob, find
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("raw", "staging", "analytics", "mart")
 
 # The tables that take upserts, with their keys.
@@ -46,10 +49,11 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, location: "Location") -> Self:
-        """The given warehouse, the one in the given folder, or a new one in scratch space."""
-        if isinstance(location, cls):
-            return location
-        return cls(spark, location) if location else cls(spark, scratch_folder(spark), prefix="scratch_")
+        """The given warehouse, the one in the given folder, or a new one in scratch space with a prefix of its own."""
+        if location:
+            return location if isinstance(location, cls) else cls(spark, location)
+        folder = scratch_folder(spark)
+        return cls(spark, folder, prefix=f"scratch_{folder[-8:]}_")
 
     def has(self, table: str) -> bool:
         """Whether a write to the table has ever finished."""
@@ -86,7 +90,11 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch, unless an earlier attempt at that batch already did."""
         label = f"batch{batch_id}"
-        if not self._finished(table, label):
+        if self._finished(table, label):
+            # A stateful stream commits its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            self._expose(table)
+        else:
             self._write(table, rows, label)
 
     def upsert(self, table: str, rows: DataFrame) -> None:
@@ -155,6 +163,7 @@ class Warehouse:
         database = f"`{self.prefix}{layer}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": f"{self.root}/{layer}"})
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {query}")
+        log.info("%s%s is in %s", self.prefix, table, parents[0])
 
     def _current(self, table: str) -> list[str]:
         """The last folder that holds the whole table and all that were finished after it."""
