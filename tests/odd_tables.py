@@ -65,8 +65,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     vectors.append((-BIG_ID, "LEFT", at_angle(100, length=1e30), day(0)))
     vectors.append((BIG_ID, "RIGHT", at_angle(101, length=1e-30), day(0)))
 
-    left += [left[0], (2, "zzz tie", None, "100", day(0)), (3, "older", None, "1", day(-1)), (4, "  ", "x", "1", day(1))]
-    left += [(50, None, None, "NaN", day(0)), (51, "no vector", None, "(5)", day(0))]
+    left += [left[0], (2, "zzz tie", None, "100", day(0)), (3, "older", None, "1", day(-1))]
+    left += [(4, "  ", "x", "1", day(1)), (50, None, None, "NaN", day(0)), (51, "no vector", None, "(5)", day(0))]
     right += [(2, right[0][1], right[0][2], "zeta", right[0][4], day(0)), (60, "", None, None, "5\n", day(0))]
     vectors += [
         vectors[0],
@@ -93,9 +93,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         (number, term, [None, 0.9, 0.0][number % 3], price_range, [None, 2, 0, 100][number % 4])
         for number, (term, price_range) in enumerate(product(terms, ranges))
     ]
+    starts = [day(1), day(1 - 1 / 24), day(0)] * 2 + [day(1)]
     history = [
         (number, ["FROM PRODUCT_MATCHES_AI", "from product_matches_ai", None][number % 3], time, None, None, start)
-        for number, (time, start) in enumerate(product([None, 5, 120000, 120000], [day(1), day(1 - 1 / 24), day(0)] * 2 + [day(1)]))
+        for number, (time, start) in enumerate(product([None, 5, 120000, 120000], starts))
     ]
     keywords = [("camera ", "Electronics"), ("Lens", " electronics"), ("LENS", "Electronics"), ("kite", "Toys & Games")]
     keywords += [("toy", "Toys & Games"), ("lens", "Health & Beauty"), ("café", "Home & Garden"), ("red bolt", "Other")]

@@ -109,7 +109,8 @@ def assert_mostly_found(found: list[tuple], exact: set[tuple]) -> None:
 
 def test_a_crowded_bucket_is_cut_into_small_cells(spark):
     retailer = F.when(F.col("id") % 2 == 0, "LEFT").otherwise("RIGHT").alias("source_retailer")
-    products = spark.range(1, 1201).select(retailer, F.col("id").alias("product_id"), F.array("id", F.lit(0)).alias("buckets"))
+    buckets = F.array("id", F.lit(0)).alias("buckets")
+    products = spark.range(1, 1201).select(retailer, F.col("id").alias("product_id"), buckets)
     cells = Counter((row.bucket, row.cell) for row in split_buckets(products, 100).collect())
     assert len(cells) == 36 and max(cells.values()) < 260
 
@@ -117,4 +118,5 @@ def test_a_crowded_bucket_is_cut_into_small_cells(spark):
 def test_the_feature_table_describes_both_products(spark, odd_dir, warehouse):
     features.candidate_pair_features(spark, odd_dir, warehouse)
     stored = warehouse.read(features.PAIR_FEATURES).where("left_id = 123 AND right_id = 3").first()
-    assert (stored.left_tokens, stored.left_description, stored.right_manufacturer) == (["CAMERA", "HUB"], "hub", "ACME")
+    assert (stored.left_tokens, stored.left_description) == (["CAMERA", "HUB"], "hub")
+    assert (stored.right_manufacturer, stored.right_price) == ("ACME", 95)

@@ -1,11 +1,13 @@
 """Vector joins and ranking, against comparing every pair by brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.support import all_cosines, assert_same_rows, configured, ranked, stated_rows
 from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
-from twinshelf.operators.matching import grade_pairs, match_products, rematch_changed
+from twinshelf.operators.matching import grade_pairs, linking_pairs, match_products, rematch_changed
 from twinshelf.operators.pairs import count_sides
 from twinshelf.plans import matching
 from twinshelf.settings import CAPPED, WIDE, MatchProfile
@@ -51,8 +53,8 @@ def test_tiles_and_slices_give_the_brute_force_ranking(spark, shape, profile):
 
 @pytest.mark.parametrize("weight_of_last", [0, 1, 50])
 def test_the_bound_loses_no_pair_wherever_the_vectors_have_their_weight(spark, weight_of_last):
-    scale = np.repeat([1, weight_of_last], [700, 68])
-    vectors = scattered(500, 768) + [(retailer, -1 - product, v) for retailer, product, v in scattered(9, 768, 0, scale)]
+    lopsided = scattered(9, 768, scale=np.repeat([1, weight_of_last], [700, 68]))
+    vectors = scattered(500, 768) + [(retailer, -1 - product, vector) for retailer, product, vector in lopsided]
     matches = match_products(spark.createDataFrame(vectors, SCHEMA))
     assert_same_rows(matches.select(*RANKED_COLUMNS), ranked(all_cosines(vectors), WIDE.floor))
 
@@ -77,10 +79,25 @@ def test_approximate_pairs_are_true_mostly_complete_and_repeatable(spark, sample
 
 def test_crowded_buckets_of_the_approximate_join_lose_no_copies(spark):
     products = spark.createDataFrame(SHAPES["copies"], SCHEMA)
-    found = approximate_cosine_join(products, count_sides(products), 1.0, max_tile_edge=8)
+    found = approximate_cosine_join(products, count_sides(products), 1.0, 0.5, 0.7, max_tile_edge=8)
     assert_same_rows(found, [row[:3] for row in ranked(all_cosines(SHAPES["copies"]), 1.0)])
 
 
+def test_an_approximate_profile_gives_a_ranked_table_of_true_matches(spark, sample_dir):
+    exact = {row[:8] for row in stated_rows(sample_dir, "matches_capped")}
+    found = matching.matches_capped(spark, sample_dir, replace(CAPPED, recall=0.95)).collect()
+
+    assert {row[:8] for row in found} <= exact and len(found) > 0.9 * len(exact)
+    ranks = [tuple(row[name] for name in RANKED_COLUMNS) for row in found]
+    assert_same_rows(ranks, ranked({row[:2]: row[2] for row in ranks}, CAPPED.floor))
+
+
+def test_a_group_of_copies_is_linked_by_as_many_pairs_as_it_has_members(spark):
+    copies = [(retailer, product, [1.0, 2.0]) for retailer in ("LEFT", "RIGHT") for product in range(300)]
+    links = linking_pairs(spark.createDataFrame(copies, SCHEMA), WIDE).select("left_id", "right_id")
+    assert_same_rows(links, {pair for product in range(300) for pair in ((0, product), (product, 0))})
+
+
 def test_a_refresh_equals_a_rebuild_and_repeating_it_changes_nothing(spark, odd_dir, warehouse):
     changes = matching.refresh_matches_incrementally(spark, odd_dir, warehouse=warehouse)
     assert {row.change_type for row in changes.collect()} == {"added", "removed", "changed"}

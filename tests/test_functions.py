@@ -39,8 +39,8 @@ def test_price_texts(spark):
         "1e-99999999999": "0.00",
         "99999999.994": "99999999.99",
     }
-    failing = ["99999999.995", "1e99999999999", "call", "(5)", "NaN", "Infinity", "1d", "5\n", "\t5", "٥", ".", "", None]
-    expected |= dict.fromkeys(failing)
+    failing = ["99999999.995", "1e99999999999", "call", "(5)", "NaN", "Infinity", "1d", "5\n", "\t5", "٥", "."]
+    expected |= dict.fromkeys([*failing, "", None])
     assert parsed(spark, expected) == {value: decimal(amount) for value, amount in expected.items()}
 
 

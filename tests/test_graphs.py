@@ -1,4 +1,4 @@
-"""Clusters and one-to-one assignment, against sequential algorithms, with so little room per task that passes repeat."""
+"""Clusters and one-to-one assignment, against sequential algorithms, with tasks so small that passes repeat."""
 
 import random
 

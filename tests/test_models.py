@@ -97,7 +97,8 @@ def test_learned_categories(spark, sample_dir, tmp_path, warehouse):
     assert len(judged) > 100 and fmean(judged) > 0.9
 
     predictions = [(*row[:2], row.predicted_category) for row in rows]
-    saved = with_predicted_category(Relations(spark, sample_dir).products, warehouse.load_model(learning.CATEGORY_MODEL))
+    model = warehouse.load_model(learning.CATEGORY_MODEL)
+    saved = with_predicted_category(Relations(spark, sample_dir).products, model)
     blind_dir = copy_with(sample_dir, tmp_path, category_replies=lambda rows: [row for row in rows if row[0] % 5])
     for again in (saved, learning.learn_categories(spark, blind_dir)):
         assert_same_rows(again.select(*PRODUCT_KEY, "predicted_category"), predictions)
@@ -109,7 +110,8 @@ def test_learned_match_probabilities(spark, sample_dir, tmp_path, warehouse):
     labels, share = [row.is_true for row in held_out], fmean(row.is_true for row in rows if not row.held_out)
     learned, plain = ([row[name] for row in held_out] for name in ("match_probability", "semantic_similarity"))
     assert area_under_roc(learned, labels) > area_under_roc(plain, labels)
-    assert fmean((p - label) ** 2 for p, label in zip(learned, labels)) < fmean((share - label) ** 2 for label in labels)
+    squared_error = fmean((probability - label) ** 2 for probability, label in zip(learned, labels))
+    assert squared_error < fmean((share - label) ** 2 for label in labels)
 
     probabilities = [(*row[:2], row.match_probability) for row in rows]
     matches = with_features(Relations(spark, sample_dir).matches(*FEATURE_DETAILS))

@@ -81,8 +81,12 @@ def test_alerts_are_the_same_when_the_watched_pairs_are_too_many_to_broadcast(sp
 def test_the_history_of_a_hot_product_is_stitched_from_slices(spark, tmp_path):
     generator = random.Random(8)
     hot_prices = ["5"] * 90 + [None] * 70 + generator.choices(["5", "$5.00", "6", "call"], k=140)
-    rows = [(number, "RIGHT", 7, "n", None, None, price, day(number // 120), day(9)) for number, price in enumerate(hot_prices)]
-    rows += [(1000 + number, "RIGHT", number % 20, "n", None, None, str(number % 3), day(1), day(9)) for number in range(100)]
+    changes = [(7, price, day(number // 120)) for number, price in enumerate(hot_prices)]
+    changes += [(number % 20, str(number % 3), day(1)) for number in range(100)]
+    rows = [
+        (update, "RIGHT", product, "name", None, None, price, changed_at, day(9))
+        for update, (product, price, changed_at) in enumerate(changes)
+    ]
     folder = write_tables(tmp_path, listing_updates=rows + rows[:40])
 
     history = price_change_history(read_table(spark, folder, "listing_updates"), rows_per_slice=25)

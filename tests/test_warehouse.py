@@ -33,7 +33,8 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     assert warehouse.read("mart.numbers").count() == spark.table("mart.numbers").count() == 3
 
     assert warehouse.publish("mart.numbers", spark.range(5)).count() == 5
-    assert [Path(folder).name for folder in warehouse.superseded("mart.numbers")] == ["000000001-full", "000000002-full"]
+    superseded = warehouse.superseded("mart.numbers")
+    assert [Path(folder).name for folder in superseded] == ["000000001-full", "000000002-full"]
 
 
 def test_a_batch_is_appended_once(spark, warehouse):
@@ -97,7 +98,7 @@ def test_layers_are_built_from_tables_that_were_loaded_before(spark, sample_dir,
 
 def test_the_capped_build_follows_its_profile(spark, odd_dir, warehouse):
     profile = MatchProfile(floor=0.9, medium=0.95, high=0.99, cap=1)
-    summary = builds.build_capped_analytics(spark, odd_dir, profile, warehouse).first()
+    summary = builds.build_capped_analytics(spark, odd_dir, warehouse, profile=profile).first()
 
     best = [row[-3] for row in stated_rows(odd_dir, "matches_wide") if row[-1] == 1 and row[-3] >= 0.9]
     assert summary.total_matches == spark.table("analytics.matches_capped").count() == len(best)

@@ -26,11 +26,8 @@ def train_pair_matcher(matches: DataFrame) -> DataFrame:
     Without both true and false examples there is only an intercept, for the smoothed share of true ones.
     """
     signals = _signals()
-    examples = checkpoint(
-        matches.select(
-            array_to_vector(F.array(*signals.values())).alias("features"), F.col("is_true").cast("double").alias("label")
-        )
-    )
+    features = array_to_vector(F.array(*signals.values())).alias("features")
+    examples = checkpoint(matches.select(features, F.col("is_true").cast("double").alias("label")))
     true, false = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     weights = {INTERCEPT: math.log((true + 1) / (false + 1))}
     if true and false:

@@ -25,13 +25,14 @@ def train_price_model(products: DataFrame) -> PipelineModel | None:
     Each word then multiplies the price by a factor of its own. Descriptions are left out: they list features that
     cheap and dear products share, and make the estimates worse.
     """
-    priced = products.where(F.col("price_numeric") > 0)
-    count = priced.count()
+    priced = _with_words(products.where(F.col("price_numeric") > 0))
+    uses = priced.select(F.posexplode("words").alias("position", "word"))
+    count, vocabulary = uses.agg(F.count_if(F.col("position") == 0), F.approx_count_distinct("word")).first()
     if not count:
         return None
-    word_slots = min(max(2 ** (4 * count).bit_length(), MIN_WORD_SLOTS), MAX_WORD_SLOTS)
+    word_slots = min(max(2 ** (4 * vocabulary).bit_length(), MIN_WORD_SLOTS), MAX_WORD_SLOTS)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots)
-    examples = hashing.transform(_with_words(priced)).select("features", F.log("price_numeric").alias("label"))
+    examples = hashing.transform(priced).select("features", F.log("price_numeric").alias("label"))
     ridge = LinearRegression(
         solver="l-bfgs", regParam=PENALTY_EXAMPLES / count, standardization=False, maxIter=MAX_ITERATIONS
     )

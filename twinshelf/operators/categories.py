@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from twinshelf.functions.text import ALPHANUMERIC_RUN, canonical, words
 from twinshelf.operators.frames import greatest_per_key
+from twinshelf.session import task_count
 from twinshelf.settings import CATEGORY_NAMES, FALLBACK_CATEGORY, PRODUCT_KEY
 
+# Turns a column of prompts into a column of replies.
+CategoryModel = Callable[[Column], Column]
+
 PROMPT = (
     "Which one of these categories fits the product best? Answer with just the name of the category.\n"
     "Categories: %s\nName: %s\nDescription: %s"
@@ -22,11 +26,12 @@ def with_stored_categories(products: DataFrame, replies: DataFrame) -> DataFrame
     return replied.withColumn("category", canonical("ai_category"))
 
 
-def with_model_categories(products: DataFrame, model: Callable[[Column], Column]) -> DataFrame:
-    """Like `with_stored_categories`, but ask `model`, which turns a column of prompts into a column of replies."""
+def with_model_categories(products: DataFrame, model: CategoryModel) -> DataFrame:
+    """Like `with_stored_categories`, but ask a model. That is slow for the size of the text, so it gets all tasks."""
     description = F.coalesce("description", F.lit("N/A"))
     prompt = F.format_string(PROMPT, F.lit(", ".join(CATEGORY_NAMES)), "product_name", description)
-    return products.withColumn("ai_category", model(prompt)).withColumn("category", canonical("ai_category"))
+    spread = products.repartition(task_count(products.sparkSession), "product_id")
+    return spread.withColumn("ai_category", model(prompt)).withColumn("category", canonical("ai_category"))
 
 
 def category_table(categorized: DataFrame) -> DataFrame:

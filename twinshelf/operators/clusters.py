@@ -91,7 +91,8 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
     edges = pa.concat_batches(held)
-    nodes, first_seen, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_index=True, return_inverse=True)
+    both_ends = np.concatenate([edges["a"], edges["b"]])
+    nodes, first_seen, ends = np.unique(both_ends, return_index=True, return_inverse=True)
     by_order = np.argsort(np.concatenate([edges["a_order"], edges["b_order"]])[first_seen])
     nodes = nodes[by_order]
     a, b = np.argsort(by_order)[ends].reshape(2, -1)

@@ -56,8 +56,9 @@ def approximate_cosine_join(
     products: DataFrame,
     sizes: SideSizes,
     min_similarity: float,
-    recall: float = 0.85,
-    at_similarity: float = 0.70,
+    recall: float,
+    at_similarity: float,
+    best: int | None = None,
     max_tile_edge: int = MAX_TILE_EDGE // 4,
 ) -> DataFrame:
     """Most of the pairs of `cosine_join`, with their true similarity, for work that grows like n ** 1.5.
@@ -71,7 +72,7 @@ def approximate_cosine_join(
     bucketed = products.withColumn("buckets", _nearest_directions(F.col("embedding"), directions, probes))
     tile_key = ["bucket", "cell"]
     tiles = split_buckets(bucketed, max_tile_edge).repartition(task_count(products.sparkSession), *tile_key)
-    return _score_tiles(tiles, tile_key, min_similarity, None).dropDuplicates(PAIR_KEY)
+    return _score_tiles(tiles, tile_key, min_similarity, best).dropDuplicates(PAIR_KEY)
 
 
 def _grid_shape(sizes: SideSizes, cores: int, max_tile_edge: int) -> tuple[int, int]:

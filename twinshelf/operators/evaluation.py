@@ -30,7 +30,8 @@ def with_truth(pairs: DataFrame, true_pairs: DataFrame) -> DataFrame:
 def match_validation(matches: DataFrame, true_pairs: DataFrame) -> DataFrame:
     """Every match with its `ground_truth_label`."""
     label = F.when(F.col("is_true"), TRUE_MATCH).otherwise(FALSE_MATCH)
-    return with_truth(matches, true_pairs).select(*PAIR_KEY, *MATCH_COLUMNS, label.alias("ground_truth_label"))
+    graded = (name for name in MATCH_COLUMNS if name in matches.columns)
+    return with_truth(matches, true_pairs).select(*PAIR_KEY, *graded, label.alias("ground_truth_label"))
 
 
 def true_matches(matches: DataFrame, true_pairs: DataFrame) -> DataFrame:

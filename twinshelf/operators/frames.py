@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinshelf.session import checkpoint
+
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -18,6 +22,12 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Checkpoint and count rows of a few short columns, and mark them for broadcasting if there are few enough."""
+    keys = checkpoint(keys)
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def greatest_per_key(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """For each key the greatest row, comparing `columns` in turn with null least.
 
@@ -38,5 +48,6 @@ def top_per_key(rows: DataFrame, keys: list[str], order: list[Column], limit: in
 def row_counts(relations: dict[str, DataFrame]) -> DataFrame:
     """The `row_count` of each relation beside its `relation_name`."""
     return stack(
-        rows.agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count")) for name, rows in relations.items()
+        rows.agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"))
+        for name, rows in relations.items()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twinshelf.functions.ratios import SHARE_PERCENT, exact_mean, mean_similarity, percentage
 from twinshelf.functions.text import canonical
 from twinshelf.operators.frames import side_by_side
-from twinshelf.operators.matching import MATCH_COLUMNS, best_first, in_tier, is_confident
+from twinshelf.operators.matching import MATCH_COLUMNS, best_first, best_of_each, in_tier, is_confident
 from twinshelf.operators.pairs import is_left, pair_members
 from twinshelf.operators.price_reports import cheaper_counts, mean_gap_pct
 from twinshelf.session import checkpoint
@@ -19,8 +19,7 @@ PRICE_BANDS = {"$0-100": 100, "$100-500": 500, "$500-1000": 1000, "$1000+": None
 
 def top_matches(matches: DataFrame, limit: int = 3) -> DataFrame:
     """The best matches of every own product."""
-    best = matches.where(F.col("match_rank") <= limit)
-    return best.select("left_id", "left_name", "right_id", "right_name", *MATCH_COLUMNS)
+    return best_of_each(matches, limit).select("left_id", "left_name", "right_id", "right_name", *MATCH_COLUMNS)
 
 
 def best_matches(matches: DataFrame, limit: int = 10) -> DataFrame:
@@ -47,7 +46,7 @@ def category_matches(matches: DataFrame, category: str, tier: str = HIGH) -> Dat
 
 def products_under_price(matches: DataFrame, limit: float) -> DataFrame:
     """Our matched products that cost less than `limit`. Each has exactly one first match, which stands for it."""
-    cheap = matches.where((F.col("match_rank") == 1) & (F.col("left_price") < limit))
+    cheap = best_of_each(matches, 1).where(F.col("left_price") < limit)
     return cheap.select("left_id", "left_name", "left_price")
 
 

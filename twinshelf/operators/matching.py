@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.functions.vectors import confidence_tier
-from twinshelf.operators.cosine_join import cosine_join
+from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
 from twinshelf.operators.frames import stack, top_per_key
 from twinshelf.operators.ordered_groups import ROWS_PER_SLICE, OrderedGroups
 from twinshelf.operators.pairs import SideSizes, count_sides, is_left, one_side
@@ -41,7 +41,38 @@ def match_products(products: DataFrame, profile: MatchProfile = WIDE, sizes: Sid
     if sizes is None:
         products = checkpoint(products)
         sizes = count_sides(products)
-    return grade_pairs(cosine_join(products, sizes, profile.floor, profile.cap), profile, sizes.right)
+    return grade_pairs(score_pairs(products, sizes, profile), profile, sizes.right)
+
+
+def score_pairs(products: DataFrame, sizes: SideSizes, profile: MatchProfile) -> DataFrame:
+    """The similar pairs that a profile asks for, by the exact or the approximate join, not yet ranked."""
+    if profile.recall:
+        return approximate_cosine_join(products, sizes, profile.floor, profile.recall, profile.medium, profile.cap)
+    return cosine_join(products, sizes, profile.floor, profile.cap)
+
+
+def score_pairs_touching(products: DataFrame, flag: str, profile: MatchProfile) -> DataFrame:
+    """The similar pairs in which at least one product has a flag. The products are read repeatedly."""
+    flagged = F.col(flag)
+    kinds = (F.count_if(side & state) for state in (flagged, ~flagged) for side in (is_left(), ~is_left()))
+    flagged_left, flagged_right, other_left, other_right = products.agg(*kinds).first()
+    blocks = (
+        (flagged | ~is_left(), SideSizes(flagged_left, flagged_right + other_right)),
+        (flagged != is_left(), SideSizes(other_left, flagged_right)),
+    )
+    return stack(score_pairs(products.where(members).drop(flag), sizes, profile) for members, sizes in blocks)
+
+
+def linking_pairs(products: DataFrame, profile: MatchProfile) -> DataFrame:
+    """Enough of the similar pairs to connect the same products as all of them would.
+
+    A copy of a vector has the partners of its original, so pairs of two copies add nothing. Leaving them out makes
+    the pairs within a group of copies grow with its size, not with its square.
+    """
+    copies = products.groupBy("source_retailer", F.xxhash64("embedding"), F.hash("embedding"))
+    originals = copies.agg(F.min("product_id").alias("product_id")).select(*PRODUCT_KEY, F.lit(True).alias("original"))
+    marked = checkpoint(products.join(originals, PRODUCT_KEY, "left").fillna(False, ["original"]))
+    return score_pairs_touching(marked, "original", profile)
 
 
 def grade_pairs(
@@ -61,17 +92,20 @@ def grade_pairs(
     else:
         groups = OrderedGroups.measure(checkpoint(tiered), ["left_id"], order, rows_per_slice)
     ranked = groups.scan(totals={"match_rank": F.lit(1)}).rows.select(*tiered.columns, F.col("match_rank").cast("int"))
-    return ranked.where(F.col("match_rank") <= profile.cap) if profile.cap else ranked
+    return best_of_each(ranked, profile.cap)
 
 
 def narrow_matches(matches: DataFrame, profile: MatchProfile) -> DataFrame:
     """The matches of a stricter profile, taken from a table that was built with a lower floor and no cap."""
-    kept = matches.where(F.col("semantic_similarity") >= profile.floor)
-    if profile.cap:
-        kept = kept.where(F.col("match_rank") <= profile.cap)
+    kept = best_of_each(matches.where(F.col("semantic_similarity") >= profile.floor), profile.cap)
     return kept.withColumn("match_confidence", confidence_tier(F.col("semantic_similarity"), profile))
 
 
+def best_of_each(matches: DataFrame, limit: int | None) -> DataFrame:
+    """The first `limit` matches of each own product, or all of them."""
+    return matches if limit is None else matches.where(F.col("match_rank") <= limit)
+
+
 def rematch_changed(matches: DataFrame, products: DataFrame, profile: MatchProfile = WIDE) -> DataFrame:
     """What a full rebuild would give, scoring only the pairs with a product whose vector has `changed`.
 
@@ -80,24 +114,12 @@ def rematch_changed(matches: DataFrame, products: DataFrame, profile: MatchProfi
     if profile.cap:
         raise ValueError("a capped table has forgotten the pairs that would move up; refresh an uncapped one")
     products = checkpoint(products)
-    changed = F.col("changed")
-    counts = {(row[0], row[1]): row[2] for row in products.groupBy(is_left(), changed).count().collect()}
-    new, old = (SideSizes(counts.get((True, flag), 0), counts.get((False, flag), 0)) for flag in (True, False))
-    all_right = new.right + old.right
-
+    changed = products.where("changed").select(*PRODUCT_KEY)
     untouched = matches.drop("match_confidence", "match_rank")
     for retailer, key in zip(RETAILERS, PAIR_KEY):
-        untouched = untouched.join(one_side(products.where(changed).select(*PRODUCT_KEY), retailer), key, "left_anti")
-    blocks = (
-        (changed | ~is_left(), SideSizes(new.left, all_right)),
-        (changed != is_left(), SideSizes(old.left, new.right)),
-    )
-    rescored = (
-        cosine_join(products.where(members).drop("changed"), sizes, profile.floor)
-        for members, sizes in blocks
-        if all(sizes)
-    )
-    return grade_pairs(stack([untouched, *rescored]), profile, all_right).select(*matches.columns)
+        untouched = untouched.join(one_side(changed, retailer), key, "left_anti")
+    pairs = untouched.unionByName(score_pairs_touching(products, "changed", profile))
+    return grade_pairs(pairs, profile, count_sides(products).right).select(*matches.columns)
 
 
 def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -108,11 +130,8 @@ def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         for age, matches in (("old", old), ("new", new))
     )
-    change_type = (
-        F.when(F.col("old_rank").isNull(), "added")
-        .when(F.col("new_rank").isNull(), "removed")
-        .when((F.col("old_similarity") != F.col("new_similarity")) | (F.col("old_rank") != F.col("new_rank")), "changed")
-    )
+    differs = (F.col("old_similarity") != F.col("new_similarity")) | (F.col("old_rank") != F.col("new_rank"))
+    change_type = F.when(F.isnull("old_rank"), "added").when(F.isnull("new_rank"), "removed").when(differs, "changed")
     return (
         before.join(after, PAIR_KEY, "full")
         .select(*PAIR_KEY, change_type.alias("change_type"), "old_similarity", "new_similarity", "old_rank", "new_rank")

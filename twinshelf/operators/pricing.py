@@ -43,7 +43,7 @@ def priced_match_table(matches: DataFrame) -> DataFrame:
     """The match table with prices. It is shown to people, so it gives a percentage only of a positive price."""
     shown_pct = F.when(F.col("left_price") > 0, F.col("price_diff_pct"))
     priced = compare_prices(matches).withColumn("price_diff_pct", shown_pct)
-    return priced.select(*MATCH_TABLE_COLUMNS, *GAP_COLUMNS, "price_position")
+    return priced.select(*MATCH_TABLE_COLUMNS, *GAP_COLUMNS, "price_position", F.localtimestamp().alias("created_at"))
 
 
 def price_intelligence(matches: DataFrame, keep_unpriced: bool = False) -> DataFrame:

@@ -1,7 +1,6 @@
 """The matrix product that one task of a cosine join runs on its tile."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -32,14 +31,14 @@ def score_tile(
     all_lefts, all_rights = np.flatnonzero(own), np.flatnonzero(~own)
     if not len(all_lefts) or not len(all_rights):
         return
+    original = _first_equal_rows(vectors)
     if best:
-        all_rights = _without_surplus_copies(all_rights, vectors, ids, best)
+        # Equal vectors tie and ties go to the smaller id, so only the first copies can be among the best.
+        all_rights = all_rights[_first_of_each(original[all_rights], best, ids[all_rights])]
 
     for lefts, rights in _screen(vectors, all_lefts, all_rights, min_similarity, best):
-        similarities = np.empty(len(lefts))
-        for part in _pieces(len(lefts), PAIRS_PER_RESCORING):
-            similarities[part] = row_cosines(vectors[lefts[part]], vectors[rights[part]])
-        kept = _best_partners(lefts, ids[rights], similarities, best) if best else np.arange(len(lefts))
+        similarities = _rescore(vectors, original[lefts], original[rights])
+        kept = _first_of_each(lefts, best, -similarities, ids[rights]) if best else np.arange(len(lefts))
         kept = kept[similarities[kept] >= min_similarity]
         for part in _pieces(len(kept), PAIRS_PER_BATCH):
             yield lefts[kept[part]], rights[kept[part]], similarities[kept[part]]
@@ -82,23 +81,27 @@ def _shortened_units(vectors: np.ndarray, head: int) -> np.ndarray:
     return units
 
 
-def _without_surplus_copies(rows: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: int) -> np.ndarray:
-    """Equal vectors tie and ties go to the smaller id, so only the first `best` copies can be among the best."""
-    copies = Counter()
-    kept = []
-    for row in rows[np.argsort(ids[rows])]:
-        digest = blake2b(vectors[row]).digest()
-        copies[digest] += 1
-        if copies[digest] <= best:
-            kept.append(row)
-    return np.array(kept)
+def _rescore(vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The similarities of pairs of rows in double precision; a pair that is given repeatedly is scored once."""
+    distinct, repeats = np.unique(lefts * len(vectors) + rights, return_inverse=True)
+    lefts, rights = np.divmod(distinct, len(vectors))
+    similarities = np.empty(len(distinct))
+    for part in _pieces(len(distinct), PAIRS_PER_RESCORING):
+        similarities[part] = row_cosines(vectors[lefts[part]], vectors[rights[part]])
+    return similarities[repeats]
 
 
-def _best_partners(lefts: np.ndarray, right_ids: np.ndarray, similarities: np.ndarray, best: int) -> np.ndarray:
-    """The positions of each own product's `best` most similar pairs."""
-    order = np.lexsort((right_ids, -similarities, lefts))
-    rank = np.arange(len(order)) - np.searchsorted(lefts[order], lefts[order])
-    return order[rank < best]
+def _first_equal_rows(vectors: np.ndarray) -> np.ndarray:
+    """For each row, the number of the first row with the very same vector."""
+    first_rows = {}
+    return np.array([first_rows.setdefault(blake2b(vector).digest(), row) for row, vector in enumerate(vectors)])
+
+
+def _first_of_each(groups: np.ndarray, limit: int, *order: np.ndarray) -> np.ndarray:
+    """The positions of the first `limit` members of each group, in the given order."""
+    positions = np.lexsort((*reversed(order), groups))
+    rank = np.arange(len(positions)) - np.searchsorted(groups[positions], groups[positions])
+    return positions[rank < limit]
 
 
 def _pieces(length: int, size: int) -> Iterator[slice]:

@@ -90,7 +90,11 @@ def daily_price_positions(products: DataFrame, updates: DataFrame, true_pairs: D
         F.struct(F.col("until").alias("price_date"), F.lit(-1).alias("sign")),
     )
     sign, pct = F.col("sign"), F.col("price_diff_pct")
-    amounts = {"pair_count": sign, "pct_count": F.when(pct.isNotNull(), sign), "pct_sum": (sign * pct).cast(GAP_PERCENT)}
+    amounts = {
+        "pair_count": sign,
+        "pct_count": F.when(pct.isNotNull(), sign),
+        "pct_sum": (sign * pct).cast(GAP_PERCENT),
+    }
     net_moves = (
         periods.select("price_position", pct, F.inline(moves))
         .dropna(subset="price_date")

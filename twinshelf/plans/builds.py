@@ -4,12 +4,11 @@ Every table is replaced atomically and from its inputs alone, so after a stop a
 or a category `model` takes the place of the stored vectors or replies.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.operators import categories, evaluation, match_reports, price_reports, pricing
+from twinshelf.operators.categories import CategoryModel
 from twinshelf.operators.embeddings import Encoder, encode_products, stored_vectors
 from twinshelf.operators.frames import row_counts, stack
 from twinshelf.operators.matching import MATCH_TABLE_COLUMNS, match_products
@@ -18,11 +17,9 @@ from twinshelf.plans import relations
 from twinshelf.plans.relations import PublishedRelations, Relations, open_relations, staged_catalog
 from twinshelf.plans.steps import delivered_records, load_records, publish_embeddings, report_row_counts
 from twinshelf.session import checkpoint, run_together
-from twinshelf.settings import CAPPED, PRODUCT_KEY, WIDE, MatchProfile
+from twinshelf.settings import CAPPED, WIDE, MatchProfile
 from twinshelf.sources.warehouse import Location, Warehouse
 
-CategoryModel = Callable[[Column], Column]
-
 
 def build_warehouse_from_files(
     spark: SparkSession,
@@ -31,11 +28,12 @@ def build_warehouse_from_files(
     warehouse: Location = None,
     encoder: Encoder | None = None,
     model: CategoryModel | None = None,
+    profile: MatchProfile = WIDE,
 ) -> DataFrame:
     """Load a delivery of CSV files, publish all layers from it, and list where the competitor undercuts us."""
     target = Warehouse.at(spark, warehouse)
     loaded = load_records(delivered_records(spark, data_dir, upload_dir), target)
-    stored = _publish_derived_layers(Relations(spark, data_dir, given=loaded), target, encoder, model)
+    stored = _publish_derived_layers(Relations(spark, data_dir, given=loaded), target, encoder, model, profile)
     return stored[relations.OPPORTUNITIES]
 
 
@@ -45,13 +43,15 @@ def publish_layers(
     warehouse: Location = None,
     encoder: Encoder | None = None,
     model: CategoryModel | None = None,
+    profile: MatchProfile = WIDE,
 ) -> DataFrame:
     """Publish the raw tables and every relation derived from them, and count the rows of each as stored."""
     target = Warehouse.at(spark, warehouse)
     source = Relations(spark, data_dir, target)
-    raw = {f"raw.{name}": source.table(name) for name in (*relations.RAW_CATALOGS.values(), "true_pairs")}
+    raw = {f"raw.{name}": source.table(name) for name in relations.RAW_TABLES}
     stored_raw, derived = run_together(
-        spark, [lambda: target.publish_all(raw), lambda: _publish_derived_layers(source, target, encoder, model)]
+        spark,
+        [lambda: target.publish_all(raw), lambda: _publish_derived_layers(source, target, encoder, model, profile)],
     )
     return row_counts(stored_raw | derived).select(
         F.upper(F.substring_index("relation_name", ".", 1)).alias("layer"),
@@ -63,26 +63,26 @@ def publish_layers(
 def build_capped_analytics(
     spark: SparkSession,
     data_dir: str,
-    profile: MatchProfile = CAPPED,
     warehouse: Location = None,
     encoder: Encoder | None = None,
     model: CategoryModel | None = None,
+    profile: MatchProfile = CAPPED,
 ) -> DataFrame:
     """Publish matches, prices and validation under a stricter profile, and sum them up in one row."""
     target = Warehouse.at(spark, warehouse)
-    source = Relations(spark, data_dir, target)
+    source, published = Relations(spark, data_dir, target), PublishedRelations(target)
     stored, sizes = _publish_products(source, target, encoder, model)
-    published = PublishedRelations(target)
-    described = select_details(published.products, "name", "description", "price").join(published.vectors, PRODUCT_KEY)
+    described = published.with_vectors(select_details(published.products, "name", "description", "price"))
     matches = pricing.priced_match_table(match_products(described, profile, sizes))
     matches = target.publish(relations.CAPPED_MATCHES, matches)
 
     categorized = with_details(matches, stored[relations.CATEGORIES], "category")
-    views = {
-        "analytics.price_intelligence_unpriced": pricing.price_intelligence(categorized, keep_unpriced=True),
-        "analytics.capped_match_validation": evaluation.match_validation(matches, source.true_pairs),
-    }
-    prices, validation = target.publish_all(views).values()
+    prices, validation = target.publish_all(
+        {
+            "analytics.price_intelligence_unpriced": pricing.price_intelligence(categorized, keep_unpriced=True),
+            "analytics.capped_match_validation": evaluation.match_validation(matches, source.true_pairs),
+        }
+    ).values()
     precision = target.publish("analytics.precision_by_tier", evaluation.precision_by_tier(validation))
     summary = match_reports.executive_summary(matches, precision, prices, stored[relations.CATEGORIES])
     return target.publish("mart.executive_summary", summary)
@@ -90,10 +90,11 @@ def build_capped_analytics(
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Store the eight dashboard tiles, all from the same matches, and give the rows and items of each."""
-    source = open_relations(spark, data_dir)
-    matches = checkpoint(source.matches("name", "price", "category"))
+    source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
+    matches = checkpoint(source.matches("name", "price", "category").drop("match_rank"))
     prices = pricing.price_intelligence(matches)
     validation = evaluation.match_validation(matches, source.true_pairs)
+    # Each tile with what counts its items.
     tiles = {
         "match_statistics": (match_reports.match_statistics(matches), "total_matches"),
         "confidence_share": (match_reports.confidence_share(matches), "match_count"),
@@ -104,7 +105,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, warehouse: Location =
         "category_distribution": (categories.category_distribution(source.categorized), "product_count"),
         "truth_label_share": (evaluation.truth_label_share(validation), "match_count"),
     }
-    stored = Warehouse.at(spark, warehouse).publish_all({f"mart.tile_{name}": rows for name, (rows, _) in tiles.items()})
+    stored = target.publish_all({f"mart.tile_{name}": rows for name, (rows, _) in tiles.items()})
     return stack(
         stored[f"mart.tile_{name}"].agg(
             F.lit(number).alias("tile_no"),
@@ -124,7 +125,7 @@ def _publish_products(
         {table: staged_catalog(source, retailer) for retailer, table in relations.STAGED_CATALOGS.items()}
     )
     products = stack(staged.values())
-    embedded = encode_products(products, encoder) if encoder else products.join(source.vectors, PRODUCT_KEY, "left")
+    embedded = encode_products(products, encoder) if encoder else source.with_vectors(products, "left")
     categorized = categories.with_model_categories(products, model) if model else source.with_categories(products)
     (embeddings, sizes), category_table, _ = run_together(
         target.spark,
@@ -138,12 +139,12 @@ def _publish_products(
 
 
 def _publish_derived_layers(
-    source: Relations, target: Warehouse, encoder: Encoder | None, model: CategoryModel | None
+    source: Relations, target: Warehouse, encoder: Encoder | None, model: CategoryModel | None, profile: MatchProfile
 ) -> dict[str, DataFrame]:
     """Publish staging, analytics and marts, each step reading what the steps before it stored."""
     stored, sizes = _publish_products(source, target, encoder, model)
     described = select_details(stored_vectors(stored[relations.EMBEDDINGS]), "name", "description", "embedding")
-    matches = target.publish(relations.MATCHES, match_products(described, WIDE, sizes).select(*MATCH_TABLE_COLUMNS))
+    matches = target.publish(relations.MATCHES, match_products(described, profile, sizes).select(*MATCH_TABLE_COLUMNS))
     detailed = with_details(matches, PublishedRelations(target).categorized, "price", "category")
     stored |= {relations.MATCHES: matches} | target.publish_all(
         {

@@ -1,8 +1,6 @@
 """Giving products vectors and categories."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from twinshelf.models.encoder import HashingEncoder
 from twinshelf.operators import categories
@@ -23,7 +21,7 @@ def embed_products(
 
 
 def categorize_products(
-    spark: SparkSession, data_dir: str, model: Callable[[Column], Column] | None = None, warehouse: Location = None
+    spark: SparkSession, data_dir: str, model: categories.CategoryModel | None = None, warehouse: Location = None
 ) -> DataFrame:
     """Store every product's category: a language model's stored reply or your own model's, cleaned."""
     source = Relations(spark, data_dir)

@@ -1,25 +1,23 @@
 """Reports on the matches."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.operators import match_reports as reports
 from twinshelf.operators.matching import MATCH_COLUMNS
 from twinshelf.plans.relations import open_relations
-from twinshelf.settings import CAPPED, HIGH, PAIR_KEY, WIDE
+from twinshelf.settings import CAPPED, HIGH, PAIR_KEY
 
 
 def top_matches(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """List the best competitor matches of every own product."""
-    matches = open_relations(spark, data_dir).matches("name", profile=replace(WIDE, cap=limit))
+    matches = open_relations(spark, data_dir).matches("name", best=limit)
     return reports.top_matches(matches, limit).orderBy("left_id", "match_rank")
 
 
 def best_matches(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Show the most similar pairs overall."""
-    matches = open_relations(spark, data_dir).matches("name", profile=replace(WIDE, cap=limit))
+    matches = open_relations(spark, data_dir).matches("name", best=limit)
     return reports.best_matches(matches, limit)
 
 
@@ -42,7 +40,7 @@ def category_matches(spark: SparkSession, data_dir: str, category: str = "Electr
 
 def products_under_price(spark: SparkSession, data_dir: str, limit: float = 500) -> DataFrame:
     """List our products that have a capped match and cost less than `limit`."""
-    matches = open_relations(spark, data_dir).matches("name", "price", profile=replace(CAPPED, cap=1))
+    matches = open_relations(spark, data_dir).matches("name", "price", profile=CAPPED, best=1)
     return reports.products_under_price(matches, limit)
 
 
@@ -76,7 +74,7 @@ def confidence_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_confidence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what percentage of our products has a HIGH match."""
     source = open_relations(spark, data_dir)
-    return reports.high_confidence_rate(source.matches(profile=replace(WIDE, cap=1)), source.products)
+    return reports.high_confidence_rate(source.matches(best=1), source.products)
 
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The relations that jobs start from, either derived from the input tables or read from a warehouse."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,21 @@ from twinshelf.operators import evaluation, pricing, staging
 from twinshelf.operators.categories import with_stored_categories
 from twinshelf.operators.embeddings import stored_vectors
 from twinshelf.operators.frames import stack
-from twinshelf.operators.matching import MATCH_COLUMNS, match_products, narrow_matches
+from twinshelf.operators.matching import (
+    MATCH_COLUMNS,
+    best_of_each,
+    in_tier,
+    linking_pairs,
+    match_products,
+    narrow_matches,
+)
 from twinshelf.operators.pairs import count_sides, is_left, one_side, select_details, with_details
-from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
+from twinshelf.settings import HIGH, LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
 from twinshelf.sources.tables import has_table, read_table
 from twinshelf.sources.warehouse import Warehouse
 
 RAW_CATALOGS = {LEFT: "left_products", RIGHT: "right_products"}
+RAW_TABLES = (*RAW_CATALOGS.values(), "true_pairs")
 STAGED_CATALOGS = {LEFT: "staging.stage_left_catalog", RIGHT: "staging.stage_right_catalog"}
 EMBEDDINGS = "analytics.product_embeddings"
 CATEGORIES = "analytics.categorize_products"
@@ -85,25 +94,38 @@ class Relations:
         """The current `embedding` of every product that has a usable one."""
         return staging.current_vectors(self.table("product_vectors")).drop("created_at")
 
-    def matches(self, *details: str, profile: MatchProfile = WIDE, own: Column | None = None) -> DataFrame:
-        """The matches of a profile with the named details of both products.
+    def with_vectors(self, products: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the vectors known here to staged products. Spark underestimates them, so they are never broadcast."""
+        return products.join(self.vectors.hint("merge"), PRODUCT_KEY, how)
 
-        `own` is a condition on our staged products. Ranks are per own product, so the others need not be scored.
+    def matches(
+        self, *details: str, profile: MatchProfile | None = None, best: int | None = None, own: Column | None = None
+    ) -> DataFrame:
+        """The match table, or the matches of a stricter `profile`, with the named details of both products.
+
+        Callers that need only the `best` few matches of each own product, or only those of the own products that
+        meet the condition `own`, can say so to save work.
         """
+        profile = profile or WIDE
+        if best is not None:
+            profile = replace(profile, cap=min(best, profile.cap or best))
         products = self._described_by(details)
         if own is not None:
             products = products.where(~is_left() | own)
         sizes = count_sides(self.table("product_vectors") if own is None else products)
-        # Both sides are already partitioned and sorted by product, so merging them needs no shuffle.
-        embedded = select_details(products, *details).join(self.vectors.hint("merge"), PRODUCT_KEY)
-        return match_products(embedded, profile, sizes)
+        return match_products(self.with_vectors(select_details(products, *details)), profile, sizes)
+
+    def cluster_links(self) -> DataFrame:
+        """Pairs that connect the same products as the HIGH matches do."""
+        high_only = replace(WIDE, floor=WIDE.high, medium=WIDE.high)
+        return linking_pairs(self.with_vectors(select_details(self.products)), high_only)
 
     def prices(self, *details: str) -> DataFrame:
         """Price intelligence, with at least the named details besides the prices."""
         return pricing.price_intelligence(self.matches("price", *details))
 
-    def validation(self, profile: MatchProfile = WIDE) -> DataFrame:
-        """The matches of a profile, labelled true or false."""
+    def validation(self, profile: MatchProfile | None = None) -> DataFrame:
+        """The match table, or the matches of a stricter `profile`, labelled true or false."""
         return evaluation.match_validation(self.matches(profile=profile), self.true_pairs)
 
     def _described_by(self, details: tuple[str, ...]) -> DataFrame:
@@ -128,10 +150,10 @@ class PublishedRelations(Relations):
     def vectors(self) -> DataFrame:
         return stored_vectors(self.warehouse.read(EMBEDDINGS)).select(*PRODUCT_KEY, "embedding")
 
-    def matches(self, *details: str, profile: MatchProfile = WIDE, own: Column | None = None) -> DataFrame:
-        if profile.floor < WIDE.floor:
-            raise ValueError(f"the stored matches begin at a similarity of {WIDE.floor}")
-        matches = narrow_matches(self.warehouse.read(MATCHES), profile)
+    def matches(
+        self, *details: str, profile: MatchProfile | None = None, best: int | None = None, own: Column | None = None
+    ) -> DataFrame:
+        matches = best_of_each(self._stored_pairs(MATCHES, profile), best)
         if own is not None:
             matches = matches.join(one_side(self.products.where(own), LEFT), "left_id", "left_semi")
         if missing := tuple(name for name in details if f"left_{name}" not in matches.columns):
@@ -139,11 +161,20 @@ class PublishedRelations(Relations):
         paired_details = (f"{side}_{name}" for name in details for side in ("left", "right"))
         return matches.select(*PAIR_KEY, *paired_details, *MATCH_COLUMNS)
 
+    def cluster_links(self) -> DataFrame:
+        return self.matches().where(in_tier(HIGH))
+
     def prices(self, *details: str) -> DataFrame:
         return self.warehouse.read(PRICE_INTELLIGENCE)
 
-    def validation(self, profile: MatchProfile = WIDE) -> DataFrame:
-        return narrow_matches(self.warehouse.read(VALIDATION), profile)
+    def validation(self, profile: MatchProfile | None = None) -> DataFrame:
+        return self._stored_pairs(VALIDATION, profile)
+
+    def _stored_pairs(self, table: str, profile: MatchProfile | None) -> DataFrame:
+        if profile and profile.floor < WIDE.floor:
+            raise ValueError(f"matches below a similarity of {WIDE.floor} must be computed from the input tables")
+        stored = self.warehouse.read(table)
+        return narrow_matches(stored, profile) if profile else stored
 
 
 def open_relations(spark: SparkSession, data_dir: str) -> Relations:

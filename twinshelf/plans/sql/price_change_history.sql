@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, row_number() OVER timeline = 1 OR price_numeric IS DISTINCT FROM lag(price_numeric) OVER timeline AS begins
+    SELECT *,
+           row_number() OVER timeline = 1 OR price_numeric IS DISTINCT FROM lag(price_numeric) OVER timeline AS begins
     FROM priced_updates
     WINDOW timeline AS (PARTITION BY source_retailer, product_id ORDER BY changed_at, update_id)
 ), numbered AS (

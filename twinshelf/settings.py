@@ -44,18 +44,25 @@ FALLBACK_CATEGORY = "OTHER"
 
 @dataclass(frozen=True)
 class MatchProfile:
-    """Inclusive lower bounds of the LOW, MEDIUM and HIGH tiers, and how many matches an own product keeps."""
+    """Inclusive lower bounds of the LOW, MEDIUM and HIGH tiers, and how many matches an own product keeps.
+
+    Matching is exact unless a `recall` is given. Then it compares far fewer pairs, and finds that share of those at
+    the MEDIUM bound and more of the closer ones.
+    """
 
     floor: float
     medium: float
     high: float
     cap: int | None = None
+    recall: float | None = None
 
     def __post_init__(self) -> None:
         if not -1 <= self.floor <= self.medium <= self.high <= 1:
             raise ValueError(f"expected -1 <= floor <= medium <= high <= 1, got {self}")
         if self.cap is not None and self.cap < 1:
             raise ValueError(f"cap must be at least 1, got {self.cap}")
+        if self.recall is not None and not (0 < self.recall < 1 and 0 < self.medium < 1):
+            raise ValueError(f"recall and the MEDIUM bound that it refers to must lie between 0 and 1, got {self}")
 
 
 WIDE = MatchProfile(floor=0.55, medium=0.70, high=0.85)

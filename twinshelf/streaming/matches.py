@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinshelf.operators.frames import stack
 from twinshelf.operators.matching import match_products
-from twinshelf.operators.pairs import SideSizes
+from twinshelf.operators.pairs import SideSizes, one_side, select_details
 from twinshelf.operators.staging import current_vectors
 from twinshelf.session import checkpoint
 from twinshelf.settings import LEFT, RIGHT, WIDE, MatchProfile
@@ -21,28 +21,26 @@ BEST_MATCHES = "analytics.best_own_matches"
 def track_best_matches(
     arriving: DataFrame, known: DataFrame, warehouse: Warehouse, profile: MatchProfile = WIDE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each competitor product's most similar own product current.
+    """Keep each competitor product's most similar own product current; it is null below the floor.
 
     `arriving` streams the competitor's vectors and `known` holds ours. The stream's state is each product's current
     vector, so an older or unusable one changes nothing, and only the products of a batch are scored.
     """
     own = checkpoint(current_vectors(known.where(F.col("source_retailer") == LEFT)))
+    own_count = own.count()
 
     def rematch(batch: DataFrame, _: int) -> None:
-        warehouse.upsert(BEST_MATCHES, best_own_matches(checkpoint(batch), own, profile))
+        competitors = checkpoint(batch)
+        # Matching ranks the partners of the left side, so here the competitor takes that side.
+        swapped = stack([_on_side(competitors, LEFT), _on_side(own, RIGHT)])
+        matches = match_products(swapped, replace(profile, cap=1), SideSizes(competitors.count(), own_count))
+        ids = F.col("left_id").alias("right_id"), F.col("right_id").alias("left_id")
+        best = matches.select(*ids, "semantic_similarity", "match_confidence")
+        warehouse.upsert(BEST_MATCHES, one_side(select_details(competitors), RIGHT).join(best, "right_id", "left"))
 
     current = current_vectors(arriving.where(F.col("source_retailer") == RIGHT))
     return start(current.writeStream.outputMode("update").foreachBatch(rematch), warehouse, "best_own_matches", every)
 
 
-def best_own_matches(competitors: DataFrame, own: DataFrame, profile: MatchProfile = WIDE) -> DataFrame:
-    """For each competitor vector the most similar own product, or nulls if none reaches the floor."""
-    # Matching ranks the partners of the left side, so here the competitor takes that side.
-    swapped = stack(
-        vectors.select(F.lit(side).alias("source_retailer"), "product_id", "embedding")
-        for side, vectors in ((RIGHT, own), (LEFT, competitors))
-    )
-    best = match_products(swapped, replace(profile, cap=1), SideSizes(competitors.count(), own.count())).select(
-        F.col("left_id").alias("right_id"), F.col("right_id").alias("left_id"), "semantic_similarity", "match_confidence"
-    )
-    return competitors.select(F.col("product_id").alias("right_id")).join(best, "right_id", "left")
+def _on_side(vectors: DataFrame, side: str) -> DataFrame:
+    return vectors.select(F.lit(side).alias("source_retailer"), "product_id", "embedding")

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinshelf.functions.prices import rounded_gap_pct
 from twinshelf.operators.evaluation import distinct_pairs
-from twinshelf.operators.frames import stack
+from twinshelf.operators.frames import MAX_BROADCAST_KEYS, broadcast_if_few
 from twinshelf.operators.pairs import one_side, pair_members, select_details, with_details
 from twinshelf.operators.pricing import GAP_COLUMNS, compare_prices
 from twinshelf.operators.updates import catalog_changes, initial_catalog, priced_updates
 from twinshelf.session import checkpoint
-from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RETAILERS, RIGHT
+from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming.runner import start
 
@@ -20,7 +20,6 @@ PRICE_POSITIONS = "analytics.current_price_positions"
 DAILY_RANGES = "analytics.daily_price_ranges"
 ALERTS = "mart.undercut_alerts"
 
-MAX_BROADCAST_PAIRS = 2_000_000
 SALTS = 32
 
 
@@ -32,17 +31,17 @@ def track_price_positions(
     Both steps depend only on which products a batch names, so repeating a half-finished batch completes it.
     """
     pairs = checkpoint(distinct_pairs(true_pairs))
+    members = pair_members(pairs, *PAIR_KEY)
     if not warehouse.has(CURRENT_CATALOG):
         warehouse.publish(CURRENT_CATALOG, initial_catalog(products))
     # Pairs may have been confirmed or withdrawn since the stream last ran.
     warehouse.publish(PRICE_POSITIONS, _positions(pairs, warehouse.read(CURRENT_CATALOG)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = checkpoint(batch.select(*PRODUCT_KEY).distinct())
+        touched = broadcast_if_few(batch.select(*PRODUCT_KEY).distinct())
         warehouse.upsert(CURRENT_CATALOG, catalog_changes(warehouse.read(CURRENT_CATALOG, touched), batch))
-        sides = (pairs.join(one_side(touched, retailer), key, "left_semi") for retailer, key in zip(RETAILERS, PAIR_KEY))
-        affected = checkpoint(stack(sides).distinct())
-        listings = checkpoint(warehouse.read(CURRENT_CATALOG, pair_members(affected).distinct()))
+        affected = checkpoint(members.join(touched, PRODUCT_KEY, "left_semi").select(*PAIR_KEY).distinct())
+        listings = warehouse.read(CURRENT_CATALOG, broadcast_if_few(pair_members(affected).distinct()))
         warehouse.upsert(PRICE_POSITIONS, _positions(affected, listings))
 
     return start(updates.writeStream.foreachBatch(apply_batch), warehouse, "price_positions", every)
@@ -53,7 +52,7 @@ def undercut_alerts(
     products: DataFrame,
     true_pairs: DataFrame,
     min_pct: float = 10,
-    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
+    max_broadcast_pairs: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """One row per competitor update and own product that it undercuts by more than `min_pct` percent.
 
@@ -61,7 +60,8 @@ def undercut_alerts(
     """
     own_prices = one_side(select_details(products, "price"), LEFT).where(F.col("left_price") > 0)
     watched = checkpoint(distinct_pairs(true_pairs).join(own_prices, "left_id"))
-    offers = one_side(priced_updates(updates).withColumnRenamed("price_numeric", "price"), RIGHT, ("update_id", "changed_at"))
+    priced = priced_updates(updates).withColumnRenamed("price_numeric", "price")
+    offers = one_side(priced, RIGHT, shared=("update_id", "changed_at"))
     # Stateful streams run without adaptive execution, so a much-repriced product must be spread by hand.
     if watched.count() <= max_broadcast_pairs:
         concerned = offers.join(F.broadcast(watched), "right_id")
@@ -97,8 +97,8 @@ def daily_price_ranges(updates: DataFrame) -> DataFrame:
 
 def record_daily_ranges(ranges: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert the product days that each batch changes into the daily table."""
-    writer = ranges.writeStream.outputMode("update").foreachBatch(lambda batch, _: warehouse.upsert(DAILY_RANGES, batch))
-    return start(writer, warehouse, "daily_price_ranges", every)
+    writer = ranges.writeStream.foreachBatch(lambda batch, _: warehouse.upsert(DAILY_RANGES, batch))
+    return start(writer.outputMode("update"), warehouse, "daily_price_ranges", every)
 
 
 def _positions(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
