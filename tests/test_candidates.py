@@ -14,6 +14,7 @@ from twinshelf.operators.features import FEATURES
 from twinshelf.operators.pairs import split_buckets
 from twinshelf.plans import features
 from twinshelf.plans.relations import Relations
+from twinshelf.sources import layout
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -117,6 +118,6 @@ def test_a_crowded_bucket_is_cut_into_small_cells(spark):
 
 def test_the_feature_table_describes_both_products(spark, odd_dir, warehouse):
     features.candidate_pair_features(spark, odd_dir, warehouse)
-    stored = warehouse.read(features.PAIR_FEATURES).where("left_id = 123 AND right_id = 3").first()
+    stored = warehouse.read(layout.PAIR_FEATURES).where("left_id = 123 AND right_id = 3").first()
     assert (stored.left_tokens, stored.left_description) == (["CAMERA", "HUB"], "hub")
     assert (stored.right_manufacturer, stored.right_price) == ("ACME", 95)

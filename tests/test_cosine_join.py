@@ -5,11 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support import all_cosines, assert_same_rows, configured, ranked, stated_rows
+from tests.odd_tables import odd_tables
+from tests.support import all_cosines, assert_same_rows, configured, day, ranked, stated_rows, write_tables
 from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
 from twinshelf.operators.matching import grade_pairs, linking_pairs, match_products, rematch_changed
 from twinshelf.operators.pairs import count_sides
-from twinshelf.plans import matching
+from twinshelf.plans import builds, matching
 from twinshelf.settings import CAPPED, WIDE, MatchProfile
 
 SCHEMA = "source_retailer string, product_id long, embedding array<float>"
@@ -105,6 +106,16 @@ def test_a_refresh_equals_a_rebuild_and_repeating_it_changes_nothing(spark, odd_
     assert_same_rows(warehouse.read("analytics.matches_wide"), stated_rows(odd_dir, "matches_wide"))
 
 
+def test_a_refresh_brings_a_published_warehouse_up_to_date(spark, odd_dir, tmp_path, warehouse):
+    tables = odd_tables()
+    tables["product_vectors"] = [row for row in tables["product_vectors"] if row[-1] < day(1)]
+    builds.publish_layers(spark, write_tables(tmp_path / "earlier", **tables), warehouse)
+
+    matching.refresh_matches_incrementally(spark, odd_dir, since=day(1), warehouse=warehouse)
+    for name in ("top_matches", "price_opportunities", "category_summary"):
+        assert_same_rows(warehouse.read(f"mart.{name}"), stated_rows(odd_dir, name))
+
+
 def test_a_refresh_does_not_score_unchanged_pairs(spark):
     stored = spark.createDataFrame(
         [(1, 1, 0.77, "MEDIUM", 1)],

@@ -17,6 +17,7 @@ from twinshelf.operators.features import FEATURE_DETAILS, with_features
 from twinshelf.plans import builds, enrichment, learning, matching
 from twinshelf.plans.relations import Relations
 from twinshelf.settings import CATEGORY_NAMES, PAIR_KEY, PRODUCT_KEY
+from twinshelf.sources import layout
 from twinshelf.sources.tables import SCHEMAS
 
 
@@ -115,7 +116,7 @@ def test_learned_match_probabilities(spark, sample_dir, tmp_path, warehouse):
 
     probabilities = [(*row[:2], row.match_probability) for row in rows]
     matches = with_features(Relations(spark, sample_dir).matches(*FEATURE_DETAILS))
-    saved = with_match_probability(matches, warehouse.read(learning.PAIR_MATCHER))
+    saved = with_match_probability(matches, warehouse.read(layout.PAIR_MATCHER_WEIGHTS))
     blind_dir = copy_with(sample_dir, tmp_path, true_pairs=lambda rows: [row for row in rows if row[0] % 5])
     for again in (saved, learning.learn_pair_matcher(spark, blind_dir)):
         assert_same_rows(again.select(*PAIR_KEY, "match_probability"), probabilities)

@@ -5,8 +5,9 @@ import re
 from pyspark.sql import functions as F
 
 from tests.support import configured, day, executed_plan, write_tables
-from twinshelf.plans import features, match_reports, pricing, quality
-from twinshelf.plans.relations import Relations
+from twinshelf.operators.pairs import with_details
+from twinshelf.plans import builds, match_reports, pricing, quality
+from twinshelf.plans.relations import PublishedRelations, Relations
 
 # Makes a few kilobytes look as large to the planner as terabytes do by default.
 AS_IF_LARGE = {
@@ -19,7 +20,7 @@ AS_IF_LARGE = {
 }
 
 
-def test_a_product_with_a_third_of_the_pairs_is_split_in_lookups(spark, tmp_path):
+def test_a_product_with_a_third_of_the_pairs_is_split_in_lookups(spark, tmp_path, warehouse):
     numbers = range(15_000)
     folder = write_tables(
         tmp_path,
@@ -27,11 +28,13 @@ def test_a_product_with_a_third_of_the_pairs_is_split_in_lookups(spark, tmp_path
         right_products=[(number, "name", None, None, "1", day(0)) for number in numbers],
         true_pairs=[pair for number in numbers for pair in ((number, number), (1, number), (number, 2))],
     )
+    builds.publish_layers(spark, folder, warehouse)
     with configured(spark, AS_IF_LARGE):
-        for job in (features.true_pair_features, quality.key_integrity_audit):
-            result = job(spark, folder)
-            result.collect()
-            assert executed_plan(result).count("(skew=true)") == 2
+        for source in (Relations(spark, folder), PublishedRelations(warehouse)):
+            for products, detail in ((source.products, "price"), (source.categorized, "category")):
+                pairs = with_details(source.true_pairs.distinct(), products, detail)
+                pairs.collect()
+                assert executed_plan(pairs).count("(skew=true)") == 2
 
 
 def test_price_reports_scan_each_table_once_and_never_shuffle_pairs(spark, sample_dir):

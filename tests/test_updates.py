@@ -15,6 +15,7 @@ from twinshelf.operators.updates import price_change_history
 from twinshelf.plans import streams, updates
 from twinshelf.plans.relations import Relations
 from twinshelf.plans.statements import statement
+from twinshelf.sources import layout
 from twinshelf.sources.tables import read_table, stream_table
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming import prices
@@ -75,7 +76,7 @@ def test_alerts_are_the_same_when_the_watched_pairs_are_too_many_to_broadcast(sp
     source, arriving = Relations(spark, sample_dir), stream_table(spark, sample_dir, "listing_updates")
     alerts = prices.undercut_alerts(arriving, source.products, source.true_pairs, max_broadcast_pairs=0)
     prices.record_alerts(alerts, warehouse).awaitTermination()
-    assert_same_rows(warehouse.read(prices.ALERTS), stated_rows(sample_dir, "stream_undercut_alerts"))
+    assert_same_rows(warehouse.read(layout.ALERTS), stated_rows(sample_dir, "stream_undercut_alerts"))
 
 
 def test_the_history_of_a_hot_product_is_stitched_from_slices(spark, tmp_path):

@@ -10,10 +10,11 @@ from tests.support import assert_same_rows, stated_rows
 from twinshelf.plans import builds, loading
 from twinshelf.session import CHECKPOINT_SETTING, shared_folder
 from twinshelf.settings import MatchProfile
+from twinshelf.sources import layout
 from twinshelf.sources import warehouse as storage
 from twinshelf.sources.warehouse import Warehouse
 
-KEYED = "analytics.best_own_matches"
+KEYED = layout.BEST_OWN_MATCHES
 
 
 def test_publishing_replaces_a_table_but_not_what_readers_hold(spark, tmp_path):

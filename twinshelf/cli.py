@@ -6,6 +6,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable
+from types import UnionType
 
 from twinshelf.plans.directory import jobs
 from twinshelf.session import create_session
@@ -65,7 +66,8 @@ def _read_setting(job: Callable, setting: str) -> tuple[str, object]:
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     if name not in parameters:
         raise ValueError(f"{job.__name__} takes {', '.join(parameters) or 'no settings'}, not {name!r}")
-    expected = parameters[name].annotation
-    if str in (expected, *typing.get_args(expected)):
+    annotation = parameters[name].annotation
+    accepted = typing.get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
+    if str in accepted:
         return name, value
-    return name, MatchProfile(**json.loads(value)) if expected is MatchProfile else json.loads(value)
+    return name, MatchProfile(**json.loads(value)) if MatchProfile in accepted else json.loads(value)

@@ -13,11 +13,17 @@ from twinshelf.operators.embeddings import Encoder, encode_products, stored_vect
 from twinshelf.operators.frames import row_counts, stack
 from twinshelf.operators.matching import MATCH_TABLE_COLUMNS, match_products
 from twinshelf.operators.pairs import SideSizes, select_details, with_details
-from twinshelf.plans import relations
-from twinshelf.plans.relations import PublishedRelations, Relations, open_relations, staged_catalog
-from twinshelf.plans.steps import delivered_records, load_records, publish_embeddings, report_row_counts
+from twinshelf.plans.relations import RAW_TABLES, PublishedRelations, Relations, open_relations, staged_catalog
+from twinshelf.plans.steps import (
+    delivered_records,
+    load_records,
+    publish_embeddings,
+    publish_reports,
+    report_row_counts,
+)
 from twinshelf.session import checkpoint, run_together
 from twinshelf.settings import CAPPED, WIDE, MatchProfile
+from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
@@ -34,7 +40,7 @@ def build_warehouse_from_files(
     target = Warehouse.at(spark, warehouse)
     loaded = load_records(delivered_records(spark, data_dir, upload_dir), target)
     stored = _publish_derived_layers(Relations(spark, data_dir, given=loaded), target, encoder, model, profile)
-    return stored[relations.OPPORTUNITIES]
+    return stored[layout.OPPORTUNITIES]
 
 
 def publish_layers(
@@ -48,7 +54,7 @@ def publish_layers(
     """Publish the raw tables and every relation derived from them, and count the rows of each as stored."""
     target = Warehouse.at(spark, warehouse)
     source = Relations(spark, data_dir, target)
-    raw = {f"raw.{name}": source.table(name) for name in relations.RAW_TABLES}
+    raw = {f"raw.{name}": source.table(name) for name in RAW_TABLES}
     stored_raw, derived = run_together(
         spark,
         [lambda: target.publish_all(raw), lambda: _publish_derived_layers(source, target, encoder, model, profile)],
@@ -74,9 +80,9 @@ def build_capped_analytics(
     stored, sizes = _publish_products(source, target, encoder, model)
     described = published.with_vectors(select_details(published.products, "name", "description", "price"))
     matches = pricing.priced_match_table(match_products(described, profile, sizes))
-    matches = target.publish(relations.CAPPED_MATCHES, matches)
+    matches = target.publish(layout.CAPPED_MATCHES, matches)
 
-    categorized = with_details(matches, stored[relations.CATEGORIES], "category")
+    categorized = with_details(matches, stored[layout.CATEGORIES], "category")
     prices, validation = target.publish_all(
         {
             "analytics.price_intelligence_unpriced": pricing.price_intelligence(categorized, keep_unpriced=True),
@@ -84,7 +90,7 @@ def build_capped_analytics(
         }
     ).values()
     precision = target.publish("analytics.precision_by_tier", evaluation.precision_by_tier(validation))
-    summary = match_reports.executive_summary(matches, precision, prices, stored[relations.CATEGORIES])
+    summary = match_reports.executive_summary(matches, precision, prices, stored[layout.CATEGORIES])
     return target.publish("mart.executive_summary", summary)
 
 
@@ -102,7 +108,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, warehouse: Location =
         "price_position_summary": (price_reports.price_position_summary(prices), "product_count"),
         "category_competitiveness": (price_reports.category_competitiveness(prices), "product_count"),
         "top_price_gaps": (price_reports.top_price_gaps(prices), F.lit(1)),
-        "category_distribution": (categories.category_distribution(source.categorized), "product_count"),
+        "category_distribution": (categories.category_distribution(source.categories), "product_count"),
         "truth_label_share": (evaluation.truth_label_share(validation), "match_count"),
     }
     stored = target.publish_all({f"mart.tile_{name}": rows for name, (rows, _) in tiles.items()})
@@ -122,7 +128,7 @@ def _publish_products(
 ) -> tuple[dict[str, DataFrame], SideSizes]:
     """Publish the staged catalogs, embeddings and categories. Returns them with the vectors per retailer."""
     staged = target.publish_all(
-        {table: staged_catalog(source, retailer) for retailer, table in relations.STAGED_CATALOGS.items()}
+        {table: staged_catalog(source, retailer) for retailer, table in layout.STAGED_CATALOGS.items()}
     )
     products = stack(staged.values())
     embedded = encode_products(products, encoder) if encoder else source.with_vectors(products, "left")
@@ -131,11 +137,11 @@ def _publish_products(
         target.spark,
         [
             lambda: publish_embeddings(embedded, target),
-            lambda: target.publish(relations.CATEGORIES, categories.category_table(categorized)),
+            lambda: target.publish(layout.CATEGORIES, categories.category_table(categorized)),
             lambda: report_row_counts(staged),
         ],
     )
-    return staged | {relations.EMBEDDINGS: embeddings, relations.CATEGORIES: category_table}, sizes
+    return staged | {layout.EMBEDDINGS: embeddings, layout.CATEGORIES: category_table}, sizes
 
 
 def _publish_derived_layers(
@@ -143,23 +149,6 @@ def _publish_derived_layers(
 ) -> dict[str, DataFrame]:
     """Publish staging, analytics and marts, each step reading what the steps before it stored."""
     stored, sizes = _publish_products(source, target, encoder, model)
-    described = select_details(stored_vectors(stored[relations.EMBEDDINGS]), "name", "description", "embedding")
-    matches = target.publish(relations.MATCHES, match_products(described, profile, sizes).select(*MATCH_TABLE_COLUMNS))
-    detailed = with_details(matches, PublishedRelations(target).categorized, "price", "category")
-    stored |= {relations.MATCHES: matches} | target.publish_all(
-        {
-            relations.PRICE_INTELLIGENCE: pricing.price_intelligence(detailed),
-            relations.VALIDATION: evaluation.match_validation(matches, source.true_pairs),
-            "mart.top_matches": match_reports.top_matches(matches),
-        }
-    )
-    prices, validation = stored[relations.PRICE_INTELLIGENCE], stored[relations.VALIDATION]
-    return stored | target.publish_all(
-        {
-            "analytics.price_insights_summary": price_reports.price_insights_summary(prices),
-            "analytics.model_performance": evaluation.model_performance(validation),
-            "analytics.overall_performance": evaluation.overall_performance(validation, source.true_pairs),
-            relations.OPPORTUNITIES: price_reports.price_opportunities(prices),
-            "mart.category_summary": price_reports.category_summary(prices),
-        }
-    )
+    described = select_details(stored_vectors(stored[layout.EMBEDDINGS]), "name", "description", "embedding")
+    matches = target.publish(layout.MATCHES, match_products(described, profile, sizes).select(*MATCH_TABLE_COLUMNS))
+    return stored | {layout.MATCHES: matches} | publish_reports(source.true_pairs, target)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from twinshelf.models.encoder import HashingEncoder
 from twinshelf.operators import categories
 from twinshelf.operators.embeddings import Encoder, encode_products, input_text
-from twinshelf.plans.relations import CATEGORIES, Relations, open_relations
+from twinshelf.plans.relations import Relations, open_relations
 from twinshelf.plans.steps import publish_embeddings
 from twinshelf.settings import PRODUCT_KEY
+from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
@@ -26,7 +27,7 @@ def categorize_products(
     """Store every product's category: a language model's stored reply or your own model's, cleaned."""
     source = Relations(spark, data_dir)
     categorized = categories.with_model_categories(source.products, model) if model else source.categorized
-    stored = Warehouse.at(spark, warehouse).publish(CATEGORIES, categories.category_table(categorized))
+    stored = Warehouse.at(spark, warehouse).publish(layout.CATEGORIES, categories.category_table(categorized))
     return stored.drop("categorized_at")
 
 
@@ -38,9 +39,9 @@ def categorize_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each retailer's products in each category."""
-    return categories.category_distribution(open_relations(spark, data_dir).categorized)
+    return categories.category_distribution(open_relations(spark, data_dir).categories)
 
 
 def top_categories(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Show the categories with the most products across both retailers."""
-    return categories.top_categories(open_relations(spark, data_dir).categorized, limit)
+    return categories.top_categories(open_relations(spark, data_dir).categories, limit)

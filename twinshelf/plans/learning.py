@@ -19,12 +19,11 @@ from twinshelf.plans.relations import open_relations
 from twinshelf.plans.steps import publish_embeddings, report
 from twinshelf.session import checkpoint
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, WIDE
+from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Location, Warehouse
 
 CATEGORY_MODEL = "category_classifier"
 PRICE_MODEL = "price_model"
-PAIR_MATCHER = "analytics.pair_matcher_weights"
-WORD_WEIGHTS = "analytics.encoder_word_weights"
 
 
 def learn_categories(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
@@ -47,7 +46,7 @@ def learn_pair_matcher(spark: SparkSession, data_dir: str, warehouse: Location =
     matches = matches.select(*PAIR_KEY, "semantic_similarity", "match_rank", *FEATURES)
     labelled = checkpoint(with_truth(matches, source.true_pairs).withColumn("held_out", is_held_out("left_id")))
     weights = pair_matcher.train_pair_matcher(labelled.where(~F.col("held_out")))
-    model = Warehouse.at(spark, warehouse).publish(PAIR_MATCHER, weights)
+    model = Warehouse.at(spark, warehouse).publish(layout.PAIR_MATCHER_WEIGHTS, weights)
     scored = pair_matcher.with_match_probability(labelled, model)
     report("held-out pairs", pair_matcher.matcher_quality(scored.where("held_out")))
     return scored.select(*PAIR_KEY, "semantic_similarity", "is_true", "held_out", "match_probability")
@@ -73,7 +72,7 @@ def fine_tune_encoder(spark: SparkSession, data_dir: str, warehouse: Location =
     source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
     products = checkpoint(source.products.select(*PRODUCT_KEY, "product_name", "description"))
     weights = learn_word_weights(products, source.true_pairs.where(~is_held_out("left_id")))
-    encoder = HashingEncoder.tuned(target.publish(WORD_WEIGHTS, weights))
+    encoder = HashingEncoder.tuned(target.publish(layout.WORD_WEIGHTS, weights))
     embeddings, _ = publish_embeddings(encode_products(products, encoder), target)
     return embeddings.select(*PRODUCT_KEY, input_text().alias("input_text"), "product_embedding")
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from twinshelf.operators import staging
 from twinshelf.operators.frames import stack
-from twinshelf.plans.relations import STAGED_CATALOGS, open_relations, staged_catalog
+from twinshelf.plans.relations import open_relations, staged_catalog
 from twinshelf.plans.steps import delivered_records, load_records
 from twinshelf.session import cached
 from twinshelf.settings import LEFT, PRODUCT_KEY, RIGHT
-from twinshelf.sources.csv_records import LEFT_FILE, QUARANTINE, RIGHT_FILE, TRUTH_FILE, check_records, rejected_records
+from twinshelf.sources import layout
+from twinshelf.sources.csv_records import LEFT_FILE, RIGHT_FILE, TRUTH_FILE, check_records, rejected_records
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
@@ -39,7 +40,7 @@ def quarantine_bad_records(
 ) -> DataFrame:
     """Store every record that a load rejects, with its place and reason, so that it can be repaired."""
     with cached(check_records(delivered_records(spark, data_dir, upload_dir))) as checked:
-        return Warehouse.at(spark, warehouse).publish(QUARANTINE, rejected_records(checked))
+        return Warehouse.at(spark, warehouse).publish(layout.QUARANTINE, rejected_records(checked))
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +51,13 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_left_catalog(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Publish our catalog as one named, priced and tokenized row per product."""
     staged = staged_catalog(open_relations(spark, data_dir), LEFT)
-    return Warehouse.at(spark, warehouse).publish(STAGED_CATALOGS[LEFT], staged)
+    return Warehouse.at(spark, warehouse).publish(layout.STAGED_CATALOGS[LEFT], staged)
 
 
 def stage_right_catalog(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Publish the competitor's catalog as one row per product, with a normalized manufacturer."""
     staged = staged_catalog(open_relations(spark, data_dir), RIGHT)
-    return Warehouse.at(spark, warehouse).publish(STAGED_CATALOGS[RIGHT], staged)
+    return Warehouse.at(spark, warehouse).publish(layout.STAGED_CATALOGS[RIGHT], staged)
 
 
 def catalog_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twinshelf.operators import match_reports as reports
 from twinshelf.operators.matching import MATCH_COLUMNS
 from twinshelf.plans.relations import open_relations
-from twinshelf.settings import CAPPED, HIGH, PAIR_KEY
+from twinshelf.settings import CAPPED, HIGH, PAIR_KEY, MatchProfile
 
 
 def top_matches(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
@@ -77,9 +77,14 @@ def high_confidence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_confidence_rate(source.matches(best=1), source.products)
 
 
-def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the matches in five bands of similarity."""
-    return reports.similarity_histogram(open_relations(spark, data_dir).matches())
+def similarity_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    bands: dict[str, float | None] = reports.SIMILARITY_BANDS,
+    profile: MatchProfile | None = None,
+) -> DataFrame:
+    """Count the matches, or those of a stricter profile, in bands of similarity."""
+    return reports.similarity_histogram(open_relations(spark, data_dir).matches(profile=profile), bands)
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

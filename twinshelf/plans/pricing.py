@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from twinshelf.operators import price_reports as reports
 from twinshelf.operators import pricing
-from twinshelf.plans.relations import OPPORTUNITIES, PRICE_INTELLIGENCE, open_relations
+from twinshelf.plans.relations import open_relations
 from twinshelf.session import checkpoint
 from twinshelf.settings import CAPPED, PAIR_KEY
+from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
 def price_intelligence(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Publish gap, position, competitiveness score and category for every confident match with both prices."""
     prices = pricing.price_intelligence(open_relations(spark, data_dir).matches("name", "price", "category"))
-    return Warehouse.at(spark, warehouse).publish(PRICE_INTELLIGENCE, prices)
+    return Warehouse.at(spark, warehouse).publish(layout.PRICE_INTELLIGENCE, prices)
 
 
 def price_intelligence_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def price_opportunities(
 ) -> DataFrame:
     """Publish the products to reprice: where the competitor is over `min_pct` percent cheaper, largest gap first."""
     undercut = reports.price_opportunities(open_relations(spark, data_dir).prices("name", "category"), min_pct)
-    stored = Warehouse.at(spark, warehouse).publish(OPPORTUNITIES, undercut)
+    stored = Warehouse.at(spark, warehouse).publish(layout.OPPORTUNITIES, undercut)
     return stored.orderBy(F.abs("price_difference").desc(), *PAIR_KEY)
 
 

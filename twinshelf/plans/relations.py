@@ -19,19 +19,12 @@ from twinshelf.operators.matching import (
 )
 from twinshelf.operators.pairs import count_sides, is_left, one_side, select_details, with_details
 from twinshelf.settings import HIGH, LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
+from twinshelf.sources import layout
 from twinshelf.sources.tables import has_table, read_table
 from twinshelf.sources.warehouse import Warehouse
 
 RAW_CATALOGS = {LEFT: "left_products", RIGHT: "right_products"}
 RAW_TABLES = (*RAW_CATALOGS.values(), "true_pairs")
-STAGED_CATALOGS = {LEFT: "staging.stage_left_catalog", RIGHT: "staging.stage_right_catalog"}
-EMBEDDINGS = "analytics.product_embeddings"
-CATEGORIES = "analytics.categorize_products"
-MATCHES = "analytics.matches_wide"
-CAPPED_MATCHES = "analytics.matches_capped"
-PRICE_INTELLIGENCE = "analytics.price_intelligence"
-VALIDATION = "analytics.match_validation"
-OPPORTUNITIES = "mart.price_opportunities"
 
 
 class Relations:
@@ -85,6 +78,11 @@ class Relations:
         """The staged products with their `category`."""
         return self.with_categories(self.products)
 
+    @cached_property
+    def categories(self) -> DataFrame:
+        """At least the key and `category` of every staged product."""
+        return self.categorized
+
     def with_categories(self, products: DataFrame) -> DataFrame:
         """Add the categories known here to staged products."""
         return with_stored_categories(products, self.table("category_replies"))
@@ -140,20 +138,23 @@ class PublishedRelations(Relations):
 
     @cached_property
     def products(self) -> DataFrame:
-        return stack(map(self.warehouse.read, STAGED_CATALOGS.values()))
+        return stack(map(self.warehouse.read, layout.STAGED_CATALOGS.values()))
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return self.warehouse.read(layout.CATEGORIES).select(*PRODUCT_KEY, "ai_category", "category")
 
     def with_categories(self, products: DataFrame) -> DataFrame:
-        categories = self.warehouse.read(CATEGORIES).select(*PRODUCT_KEY, "ai_category", "category")
-        return products.join(categories, PRODUCT_KEY, "left")
+        return products.join(self.categories, PRODUCT_KEY, "left")
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return stored_vectors(self.warehouse.read(EMBEDDINGS)).select(*PRODUCT_KEY, "embedding")
+        return stored_vectors(self.warehouse.read(layout.EMBEDDINGS)).select(*PRODUCT_KEY, "embedding")
 
     def matches(
         self, *details: str, profile: MatchProfile | None = None, best: int | None = None, own: Column | None = None
     ) -> DataFrame:
-        matches = best_of_each(self._stored_pairs(MATCHES, profile), best)
+        matches = best_of_each(self._stored_pairs(layout.MATCHES, profile), best)
         if own is not None:
             matches = matches.join(one_side(self.products.where(own), LEFT), "left_id", "left_semi")
         if missing := tuple(name for name in details if f"left_{name}" not in matches.columns):
@@ -165,10 +166,10 @@ class PublishedRelations(Relations):
         return self.matches().where(in_tier(HIGH))
 
     def prices(self, *details: str) -> DataFrame:
-        return self.warehouse.read(PRICE_INTELLIGENCE)
+        return self.warehouse.read(layout.PRICE_INTELLIGENCE)
 
     def validation(self, profile: MatchProfile | None = None) -> DataFrame:
-        return self._stored_pairs(VALIDATION, profile)
+        return self._stored_pairs(layout.VALIDATION, profile)
 
     def _stored_pairs(self, table: str, profile: MatchProfile | None) -> DataFrame:
         if profile and profile.floor < WIDE.floor:
@@ -177,10 +178,16 @@ class PublishedRelations(Relations):
         return narrow_matches(stored, profile) if profile else stored
 
 
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether a warehouse has all the tables that reports read."""
+    analytics = (layout.EMBEDDINGS, layout.CATEGORIES, layout.MATCHES, layout.PRICE_INTELLIGENCE, layout.VALIDATION)
+    return all(map(warehouse.has, (*layout.STAGED_CATALOGS.values(), *analytics)))
+
+
 def open_relations(spark: SparkSession, data_dir: str) -> Relations:
     """The relations of a folder of input tables, or of a published warehouse."""
     warehouse = Warehouse(spark, data_dir)
-    return PublishedRelations(warehouse) if warehouse.has(MATCHES) else Relations(spark, data_dir)
+    return PublishedRelations(warehouse) if is_published(warehouse) else Relations(spark, data_dir)
 
 
 def staged_catalog(source: Relations, retailer: str) -> DataFrame:

@@ -4,14 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinshelf.operators import evaluation, match_reports, price_reports, pricing
 from twinshelf.operators.embeddings import embedding_counts, embedding_table
 from twinshelf.operators.frames import row_counts
-from twinshelf.operators.pairs import SideSizes
-from twinshelf.plans.relations import EMBEDDINGS
+from twinshelf.operators.pairs import SideSizes, with_details
+from twinshelf.plans.relations import PublishedRelations
 from twinshelf.session import cached
 from twinshelf.settings import RETAILERS
+from twinshelf.sources import layout
 from twinshelf.sources.csv_files import read_csv_records
-from twinshelf.sources.csv_records import LAYOUTS, QUARANTINE, FileLayout, check_records, raw_tables
+from twinshelf.sources.csv_records import LAYOUTS, FileLayout, check_records, raw_tables
 from twinshelf.sources.tables import read_table
 from twinshelf.sources.warehouse import Warehouse
 
@@ -29,10 +31,10 @@ def load_records(
     """Replace the raw tables of the layouts and their part of the quarantine. Returns the raw tables by name."""
     with cached(check_records(records, layouts)) as checked:
         tables = raw_tables(checked, layouts)
-        if warehouse.has(QUARANTINE):
-            earlier = warehouse.read(QUARANTINE)
+        if warehouse.has(layout.QUARANTINE):
+            earlier = warehouse.read(layout.QUARANTINE)
             other_kinds = earlier.where(~earlier["file_kind"].isin([layout.kind for layout in layouts]))
-            tables[QUARANTINE] = tables[QUARANTINE].unionByName(other_kinds)
+            tables[layout.QUARANTINE] = tables[layout.QUARANTINE].unionByName(other_kinds)
         stored = warehouse.publish_all(tables)
     report_row_counts(stored)
     return {layout.table: stored[f"raw.{layout.table}"] for layout in layouts}
@@ -40,11 +42,35 @@ def load_records(
 
 def publish_embeddings(embedded: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, SideSizes]:
     """Store the embedding table and report its products and vectors. Returns it with its vectors per retailer."""
-    stored = warehouse.publish(EMBEDDINGS, embedding_table(embedded))
-    vectors = {row["source_retailer"]: row["embedding_count"] for row in report(EMBEDDINGS, embedding_counts(stored))}
+    stored = warehouse.publish(layout.EMBEDDINGS, embedding_table(embedded))
+    counts = report(layout.EMBEDDINGS, embedding_counts(stored))
+    vectors = {row["source_retailer"]: row["embedding_count"] for row in counts}
     return stored, SideSizes(*(vectors.get(retailer, 0) for retailer in RETAILERS))
 
 
+def publish_reports(true_pairs: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish everything that follows from the stored products, categories and matches."""
+    matches = warehouse.read(layout.MATCHES)
+    detailed = with_details(matches, PublishedRelations(warehouse).categorized, "price", "category")
+    stored = warehouse.publish_all(
+        {
+            layout.PRICE_INTELLIGENCE: pricing.price_intelligence(detailed),
+            layout.VALIDATION: evaluation.match_validation(matches, true_pairs),
+            "mart.top_matches": match_reports.top_matches(matches),
+        }
+    )
+    prices, validation = stored[layout.PRICE_INTELLIGENCE], stored[layout.VALIDATION]
+    return stored | warehouse.publish_all(
+        {
+            "analytics.price_insights_summary": price_reports.price_insights_summary(prices),
+            "analytics.model_performance": evaluation.model_performance(validation),
+            "analytics.overall_performance": evaluation.overall_performance(validation, true_pairs),
+            layout.OPPORTUNITIES: price_reports.price_opportunities(prices),
+            "mart.category_summary": price_reports.category_summary(prices),
+        }
+    )
+
+
 def report_row_counts(relations: dict[str, DataFrame]) -> None:
     """Log the number of rows of each relation."""
     report("stored", row_counts(relations))

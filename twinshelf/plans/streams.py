@@ -6,6 +6,7 @@ With `every`, such as "5 minutes", a job keeps running and looks for new files a
 from pyspark.sql import DataFrame, SparkSession
 
 from twinshelf.plans.relations import Relations
+from twinshelf.sources import layout
 from twinshelf.sources.tables import read_table, stream_table
 from twinshelf.sources.warehouse import Location, Warehouse
 from twinshelf.streaming import ingest, matches, prices
@@ -25,7 +26,7 @@ def stream_file_ingest(
     else:
         stream = ingest.ingest_records(stream_table(spark, data_dir, "upload_records"), target, every)
     stream.awaitTermination()
-    return ingest.total_per_file(target.read(ingest.LOAD_REPORT))
+    return ingest.total_per_file(target.read(layout.LOAD_REPORT))
 
 
 def stream_price_positions(
@@ -35,7 +36,7 @@ def stream_price_positions(
     source, target = Relations(spark, data_dir), Warehouse.at(spark, warehouse)
     updates = stream_table(spark, data_dir, "listing_updates")
     prices.track_price_positions(updates, source.products, source.true_pairs, target, every).awaitTermination()
-    return target.read(prices.PRICE_POSITIONS)
+    return target.read(layout.CURRENT_POSITIONS)
 
 
 def stream_undercut_alerts(
@@ -46,7 +47,7 @@ def stream_undercut_alerts(
     updates = stream_table(spark, data_dir, "listing_updates")
     alerts = prices.undercut_alerts(updates, source.products, source.true_pairs, min_pct)
     prices.record_alerts(alerts, target, every).awaitTermination()
-    return target.read(prices.ALERTS)
+    return target.read(layout.ALERTS)
 
 
 def stream_daily_price_ranges(
@@ -56,7 +57,7 @@ def stream_daily_price_ranges(
     target = Warehouse.at(spark, warehouse)
     ranges = prices.daily_price_ranges(stream_table(spark, data_dir, "listing_updates"))
     prices.record_daily_ranges(ranges, target, every).awaitTermination()
-    return target.read(prices.DAILY_RANGES)
+    return target.read(layout.DAILY_RANGES)
 
 
 def stream_best_matches(
@@ -66,4 +67,4 @@ def stream_best_matches(
     target = Warehouse.at(spark, warehouse)
     arriving, known = (read(spark, data_dir, "product_vectors") for read in (stream_table, read_table))
     matches.track_best_matches(arriving, known, target, every=every).awaitTermination()
-    return target.read(matches.BEST_MATCHES)
+    return target.read(layout.BEST_OWN_MATCHES)

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinshelf.operators import updates
 from twinshelf.plans.relations import Relations
+from twinshelf.sources import layout
 from twinshelf.sources.tables import read_table
 from twinshelf.sources.warehouse import Location, Warehouse
-from twinshelf.streaming.prices import CURRENT_CATALOG
 
 
 def merge_listing_updates(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Upsert the listing updates into the stored current catalog, which starts as the staged catalogs."""
     source, target = Relations(spark, data_dir), Warehouse.at(spark, warehouse)
-    if not target.has(CURRENT_CATALOG):
-        target.publish(CURRENT_CATALOG, updates.initial_catalog(source.products))
-    changes = updates.catalog_changes(target.read(CURRENT_CATALOG), source.table("listing_updates"))
-    target.upsert(CURRENT_CATALOG, changes)
-    return target.read(CURRENT_CATALOG)
+    if not target.has(layout.CURRENT_CATALOG):
+        target.publish(layout.CURRENT_CATALOG, updates.initial_catalog(source.products))
+    changes = updates.catalog_changes(target.read(layout.CURRENT_CATALOG), source.table("listing_updates"))
+    target.upsert(layout.CURRENT_CATALOG, changes)
+    return target.read(layout.CURRENT_CATALOG)
 
 
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,20 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinshelf.session import run_together, scratch_folder
-from twinshelf.settings import PAIR_KEY, PRODUCT_KEY
 from twinshelf.sources.files import create_marker, escape_glob, find
+from twinshelf.sources.layout import LAYERS, UPSERT_KEYS
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("raw", "staging", "analytics", "mart")
-
-# The tables that take upserts, with their keys.
-UPSERT_KEYS = {
-    "staging.current_catalog": PRODUCT_KEY,
-    "analytics.current_price_positions": PAIR_KEY,
-    "analytics.daily_price_ranges": [*PRODUCT_KEY, "price_date"],
-    "analytics.best_own_matches": ["right_id"],
-}
 UPSERTS_BEFORE_REWRITE = 16
 
 WHOLE_TABLE = "full"

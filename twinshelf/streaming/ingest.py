@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinshelf.session import cached, run_together
+from twinshelf.sources import layout
 from twinshelf.sources.csv_files import FILES_PER_BATCH, read_csv_records, stream_csv_paths
 from twinshelf.sources.csv_records import check_records, load_report, raw_tables
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming.runner import start
 
-LOAD_REPORT = "raw.load_report"
 # Appends are told apart by their batch number, so a warehouse has one ingest stream, whatever its source.
 STREAM_NAME = "ingest"
 
@@ -42,5 +42,5 @@ def total_per_file(report: DataFrame) -> DataFrame:
 
 def _load_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
     with cached(check_records(records)) as checked:
-        tables = raw_tables(checked) | {LOAD_REPORT: load_report(checked)}
+        tables = raw_tables(checked) | {layout.LOAD_REPORT: load_report(checked)}
         run_together(warehouse.spark, (partial(warehouse.append, *item, batch_id) for item in tables.items()))

@@ -12,11 +12,10 @@ from twinshelf.operators.pairs import SideSizes, one_side, select_details
 from twinshelf.operators.staging import current_vectors
 from twinshelf.session import checkpoint
 from twinshelf.settings import LEFT, RIGHT, WIDE, MatchProfile
+from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming.runner import start
 
-BEST_MATCHES = "analytics.best_own_matches"
-
 
 def track_best_matches(
     arriving: DataFrame, known: DataFrame, warehouse: Warehouse, profile: MatchProfile = WIDE, every: str | None = None
@@ -36,7 +35,8 @@ def track_best_matches(
         matches = match_products(swapped, replace(profile, cap=1), SideSizes(competitors.count(), own_count))
         ids = F.col("left_id").alias("right_id"), F.col("right_id").alias("left_id")
         best = matches.select(*ids, "semantic_similarity", "match_confidence")
-        warehouse.upsert(BEST_MATCHES, one_side(select_details(competitors), RIGHT).join(best, "right_id", "left"))
+        arrived = one_side(select_details(competitors), RIGHT)
+        warehouse.upsert(layout.BEST_OWN_MATCHES, arrived.join(best, "right_id", "left"))
 
     current = current_vectors(arriving.where(F.col("source_retailer") == RIGHT))
     return start(current.writeStream.outputMode("update").foreachBatch(rematch), warehouse, "best_own_matches", every)

@@ -12,14 +12,10 @@ from twinshelf.operators.pricing import GAP_COLUMNS, compare_prices
 from twinshelf.operators.updates import catalog_changes, initial_catalog, priced_updates
 from twinshelf.session import checkpoint
 from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT
+from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming.runner import start
 
-CURRENT_CATALOG = "staging.current_catalog"
-PRICE_POSITIONS = "analytics.current_price_positions"
-DAILY_RANGES = "analytics.daily_price_ranges"
-ALERTS = "mart.undercut_alerts"
-
 SALTS = 32
 
 
@@ -32,17 +28,18 @@ def track_price_positions(
     """
     pairs = checkpoint(distinct_pairs(true_pairs))
     members = pair_members(pairs, *PAIR_KEY)
-    if not warehouse.has(CURRENT_CATALOG):
-        warehouse.publish(CURRENT_CATALOG, initial_catalog(products))
+    if not warehouse.has(layout.CURRENT_CATALOG):
+        warehouse.publish(layout.CURRENT_CATALOG, initial_catalog(products))
     # Pairs may have been confirmed or withdrawn since the stream last ran.
-    warehouse.publish(PRICE_POSITIONS, _positions(pairs, warehouse.read(CURRENT_CATALOG)))
+    warehouse.publish(layout.CURRENT_POSITIONS, _positions(pairs, warehouse.read(layout.CURRENT_CATALOG)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = broadcast_if_few(batch.select(*PRODUCT_KEY).distinct())
-        warehouse.upsert(CURRENT_CATALOG, catalog_changes(warehouse.read(CURRENT_CATALOG, touched), batch))
+        changes = catalog_changes(warehouse.read(layout.CURRENT_CATALOG, touched), batch)
+        warehouse.upsert(layout.CURRENT_CATALOG, changes)
         affected = checkpoint(members.join(touched, PRODUCT_KEY, "left_semi").select(*PAIR_KEY).distinct())
-        listings = warehouse.read(CURRENT_CATALOG, broadcast_if_few(pair_members(affected).distinct()))
-        warehouse.upsert(PRICE_POSITIONS, _positions(affected, listings))
+        listings = warehouse.read(layout.CURRENT_CATALOG, broadcast_if_few(pair_members(affected).distinct()))
+        warehouse.upsert(layout.CURRENT_POSITIONS, _positions(affected, listings))
 
     return start(updates.writeStream.foreachBatch(apply_batch), warehouse, "price_positions", every)
 
@@ -80,7 +77,7 @@ def undercut_alerts(
 
 def record_alerts(alerts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each streamed alert once to the alert table."""
-    writer = alerts.writeStream.foreachBatch(lambda batch, batch_id: warehouse.append(ALERTS, batch, batch_id))
+    writer = alerts.writeStream.foreachBatch(lambda batch, batch_id: warehouse.append(layout.ALERTS, batch, batch_id))
     return start(writer, warehouse, "undercut_alerts", every)
 
 
@@ -97,7 +94,7 @@ def daily_price_ranges(updates: DataFrame) -> DataFrame:
 
 def record_daily_ranges(ranges: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert the product days that each batch changes into the daily table."""
-    writer = ranges.writeStream.foreachBatch(lambda batch, _: warehouse.upsert(DAILY_RANGES, batch))
+    writer = ranges.writeStream.foreachBatch(lambda batch, _: warehouse.upsert(layout.DAILY_RANGES, batch))
     return start(writer.outputMode("update"), warehouse, "daily_price_ranges", every)
 
 
