@@ -1,17 +1,20 @@
 """Vector joins and ranking, against comparing every pair by brute force."""
 
+import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import all_cosines, assert_same_rows, configured, day, ranked, stated_rows, write_tables
+from twinshelf.operators import tile_scoring
 from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
 from twinshelf.operators.matching import grade_pairs, linking_pairs, match_products, rematch_changed
 from twinshelf.operators.pairs import count_sides
 from twinshelf.plans import builds, matching
-from twinshelf.settings import CAPPED, WIDE, MatchProfile
+from twinshelf.settings import CAPPED, RETAILERS, WIDE, MatchProfile
 
 SCHEMA = "source_retailer string, product_id long, embedding array<float>"
 RANKED_COLUMNS = ["left_id", "right_id", "semantic_similarity", "match_rank"]
@@ -60,6 +63,27 @@ def test_the_bound_loses_no_pair_wherever_the_vectors_have_their_weight(spark, w
     assert_same_rows(matches.select(*RANKED_COLUMNS), ranked(all_cosines(vectors), WIDE.floor))
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_one_tile_in_small_blocks(monkeypatch, seed):
+    generator = random.Random(seed)
+    monkeypatch.setattr(tile_scoring, "BLOCK_EDGE", generator.choice([1, 7, 64]))
+    monkeypatch.setattr(tile_scoring, "LOOSE_BOUND_SHARE", generator.choice([0, 0.1, 1]))
+    width, floor, cap = (generator.choice(options) for options in ([1, 3, 40], [-1, 0, 0.55, 1], [None, 1, 4]))
+    vectors = []
+    for product in generator.sample(range(-50, 50), 60):
+        direction = [generator.choice([-1, 0, 0, 1, 2]) for _ in range(width)]
+        length = generator.choice([1, 1, 3, 1e37, 1e-44])
+        if any(direction):
+            vectors.append((generator.choice(RETAILERS), product, [length * number for number in direction]))
+
+    retailers, ids, embeddings = zip(*vectors)
+    columns = [pa.array(retailers), pa.array(ids), pa.array(embeddings, pa.list_(pa.float32()))]
+    tile = pa.record_batch(columns, names=["source_retailer", "product_id", "embedding"])
+    batches = tile_scoring.score_tile(tile, floor, cap)
+    found = {(ids[left], ids[right]): float(score) for batch in batches for left, right, score in zip(*batch)}
+    assert ranked(found, -1, cap) == ranked(all_cosines(vectors), floor, cap)
+
+
 def test_the_floor_is_inclusive_to_nine_places(spark):
     vectors = [("LEFT", 1, [1.0, 0.0, 0.0]), ("RIGHT", 1, [3.0, 4.0, 1e-4]), ("RIGHT", 2, [3.0, 4.0, 3e-4])]
     matches = match_products(spark.createDataFrame(vectors, SCHEMA), CAPPED)

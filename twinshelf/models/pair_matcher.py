@@ -5,6 +5,7 @@ The model is a table of a few weights, so people can read it and Spark scores it
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -33,8 +34,8 @@ def train_pair_matcher(matches: DataFrame) -> DataFrame:
     if true and false:
         fit = GeneralizedLinearRegression(family="binomial", regParam=PENALTY_EXAMPLES / (true + false)).fit(examples)
         weights = {INTERCEPT: fit.intercept, **dict(zip(signals, fit.coefficients.toArray().tolist()))}
-    rows = [(signal, round(weight, WEIGHT_PLACES)) for signal, weight in weights.items()]
-    return matches.sparkSession.createDataFrame(rows, "signal string, weight double")
+    rounded = [round(weight, WEIGHT_PLACES) for weight in weights.values()]
+    return matches.sparkSession.createDataFrame(pa.table({"signal": list(weights), "weight": rounded})).coalesce(1)
 
 
 def with_match_probability(matches: DataFrame, model: DataFrame) -> DataFrame:

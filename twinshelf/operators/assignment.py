@@ -12,7 +12,7 @@ from twinshelf.operators.matching import best_first
 from twinshelf.session import checkpoint
 from twinshelf.settings import PAIR_KEY
 
-PAIRS_PER_TASK = 250_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def one_to_one(matches: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -20,7 +20,8 @@ def one_to_one(matches: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
 
     The walk is cut into slices that run in parallel. A slice decides every pair that does not depend on an earlier
     slice; the products taken are removed, and the rest goes into the next pass. A pass decides at least the first
-    slice and every pair that is the best of both its products, so few passes are needed.
+    slice and every pair that is the best of both its products, so few passes are needed, unless a group of
+    copies has so many pairs that it fills many slices by itself.
     """
     columns = matches.columns
     remaining = checkpoint(matches)

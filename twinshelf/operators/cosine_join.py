@@ -42,7 +42,7 @@ def cosine_join(
 
     No index can rule pairs out at low thresholds in hundreds of dimensions, so the work is a distributed matrix
     product: equally sized tiles, each multiplied in one task, from which only the similar pairs emerge. With `best`,
-    a tile emits just that many partners per own product, among which are the best ones overall.
+    only a few partners of each own product emerge, among which are that many best ones.
     """
     height, width = _grid_shape(sizes, products.sparkSession.sparkContext.defaultParallelism, max_tile_edge)
     tiles = spread_over_grid(products, F.lit(height), F.lit(width))
@@ -101,7 +101,8 @@ def _score_tiles(tiles: DataFrame, tile_key: list[str], min_similarity: float, b
             columns = [tile[column].take(rows) for column in carried.values() for rows in (lefts, rights)]
             yield pa.record_batch([*columns, pa.array(similarities)], names=names)
 
-    return tiles.groupBy(*tile_key).applyInArrow(similar_pairs, schema)
+    single_precision = tiles.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    return single_precision.groupBy(*tile_key).applyInArrow(similar_pairs, schema)
 
 
 def _nearest_directions(vector: Column, directions: int, probes: int) -> Column:

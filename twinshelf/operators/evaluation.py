@@ -10,7 +10,7 @@ from twinshelf.operators.frames import side_by_side, stack
 from twinshelf.operators.matching import MATCH_COLUMNS, in_tier, is_confident
 from twinshelf.operators.pairs import with_details
 from twinshelf.session import checkpoint
-from twinshelf.settings import HIGH, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, VERY_LOW, WIDE, MatchProfile
+from twinshelf.settings import HIGH, PAIR_KEY, PRODUCT_KEY, TIERS, WIDE, MatchProfile
 
 TRUE_MATCH = "TRUE_MATCH"
 FALSE_MATCH = "FALSE_MATCH"
@@ -49,7 +49,7 @@ def model_performance(validation: DataFrame) -> DataFrame:
         percentage(hits, predictions).alias("precision_pct"),
         mean_similarity(4).alias("avg_similarity"),
     )
-    return per_tier.orderBy(F.array_position(F.lit([HIGH, MEDIUM, LOW, VERY_LOW]), F.col("match_confidence")))
+    return per_tier.orderBy(F.array_position(F.lit(list(TIERS)), F.col("match_confidence")))
 
 
 def precision_by_tier(validation: DataFrame) -> DataFrame:

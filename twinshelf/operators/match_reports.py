@@ -1,6 +1,6 @@
 """Lists and summaries over the match table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.functions.ratios import SHARE_PERCENT, exact_mean, mean_similarity, percentage
@@ -10,7 +10,7 @@ from twinshelf.operators.matching import MATCH_COLUMNS, best_first, best_of_each
 from twinshelf.operators.pairs import is_left, pair_members
 from twinshelf.operators.price_reports import cheaper_counts, mean_gap_pct
 from twinshelf.session import checkpoint
-from twinshelf.settings import HIGH, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY
+from twinshelf.settings import HIGH, MEDIUM, PAIR_KEY, PRODUCT_KEY, TIERS
 
 # Histogram bands, lowest first, each with the value at which the next one begins.
 SIMILARITY_BANDS = {"0.50-0.59": 0.6, "0.60-0.69": 0.7, "0.70-0.79": 0.8, "0.80-0.89": 0.9, "0.90-1.00": None}
@@ -57,7 +57,7 @@ def match_statistics(matches: DataFrame) -> DataFrame:
         F.count_distinct("left_id").alias("unique_left_products"),
         F.count_distinct("right_id").alias("unique_right_products"),
         mean_similarity(3).alias("avg_similarity"),
-        *(F.count_if(in_tier(tier)).alias(f"{tier.lower()}_confidence_matches") for tier in (HIGH, MEDIUM, LOW)),
+        *(F.count_if(in_tier(tier)).alias(f"{tier.lower()}_confidence_matches") for tier in TIERS),
     )
 
 
@@ -104,9 +104,9 @@ def executive_summary(matches: DataFrame, precision: DataFrame, prices: DataFram
 
 def confidence_share(matches: DataFrame) -> DataFrame:
     """How the matches divide among the tiers."""
-    per_tier = matches.groupBy("match_confidence").agg(F.count("*").alias("match_count"))
-    all_tiers = F.sum("match_count").over(Window.partitionBy())
-    return per_tier.withColumn("percentage", percentage(F.col("match_count"), all_tiers))
+    counts = matches.agg(F.count("*").alias("total"), *(F.count_if(in_tier(tier)).alias(tier) for tier in TIERS))
+    per_tier = counts.unpivot("total", list(TIERS), "match_confidence", "match_count").where(F.col("match_count") > 0)
+    return per_tier.withColumn("percentage", percentage(F.col("match_count"), F.col("total"))).drop("total")
 
 
 def match_rate(matches: DataFrame, products: DataFrame) -> DataFrame:

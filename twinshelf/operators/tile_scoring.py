@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from hashlib import blake2b
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,26 +12,27 @@ from twinshelf.functions.vectors import row_cosines, to_matrix
 from twinshelf.settings import LEFT
 
 # These bound the memory of a task, even if every pair of its tile is similar.
-SCORES_PER_STEP = 8_000_000
+BLOCK_EDGE = 1_024
 PAIRS_PER_RESCORING = 64
 PAIRS_PER_BATCH = 10_000
 
-# These affect only speed: the bound is sized to rule out pairs up to the first cosine, and is given up on a tile
-# where it lets more than the second share of the pairs through.
+# These affect only speed. The bound is sized to rule out pairs up to this cosine, and a block in which more than
+# this share of the pairs passes it is multiplied out in full.
 UNRELATED_COSINE = 0.28
-LOOSE_BOUND_SHARE = 0.005
+LOOSE_BOUND_SHARE = 0.003
 
 
 def score_tile(
     tile: pa.RecordBatch, min_similarity: float, best: int | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield the similar pairs of a tile as row numbers of own products, of competitor products, and similarities."""
+    """Yield the similar pairs of a tile as row numbers of own products, of competitor products, and similarities.
+
+    With `best`, most pairs that are not among that many best of their own product are left out.
+    """
     vectors, ids = to_matrix(tile["embedding"]), tile["product_id"].to_numpy()
     own = np.asarray(pc.equal(tile["source_retailer"], LEFT))
     all_lefts, all_rights = np.flatnonzero(own), np.flatnonzero(~own)
-    if not len(all_lefts) or not len(all_rights):
-        return
-    original = _first_equal_rows(vectors)
+    original = _originals(vectors)
     if best:
         # Equal vectors tie and ties go to the smaller id, so only the first copies can be among the best.
         all_rights = all_rights[_first_of_each(original[all_rights], best, ids[all_rights])]
@@ -49,34 +50,35 @@ def _screen(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the pairs that may qualify, working in single precision with a margin wider than its rounding error.
 
-    A cosine is at most the product over the first coordinates plus the product of the lengths of the remaining ones
+    A cosine is at most the product of the heads of two unit vectors plus the product of the lengths of their tails
     (Cauchy-Schwarz). That bound rules out unrelated pairs for a part of the arithmetic, and never a similar one.
     """
     width = vectors.shape[1]
-    margin = 2 * (width + 2) * np.finfo(np.float32).eps
+    margin = 2 * (width + 8) * np.finfo(np.float32).eps
     head = min(math.ceil(width * (1 - min_similarity) / (1 - UNRELATED_COSINE)), width)
-    right_side = _shortened_units(vectors[rights], head).T
-    for step in _pieces(len(lefts), max(SCORES_PER_STEP // len(rights), 1)):
-        scores = _shortened_units(vectors[lefts[step]], head) @ right_side
+    left_units, right_units = _split_units(vectors[lefts], head), _split_units(vectors[rights], head)
+
+    for left_part, right_part in product(_pieces(len(lefts), BLOCK_EDGE), _pieces(len(rights), BLOCK_EDGE)):
+        left, right = left_units[left_part], right_units[right_part].T
+        scores = left[:, : head + 1] @ right[: head + 1]
         passed = scores >= min_similarity - margin
-        if head < width and np.count_nonzero(passed) > LOOSE_BOUND_SHARE * passed.size:
-            head, right_side = width, _shortened_units(vectors[rights], width).T
-            scores = _shortened_units(vectors[lefts[step]], width) @ right_side
+        if np.count_nonzero(passed) > LOOSE_BOUND_SHARE * passed.size:
+            scores += left[:, head + 1 :] @ right[head + 1 :] - np.outer(left[:, head], right[head])
             passed = scores >= min_similarity - margin
-        if best and head == width:
-            for row in np.flatnonzero(np.count_nonzero(passed, axis=1) > best):
-                passed[row] &= scores[row] >= np.partition(scores[row], -best)[-best] - margin
-        rows, columns = np.divmod(np.flatnonzero(passed), len(rights))
-        yield lefts[step][rows], rights[columns]
+            if best and (crowded := np.count_nonzero(passed, axis=1) > best).any():
+                passed[crowded] &= scores[crowded] >= np.partition(scores[crowded], -best)[:, [-best]] - margin
+        rows, columns = np.divmod(np.flatnonzero(passed), passed.shape[1])
+        yield lefts[left_part][rows], rights[right_part][columns]
 
 
-def _shortened_units(vectors: np.ndarray, head: int) -> np.ndarray:
-    """The vectors at unit length, with all coordinates after the first `head` replaced by their joint length."""
+def _split_units(vectors: np.ndarray, head: int) -> np.ndarray:
+    """The vectors at unit length, each as its first `head` coordinates, the length of its tail, and that tail."""
     parts = vectors[:, :head], vectors[:, head:]
     head_squares, tail_squares = (np.einsum("ij,ij->i", part, part, dtype=np.float64) for part in parts)
     lengths = np.sqrt(head_squares + tail_squares)
-    units = np.empty((len(vectors), head + 1), np.float32)
-    np.divide(parts[0], lengths[:, None], out=units[:, :head])
+    units = np.empty((len(vectors), vectors.shape[1] + 1), np.float32)
+    np.multiply(parts[0], 1 / lengths[:, None], out=units[:, :head])
+    np.multiply(parts[1], 1 / lengths[:, None], out=units[:, head + 1 :])
     units[:, head] = np.sqrt(tail_squares) / lengths
     return units
 
@@ -91,10 +93,16 @@ def _rescore(vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.n
     return similarities[repeats]
 
 
-def _first_equal_rows(vectors: np.ndarray) -> np.ndarray:
-    """For each row, the number of the first row with the very same vector."""
-    first_rows = {}
-    return np.array([first_rows.setdefault(blake2b(vector).digest(), row) for row, vector in enumerate(vectors)])
+def _originals(vectors: np.ndarray) -> np.ndarray:
+    """For each row, the first row with the same checksum if it holds the very same vector, or else the row itself."""
+    multipliers = np.random.default_rng(0).integers(2**32, size=vectors.shape[1], dtype=np.uint64)
+    checksums = np.einsum("ij,j->i", vectors.view(np.uint32), multipliers)
+    _, first_rows, groups = np.unique(checksums, return_index=True, return_inverse=True)
+    original = first_rows[groups]
+    repeats = np.flatnonzero(original != np.arange(len(vectors)))
+    unequal = repeats[(vectors[repeats] != vectors[original[repeats]]).any(axis=1)]
+    original[unequal] = unequal
+    return original
 
 
 def _first_of_each(groups: np.ndarray, limit: int, *order: np.ndarray) -> np.ndarray:

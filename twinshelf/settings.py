@@ -17,6 +17,8 @@ SIMILARITY_PLACES = 9
 HIGH = "HIGH"
 MEDIUM = "MEDIUM"
 LOW = "LOW"
+TIERS = (HIGH, MEDIUM, LOW)
+# Below the floor. No match is, but a rescored one may be.
 VERY_LOW = "VERY_LOW"
 
 # Price positions of a pair.

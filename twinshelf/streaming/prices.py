@@ -1,5 +1,9 @@
 """Following prices while listing updates stream in."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from twinshelf.functions.prices import rounded_gap_pct
 from twinshelf.operators.evaluation import distinct_pairs
 from twinshelf.operators.frames import MAX_BROADCAST_KEYS, broadcast_if_few
-from twinshelf.operators.pairs import one_side, pair_members, select_details, with_details
+from twinshelf.operators.pairs import is_left, one_side, pair_members, select_details, with_details
 from twinshelf.operators.pricing import GAP_COLUMNS, compare_prices
 from twinshelf.operators.updates import catalog_changes, initial_catalog, priced_updates
 from twinshelf.session import checkpoint
@@ -57,7 +61,7 @@ def undercut_alerts(
     """
     own_prices = one_side(select_details(products, "price"), LEFT).where(F.col("left_price") > 0)
     watched = checkpoint(distinct_pairs(true_pairs).join(own_prices, "left_id"))
-    priced = priced_updates(updates).withColumnRenamed("price_numeric", "price")
+    priced = _thin_out_copies(priced_updates(updates.where(~is_left()))).withColumnRenamed("price_numeric", "price")
     offers = one_side(priced, RIGHT, shared=("update_id", "changed_at"))
     # Stateful streams run without adaptive execution, so a much-repriced product must be spread by hand.
     if watched.count() <= max_broadcast_pairs:
@@ -83,7 +87,7 @@ def record_alerts(alerts: DataFrame, warehouse: Warehouse, every: str | None = N
 
 def daily_price_ranges(updates: DataFrame) -> DataFrame:
     """Each product's low, high and closing price per day. A late update corrects the day on which it was made."""
-    prices = priced_updates(updates).dropna(subset="price_numeric").dropDuplicates(["update_id"])
+    prices = _thin_out_copies(priced_updates(updates)).dropna(subset="price_numeric").dropDuplicates(["update_id"])
     return prices.groupBy(*PRODUCT_KEY, F.col("changed_at").cast("date").alias("price_date")).agg(
         F.count("*").alias("update_count"),
         F.min("price_numeric").alias("low_price"),
@@ -98,5 +102,15 @@ def record_daily_ranges(ranges: DataFrame, warehouse: Warehouse, every: str | No
     return start(writer.outputMode("update"), warehouse, "daily_price_ranges", every)
 
 
+def _thin_out_copies(updates: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. A stream's `dropDuplicates` would send every copy to the same task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return updates.mapInArrow(first_of_each, updates.schema)
+
+
 def _positions(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     return compare_prices(with_details(pairs, catalog, "price")).select(*PAIR_KEY, *GAP_COLUMNS, "price_position")
