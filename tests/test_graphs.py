@@ -1,14 +1,18 @@
 """Clusters and one-to-one assignment, against sequential algorithms, with tasks so small that passes repeat."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_same_rows, stated_rows
+from twinshelf.operators import assignment
 from twinshelf.operators.assignment import one_to_one
 from twinshelf.operators.clusters import product_clusters
 from twinshelf.plans import matching
 
+PAIRS = "left_id long, right_id long, semantic_similarity double"
+
 
 def chain(ids: list[int]) -> list[tuple[int, int]]:
     return [*zip(ids, ids), *zip(ids[1:], ids)]
@@ -53,8 +57,18 @@ def test_one_to_one_on_chains_ties_and_hubs(spark):
     similarities |= {(generator.randrange(41, 80), generator.randrange(40, 80)): generator.random() for _ in range(90)}
     pairs = [(*pair, similarity) for pair, similarity in similarities.items()]
 
-    matches = spark.createDataFrame(pairs, "left_id long, right_id long, semantic_similarity double")
-    assert_same_rows(one_to_one(matches, pairs_per_task=12), greedy(pairs))
+    assert_same_rows(one_to_one(spark.createDataFrame(pairs, PAIRS), pairs_per_task=12), greedy(pairs))
+
+
+def test_groups_of_copies_are_assigned_in_few_passes(spark, monkeypatch):
+    copies = [(left, right, 0.9) for left in range(60) for right in range(50)]
+    almost_copies = [(left, right, 0.8) for left in range(60, 66) for right in range(60, 66) if left != right]
+    pairs = [*copies, *almost_copies, (3, 70, 0.95), (59, 71, 0.7), (58, 60, 0.7)]
+    walk = Mock(wraps=assignment._walk)
+    monkeypatch.setattr(assignment, "_walk", walk)
+
+    assert_same_rows(one_to_one(spark.createDataFrame(pairs, PAIRS), pairs_per_task=30), greedy(pairs))
+    assert walk.call_count <= 3
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])

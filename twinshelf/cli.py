@@ -19,8 +19,7 @@ def main(arguments: list[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items()), end="")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")

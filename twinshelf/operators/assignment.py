@@ -1,18 +1,21 @@
 """Reducing many-to-many matches to one partner per product."""
 
 import math
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.operators.frames import stack
+from twinshelf.operators.frames import greatest_per_key, stack
 from twinshelf.operators.matching import best_first
+from twinshelf.operators.ordered_groups import OrderedGroups
+from twinshelf.operators.pairs import is_left, one_side, pair_members
 from twinshelf.session import checkpoint
-from twinshelf.settings import PAIR_KEY
+from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, RETAILERS
 
-PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_TASK = 500_000
 
 
 def one_to_one(matches: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -20,33 +23,38 @@ def one_to_one(matches: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
 
     The walk is cut into slices that run in parallel. A slice decides every pair that does not depend on an earlier
     slice; the products taken are removed, and the rest goes into the next pass. A pass decides at least the first
-    slice and every pair that is the best of both its products, so few passes are needed, unless a group of
-    copies has so many pairs that it fills many slices by itself.
+    slice and every pair that is the best of both its products, which is usually most of them. When it is not, the
+    likely cause is a group of copies that fills many slices, and such groups are paired off in a step of their own.
     """
-    columns = matches.columns
     remaining = checkpoint(matches)
-    chosen = [remaining.limit(0)]
-    while count := remaining.count():
-        slices = math.ceil(count / pairs_per_task)
-        picks = _slice_walk(remaining, slices).groupBy("slice")
-        picks = checkpoint(picks.applyInArrow(lambda pairs: _certain_picks(pairs).select(columns), matches.schema))
-        chosen.append(picks)
-        if slices == 1:
-            break
-        for key in PAIR_KEY:
-            remaining = remaining.join(picks.select(key), key, "left_anti")
-        remaining = checkpoint(remaining)
-    return stack(chosen)
-
-
-def _slice_walk(pairs: DataFrame, slices: int) -> DataFrame:
-    """Add `slice`, and for each side whether this is the first slice in which the product appears."""
+    count = remaining.count()
+    chosen = []
+    while count > pairs_per_task:
+        count_before = count
+        chosen.append(checkpoint(_walk(remaining, math.ceil(count / pairs_per_task))))
+        remaining, count = _without_taken(remaining, chosen[-1])
+        if count > max(count_before / 2, pairs_per_task):
+            chosen.append(checkpoint(_pair_off_copies(remaining)))
+            remaining, count = _without_taken(remaining, chosen[-1])
+    return stack([*chosen, _walk(remaining, 1)])
+
+
+def _without_taken(pairs: DataFrame, picks: DataFrame) -> tuple[DataFrame, int]:
+    """The pairs whose products are both still free, and their number."""
+    free = pairs.join(picks, "left_id", "left_anti").join(picks, "right_id", "left_anti")
+    free = checkpoint(free.select(*pairs.columns))
+    return free, free.count()
+
+
+def _walk(pairs: DataFrame, slices: int) -> DataFrame:
+    """The pairs that their slice can choose by itself, knowing only which products first appear in it."""
+    columns = pairs.columns
     sliced = checkpoint(pairs.repartitionByRange(slices, *best_first()).withColumn("slice", F.spark_partition_id()))
     marked = sliced
     for side in ("left", "right"):
         debuts = sliced.groupBy(f"{side}_id").agg(F.min("slice").alias("slice"), F.lit(True).alias(f"{side}_is_new"))
         marked = marked.join(debuts, [f"{side}_id", "slice"], "left")
-    return marked
+    return marked.groupBy("slice").applyInArrow(lambda part: _certain_picks(part).select(columns), pairs.schema)
 
 
 def _certain_picks(pairs: pa.Table) -> pa.Table:
@@ -66,3 +74,29 @@ def _certain_picks(pairs: pa.Table) -> pa.Table:
             doubted_left.add(left)
             doubted_right.add(right)
     return pairs.filter(picked)
+
+
+def _pair_off_copies(pairs: DataFrame) -> DataFrame:
+    """The walk's choices in groups where each product's best partners are exactly the group's other side, all tied.
+
+    There it gives the first own product the first competitor product, the second the second, and so on.
+    """
+    mutually_best = pairs
+    for side, other in permutations(("left", "right")):
+        level = [f"{side}_id", "semantic_similarity"]
+        ties = pairs.groupBy(*level).agg(F.count("*").alias(f"{other}s"), F.min(f"{other}_id").alias(f"first_{other}"))
+        best_ties = greatest_per_key(ties, [f"{side}_id"], ["semantic_similarity", f"{other}s", f"first_{other}"])
+        mutually_best = mutually_best.join(best_ties, level)
+
+    group = ["first_left", "first_right", "lefts", "rights"]
+    members = checkpoint(pair_members(mutually_best, *group).groupBy(*group, *PRODUCT_KEY).count())
+    lefts, rights = F.col("lefts"), F.col("rights")
+    all_present = (F.count_if(is_left()) == lefts) & (F.count_if(~is_left()) == rights)
+    complete = members.groupBy(*group).agg((all_present & (F.sum("count") == 2 * lefts * rights)).alias("complete"))
+    copies = checkpoint(members.join(checkpoint(complete.where("complete")), group, "left_semi"))
+
+    queues = OrderedGroups.measure(copies, [*group, "source_retailer"], [F.col("product_id")])
+    seat = (*group, "place")
+    seated = queues.scan(totals={"place": F.lit(1)}).rows.select(*seat, *PRODUCT_KEY)
+    left, right = (one_side(seated, retailer, seat) for retailer in RETAILERS)
+    return pairs.join(left.join(right, list(seat)), PAIR_KEY, "left_semi")

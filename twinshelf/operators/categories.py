@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.functions.text import ALPHANUMERIC_RUN, canonical, words
@@ -63,6 +63,8 @@ def category_distribution(categorized: DataFrame) -> DataFrame:
 
 def top_categories(categorized: DataFrame, limit: int = 5) -> DataFrame:
     """The categories with the most products across both retailers."""
-    order = [F.desc("product_count"), F.col("category")]
     counts = categorized.dropna(subset="category").groupBy("category").agg(F.count("*").alias("product_count"))
-    return counts.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    entry = F.struct((-F.col("product_count")).alias("order"), "category", "product_count")
+    top = counts.orderBy(entry).limit(limit).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    listed = top.select(F.posexplode("entries").alias("position", "entry"))
+    return listed.select((F.col("position") + 1).alias("place"), "entry.category", "entry.product_count")

@@ -24,5 +24,5 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

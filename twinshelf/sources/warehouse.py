@@ -6,6 +6,7 @@ deleted: `superseded` lists the folders that a retention policy may remove.
 """
 
 import logging
+import posixpath
 from functools import partial
 from typing import Self
 
@@ -143,8 +144,10 @@ class Warehouse:
 
     def _expose(self, table: str) -> None:
         layer, name = table.split(".")
-        parents, _, folders = zip(*(folder.rpartition("/") for folder in self._current(table)))
-        files = f"parquet.`{escape_glob(parents[0])}/{{{','.join(folders)}}}`"
+        folders = self._current(table)
+        parent, names = posixpath.dirname(folders[0]), ",".join(map(posixpath.basename, folders))
+        pattern = names if len(folders) == 1 else f"{{{names}}}"
+        files = f"parquet.`{escape_glob(parent)}/{pattern}`"
         query = f"SELECT * FROM {files}"
         if table in UPSERT_KEYS and len(folders) > 1:
             query = f"""
@@ -154,7 +157,7 @@ class Warehouse:
         database = f"`{self.prefix}{layer}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": f"{self.root}/{layer}"})
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {query}")
-        log.info("%s%s is in %s", self.prefix, table, parents[0])
+        log.info("%s%s is in %s", self.prefix, table, parent)
 
     def _current(self, table: str) -> list[str]:
         """The last folder that holds the whole table and all that were finished after it."""
