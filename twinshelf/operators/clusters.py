@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.operators.pairs import is_left
-from twinshelf.session import checkpoint
+from twinshelf.session import checkpoint, scratch_table
 from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT
 
 EDGES_PER_TASK = 500_000
@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if count <= edges_per_task:
             break
         contracted = roots.join(merged.toDF("node", "a"), "node").join(merged.toDF("root", "b"), "root")
-        edges = checkpoint(_simple_edges(contracted))
+        edges = scratch_table(_simple_edges(contracted))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):

@@ -58,6 +58,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet, so that Spark goes on with the true size instead of its estimate.
+
+    Loops that join need this: estimates multiply with every join, until computing them stalls the planner.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that are cheap to recompute for the length of a block."""
