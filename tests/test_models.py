@@ -65,7 +65,8 @@ def test_tuning_finds_more_held_out_partners_than_the_default_encoder(spark, sam
         correct[name] = sum(row[:2] in confirmed for row in ranked(cosines, -1, cap=1) if row[0] in judged)
 
     assert correct["tuned"] > correct["default"]
-    assert dict(learning.compare_encoders(spark, sample_dir).select("encoder", "correct_picks").collect()) == correct
+    compared = learning.compare_encoders(spark, sample_dir).where("held_out")
+    assert dict(compared.select("encoder", "correct_picks").collect()) == correct
 
 
 def test_own_models_take_the_place_of_stored_vectors_and_replies(spark, odd_dir, warehouse):
@@ -115,7 +116,7 @@ def test_learned_match_probabilities(spark, sample_dir, tmp_path, warehouse):
     assert squared_error < fmean((share - label) ** 2 for label in labels)
 
     probabilities = [(*row[:2], row.match_probability) for row in rows]
-    matches = with_features(Relations(spark, sample_dir).matches(*FEATURE_DETAILS))
+    matches = with_features(Relations(spark, sample_dir).matches(*FEATURE_DETAILS, ranked=True))
     saved = with_match_probability(matches, warehouse.read(layout.PAIR_MATCHER_WEIGHTS))
     blind_dir = copy_with(sample_dir, tmp_path, true_pairs=lambda rows: [row for row in rows if row[0] % 5])
     for again in (saved, learning.learn_pair_matcher(spark, blind_dir)):

@@ -147,10 +147,11 @@ def compare_match_strategies(matches: DataFrame, true_pairs: DataFrame) -> DataF
     )
 
 
-def first_match_accuracy(matches: DataFrame, true_pairs: DataFrame) -> DataFrame:
-    """One row with how often the first match of an own product is a confirmed partner."""
-    picks = with_truth(matches.where(F.col("match_rank") == 1), true_pairs)
-    return picks.agg(
+def pick_accuracy(picks: DataFrame, true_pairs: DataFrame, *groups: str) -> DataFrame:
+    """Per group, how often the one partner picked for an own product with confirmed partners is one of them."""
+    judged = picks.join(true_pairs.select("left_id").distinct(), "left_id", "left_semi")
+    per_group = with_truth(judged, true_pairs).groupBy(*groups)
+    return per_group.agg(
         F.count("*").alias("judged_products"),
         F.count_if("is_true").alias("correct_picks"),
         percentage(F.count_if("is_true"), F.count("*")).alias("accuracy_pct"),

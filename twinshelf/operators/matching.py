@@ -75,6 +75,11 @@ def linking_pairs(products: DataFrame, profile: MatchProfile) -> DataFrame:
     return score_pairs_touching(marked, "original", profile)
 
 
+def with_tiers(pairs: DataFrame, profile: MatchProfile) -> DataFrame:
+    """Add `match_confidence`."""
+    return pairs.withColumn("match_confidence", confidence_tier(F.col("semantic_similarity"), profile))
+
+
 def grade_pairs(
     pairs: DataFrame, profile: MatchProfile, most_partners: int, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
@@ -83,7 +88,7 @@ def grade_pairs(
     `most_partners` bounds the pairs of one own product. If that is more than a task should sort, the pairs are
     counted, and the ranks of a product with too many are assembled from slices.
     """
-    tiered = pairs.withColumn("match_confidence", confidence_tier(F.col("semantic_similarity"), profile))
+    tiered = with_tiers(pairs, profile)
     order = [-F.col("semantic_similarity"), F.col("right_id")]
     if profile.cap and profile.cap <= MAX_EARLY_LIMIT:
         return top_per_key(tiered, ["left_id"], order, profile.cap, "match_rank")
@@ -97,8 +102,7 @@ def grade_pairs(
 
 def narrow_matches(matches: DataFrame, profile: MatchProfile) -> DataFrame:
     """The matches of a stricter profile, taken from a table that was built with a lower floor and no cap."""
-    kept = best_of_each(matches.where(F.col("semantic_similarity") >= profile.floor), profile.cap)
-    return kept.withColumn("match_confidence", confidence_tier(F.col("semantic_similarity"), profile))
+    return with_tiers(best_of_each(matches.where(F.col("semantic_similarity") >= profile.floor), profile.cap), profile)
 
 
 def best_of_each(matches: DataFrame, limit: int | None) -> DataFrame:

@@ -10,11 +10,11 @@ from twinshelf.models import category_classifier, pair_matcher, price_model
 from twinshelf.models.encoder import HashingEncoder, learn_word_weights
 from twinshelf.models.holdout import is_held_out
 from twinshelf.operators.embeddings import Encoder, encode_products, input_text
-from twinshelf.operators.evaluation import first_match_accuracy, with_truth
+from twinshelf.operators.evaluation import pick_accuracy, with_truth
 from twinshelf.operators.features import FEATURE_DETAILS, FEATURES, with_features
 from twinshelf.operators.frames import stack
 from twinshelf.operators.matching import match_products
-from twinshelf.operators.pairs import count_sides, is_left, pair_members
+from twinshelf.operators.pairs import count_sides
 from twinshelf.plans.relations import open_relations
 from twinshelf.plans.steps import publish_embeddings, report
 from twinshelf.session import checkpoint
@@ -42,7 +42,7 @@ def learn_categories(spark: SparkSession, data_dir: str, warehouse: Location = N
 def learn_pair_matcher(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Learn from confirmed pairs how to weigh similarity, text and price, and give every match a probability."""
     source = open_relations(spark, data_dir)
-    matches = with_features(source.matches(*FEATURE_DETAILS))
+    matches = with_features(source.matches(*FEATURE_DETAILS, ranked=True))
     matches = matches.select(*PAIR_KEY, "semantic_similarity", "match_rank", *FEATURES)
     labelled = checkpoint(with_truth(matches, source.true_pairs).withColumn("held_out", is_held_out("left_id")))
     weights = pair_matcher.train_pair_matcher(labelled.where(~F.col("held_out")))
@@ -78,21 +78,19 @@ def fine_tune_encoder(spark: SparkSession, data_dir: str, warehouse: Location =
 
 
 def compare_encoders(spark: SparkSession, data_dir: str, encoders: dict[str, Encoder] | None = None) -> DataFrame:
-    """Measure how often the nearest competitor product of a held-out own product is a confirmed partner.
+    """Measure how often an own product's nearest competitor product is a confirmed partner.
 
-    It compares the default encoder, the tuned one, and any further `encoders` by name.
+    It compares the default encoder, the tuned one, and any further `encoders` by name. Each gets a row for the
+    products whose pairs the tuning saw and one for those that are `held_out`, which is the fair measure.
     """
     source = open_relations(spark, data_dir)
     products = checkpoint(source.products.select(*PRODUCT_KEY, "product_name", "description"))
-    held_out = is_held_out("left_id")
-    tuned = HashingEncoder.tuned(learn_word_weights(products, source.true_pairs.where(~held_out)))
-    judged = products.where(is_left()).join(pair_members(source.true_pairs.where(held_out)).distinct(), PRODUCT_KEY)
-    contestants = checkpoint(judged.unionByName(products.where(~is_left())))
-    sizes = count_sides(contestants)
-
-    def accuracy(name: str, encoder: Encoder) -> DataFrame:
-        vectors = encode_products(contestants, encoder).select(*PRODUCT_KEY, "embedding").where(is_usable("embedding"))
-        nearest = match_products(vectors, replace(WIDE, floor=-1, cap=1), sizes)
-        return first_match_accuracy(nearest, source.true_pairs).select(F.lit(name).alias("encoder"), "*")
-
-    return stack(accuracy(*item) for item in {"default": HashingEncoder(), "tuned": tuned, **(encoders or {})}.items())
+    tuned = HashingEncoder.tuned(learn_word_weights(products, source.true_pairs.where(~is_held_out("left_id"))))
+    sizes = count_sides(products)
+
+    def nearest(name: str, encoder: Encoder) -> DataFrame:
+        vectors = encode_products(products, encoder).select(*PRODUCT_KEY, "embedding").where(is_usable("embedding"))
+        return match_products(vectors, replace(WIDE, floor=-1, cap=1), sizes).withColumn("encoder", F.lit(name))
+
+    picks = stack(nearest(*item) for item in {"default": HashingEncoder(), "tuned": tuned, **(encoders or {})}.items())
+    return pick_accuracy(picks.withColumn("held_out", is_held_out("left_id")), source.true_pairs, "encoder", "held_out")

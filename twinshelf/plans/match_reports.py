@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinshelf.functions.text import canonical
 from twinshelf.operators import match_reports as reports
 from twinshelf.operators.matching import MATCH_COLUMNS
 from twinshelf.plans.relations import open_relations
-from twinshelf.settings import CAPPED, HIGH, PAIR_KEY, MatchProfile
+from twinshelf.settings import CAPPED, HIGH, MEDIUM, PAIR_KEY, MatchProfile
 
 
 def top_matches(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
@@ -29,13 +30,15 @@ def top_priced_matches(spark: SparkSession, data_dir: str, min_similarity: float
 
 def matches_for_product(spark: SparkSession, data_dir: str, left_id: int = 123) -> DataFrame:
     """Look up all matches of one own product, best first."""
-    matches = open_relations(spark, data_dir).matches("name", own=F.col("product_id") == left_id)
+    matches = open_relations(spark, data_dir).matches("name", ranked=True, own=F.col("product_id") == left_id)
     return matches.select(*PAIR_KEY, "left_name", "right_name", *MATCH_COLUMNS).orderBy("match_rank")
 
 
 def category_matches(spark: SparkSession, data_dir: str, category: str = "Electronics", tier: str = HIGH) -> DataFrame:
     """List the matches of one tier for our products in one category."""
-    return reports.category_matches(open_relations(spark, data_dir).matches("name", "category"), category, tier)
+    in_category = F.col("category") == canonical(F.lit(category))
+    matches = open_relations(spark, data_dir).matches("name", "category", ranked=True, down_to=tier, own=in_category)
+    return reports.category_matches(matches, category, tier)
 
 
 def products_under_price(spark: SparkSession, data_dir: str, limit: float = 500) -> DataFrame:
@@ -74,7 +77,7 @@ def confidence_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_confidence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what percentage of our products has a HIGH match."""
     source = open_relations(spark, data_dir)
-    return reports.high_confidence_rate(source.matches(best=1), source.products)
+    return reports.high_confidence_rate(source.matches(down_to=HIGH, best=1), source.products)
 
 
 def similarity_histogram(
@@ -99,4 +102,4 @@ def match_quality_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_retailer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map our categories to the competitor's through confidently matched products."""
-    return reports.cross_retailer_categories(open_relations(spark, data_dir).matches("category"))
+    return reports.cross_retailer_categories(open_relations(spark, data_dir).matches("category", down_to=MEDIUM))

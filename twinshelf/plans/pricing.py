@@ -7,20 +7,20 @@ from twinshelf.operators import price_reports as reports
 from twinshelf.operators import pricing
 from twinshelf.plans.relations import open_relations
 from twinshelf.session import checkpoint
-from twinshelf.settings import CAPPED, PAIR_KEY
+from twinshelf.settings import CAPPED, MEDIUM, PAIR_KEY
 from twinshelf.sources import layout
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
 def price_intelligence(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Publish gap, position, competitiveness score and category for every confident match with both prices."""
-    prices = pricing.price_intelligence(open_relations(spark, data_dir).matches("name", "price", "category"))
-    return Warehouse.at(spark, warehouse).publish(layout.PRICE_INTELLIGENCE, prices)
+    matches = open_relations(spark, data_dir).matches("name", "price", "category", ranked=True, down_to=MEDIUM)
+    return Warehouse.at(spark, warehouse).publish(layout.PRICE_INTELLIGENCE, pricing.price_intelligence(matches))
 
 
 def price_intelligence_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare prices on the confident capped matches, keeping the pairs that lack a price."""
-    matches = open_relations(spark, data_dir).matches("name", "price", "category", profile=CAPPED)
+    matches = open_relations(spark, data_dir).matches("name", "price", "category", profile=CAPPED, down_to=MEDIUM)
     return pricing.price_intelligence(matches, keep_unpriced=True)
 
 

@@ -1,24 +1,15 @@
 """The relations that jobs start from, either derived from the input tables or read from a warehouse."""
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from twinshelf.operators import evaluation, pricing, staging
+from twinshelf.operators import evaluation, matching, pricing, staging
 from twinshelf.operators.categories import with_stored_categories
 from twinshelf.operators.embeddings import stored_vectors
 from twinshelf.operators.frames import stack
-from twinshelf.operators.matching import (
-    MATCH_COLUMNS,
-    best_of_each,
-    in_tier,
-    linking_pairs,
-    match_products,
-    narrow_matches,
-)
 from twinshelf.operators.pairs import count_sides, is_left, one_side, select_details, with_details
-from twinshelf.settings import HIGH, LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
+from twinshelf.settings import HIGH, LEFT, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, RIGHT, TIERS, WIDE, MatchProfile
 from twinshelf.sources import layout
 from twinshelf.sources.tables import has_table, read_table
 from twinshelf.sources.warehouse import Warehouse
@@ -97,34 +88,44 @@ class Relations:
         return products.join(self.vectors.hint("merge"), PRODUCT_KEY, how)
 
     def matches(
-        self, *details: str, profile: MatchProfile | None = None, best: int | None = None, own: Column | None = None
+        self,
+        *details: str,
+        profile: MatchProfile | None = None,
+        ranked: bool = False,
+        down_to: str = LOW,
+        best: int | None = None,
+        own: Column | None = None,
     ) -> DataFrame:
         """The match table, or the matches of a stricter `profile`, with the named details of both products.
 
-        Callers that need only the `best` few matches of each own product, or only those of the own products that
-        meet the condition `own`, can say so to save work.
+        Spark cannot push filters or projections into the matching, so callers say what they need:
+
+        - `ranked`: the column `match_rank`, which may be missing otherwise
+        - `down_to`: only the tiers down to this one
+        - `best`: only this many matches of each own product
+        - `own`: only the matches of own products that meet this condition on their staged columns
         """
-        profile = profile or WIDE
-        if best is not None:
-            profile = replace(profile, cap=min(best, profile.cap or best))
+        profile = (profile or WIDE).narrowed(down_to, best)
         products = self._described_by(details)
         if own is not None:
             products = products.where(~is_left() | own)
         sizes = count_sides(self.table("product_vectors") if own is None else products)
-        return match_products(self.with_vectors(select_details(products, *details)), profile, sizes)
+        pairs = matching.score_pairs(self.with_vectors(select_details(products, *details)), sizes, profile)
+        if ranked or profile.cap:
+            return matching.grade_pairs(pairs, profile, sizes.right)
+        return matching.with_tiers(pairs, profile)
 
     def cluster_links(self) -> DataFrame:
         """Pairs that connect the same products as the HIGH matches do."""
-        high_only = replace(WIDE, floor=WIDE.high, medium=WIDE.high)
-        return linking_pairs(self.with_vectors(select_details(self.products)), high_only)
+        return matching.linking_pairs(self.with_vectors(select_details(self.products)), WIDE.narrowed(HIGH))
 
     def prices(self, *details: str) -> DataFrame:
         """Price intelligence, with at least the named details besides the prices."""
-        return pricing.price_intelligence(self.matches("price", *details))
+        return pricing.price_intelligence(self.matches("price", *details, down_to=MEDIUM))
 
-    def validation(self, profile: MatchProfile | None = None) -> DataFrame:
+    def validation(self, profile: MatchProfile | None = None, ranked: bool = False) -> DataFrame:
         """The match table, or the matches of a stricter `profile`, labelled true or false."""
-        return evaluation.match_validation(self.matches(profile=profile), self.true_pairs)
+        return evaluation.match_validation(self.matches(profile=profile, ranked=ranked), self.true_pairs)
 
     def _described_by(self, details: tuple[str, ...]) -> DataFrame:
         return self.categorized if "category" in details else self.products
@@ -152,30 +153,37 @@ class PublishedRelations(Relations):
         return stored_vectors(self.warehouse.read(layout.EMBEDDINGS)).select(*PRODUCT_KEY, "embedding")
 
     def matches(
-        self, *details: str, profile: MatchProfile | None = None, best: int | None = None, own: Column | None = None
+        self,
+        *details: str,
+        profile: MatchProfile | None = None,
+        ranked: bool = False,
+        down_to: str = LOW,
+        best: int | None = None,
+        own: Column | None = None,
     ) -> DataFrame:
-        matches = best_of_each(self._stored_pairs(layout.MATCHES, profile), best)
+        in_wanted_tier = matching.in_tier(*TIERS[: TIERS.index(down_to) + 1])
+        matches = matching.best_of_each(self._stored_pairs(layout.MATCHES, profile), best).where(in_wanted_tier)
         if own is not None:
-            matches = matches.join(one_side(self.products.where(own), LEFT), "left_id", "left_semi")
+            matches = matches.join(one_side(self._described_by(details).where(own), LEFT), "left_id", "left_semi")
         if missing := tuple(name for name in details if f"left_{name}" not in matches.columns):
             matches = with_details(matches, self._described_by(missing), *missing)
         paired_details = (f"{side}_{name}" for name in details for side in ("left", "right"))
-        return matches.select(*PAIR_KEY, *paired_details, *MATCH_COLUMNS)
+        return matches.select(*PAIR_KEY, *paired_details, *matching.MATCH_COLUMNS)
 
     def cluster_links(self) -> DataFrame:
-        return self.matches().where(in_tier(HIGH))
+        return self.matches(down_to=HIGH)
 
     def prices(self, *details: str) -> DataFrame:
         return self.warehouse.read(layout.PRICE_INTELLIGENCE)
 
-    def validation(self, profile: MatchProfile | None = None) -> DataFrame:
+    def validation(self, profile: MatchProfile | None = None, ranked: bool = False) -> DataFrame:
         return self._stored_pairs(layout.VALIDATION, profile)
 
     def _stored_pairs(self, table: str, profile: MatchProfile | None) -> DataFrame:
         if profile and profile.floor < WIDE.floor:
             raise ValueError(f"matches below a similarity of {WIDE.floor} must be computed from the input tables")
         stored = self.warehouse.read(table)
-        return narrow_matches(stored, profile) if profile else stored
+        return matching.narrow_matches(stored, profile) if profile else stored
 
 
 def is_published(warehouse: Warehouse) -> bool:

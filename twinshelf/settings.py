@@ -1,6 +1,7 @@
 """The vocabulary of the domain and the rules that make a pair of products a match."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 # LEFT is our own catalog and the base of every percentage; RIGHT is the competitor's.
 LEFT = "LEFT"
@@ -66,6 +67,12 @@ class MatchProfile:
         if self.recall is not None and not (0 < self.recall < 1 and 0 < self.medium < 1):
             raise ValueError(f"recall and the MEDIUM bound that it refers to must lie between 0 and 1, got {self}")
 
+    def narrowed(self, down_to: str = LOW, best: int | None = None) -> Self:
+        """A profile for the part of these matches that reaches a tier and is among the `best` of its own product."""
+        floor = {HIGH: self.high, MEDIUM: self.medium, LOW: self.floor}[down_to]
+        cap = min((limit for limit in (self.cap, best) if limit is not None), default=None)
+        return replace(self, floor=floor, medium=max(floor, self.medium), cap=cap)
+
 
 WIDE = MatchProfile(floor=0.55, medium=0.70, high=0.85)
 CAPPED = MatchProfile(floor=0.60, medium=0.75, high=0.85, cap=20)

@@ -95,7 +95,11 @@ class Warehouse:
             raise ValueError(f"{table} has no declared key")
         self._write(table, rows, "upsert")
         if len(self._current(table)) > UPSERTS_BEFORE_REWRITE:
-            self.publish(table, self.read(table))
+            self.compact(table)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one folder, which makes it quicker to read after many appends or upserts."""
+        self.publish(table, self.read(table))
 
     def attach(self) -> None:
         """Expose every stored table to SQL, for sessions whose catalog does not remember them."""
