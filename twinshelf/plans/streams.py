@@ -5,7 +5,8 @@ With `every`, such as "5 minutes", a job keeps running and looks for new files a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinshelf.plans.relations import Relations
+from twinshelf.plans.relations import Relations, staged_catalog
+from twinshelf.settings import LEFT
 from twinshelf.sources import layout
 from twinshelf.sources.tables import read_table, stream_table
 from twinshelf.sources.warehouse import Location, Warehouse
@@ -45,7 +46,7 @@ def stream_undercut_alerts(
     """Raise an alert whenever a competitor update undercuts our catalog price by more than `min_pct` percent."""
     source, target = Relations(spark, data_dir), Warehouse.at(spark, warehouse)
     updates = stream_table(spark, data_dir, "listing_updates")
-    alerts = prices.undercut_alerts(updates, source.products, source.true_pairs, min_pct)
+    alerts = prices.undercut_alerts(updates, staged_catalog(source, LEFT), source.true_pairs, min_pct)
     prices.record_alerts(alerts, target, every).awaitTermination()
     return target.read(layout.ALERTS)
 
