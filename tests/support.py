@@ -43,7 +43,10 @@ def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
     """Write rows as one Parquet file with the schema of an input table."""
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(", ")))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    # Spark skips names that begin with an underscore, so a running stream never sees half a file.
+    unfinished = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), unfinished)
+    unfinished.rename(path)
 
 
 def read_rows(folder: str, table: str) -> list[tuple]:

@@ -65,6 +65,21 @@ def test_streams_resume_after_a_stop_without_lost_or_doubled_rows(spark, tmp_pat
     assert_same_rows(result, stated_rows(odd_dir, job.__name__))
 
 
+def test_a_running_stream_picks_up_new_files_and_keeps_its_state_off_the_heap(spark, tmp_path, odd_dir, warehouse):
+    arrivals = deliveries(tmp_path, "listing_updates", parts=2)
+    next(arrivals)
+    ranges = prices.daily_price_ranges(stream_table(spark, str(tmp_path), "listing_updates"))
+    stream = prices.record_daily_ranges(ranges, warehouse, every="200 milliseconds")
+    try:
+        stream.processAllAvailable()
+        next(arrivals)
+        stream.processAllAvailable()
+        assert "rocksdbGetCount" in stream.recentProgress[0].stateOperators[0].customMetrics
+    finally:
+        stream.stop()
+    assert_same_rows(spark.table(layout.DAILY_RANGES), stated_rows(odd_dir, "stream_daily_price_ranges"))
+
+
 def test_merging_in_parts_and_again_gives_the_same_catalog(spark, tmp_path, odd_dir, warehouse):
     for _ in deliveries(tmp_path, "listing_updates", parts=3):
         updates.merge_listing_updates(spark, str(tmp_path), warehouse)

@@ -21,9 +21,9 @@ def load_catalog_files(
     spark: SparkSession, data_dir: str, upload_dir: str | None = None, warehouse: Location = None
 ) -> DataFrame:
     """Load both retailers' catalog files into their raw tables, setting bad records aside."""
-    layouts = (LEFT_FILE, RIGHT_FILE)
-    raw = load_records(delivered_records(spark, data_dir, upload_dir), Warehouse.at(spark, warehouse), layouts)
-    loaded = stack(raw[layout.table].withColumn("source_retailer", F.lit(layout.kind)) for layout in layouts)
+    kinds = (LEFT_FILE, RIGHT_FILE)
+    raw = load_records(delivered_records(spark, data_dir, upload_dir), Warehouse.at(spark, warehouse), kinds)
+    loaded = stack(raw[kind.table].withColumn("source_retailer", F.lit(kind.name)) for kind in kinds)
     return loaded.select("source_retailer", "file_name", *RIGHT_FILE.columns, "loaded_at")
 
 

@@ -13,7 +13,7 @@ from twinshelf.session import cached
 from twinshelf.settings import RETAILERS
 from twinshelf.sources import layout
 from twinshelf.sources.csv_files import read_csv_records
-from twinshelf.sources.csv_records import LAYOUTS, FileLayout, check_records, raw_tables
+from twinshelf.sources.csv_records import FILE_KINDS, FileKind, check_records, raw_tables
 from twinshelf.sources.tables import read_table
 from twinshelf.sources.warehouse import Warehouse
 
@@ -26,18 +26,18 @@ def delivered_records(spark: SparkSession, data_dir: str, upload_dir: str | None
 
 
 def load_records(
-    records: DataFrame, warehouse: Warehouse, layouts: tuple[FileLayout, ...] = LAYOUTS
+    records: DataFrame, warehouse: Warehouse, kinds: tuple[FileKind, ...] = FILE_KINDS
 ) -> dict[str, DataFrame]:
-    """Replace the raw tables of the layouts and their part of the quarantine. Returns the raw tables by name."""
-    with cached(check_records(records, layouts)) as checked:
-        tables = raw_tables(checked, layouts)
+    """Replace the raw tables of these kinds of file and their part of the quarantine. Returns them by name."""
+    with cached(check_records(records, kinds)) as checked:
+        tables = raw_tables(checked, kinds)
         if warehouse.has(layout.QUARANTINE):
             earlier = warehouse.read(layout.QUARANTINE)
-            other_kinds = earlier.where(~earlier["file_kind"].isin([layout.kind for layout in layouts]))
+            other_kinds = earlier.where(~earlier["file_kind"].isin([kind.name for kind in kinds]))
             tables[layout.QUARANTINE] = tables[layout.QUARANTINE].unionByName(other_kinds)
         stored = warehouse.publish_all(tables)
     report_row_counts(stored)
-    return {layout.table: stored[f"raw.{layout.table}"] for layout in layouts}
+    return {kind.table: stored[f"raw.{kind.table}"] for kind in kinds}
 
 
 def publish_embeddings(embedded: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, SideSizes]:
