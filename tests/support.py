@@ -118,6 +118,12 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle files, as it does when the executor that holds them is lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, as adaptive execution left it if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, day, run_sql, stated_rows, write_rows, write_tables
+from tests.support import assert_same_rows, day, lose_shuffle_output, run_sql, stated_rows, write_rows, write_tables
 from twinshelf.operators.ordered_groups import SLICE, OrderedGroups
 from twinshelf.operators.updates import price_change_history
 from twinshelf.plans import streams, updates
@@ -94,7 +94,7 @@ def test_alerts_are_the_same_when_the_watched_pairs_are_too_many_to_broadcast(sp
     assert_same_rows(warehouse.read(layout.ALERTS), stated_rows(sample_dir, "stream_undercut_alerts"))
 
 
-def test_the_history_of_a_hot_product_is_stitched_from_slices(spark, tmp_path):
+def test_the_history_of_a_hot_product_is_stitched_from_slices_also_after_a_loss(spark, tmp_path):
     generator = random.Random(8)
     hot_prices = ["5"] * 90 + [None] * 70 + generator.choices(["5", "$5.00", "6", "call"], k=140)
     changes = [(7, price, day(number // 120)) for number, price in enumerate(hot_prices)]
@@ -106,7 +106,10 @@ def test_the_history_of_a_hot_product_is_stitched_from_slices(spark, tmp_path):
     folder = write_tables(tmp_path, listing_updates=rows + rows[:40])
 
     history = price_change_history(read_table(spark, folder, "listing_updates"), rows_per_slice=25)
-    assert_same_rows(history, stated_rows(folder, "price_change_history"))
+    expected = stated_rows(folder, "price_change_history")
+    assert_same_rows(history, expected)
+    lose_shuffle_output(spark)
+    assert_same_rows(history, expected)
 
 
 def test_only_an_oversized_group_causes_slicing(spark):
