@@ -44,7 +44,8 @@ def test_odd_rows_and_labels_give_the_same_probabilities_under_any_partitioning(
 
 def test_without_labels_every_score_is_about_a_half(spark):
     classifier = train_classifier(documents(spark, []), spark.createDataFrame([], LABELS), settings=SMALL)
-    assert score_quality(documents(spark, [(1, prose(1, 50))]), classifier).first().score == pytest.approx(0.5, abs=0.02)
+    scored = score_quality(documents(spark, [(1, prose(1, 50))]), classifier).first()
+    assert scored.score == pytest.approx(0.5, abs=0.02)
     assert score_quality(documents(spark, []), classifier).collect() == []
 
 

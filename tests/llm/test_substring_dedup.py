@@ -18,7 +18,10 @@ from twinshelf.llm.substring_dedup import find_repeated_spans, remove_repeated_p
 from twinshelf.llm.suffix_samples import Sampling
 
 # Cuts even small groups of equal ranks at the borders of partitions and of batches.
-MANY_BORDERS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}
+MANY_BORDERS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+}
 
 
 def assert_same_spans(spark, rows, min_bytes):

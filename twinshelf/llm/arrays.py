@@ -50,6 +50,11 @@ def append_to_rows(values: np.ndarray, bounds: np.ndarray, value: int, times: in
     return np.insert(values, np.repeat(bounds[1:], times), value), bounds + times * np.arange(len(bounds))
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers that are not negative, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column."""
     starts = np.zeros(len(columns[0]), dtype=bool)

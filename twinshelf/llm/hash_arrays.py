@@ -1,22 +1,33 @@
 """Lookup tables kept as sorted arrays of 64-bit hashes, which tasks write and workers memory-map.
 
-A table is cut into shards by the leading bits of the hash, and each shard is an uncompressed Arrow file. Rows of values
-repeat a lot, so they are dictionary-coded. All workers of a machine share the mapped pages through its page cache.
+A table is cut into shards by the leading bits of the hash, and each shard is an uncompressed Arrow file. A directory
+takes the next bits, which leaves a dozen entries to search and lets 32 further bits stand for the whole hash: about one
+lookup in 300 million then finds a wrong entry, unless the table is `exact`. Rows of values repeat a lot, so they are
+stored once and referred to by number. All workers of a machine share the mapped pages through its page cache.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from twinshelf.llm.arrays import hash_order
+from twinshelf.llm.arrays import hash_order, narrow, to_lists
 from twinshelf.llm.storage import create_file, mounted_path, new_folder
 
 
+class _Shard(NamedTuple):
+    directory: np.ndarray
+    keys: np.ndarray
+    row_numbers: np.ndarray
+    rows: np.ndarray
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """The table `name` in `folder`, with `width` values for each hash. Of its `shards`, those `filled` have a file."""
@@ -25,30 +36,45 @@ class HashArrays:
     name: str
     width: int
     shards: int
+    exact: bool = False
     filled: Sequence[int] = ()
     _open: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
-    def create(cls, spark: SparkSession, folder: str, label: str, width: int, shards: int) -> "HashArrays":
+    def create(
+        cls, spark: SparkSession, folder: str, label: str, width: int, shards: int, exact: bool = False
+    ) -> "HashArrays":
         """A table without rows. Its name is unique, as executors keep copies of all tables side by side."""
         name = f"{label}-{uuid.uuid4().hex}"
         new_folder(spark, f"{folder}/{name}")
-        return cls(folder, name, width, shards)
+        return cls(folder, name, width, shards, exact)
 
     def describe(self) -> dict:
         """The arguments that, with the folder, give this table again."""
-        return {"name": self.name, "width": self.width, "shards": self.shards, "filled": list(self.filled)}
+        return {key: getattr(self, key) for key in ("name", "width", "shards", "exact", "filled")}
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard of each hash; it never falls as the hash grows."""
-        return ((hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).view(np.int64)
+        return (self._scaled(hashes) >> 64 - self._room).view(np.int64)
+
+    def shard_column(self, hashes: Column) -> Column:
+        """`shard_of` for hashes that Spark holds as longs."""
+        return F.shiftright(F.shiftrightunsigned(hashes, self._room) * self.shards, 64 - self._room)
 
     def write_shard(self, shard: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
-        """Store a shard's ascending, distinct hashes with their whole-number values."""
-        rows = pa.py_buffer(np.stack(columns, axis=1, dtype="<i8"))
-        values = pa.Array.from_buffers(pa.binary(8 * self.width), len(hashes), [None, rows]).dictionary_encode()
-        codes = values.indices.to_numpy().astype(np.min_scalar_type(len(values.dictionary)))
-        batch = pa.record_batch({"hash": hashes, "values": pa.DictionaryArray.from_arrays(codes, values.dictionary)})
+        """Store a shard's ascending, distinct hashes with their values, which are whole and not negative."""
+        rows = np.stack([narrow(column) for column in columns], axis=1)
+        coded = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+        coded = coded.dictionary_encode()
+        buckets = 2 << (len(hashes) // 32).bit_length()
+        bucket, keys = self._split(hashes, buckets)
+        arrays = _Shard(
+            directory=narrow(np.searchsorted(bucket, np.arange(buckets + 1))),
+            keys=keys,
+            row_numbers=narrow(coded.indices.to_numpy()),
+            rows=np.frombuffer(coded.dictionary.buffers()[1], rows.dtype, len(coded.dictionary) * self.width),
+        )
+        batch = pa.record_batch([to_lists(array, np.array([0, len(array)])) for array in arrays], names=_Shard._fields)
         with create_file(f"{self.folder}/{self._file(shard)}") as stream, pa.ipc.new_file(stream, batch.schema) as file:
             file.write_batch(batch)
 
@@ -58,22 +84,37 @@ class HashArrays:
         wanted = hashes[order]
         bounds = np.searchsorted(self.shard_of(wanted), np.arange(self.shards + 1))
         found = np.zeros((len(hashes), self.width), dtype=np.int64)
-        for shard in np.intersect1d(np.flatnonzero(np.diff(bounds)), self.filled):
-            part = slice(bounds[shard], bounds[shard + 1])
-            stored, codes, rows = self._mapped(shard)
-            at = np.minimum(np.searchsorted(stored, wanted[part]), len(stored) - 1)
-            hit = stored[at] == wanted[part]
-            found[order[part][hit]] = rows.take(codes[at[hit]], axis=0)
+        for number in np.intersect1d(np.flatnonzero(np.diff(bounds)), self.filled):
+            part, shard = slice(bounds[number], bounds[number + 1]), self._mapped(number)
+            bucket, keys = self._split(wanted[part], len(shard.directory) - 1)
+            at, end = shard.directory[bucket].astype(np.int64), shard.directory[bucket + 1]
+            for power in reversed(range(int((end - at).max()).bit_length())):
+                ahead = at + (1 << power)
+                at += ((ahead < end) & (shard.keys.take(ahead, mode="clip") <= keys)) << power
+            hit = (at < end) & (shard.keys.take(at, mode="clip") == keys)
+            found[order[part][hit]] = shard.rows.reshape(-1, self.width).take(shard.row_numbers[at[hit]], axis=0)
         return found.T
 
-    def _mapped(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if shard not in self._open:
+    @property
+    def _room(self) -> int:
+        """How many bits a hash gives up so that it can be multiplied by the number of shards."""
+        return self.shards.bit_length() + 1
+
+    def _scaled(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._room) * self.shards
+
+    def _split(self, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's bucket in its shard's directory, and its key in that bucket."""
+        in_shard, bits = self._scaled(hashes) << self._room, buckets.bit_length() - 1
+        rest = in_shard << bits
+        return (in_shard >> 64 - bits).view(np.int64), rest if self.exact else (rest >> 32).astype(np.uint32)
+
+    def _mapped(self, number: int) -> _Shard:
+        if number not in self._open:
             folder = mounted_path(self.folder) or SparkFiles.getRootDirectory()
-            batch = pa.ipc.open_file(pa.memory_map(f"{folder}/{self._file(shard)}")).get_batch(0)
-            values = batch["values"]
-            rows = np.frombuffer(values.dictionary.buffers()[1], "<i8", len(values.dictionary) * self.width)
-            self._open[shard] = batch["hash"].to_numpy(), values.indices.to_numpy(), rows.reshape(-1, self.width)
-        return self._open[shard]
+            batch = pa.ipc.open_file(pa.memory_map(f"{folder}/{self._file(number)}")).get_batch(0)
+            self._open[number] = _Shard(*(column.values.to_numpy() for column in batch.columns))
+        return self._open[number]
 
     def _file(self, shard: int) -> str:
         return f"{self.name}/{shard:08d}.arrow"

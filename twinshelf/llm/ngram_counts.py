@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.llm.arrays import Ragged, append_to_rows, combine_hashes, hash_order, ranges, run_starts
+from twinshelf.llm.arrays import Ragged, append_to_rows, combine_hashes, hash_order, narrow, ranges, run_starts
 from twinshelf.llm.hash_arrays import HashArrays
 from twinshelf.llm.storage import Workspace
 from twinshelf.llm.tasks import Columns, map_batches, map_texts, text_batches
@@ -58,7 +58,7 @@ class Ngrams:
         values = []
         for column in map(np.concatenate, zip(*(part.values for part in parts))):
             sums = np.add.reduceat(column[order], starts, dtype=np.uint64) if column.any() else column[: len(starts)]
-            values.append(_narrow(sums))
+            values.append(narrow(sums))
         return cls([column[order[starts]] for column in words], values)
 
     @classmethod
@@ -71,7 +71,7 @@ class Ngrams:
     def unpack(cls, size: int, planes: list[list[bytes]]) -> "Ngrams":
         """The n-grams of one block made by `pack`."""
         first, *columns = (_from_planes(size, own) for own in planes)
-        return cls([_narrow(np.cumsum(first, dtype=np.uint64)), *columns[: -len(VALUES)]], columns[-len(VALUES) :])
+        return cls([narrow(np.cumsum(first, dtype=np.uint64)), *columns[: -len(VALUES)]], columns[-len(VALUES) :])
 
     def pack(self, table: HashArrays) -> Columns:
         """One compressed block per shard of the table, at three to five bytes for each n-gram."""
@@ -106,8 +106,9 @@ def count_words(documents: DataFrame, folder: str, words_per_shard: int) -> tupl
         partial = map_texts(documents, count, "hash long, count long")
         counted = work.table(partial.groupBy("hash").agg(F.sum("count").alias("count")))
         distinct, total = counted.agg(F.count("*"), F.sum("count")).first()
-        table = HashArrays.create(documents.sparkSession, folder, "words", 2, distinct // words_per_shard + 1)
-        sharded = counted.withColumn("shard", F.shiftright(F.shiftrightunsigned("hash", 32) * table.shards, 32))
+        shards = distinct // words_per_shard + 1
+        table = HashArrays.create(documents.sparkSession, folder, "words", width=2, shards=shards, exact=True)
+        sharded = counted.withColumn("shard", table.shard_column(F.col("hash")))
         filled = [row.shard for row in sharded.groupBy("shard").applyInArrow(store, "shard long").collect()]
     return replace(table, filled=sorted(filled)), distinct, total or 0
 
@@ -116,7 +117,7 @@ def look_up_tokens(words: Words, vocabulary: HashArrays) -> tuple[Ragged, np.nda
     """The ids of each text's tokens, which are its lower-cased words and its end, and each token's training count."""
     ids, counts = vocabulary.look_up(np.append(words.lowered().distinct_hashes(), END_HASH))
     codes, bounds = append_to_rows(words.codes, words.bounds, len(words.distinct))
-    return (_narrow(ids)[codes], bounds), counts[codes]
+    return (narrow(ids)[codes], bounds), counts[codes]
 
 
 def histories(tokens: Ragged, order: int) -> list[np.ndarray]:
@@ -224,10 +225,6 @@ def _in_portions(parts: Iterable[Ngrams], size: int) -> Iterator[list[Ngrams]]:
         yield portion
 
 
-def _narrow(column: np.ndarray) -> np.ndarray:
-    return column.astype(np.min_scalar_type(column.max(initial=0)), copy=False)
-
-
 def _to_planes(column: np.ndarray) -> list[bytes]:
     """The lowest byte of every number, then the next and so on, each compressed by itself. Zeros need no plane."""
     shifts = range(0, int(column.max()).bit_length(), 8)

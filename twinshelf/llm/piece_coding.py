@@ -67,7 +67,8 @@ class PieceCoder:
 def encode_documents(docs: DataFrame, coder: PieceCoder) -> DataFrame:
     """One row of `doc_id` and `ids` per document.
 
-    Rows with a null or repeated id are encoded like any other, other columns are ignored, and no documents give no rows.
+    A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, other columns are
+    ignored, and no documents give no rows.
     """
     return texts(docs).select("doc_id", coder.encode("text").alias("ids"))
 

@@ -94,7 +94,8 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     parameters, hash_bits = docs.sparkSession.sparkContext.broadcast(classifier.parameters), classifier.hash_bits
 
     def score(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "score": probabilities(parameters.value, document_features(batch, hash_bits))}
+        rows = document_features(batch, hash_bits)
+        return {"doc_id": batch["doc_id"], "score": probabilities(parameters.value, rows)}
 
     return map_texts(_with_metadata(docs, classifier.metadata), score, "doc_id long, score double")
 

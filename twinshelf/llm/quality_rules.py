@@ -34,23 +34,23 @@ class Bands:
     """How each language gets its band of accepted perplexities.
 
     The quartiles of log10 perplexity are taken over all its documents that pass the base rules; a language with fewer
-    than `min_documents` takes those of the whole corpus. The band reaches `fence` interquartile ranges beyond them. It
-    is at least wide enough for `high_ratio` times the median perplexity, and for the median to the power `low_power`,
-    as good text that was often copied is easy to predict. A language in `fixed` has those limits instead.
+    than `min_documents` takes those of the whole corpus. The band ends at `high_ratio` times the median perplexity, or
+    at `fence` times the distance from the median to the upper quartile if that is more. It begins at the median to the
+    power `low_power`, far down because good text that was often copied is easy to predict. A language in `fixed` has
+    those two limits instead.
     """
 
-    fence: float = 3.0
-    high_ratio: float = 4.0
-    low_power: float = 0.25
+    high_ratio: float = 5.0
+    fence: float = 4.0
+    low_power: float = 0.2
     min_documents: int = 20
     fixed: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
     def limits(self, language: Column, quartiles: Column) -> dict[str, Column]:
-        """The columns `min_perplexity` and `max_perplexity`."""
-        lower, median, upper = quartiles[0], quartiles[1], quartiles[2]
-        reach = self.fence * (upper - lower)
-        low = F.pow(10, F.least(lower - reach, median * self.low_power))
-        high = F.greatest(F.pow(10, upper + reach), F.pow(10, median) * self.high_ratio)
+        """The columns `min_perplexity` and `max_perplexity`, from the median and the upper quartile."""
+        median, upper = quartiles[0], quartiles[1]
+        low = F.pow(10, median * self.low_power)
+        high = F.pow(10, median) * F.greatest(F.pow(10, self.fence * (upper - median)), F.lit(self.high_ratio))
         for name, (fixed_low, fixed_high) in self.fixed.items():
             low = F.when(language == name, fixed_low).otherwise(low)
             high = F.when(language == name, fixed_high).otherwise(high)
@@ -81,7 +81,7 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel | None, bands: Bands) -> Da
         measured = work.table(_measure(docs, model)).withColumn("base_failed", base_failed)
 
         # Rounding makes the exact percentile a histogram of a few thousand bins, which is summed before the shuffle.
-        quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.5, 0.75])
+        quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.5, 0.75])
         passing = measured.where(~F.col("base_failed"))
         of_corpus = F.lit(passing.agg(quartiles).first()[0]).cast("array<double>")
         of_language = (

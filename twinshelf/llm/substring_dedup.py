@@ -55,7 +55,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     loses everything is dropped. One that loses nothing is returned as it is, also if its text is null or empty.
     """
     rows = _with_spans(boxed(docs, whole_text().alias("text"), *row_key()), Sampling(min_bytes))
-    rows = rows.select("row", (F.size("spans") > 0).alias("cut"), _cut_out(whole_characters=True).cast("string").alias("rest"))
+    rest = _cut_out(whole_characters=True).cast("string")
+    rows = rows.select("row", (F.size("spans") > 0).alias("cut"), rest.alias("rest"))
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -82,7 +83,8 @@ def _sample_suffixes(documents: DataFrame, sampling: Sampling) -> DataFrame:
     def sample(batch: pa.RecordBatch) -> Columns:
         data, bounds = from_strings(batch["text"])
         text, starts, gaps = sampling.sample(data, bounds)
-        found = {"position": starts - bounds[text], "gap": gaps, "seed": fingerprints(data, starts, sampling.seed_bytes)}
+        seeds = fingerprints(data, starts, sampling.seed_bytes)
+        found = {"position": starts - bounds[text], "gap": gaps, "seed": seeds}
         return {name: batch[name].take(text) for name in ROW_KEY} | found
 
     return map_texts(documents, sample, f"{ROW_KEY_SCHEMA}, position int, gap int, seed long")

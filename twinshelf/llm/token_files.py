@@ -36,6 +36,7 @@ SECTIONS = {
     "escapes": "<u4",
     "words": "<u8",
 }
+MANIFEST_SCHEMA = "file string, offset long, size long, start long, n_ids long"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> None:
@@ -63,11 +64,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     ordered = texts(docs, F.xxhash64("text").alias("tie_break")).orderBy("doc_id", "tie_break")
     with Workspace(spark) as work:
-        frames = work.table(map_batches(ordered, write_file, "file string, offset long, size long, start long, n_ids long"))
+        frames = work.table(map_batches(ordered, write_file, MANIFEST_SCHEMA))
         # This window sees one row per file, not per document.
         before = F.sum(F.sum("n_ids")).over(Window.orderBy("file")) - F.sum("n_ids")
-        manifest = frames.join(frames.groupBy("file").agg(before.alias("before")), "file")
-        manifest.withColumn("start", F.col("before") + F.col("start")).drop("before").write.parquet(f"{folder}/manifest")
+        placed = frames.join(frames.groupBy("file").agg(before.alias("before")), "file")
+        manifest = placed.withColumn("start", F.col("before") + F.col("start")).drop("before")
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
