@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows
+from twinshelf.llm.arrays import to_lists
 from twinshelf.llm.packing import assemble_sequences, pack_documents, place_pieces, shortest_pack_first
 from twinshelf.llm.queries import packed_pieces
-from twinshelf.llm.tokenization import WordMemo, shared_tokenizer, tokenizer_file
+from twinshelf.llm.tokenization import WordMemo, WordTokenizer, shared_tokenizer, tokenizer_file
 from twinshelf.llm.words import Words
 
 
@@ -91,6 +93,17 @@ def test_a_stored_corpus_packs_with_little_padding(spark, sample_dir, library_id
     assert np.mean(sequence_fills(pieces, 4096)) > 0.97 * 4096
 
 
+@pytest.fixture(scope="module")
+def tokenizer(tokenizer_path):
+    return WordTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.text("aTsJÉßÿ×\u030c 1.,!-'<|", max_size=40), min_size=1))
+def test_any_text_gets_the_ids_of_the_library(tokenizer, library_ids, texts):
+    assert to_lists(*tokenizer.ids(pa.array(texts))).to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_a_full_memo_forgets_words_without_changing_ids():
     memo = WordMemo(lambda words: [list(word.encode()) for word in words], capacity=20)
     for text in (prose(seed, 100) for seed in range(6)):

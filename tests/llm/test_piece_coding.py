@@ -12,14 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import documents, odd_rows, stored_rows
 from tests.support import assert_same_rows
 from twinshelf.llm.arrays import to_lists
-from twinshelf.llm.piece_coding import (
-    PIECE_MODEL,
-    Backtracker,
-    PieceCoder,
-    PieceModel,
-    decode_documents,
-    encode_documents,
-)
+from twinshelf.llm.piece_coding import PIECE_MODEL, Backtracker, PieceModel, decode_documents, encode_documents
 from twinshelf.llm.queries import piece_round_trip
 from twinshelf.llm.tokenization import tokenizer_file
 
@@ -60,14 +53,14 @@ def test_any_ids_decode_as_in_the_library(model, library, ids):
 
 
 def test_odd_rows_round_trip(spark, library):
-    coder = PieceCoder(spark, tokenizer_file(PIECE_MODEL))
+    path = tokenizer_file(PIECE_MODEL)
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text in odd_rows()]
-    decoded = decode_documents(encode_documents(documents(spark, odd_rows()), coder), coder)
+    decoded = decode_documents(encode_documents(documents(spark, odd_rows()), path), path)
     assert_same_rows(decoded, [(doc_id, ids, library.decode(ids)) for doc_id, ids in encoded])
-    assert encode_documents(documents(spark, []), coder).collect() == []
+    assert encode_documents(documents(spark, []), path).collect() == []
 
     with_nulls = spark.createDataFrame([(None,), ([None, *library.encode("a cat"), None],)], "ids array<int>")
-    assert_same_rows(decode_documents(with_nulls, coder).select("text"), [("",), ("a cat",)])
+    assert_same_rows(decode_documents(with_nulls, path).select("text"), [("",), ("a cat",)])
 
 
 def test_a_stored_corpus_has_the_digests_of_the_library(spark, sample_dir, library):

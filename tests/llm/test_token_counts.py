@@ -53,11 +53,11 @@ def test_deleting_any_one_character_rejoins_words_across_leaves(spark, tokenizer
     deletion = F.expr("array(named_struct('replacement', '', 'length', 1, 'start', doc_id))")
     counted = count_tokens(documents(spark, [(place, text) for place in range(len(text))]), tokenizer_path, deletion)
     expected = [(place, len(library_ids(text[:place] + text[place + 1 :]))) for place in range(len(text))]
-    assert_same_rows(apply_edits(counted, tokenizer_path).select("doc_id", "n_tokens"), expected)
+    assert_same_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
 def test_a_small_edit_of_a_long_text_encodes_only_its_surroundings(spark, tokenizer_path):
     edit = F.expr("array(named_struct('start', 50000, 'length', 3, 'replacement', 'new'))")
     counted = count_tokens(documents(spark, [(1, prose(1, 30_000))]), tokenizer_path, edit)
-    assert apply_edits(counted, tokenizer_path).first().n_chars_encoded < 400
-    assert apply_edits(count_tokens(documents(spark, []), tokenizer_path, edit), tokenizer_path).collect() == []
+    assert counted.first().n_chars_encoded < 400
+    assert count_tokens(documents(spark, []), tokenizer_path, edit).collect() == []

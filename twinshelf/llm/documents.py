@@ -37,8 +37,11 @@ def row_key() -> list[Column]:
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Only `doc_id`, a `text` that is never null and the columns asked for, so that no other name can clash."""
-    return docs.select(doc_id().alias("doc_id"), whole_text().alias("text"), *more)
+    """Only `doc_id`, `text` and the columns asked for, so that no other name can clash.
+
+    The text is never null, and bytes in it that are not UTF-8 have become replacement characters.
+    """
+    return docs.select(doc_id().alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"), *more)
 
 
 def boxed(docs: DataFrame, *more: Column) -> DataFrame:

@@ -86,7 +86,8 @@ def train_model(
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
     documents = texts(docs).select("text")
-    vocabulary, n_distinct, n_tokens = count_words(documents, folder, ngrams_per_shard)
+    # Every word has values of its own, so it takes several times the memory of an n-gram.
+    vocabulary, n_distinct, n_tokens = count_words(documents, folder, ngrams_per_shard // 4 + 1)
     make_mappable(spark, vocabulary)
     shards = max(n_tokens // ngrams_per_shard + 1, spark.sparkContext.defaultParallelism)
     with Workspace(spark):

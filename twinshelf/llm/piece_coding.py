@@ -6,7 +6,7 @@ takes the longest piece that fits behind the last one, and backs up when none do
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,13 +14,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from twinshelf.llm.arrays import Ragged, bounds_of, from_strings, to_binary, to_lists
 from twinshelf.llm.documents import texts
-from twinshelf.llm.tasks import per_worker, text_batches
+from twinshelf.llm.tasks import Columns, map_texts, per_worker
 from twinshelf.llm.tokenization import WordMemo
 from twinshelf.llm.words import Words
 
@@ -28,54 +28,39 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
 REMEMBERED_PAIRS = 500_000
 NO_PIECE = -1
+IDS_SCHEMA = "doc_id long, ids array<int>"
 
 # Shows whether a model merges, leaves text unnormalized, adds one leading space and falls back to bytes.
 MODEL_PROBE = "  Unbelievably  \ufb01ne \uff21\u0301 tokenizations,\t1234\n\U0001faf6 internationalisation "
 
 
-class PieceCoder:
-    """Column functions that encode and decode with one model, which every Python worker loads once."""
+def encode_documents(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
+    """One row per document: `doc_id` and its `ids`, without begin or end ids.
 
-    def __init__(self, spark: SparkSession, model_path: str) -> None:
-        definition = Path(model_path).read_bytes()
-        PieceModel(definition)
-        self._model = per_worker(spark, PieceModel, definition)
-
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a text, without begin or end ids. A null or empty text has none."""
-        model = self._model
-
-        @F.arrow_udf("array<int>")
-        def encode_pieces(values: pa.Array) -> pa.Array:
-            batches = text_batches([pa.record_batch({"text": values.fill_null("")})])
-            encoded = [to_lists(*model().encode(batch["text"])) for batch in batches]
-            return pa.concat_arrays(encoded).cast(pa.list_(pa.int32()))
-
-        return encode_pieces(text)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The text of a list of ids; empty for a null or empty list. Null ids are skipped, unknown ones fail."""
-        model = self._model
+    With `round_trip`, the ids are decoded again in the same pass, into `text`. A null or empty text has no ids. Rows
+    with a null or repeated id are encoded like any other, other columns are ignored, and no documents give no rows.
+    """
+    model = _shared_model(docs.sparkSession, model_path)
 
-        @F.arrow_udf("string")
-        def decode_pieces(values: pa.Array) -> pa.Array:
-            return pa.array(list(model().decode(values)), pa.string())
+    def encode(batch: pa.RecordBatch) -> Columns:
+        encoded = {"doc_id": batch["doc_id"], "ids": to_lists(*model().encode(batch["text"]))}
+        return encoded | {"text": list(model().decode(encoded["ids"]))} if round_trip else encoded
 
-        return decode_pieces(ids)
+    return map_texts(texts(docs), encode, f"{IDS_SCHEMA}, text string" if round_trip else IDS_SCHEMA)
 
 
-def encode_documents(docs: DataFrame, coder: PieceCoder) -> DataFrame:
-    """One row of `doc_id` and `ids` per document.
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """The rows with the `text` of their `ids`, which replaces any earlier column of that name.
 
-    A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, other columns are
-    ignored, and no documents give no rows.
+    A null or empty list gives an empty text. Null ids are skipped, and ids outside the vocabulary make the job fail.
     """
-    return texts(docs).select("doc_id", coder.encode("text").alias("ids"))
+    model = _shared_model(encoded.sparkSession, model_path)
 
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array(list(model().decode(lists)), pa.string())
 
-def decode_documents(encoded: DataFrame, coder: PieceCoder) -> DataFrame:
-    """The rows with the `text` of their `ids`, which replaces any earlier column of that name."""
-    return encoded.withColumn("text", coder.decode("ids"))
+    return encoded.withColumn("text", decode("ids"))
 
 
 class Backtracker:
@@ -201,3 +186,10 @@ class PieceModel:
         for index, part in enumerate(self._foreign.split(word)):
             ids += [self._byte_ids[byte] for byte in part.encode()] if index % 2 else self._backtracker.encode(part)
         return ids
+
+
+def _shared_model(spark: SparkSession, path: str) -> Callable[[], PieceModel]:
+    """Check a model file here, and return the function by which tasks get their worker's model."""
+    definition = Path(path).read_bytes()
+    PieceModel(definition)
+    return per_worker(spark, PieceModel, definition)

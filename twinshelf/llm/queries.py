@@ -8,7 +8,7 @@ from twinshelf.llm.exact_dedup import mark_exact_copies
 from twinshelf.llm.kneser_ney import score_documents, train_model
 from twinshelf.llm.near_dedup import Similarity, mark_near_duplicates
 from twinshelf.llm.packing import cut_documents, place_pieces
-from twinshelf.llm.piece_coding import PIECE_MODEL, PieceCoder, decode_documents, encode_documents
+from twinshelf.llm.piece_coding import PIECE_MODEL, encode_documents
 from twinshelf.llm.quality_classifier import score_quality, train_classifier
 from twinshelf.llm.quality_rules import judge_quality
 from twinshelf.llm.storage import Workspace
@@ -45,8 +45,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
-    coder = PieceCoder(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return decode_documents(encode_documents(read_documents(spark, folder), coder), coder).select(
+    model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return encode_documents(read_documents(spark, folder), model_path, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -28,6 +28,8 @@ def map_batches(
             size = len(next(iter(columns.values())))
             arrays = [columns[field.name] if field.name in columns else pa.nulls(size, field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)
+        # The worker lives on for other tasks, which may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -27,13 +27,14 @@ MAX_LEAF_GROWTH = 4
 
 EDITS_TYPE = "array<struct<start: long, length: long, replacement: string>>"
 TREES_SCHEMA = "doc_id long, text string, tree array<int>, n_tokens long"
+REVISED_SCHEMA = f"{TREES_SCHEMA}, n_tokens_before long, n_chars_encoded long"
 CHARS, TOKENS = 0, 1
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, edits: Column | None = None) -> DataFrame:
     """One row per document: doc_id, text, its segment `tree` and `n_tokens`, without special tokens.
 
-    If edits are known already, pass their column as `edits`; it is carried along, which spares `apply_edits` a join.
+    If edits are known already, pass their column as `edits`; the result is then that of `apply_edits`, in one pass.
     A null text becomes empty and has no tokens. Rows with a null or repeated id are counted like any other, other
     columns are ignored, and no documents give no rows.
     """
@@ -41,11 +42,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, edits: Column | None = No
 
     def build(batch: pa.RecordBatch) -> Columns:
         leaves = _measure([_leaves(text) for text in batch["text"].to_pylist()], tokenizer())
-        return dict(zip(batch.column_names, batch.columns)) | _tree_columns([SegmentTree.over(own) for own in leaves])
+        trees = [SegmentTree.over(own) for own in leaves]
+        if "edits" in batch.column_names:
+            return _revised(batch, trees, tokenizer())
+        return {"doc_id": batch["doc_id"], "text": batch["text"]} | _tree_columns(trees)
 
     if edits is None:
         return map_texts(texts(docs), build, TREES_SCHEMA)
-    return map_texts(texts(docs, _as_edits(edits)), build, f"{TREES_SCHEMA}, edits {EDITS_TYPE}")
+    return map_texts(texts(docs, _as_edits(edits)), build, REVISED_SCHEMA)
 
 
 def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -61,18 +65,9 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
     def revise(batch: pa.RecordBatch) -> Columns:
         nodes, bounds = from_lists(batch["tree"])
         trees = [SegmentTree(own.reshape(-1, 2)) for own in np.split(nodes.copy(), bounds[1:-1])]
-        rows = zip(batch["text"].to_pylist(), trees, batch["edits"].to_pylist())
-        documents = [_Document(text, tree, edits or []) for text, tree, edits in rows]
-        _edit_together(documents, tokenizer())
-        return _tree_columns(trees) | {
-            "doc_id": batch["doc_id"],
-            "text": [document.text for document in documents],
-            "n_tokens_before": batch["n_tokens"],
-            "n_chars_encoded": [document.chars_encoded for document in documents],
-        }
+        return _revised(batch, trees, tokenizer())
 
-    rows = texts(counted, "tree", "n_tokens", _as_edits(F.col("edits")))
-    return map_texts(rows, revise, f"{TREES_SCHEMA}, n_tokens_before long, n_chars_encoded long")
+    return map_texts(texts(counted, "tree", _as_edits(F.col("edits"))), revise, REVISED_SCHEMA)
 
 
 class SegmentTree:
@@ -147,6 +142,20 @@ class _Document:
         return first, last + 1, _leaves(region)
 
 
+def _revised(batch: pa.RecordBatch, trees: list[SegmentTree], tokenizer: WordTokenizer) -> Columns:
+    """The columns of `REVISED_SCHEMA` after a batch's edits. The trees are changed in place."""
+    before = [tree.nodes.item(1, TOKENS) for tree in trees]
+    rows = zip(batch["text"].to_pylist(), trees, batch["edits"].to_pylist())
+    documents = [_Document(text, tree, edits or []) for text, tree, edits in rows]
+    _edit_together(documents, tokenizer)
+    return _tree_columns(trees) | {
+        "doc_id": batch["doc_id"],
+        "text": [document.text for document in documents],
+        "n_tokens_before": before,
+        "n_chars_encoded": [document.chars_encoded for document in documents],
+    }
+
+
 def _edit_together(documents: list[_Document], tokenizer: WordTokenizer) -> None:
     """Apply the first edit of all documents, then the second and so on, with one tokenizer call for each turn."""
     for turn in count():

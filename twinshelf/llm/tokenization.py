@@ -2,12 +2,14 @@
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterable
 from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,6 +24,10 @@ WORDS_PER_CALL = 4096
 # Shows whether a tokenizer drops white space and lets no token reach across it.
 SPACING_PROBE = " It's one\ttwo,\r\n\n  three ! ! 4 5\x0b\x0cend. "
 
+# A plain word is a run of these letters and then a run of these marks, none of which can begin a special token.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '.,;:!?")]}*#%&$-/'
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, which defaults to the environment variable TOKENIZER_DIR."""
@@ -63,7 +69,7 @@ class WordMemo:
     def _learn(self, spellings: np.ndarray) -> np.ndarray:
         ids, lengths = [self._ids], []
         for start in range(0, len(spellings), WORDS_PER_CALL):
-            words = [word.decode(errors="replace") for word in spellings[start : start + WORDS_PER_CALL]]
+            words = [word.decode() for word in spellings[start : start + WORDS_PER_CALL]]
             encoded = list(self._encode(words))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths.extend(map(len, encoded))
@@ -85,28 +91,41 @@ class WordMemo:
 class WordTokenizer:
     """A tokenizer of the `tokenizers` library that drops white space, applied once to each distinct word.
 
-    It gives the ids of `encode(text, add_special_tokens=False)`, at a fraction of the cost.
+    It gives the ids of `encode(text, add_special_tokens=False)`, at a fraction of the cost. If the tokenizer ignores
+    case and cuts off punctuation anyway, "Word," is looked up as "word" and ",", which leaves far fewer new words.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._memo = WordMemo(
-            lambda words: (encoded.ids for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False))
-        )
-        by_word, _ = self.ids(pa.array([SPACING_PROBE]))
-        whole = tokenizer.encode(SPACING_PROBE, add_special_tokens=False).ids
-        if by_word.tolist() != whole or json.loads(definition)["model"].get("dropout"):
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        whole, *by_word = encode([SPACING_PROBE, *SPACING_PROBE.split()])
+        if whole != list(chain.from_iterable(by_word)) or json.loads(definition)["model"].get("dropout"):
             raise ValueError("the tokenizer must drop white space and give each word the same ids everywhere")
+        plain = [f"{letter}a{letter}{mark}" for letter in LETTERS for mark in MARKS]
+        self._simplifies = encode(plain) == encode(_simplified(pa.array(plain)).to_pylist())
+        self._memo = WordMemo(encode)
 
     def ids(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as unsigned 32-bit numbers."""
-        return self._memo.ids(Words.split(texts))
+        words = Words.split(texts)
+        ids, word_bounds = take_rows(*self._memo.ids(self._parts(words)), words.codes)
+        return ids, word_bounds[words.bounds]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        return self._memo.counts(Words.split(texts))
+        words = Words.split(texts)
+        return words.total(self._memo.counts(self._parts(words)))
+
+    def _parts(self, words: Words) -> Words:
+        """What is looked up for each distinct word."""
+        return Words.split(_simplified(words.distinct) if self._simplifies else words.distinct)
 
 
 def shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], WordTokenizer]:
@@ -114,3 +133,11 @@ def shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], WordTokeniz
     definition = Path(path).read_text(encoding="utf-8")
     WordTokenizer(definition)
     return per_worker(spark, WordTokenizer, definition)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case, with a space before their marks; other words as they are."""
+    words = words.cast(pa.string())
+    letters, marks = pc.ascii_rtrim(words, MARKS), pc.utf8_ltrim(words, LETTERS)
+    is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+    return pc.if_else(is_plain, pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " "), words)
