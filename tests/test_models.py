@@ -1,13 +1,14 @@
 """Encoders and trained models: their laws, and their quality on rows they have not seen."""
 
 import math
+from itertools import product
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import all_cosines, assert_same_rows, ranked, read_rows, write_tables
+from tests.support import all_cosines, assert_same_rows, day, ranked, read_rows, write_tables
 from twinshelf.models.adapters import batch_encoder, batch_responder
 from twinshelf.models.category_classifier import with_predicted_category
 from twinshelf.models.encoder import HashingEncoder
@@ -38,7 +39,7 @@ def area_under_roc(scores: list[float], labels: list[bool]) -> float:
 
 def test_the_default_encoder_reads_whole_texts_and_always_gives_a_direction(spark):
     long_text = " ".join(f"w{number}" for number in range(3000))
-    texts = ["CKS-314T tv", "cks 314t TV", "\t", "🔥", long_text, f"{long_text} more"]
+    texts = ["CKS-314T big tv", "CKS 314T Big TV", "\t", "🔥", long_text, f"{long_text} more"]
     rows = spark.createDataFrame(texts, "string").select(HashingEncoder()(F.col("value"))).collect()
     vectors = np.array([row[0] for row in rows])
 
@@ -46,6 +47,15 @@ def test_the_default_encoder_reads_whole_texts_and_always_gives_a_direction(spar
     assert (vectors[0] == vectors[1]).all() and (vectors[4] != vectors[5]).any()
 
 
+@pytest.mark.parametrize("name_words", [0, 5, 20])
+def test_texts_that_share_only_their_beginning_are_no_match(spark, name_words):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    shared = [word.upper() for word in words[:name_words]] + words[name_words:20]
+    texts = [" ".join(shared + rest) for rest in (words[20:220], words[220:420])]
+    rows = spark.createDataFrame(texts, "string").select(HashingEncoder()(F.col("value"))).collect()
+    assert np.dot(rows[0][0], rows[1][0]) < 0.6
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 def test_text_matches_agree_with_the_embeddings(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
@@ -128,6 +138,13 @@ def test_match_probabilities_without_a_confirmed_pair(spark, odd_dir, tmp_path):
     assert rows and all(0 < row.match_probability < 0.1 for row in rows)
 
 
+def test_numbers_and_descriptions_move_a_predicted_price(spark, tmp_path):
+    kinds = [("TV 32", "plain", "200"), ("TV 65", "plain", "800"), ("TV 32", "gold plated", "600")]
+    folder = write_tables(tmp_path, left_products=[(number, *kinds[number % 3], day(0)) for number in range(3000)])
+    small, large, gilded = learning.predict_prices(spark, folder).orderBy("product_id").take(3)
+    assert large.predicted_price > gilded.predicted_price > 2 * small.predicted_price
+
+
 def test_learned_prices(spark, sample_dir, tmp_path, warehouse):
     rows = learning.predict_prices(spark, sample_dir, warehouse).collect()
     priced = [row for row in rows if row.price_numeric and row.price_numeric > 0]

@@ -8,34 +8,31 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.text import LETTER_RUN, words
+from twinshelf.functions.text import LETTER_OR_DIGIT_RUN, LETTER_RUN, words
 from twinshelf.session import checkpoint
 
-MIN_WORD_SLOTS = 2**13
-MAX_WORD_SLOTS = 2**20
-# The penalty is worth about this many examples, so it fades as the training set grows.
-PENALTY_EXAMPLES = 0.5
+WORD_SLOTS = 2**17
+# A word of the name or manufacturer counts this many times, and a number or a word of the description once.
+NAME_WORD_COUNT = 12
+# The penalty is worth about half an example of a name word, so it fades as the training set grows.
+PENALTY = 0.5 * NAME_WORD_COUNT**2
 MAX_ITERATIONS = 30
 LOWEST_PRICE, HIGHEST_PRICE = 0.01, 1e8
 
 
-def train_price_model(products: DataFrame) -> PipelineModel | None:
+def train_price_model(products: DataFrame, word_slots: int = WORD_SLOTS) -> PipelineModel | None:
     """Fit a ridge regression of log price to the staged products with a positive price; None if there are none.
 
-    Each word then multiplies the price by a factor of its own. Descriptions are left out: they list features that
-    cheap and dear products share, and make the estimates worse.
+    Each word, hashed to one of `word_slots`, then multiplies the price by a factor of its own. Numbers and descriptions
+    are often shared by cheap and dear products, so the penalty holds their factors closer to 1 until the data insist.
     """
     priced = _with_words(products.where(F.col("price_numeric") > 0))
-    uses = priced.select(F.posexplode("words").alias("position", "word"))
-    count, vocabulary = uses.agg(F.count_if(F.col("position") == 0), F.approx_count_distinct("word")).first()
+    count = priced.count()
     if not count:
         return None
-    word_slots = min(max(2 ** (4 * vocabulary).bit_length(), MIN_WORD_SLOTS), MAX_WORD_SLOTS)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots)
     examples = hashing.transform(priced).select("features", F.log("price_numeric").alias("label"))
-    ridge = LinearRegression(
-        solver="l-bfgs", regParam=PENALTY_EXAMPLES / count, standardization=False, maxIter=MAX_ITERATIONS
-    )
+    ridge = LinearRegression(solver="l-bfgs", regParam=PENALTY / count, standardization=False, maxIter=MAX_ITERATIONS)
     return PipelineModel([hashing, ridge.fit(checkpoint(examples))])
 
 
@@ -58,4 +55,7 @@ def price_error(predicted: DataFrame) -> DataFrame:
 
 def _with_words(products: DataFrame) -> DataFrame:
     named = words(F.concat_ws(" ", "product_name", "manufacturer"), LETTER_RUN)
-    return products.withColumn("words", F.array_append(named, F.concat(F.lit("sold by "), "source_retailer")))
+    named = F.array_append(named, F.concat(F.lit("sold by "), "source_retailer"))
+    details = words(F.concat_ws(" ", "product_name", "manufacturer", "description"), LETTER_OR_DIGIT_RUN)
+    details = F.transform(F.array_except(details, named), lambda word: F.concat(F.lit("detail "), word))
+    return products.withColumn("words", F.concat(F.flatten(F.array_repeat(named, NAME_WORD_COUNT)), details))
