@@ -71,6 +71,17 @@ def test_groups_of_copies_are_assigned_in_few_passes(spark, monkeypatch):
     assert walk.call_count <= 3
 
 
+@pytest.mark.parametrize("pairs_per_task, most_passes", [(40, 0), (20, 4)])
+def test_independent_chains_do_not_add_passes(spark, monkeypatch, pairs_per_task, most_passes):
+    falling = [(left, right, 1 - (left + right) / 200) for left, right in chain(list(range(15)))]
+    pairs = [(left + shift, right + shift, score) for shift in range(0, 1000, 100) for left, right, score in falling]
+    walk = Mock(wraps=assignment._walk)
+    monkeypatch.setattr(assignment, "_walk", walk)
+
+    assert_same_rows(one_to_one(spark.createDataFrame(pairs, PAIRS), pairs_per_task), greedy(pairs))
+    assert walk.call_count <= most_passes
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 def test_one_to_one_matches_keep_their_rank(spark, folder, request):
     data_dir = request.getfixturevalue(folder)

@@ -1,42 +1,68 @@
 """Reducing many-to-many matches to one partner per product."""
 
 import math
+from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from twinshelf.operators.clusters import with_components
 from twinshelf.operators.frames import greatest_per_key, stack
 from twinshelf.operators.matching import best_first
 from twinshelf.operators.ordered_groups import OrderedGroups
 from twinshelf.operators.pairs import is_left, one_side, pair_members
-from twinshelf.session import checkpoint
+from twinshelf.session import checkpoint, task_count
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, RETAILERS
 
 PAIRS_PER_TASK = 500_000
+PAIRS_PER_STEP = 1_024
+
+# What a walk knows about a product. It is in doubt if an earlier slice, or an undecided pair, may have taken it.
+FREE, IN_DOUBT, TAKEN = range(3)
 
 
 def one_to_one(matches: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """The matches that a walk from best to worst would choose, taking a pair whenever both its products are free.
 
-    The walk is cut into slices that run in parallel. A slice decides every pair that does not depend on an earlier
-    slice; the products taken are removed, and the rest goes into the next pass. A pass decides at least the first
-    slice and every pair that is the best of both its products, which is usually most of them. When it is not, the
-    likely cause is a group of copies that fills many slices, and such groups are paired off in a step of their own.
+    Connected components do not affect each other, so they are walked in parallel, many to a task. Only a component
+    with more than `pairs_per_task` pairs is cut into slices and takes several passes.
+    """
+    pairs = checkpoint(with_components(matches))
+    sizes = checkpoint(pairs.groupBy("component").count())
+    fits = F.col("count") <= pairs_per_task
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    sized = pairs.join(sizes, "component")
+
+    tasks = max(task_count(matches.sparkSession), math.ceil(total / pairs_per_task))
+    whole = sized.where(fits).withColumn("slice", F.pmod(F.xxhash64("component"), F.lit(tasks)))
+    whole = whole.repartition(tasks, "slice").withColumns({"left_is_new": F.lit(True), "right_is_new": F.lit(True)})
+    chosen = [_pick_in_slices(whole, matches.schema)]
+    if largest > pairs_per_task:
+        chosen += _assign_in_passes(sized.where(~fits).drop("count"), pairs_per_task)
+    return stack(chosen).select(*matches.columns)
+
+
+def _assign_in_passes(pairs: DataFrame, pairs_per_task: int) -> Iterator[DataFrame]:
+    """The choices in components that are too large for one task.
+
+    A slice decides every pair that does not depend on an earlier slice; the products taken are removed, and the rest
+    goes into the next pass. A pass decides at least the first slice of each component and every pair that is the best
+    of both its products, which is usually most of them. When it is not, the likely cause is a group of copies that
+    fills many slices, and such groups are paired off in a step of their own.
     """
-    remaining = checkpoint(matches)
+    remaining = checkpoint(pairs)
     count = remaining.count()
-    chosen = []
-    while count > pairs_per_task:
+    while count:
         count_before = count
-        chosen.append(checkpoint(_walk(remaining, math.ceil(count / pairs_per_task))))
-        remaining, count = _without_taken(remaining, chosen[-1])
+        yield (picks := checkpoint(_walk(remaining, math.ceil(count / pairs_per_task))))
+        remaining, count = _without_taken(remaining, picks)
         if count > max(count_before / 2, pairs_per_task):
-            chosen.append(checkpoint(_pair_off_copies(remaining)))
-            remaining, count = _without_taken(remaining, chosen[-1])
-    return stack([*chosen, _walk(remaining, 1)])
+            yield (picks := checkpoint(_pair_off_copies(remaining)))
+            remaining, count = _without_taken(remaining, picks)
 
 
 def _without_taken(pairs: DataFrame, picks: DataFrame) -> tuple[DataFrame, int]:
@@ -48,31 +74,36 @@ def _without_taken(pairs: DataFrame, picks: DataFrame) -> tuple[DataFrame, int]:
 
 def _walk(pairs: DataFrame, slices: int) -> DataFrame:
     """The pairs that their slice can choose by itself, knowing only which products first appear in it."""
-    columns = pairs.columns
-    sliced = checkpoint(pairs.repartitionByRange(slices, *best_first()).withColumn("slice", F.spark_partition_id()))
+    ordered = pairs.repartitionByRange(slices, "component", *best_first())
+    sliced = checkpoint(ordered.withColumn("slice", F.spark_partition_id()))
     marked = sliced
     for side in ("left", "right"):
         debuts = sliced.groupBy(f"{side}_id").agg(F.min("slice").alias("slice"), F.lit(True).alias(f"{side}_is_new"))
         marked = marked.join(debuts, [f"{side}_id", "slice"], "left")
-    return marked.groupBy("slice").applyInArrow(lambda part: _certain_picks(part).select(columns), pairs.schema)
+    return _pick_in_slices(marked, pairs.schema)
+
+
+def _pick_in_slices(marked: DataFrame, schema: StructType) -> DataFrame:
+    columns = schema.names
+    return marked.groupBy("slice").applyInArrow(lambda part: _certain_picks(part).select(columns), schema)
 
 
 def _certain_picks(pairs: pa.Table) -> pa.Table:
-    """Walk one slice. A product is in doubt if an earlier slice, or an undecided pair, may have taken it."""
+    """Walk one slice. All pairs that come first for both their products are decided at once, as no two interfere."""
     pairs = pairs.sort_by([("semantic_similarity", "descending"), ("left_id", "ascending"), ("right_id", "ascending")])
-    taken_left, taken_right, doubted_left, doubted_right = set(), set(), set(), set()
+    lefts, rights = (np.unique(pairs[key], return_inverse=True)[1] for key in PAIR_KEY)
+    ends = np.column_stack([lefts, rights + len(pairs)])
+    state = np.full(2 * len(pairs), IN_DOUBT)
+    state[ends[np.column_stack([pairs["left_is_new"].is_valid(), pairs["right_is_new"].is_valid()])]] = FREE
+
     picked = np.zeros(len(pairs), dtype=bool)
-    walk = zip(*(pairs[name].to_pylist() for name in (*PAIR_KEY, "left_is_new", "right_is_new")))
-    for position, (left, right, left_is_new, right_is_new) in enumerate(walk):
-        if left in taken_left or right in taken_right:
-            continue
-        if left_is_new and right_is_new and left not in doubted_left and right not in doubted_right:
-            picked[position] = True
-            taken_left.add(left)
-            taken_right.add(right)
-        else:
-            doubted_left.add(left)
-            doubted_right.add(right)
+    for waiting in np.array_split(np.arange(len(pairs)), math.ceil(len(pairs) / PAIRS_PER_STEP)):
+        while len(waiting := waiting[(state[ends[waiting]] != TAKEN).all(axis=1)]):
+            _, first_mentions = np.unique(ends[waiting], return_index=True)
+            is_next = np.bincount(first_mentions // 2, minlength=len(waiting)) == 2
+            decided, waiting = waiting[is_next], waiting[~is_next]
+            picked[decided] = (state[ends[decided]] == FREE).all(axis=1)
+            state[ends[decided]] = np.where(picked[decided], TAKEN, IN_DOUBT)[:, None]
     return pairs.filter(picked)
 
 

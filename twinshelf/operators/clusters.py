@@ -22,8 +22,7 @@ def product_clusters(products: DataFrame, pairs: DataFrame, edges_per_task: int
     connected, through the anchors that they share a competitor product with.
     """
     pairs = checkpoint(pairs.select(*PAIR_KEY))
-    anchors = checkpoint(pairs.groupBy("right_id").agg(F.min("left_id").alias("anchor")))
-    edges = pairs.join(anchors, "right_id", "left").select(F.col("anchor").alias("a"), F.col("left_id").alias("b"))
+    anchors, edges = _anchored(pairs)
     anchored = anchors.select(F.lit(RIGHT).alias("source_retailer"), F.col("right_id").alias("product_id"), "anchor")
 
     # Competitor products without a match are nodes of their own kind, so that they do not pile up under a null key.
@@ -49,6 +48,13 @@ def product_clusters(products: DataFrame, pairs: DataFrame, edges_per_task: int
     )
 
 
+def with_components(pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Add a `component` that pairs share exactly if a chain of pairs connects them."""
+    pairs = checkpoint(pairs)
+    components = connected_components(_anchored(pairs)[1], edges_per_task).withColumnRenamed("node", "left_id")
+    return pairs.join(components, "left_id", "left").withColumn("component", F.coalesce("component", "left_id"))
+
+
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each `node` of the edges `a`-`b` with its `component`, which is named after one of its nodes.
 
@@ -80,6 +86,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def _anchored(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each competitor product's `anchor`, and the edges from anchors to the own products that share it."""
+    anchors = checkpoint(pairs.groupBy("right_id").agg(F.min("left_id").alias("anchor")))
+    edges = pairs.join(anchors, "right_id", "left").select(F.col("anchor").alias("a"), F.col("left_id").alias("b"))
+    return anchors, edges
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
