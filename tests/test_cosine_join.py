@@ -7,13 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.odd_tables import odd_tables
-from tests.support import all_cosines, assert_same_rows, configured, day, ranked, stated_rows, write_tables
+from tests.support import all_cosines, assert_same_rows, configured, ranked, read_rows, stated_rows, write_tables
 from twinshelf.operators import tile_scoring
-from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
-from twinshelf.operators.matching import grade_pairs, linking_pairs, match_products, rematch_changed
-from twinshelf.operators.pairs import count_sides
-from twinshelf.plans import builds, matching
+from twinshelf.operators.cosine_join import approximate_cosine_join, broadcast_cosine_join, cosine_join
+from twinshelf.operators.matching import grade_pairs, linking_pairs, match_products
+from twinshelf.operators.pairs import count_sides, is_left
+from twinshelf.plans import matching
 from twinshelf.settings import CAPPED, RETAILERS, WIDE, MatchProfile
 
 SCHEMA = "source_retailer string, product_id long, embedding array<float>"
@@ -102,9 +101,24 @@ def test_approximate_pairs_are_true_mostly_complete_and_repeatable(spark, sample
         assert_same_rows(matching.approx_similar_pairs(spark, sample_dir), found)
 
 
+def test_repeated_rows_leave_the_approximate_pairs_unchanged(spark, sample_dir, tmp_path):
+    tripled = write_tables(tmp_path, product_vectors=3 * read_rows(sample_dir, "product_vectors"))
+    once = matching.approx_similar_pairs(spark, sample_dir).collect()
+    assert_same_rows(matching.approx_similar_pairs(spark, tripled), once)
+
+
+def test_competitor_products_stream_past_held_or_broadcast_ones_in_portions(spark, monkeypatch):
+    monkeypatch.setattr("twinshelf.operators.cosine_join.STREAMED_AT_ONCE", 10)
+    products = spark.createDataFrame(SHAPES["copies"], SCHEMA)
+    expected = [row[:3] for row in ranked(all_cosines(SHAPES["copies"]), 0.6)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_rows(cosine_join(products, count_sides(products), 0.6), expected)
+        assert_same_rows(broadcast_cosine_join(products.where(is_left()), products.where(~is_left()), 0.6), expected)
+
+
 def test_crowded_buckets_of_the_approximate_join_lose_no_copies(spark):
     products = spark.createDataFrame(SHAPES["copies"], SCHEMA)
-    found = approximate_cosine_join(products, count_sides(products), 1.0, 0.5, 0.7, max_tile_edge=8)
+    found = approximate_cosine_join(products, 1.0, 0.5, 0.7, directions=128, max_tile_edge=8)
     assert_same_rows(found, [row[:3] for row in ranked(all_cosines(SHAPES["copies"]), 1.0)])
 
 
@@ -121,30 +135,3 @@ def test_a_group_of_copies_is_linked_by_as_many_pairs_as_it_has_members(spark):
     copies = [(retailer, product, [1.0, 2.0]) for retailer in ("LEFT", "RIGHT") for product in range(300)]
     links = linking_pairs(spark.createDataFrame(copies, SCHEMA), WIDE).select("left_id", "right_id")
     assert_same_rows(links, {pair for product in range(300) for pair in ((0, product), (product, 0))})
-
-
-def test_a_refresh_equals_a_rebuild_and_repeating_it_changes_nothing(spark, odd_dir, warehouse):
-    changes = matching.refresh_matches_incrementally(spark, odd_dir, warehouse=warehouse)
-    assert {row.change_type for row in changes.collect()} == {"added", "removed", "changed"}
-    assert matching.refresh_matches_incrementally(spark, odd_dir, warehouse=warehouse).isEmpty()
-    assert_same_rows(warehouse.read("analytics.matches_wide"), stated_rows(odd_dir, "matches_wide"))
-
-
-def test_a_refresh_brings_a_published_warehouse_up_to_date(spark, odd_dir, tmp_path, warehouse):
-    tables = odd_tables()
-    tables["product_vectors"] = [row for row in tables["product_vectors"] if row[-1] < day(1)]
-    builds.publish_layers(spark, write_tables(tmp_path / "earlier", **tables), warehouse)
-
-    matching.refresh_matches_incrementally(spark, odd_dir, since=day(1), warehouse=warehouse)
-    for name in ("top_matches", "price_opportunities", "category_summary"):
-        assert_same_rows(warehouse.read(f"mart.{name}"), stated_rows(odd_dir, name))
-
-
-def test_a_refresh_does_not_score_unchanged_pairs(spark):
-    stored = spark.createDataFrame(
-        [(1, 1, 0.77, "MEDIUM", 1)],
-        "left_id long, right_id long, semantic_similarity double, match_confidence string, match_rank int",
-    )
-    products = [("LEFT", 1, [1.0, 0.0], False), ("RIGHT", 1, [0.0, 1.0], False), ("RIGHT", 2, [1.0, 0.0], True)]
-    refreshed = rematch_changed(stored, spark.createDataFrame(products, f"{SCHEMA}, changed boolean"))
-    assert_same_rows(refreshed, [(1, 2, 1.0, "HIGH", 1), (1, 1, 0.77, "MEDIUM", 2)])

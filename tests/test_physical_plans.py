@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.small_shop import small_shop
 from tests.support import configured, day, executed_plan, write_tables
+from twinshelf.operators import matching
 from twinshelf.operators.pairs import with_details
 from twinshelf.plans import builds, match_reports, pricing, quality
-from twinshelf.plans.relations import PublishedRelations, Relations
+from twinshelf.plans.directory import jobs
+from twinshelf.plans.relations import Relations, open_relations
 
 # Makes a few kilobytes look as large to the planner as terabytes do by default.
 AS_IF_LARGE = {
@@ -30,7 +34,7 @@ def test_a_product_with_a_third_of_the_pairs_is_split_in_lookups(spark, tmp_path
     )
     builds.publish_layers(spark, folder, warehouse)
     with configured(spark, AS_IF_LARGE):
-        for source in (Relations(spark, folder), PublishedRelations(warehouse)):
+        for source in (Relations(spark, folder), open_relations(spark, warehouse.root)):
             for products, detail in ((source.products, "price"), (source.categorized, "category")):
                 pairs = with_details(source.true_pairs.distinct(), products, detail)
                 pairs.collect()
@@ -58,3 +62,49 @@ def test_scans_read_only_what_they_need(spark, sample_dir):
     assert executed_plan(quality.null_profile(spark, sample_dir)).count("struct<name:string,price:string>") == 2
     own_products = Relations(spark, sample_dir).products.where(F.col("source_retailer") == "LEFT")
     assert executed_plan(own_products).count("FileScan") == 1
+
+
+def test_reads_of_one_tier_or_product_skip_most_stored_matches(spark, odd_dir, warehouse):
+    builds.publish_layers(spark, odd_dir, warehouse)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        of_tier = executed_plan(match_reports.high_confidence_rate(spark, warehouse.root))
+        in_sql = executed_plan(spark.sql("SELECT * FROM analytics.matches_wide WHERE match_confidence = 'HIGH'"))
+        of_product = executed_plan(match_reports.matches_for_product(spark, warehouse.root))
+    for plan in (of_tier, in_sql):
+        assert re.search(r"PartitionFilters: \[[^]]*match_confidence#\d+ = HIGH", plan)
+    assert "EqualTo(left_id,123)" in of_product
+
+
+OWN, RIVALS = {1, 2, 3, 4}, {11, 12, 13, 14, 15}
+CHEAP_AND_CLOSE = "Show matches with left price under $150 and right price over $90 and similarity above 0.9"
+
+
+@pytest.mark.parametrize(
+    "name, settings, expected",
+    [
+        ("truth_coverage", {}, []),
+        ("parity_products", {}, [({1, 2, 4}, {11, 12, 13, 14}, 0.7, None)]),
+        ("price_intelligence", {}, [({1, 2, 4}, RIVALS, 0.7, None)]),
+        ("true_matches", {}, [({1, 2}, RIVALS, 0.55, None)]),
+        ("compare_match_strategies", {}, [({1, 2}, RIVALS, 0.55, None)]),
+        ("compare_encoders", {}, [({1, 2}, RIVALS, -1, 1)] * 2),
+        ("run_saved_searches", {}, [({2}, RIVALS, 0.6, 20)]),
+        ("product_search", {"term": "a", "min_similarity": 0.9, "price_range": "$0-100"}, [({4}, RIVALS, 0.9, 20)]),
+        ("products_under_price", {"limit": 150}, [({1, 4}, RIVALS, 0.6, 1)]),
+        ("top_priced_matches", {}, [(OWN, RIVALS, 0.8, 10)]),
+        ("precision_by_tier", {}, [(OWN, RIVALS, 0.75, 20)]),
+        ("answer_plain_question", {"question": CHEAP_AND_CLOSE}, [({1, 4}, {12, 13}, 0.9, None)]),
+        ("answer_plain_question", {"question": "High confidence matches in Automotive"}, [({3}, RIVALS, 0.85, None)]),
+    ],
+)
+def test_only_what_a_report_needs_enters_the_cosine_join(spark, tmp_path, monkeypatch, name, settings, expected):
+    entered, join = [], matching.cosine_join
+
+    def watched_join(products, sizes, floor, best):
+        rows = products.select("source_retailer", "product_id").collect()
+        entered.append((*({row[1] for row in rows if row[0] == side} for side in ("LEFT", "RIGHT")), floor, best))
+        return join(products, sizes, floor, best)
+
+    monkeypatch.setattr(matching, "cosine_join", watched_join)
+    jobs()[name](spark, small_shop(tmp_path), **settings)
+    assert entered == expected

@@ -44,8 +44,21 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert warehouse.read("raw.numbers").count() == spark.table("raw.numbers").count() == 6
 
 
+def test_many_batches_leave_few_folders_and_a_restart_doubles_no_row(spark, warehouse):
+    large = warehouse.publish("raw.numbers", spark.range(-100_000, 0).coalesce(1)).inputFiles()
+    for batch_id in range(50):
+        warehouse.append("raw.numbers", spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    restarted = Warehouse(spark, warehouse.root)
+    restarted.append("raw.numbers", spark.range(49, 50), 49)
+
+    stored = restarted.read("raw.numbers")
+    assert_same_rows(spark.table("raw.numbers").where("id >= 0"), [(number,) for number in range(50)])
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= storage.MAX_LIVE_FOLDERS + 1
+    assert set(large) < set(stored.inputFiles())
+
+
 def test_upserts_replace_rows_by_key_also_across_a_rewrite(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(storage, "MAX_LIVE_FOLDERS", 2)
     for rows in ([(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, None)]):
         warehouse.upsert(KEYED, spark.createDataFrame(rows, "right_id long, note string"))
 

@@ -5,11 +5,13 @@ and come out on both sides of each pair, so a product with very many partners ne
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from statistics import NormalDist, fmean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -18,15 +20,16 @@ from twinshelf.functions.vectors import from_matrix, to_matrix
 from twinshelf.operators.pairs import SideSizes, split_buckets, spread_over_grid
 from twinshelf.operators.tile_scoring import score_tile
 from twinshelf.session import task_count
-from twinshelf.settings import PAIR_KEY, PRODUCT_KEY
+from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY
 
-# Products per retailer in a tile. The largest tile holds 200 MB of 768-wide vectors.
+# A task holds the own products of its tile, at most 200 MB of 768-wide vectors, and streams the competitor's past them.
 MIN_TILE_EDGE = 2_048
-MAX_TILE_EDGE = 32_768
+MAX_TILE_EDGE = 65_536
+STREAMED_PER_HELD = 32
+STREAMED_AT_ONCE = 8_192
 MAX_TASKS = 200_000
+MAX_BROADCAST_VECTORS = 16_384
 
-MIN_DIRECTIONS = 128
-MAX_DIRECTIONS = 32_768
 DIRECTION_SEED = 2024
 VECTORS_PER_PROJECTION = 256
 
@@ -41,8 +44,9 @@ def cosine_join(
     """Every pair whose `semantic_similarity` is at least `min_similarity`.
 
     No index can rule pairs out at low thresholds in hundreds of dimensions, so the work is a distributed matrix
-    product: equally sized tiles, each multiplied in one task, from which only the similar pairs emerge. With `best`,
-    only a few partners of each own product emerge, among which are that many best ones.
+    product: equally sized tiles, each multiplied in one task, from which only the similar pairs emerge. A tile has at
+    most `max_tile_edge` own products. With `best`, only a few partners of each own product emerge, among which are
+    that many best ones.
     """
     height, width = _grid_shape(sizes, products.sparkSession.sparkContext.defaultParallelism, max_tile_edge)
     tiles = spread_over_grid(products, F.lit(height), F.lit(width))
@@ -52,22 +56,37 @@ def cosine_join(
     return _score_tiles(dealt, ["task", "cell"], min_similarity, best)
 
 
+def broadcast_cosine_join(few: DataFrame, many: DataFrame, min_similarity: float, best: int | None = None) -> DataFrame:
+    """Like `cosine_join`, for a `few` own products and `many` of the competitor, which are not shuffled at all."""
+    held = few.limit(MAX_BROADCAST_VECTORS + 1).toArrow()
+    if len(held) > MAX_BROADCAST_VECTORS:
+        raise ValueError(f"more than {MAX_BROADCAST_VECTORS} products are too many to broadcast")
+    shared = many.sparkSession.sparkContext.broadcast(held.select(many.columns))
+    similar_pairs, schema = _pair_finder(many, min_similarity, best)
+
+    def with_the_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            yield from similar_pairs(chain(shared.value.cast(first.schema).to_batches(), [first], batches))
+
+    return _single_precision(many).mapInArrow(with_the_few, schema)
+
+
 def approximate_cosine_join(
     products: DataFrame,
-    sizes: SideSizes,
     min_similarity: float,
     recall: float,
     at_similarity: float,
+    directions: int,
     best: int | None = None,
-    max_tile_edge: int = MAX_TILE_EDGE // 4,
+    max_tile_edge: int = MAX_TILE_EDGE // 8,
 ) -> DataFrame:
-    """Most of the pairs of `cosine_join`, with their true similarity, for work that grows like n ** 1.5.
+    """Most of the pairs of `cosine_join`, with their true similarity.
 
     Each vector joins the buckets of the few random directions that it points along most, and only bucket mates are
     compared (spherical filters: Becker, Ducas, Gama and Laarhoven, 2016). A pair of `at_similarity` is found with
-    probability `recall`; closer pairs are found more often, and equal vectors always.
+    probability `recall`; closer pairs are found more often, and equal vectors always. Whether a pair is found depends
+    on its two vectors alone. If `directions` grow like the square root of the catalogs, the work grows like n ** 1.5.
     """
-    directions = min(max(4 * math.isqrt(sum(sizes)), MIN_DIRECTIONS), MAX_DIRECTIONS)
     probes = _probes_for(recall, at_similarity, directions)
     bucketed = products.withColumn("buckets", _nearest_directions(F.col("embedding"), directions, probes))
     tile_key = ["bucket", "cell"]
@@ -79,16 +98,26 @@ def _grid_shape(sizes: SideSizes, cores: int, max_tile_edge: int) -> tuple[int,
     """As few tiles as memory allows, since every further one copies vectors, but one per core if they stay sizeable."""
     left, right = (max(size, 1) for size in sizes)
     height = min(max(math.isqrt(cores * left // right), 1), cores, max(left // MIN_TILE_EDGE, 2))
+    height = max(height, math.ceil(left / max_tile_edge))
     width = min(cores // height, max(right // MIN_TILE_EDGE, 2))
-    return max(height, math.ceil(left / max_tile_edge)), max(width, math.ceil(right / max_tile_edge))
+    return height, max(width, math.ceil(right / (STREAMED_PER_HELD * max_tile_edge)))
 
 
 def _score_tiles(tiles: DataFrame, tile_key: list[str], min_similarity: float, best: int | None) -> DataFrame:
-    carried = {"id": "product_id"} | {
-        name: name for name in tiles.columns if name not in (*PRODUCT_KEY, "embedding", *tile_key)
-    }
+    own_first = _single_precision(tiles).sortWithinPartitions(*tile_key, "source_retailer")
+    return own_first.groupBy(*tile_key).applyInArrow(*_pair_finder(tiles.drop(*tile_key), min_similarity, best))
+
+
+def _single_precision(products: DataFrame) -> DataFrame:
+    return products.withColumn("embedding", F.col("embedding").cast("array<float>"))
+
+
+def _pair_finder(products: DataFrame, min_similarity: float, best: int | None) -> tuple[Callable, StructType]:
+    """The function that turns a tile of such products, own ones first, into its similar pairs, and their schema."""
+    details = [name for name in products.columns if name not in (*PRODUCT_KEY, "embedding")]
+    carried = {"id": "product_id"} | dict(zip(details, details))
     fields = [
-        StructField(f"{side}_{name}", tiles.schema[column].dataType)
+        StructField(f"{side}_{name}", products.schema[column].dataType)
         for name, column in carried.items()
         for side in ("left", "right")
     ]
@@ -96,13 +125,30 @@ def _score_tiles(tiles: DataFrame, tile_key: list[str], min_similarity: float, b
     names = schema.names
 
     def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(list(batches))
-        for lefts, rights, similarities in score_tile(tile, min_similarity, best):
-            columns = [tile[column].take(rows) for column in carried.values() for rows in (lefts, rights)]
-            yield pa.record_batch([*columns, pa.array(similarities)], names=names)
-
-    single_precision = tiles.withColumn("embedding", F.col("embedding").cast("array<float>"))
-    return single_precision.groupBy(*tile_key).applyInArrow(similar_pairs, schema)
+        for part in _tile_parts(batches):
+            for lefts, rights, similarities in score_tile(part, min_similarity, best):
+                columns = [part[column].take(rows) for column in carried.values() for rows in (lefts, rights)]
+                yield pa.record_batch([*columns, pa.array(similarities)], names=names)
+
+    return similar_pairs, schema
+
+
+def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All own products of a tile together with one portion of its competitor products after another."""
+    held, portion, streamed = [], [], 0
+    for batch in batches:
+        is_own = pc.equal(batch["source_retailer"], LEFT)
+        if is_own.true_count:
+            if streamed:
+                raise RuntimeError("the own products of a tile must come first")
+            held.append(batch.filter(is_own))
+        portion.append(batch.filter(pc.invert(is_own)))
+        streamed += is_own.false_count
+        if sum(map(len, portion)) >= STREAMED_AT_ONCE:
+            yield pa.concat_batches(held + portion)
+            portion = []
+    if portion:
+        yield pa.concat_batches(held + portion)
 
 
 def _nearest_directions(vector: Column, directions: int, probes: int) -> Column:

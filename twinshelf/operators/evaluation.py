@@ -7,7 +7,7 @@ from twinshelf.functions.ratios import SIMILARITY_UNITS, mean_similarity, percen
 from twinshelf.functions.text import edit_distance, jaccard
 from twinshelf.functions.vectors import cosine_similarity
 from twinshelf.operators.frames import side_by_side, stack
-from twinshelf.operators.matching import MATCH_COLUMNS, in_tier, is_confident
+from twinshelf.operators.matching import MATCH_COLUMNS, in_tier, is_confident, with_tiers
 from twinshelf.operators.pairs import with_details
 from twinshelf.session import checkpoint
 from twinshelf.settings import HIGH, PAIR_KEY, PRODUCT_KEY, TIERS, WIDE, MatchProfile
@@ -158,10 +158,39 @@ def pick_accuracy(picks: DataFrame, true_pairs: DataFrame, *groups: str) -> Data
     )
 
 
-def missed_true_pairs(
+def validate_true_pairs(
     true_pairs: DataFrame, products: DataFrame, vectors: DataFrame, profile: MatchProfile = WIDE
 ) -> DataFrame:
-    """The confirmed pairs that are no confident match, each with its cause. Only these pairs are scored."""
+    """The rows of an exact, uncapped `match_validation` that are labelled true. Only these pairs are scored."""
+    similar = _score_true_pairs(true_pairs, products, vectors).where(F.col("semantic_similarity") >= profile.floor)
+    return with_tiers(similar.drop("unknown"), profile).withColumn("ground_truth_label", F.lit(TRUE_MATCH))
+
+
+def missed_true_pairs(
+    true_pairs: DataFrame,
+    products: DataFrame,
+    vectors: DataFrame,
+    profile: MatchProfile = WIDE,
+    found: DataFrame | None = None,
+) -> DataFrame:
+    """The confirmed pairs that are no confident match, each with its cause. Only these pairs are scored.
+
+    A capped or approximate profile can also miss pairs that are similar enough. Pass the confident matches that it
+    `found`, and those are listed as "not_kept".
+    """
+    similarity = F.col("semantic_similarity")
+    reason = (
+        F.when(F.col("unknown"), "not_staged")
+        .when(similarity.isNull(), "no_vector")
+        .when(similarity < profile.medium, "low_similarity")
+    )
+    if found is not None:
+        true_pairs, reason = true_pairs.join(found, PAIR_KEY, "left_anti"), reason.otherwise("not_kept")
+    scored = _score_true_pairs(true_pairs, products, vectors)
+    return scored.select(*PAIR_KEY, reason.alias("reason"), similarity).dropna(subset="reason")
+
+
+def _score_true_pairs(true_pairs: DataFrame, products: DataFrame, vectors: DataFrame) -> DataFrame:
     # Spark underestimates vectors, so they must not be broadcast on an estimate.
     embedded = products.join(vectors, PRODUCT_KEY, "left").withColumn("staged", F.lit(True)).hint("merge")
     scored = with_details(distinct_pairs(true_pairs), embedded, "staged", "embedding", how="left").select(
@@ -169,14 +198,8 @@ def missed_true_pairs(
         (F.col("left_staged") & F.col("right_staged")).isNull().alias("unknown"),
         cosine_similarity("left_embedding", "right_embedding").alias("semantic_similarity"),
     )
-    similarity = F.col("semantic_similarity")
-    reason = (
-        F.when(F.col("unknown"), "not_staged")
-        .when(similarity.isNull(), "no_vector")
-        .when(similarity < profile.medium, "low_similarity")
-    )
-    # Without the checkpoint the vectors would be sent to Python twice, for the filter and for the result.
-    return checkpoint(scored).select(*PAIR_KEY, reason.alias("reason"), similarity).dropna(subset="reason")
+    # Without the checkpoint the vectors would be sent to Python twice, for a filter and for the result.
+    return checkpoint(scored)
 
 
 def _is_true() -> Column:

@@ -14,6 +14,7 @@ from twinshelf.settings import HIGH, MEDIUM, PAIR_KEY, PRODUCT_KEY, TIERS
 
 # Histogram bands, lowest first, each with the value at which the next one begins.
 SIMILARITY_BANDS = {"0.50-0.59": 0.6, "0.60-0.69": 0.7, "0.70-0.79": 0.8, "0.80-0.89": 0.9, "0.90-1.00": None}
+SHORT_SIMILARITY_BANDS = {"< 0.6": 0.6, "0.6 - 0.7": 0.7, "0.7 - 0.8": 0.8, "0.8 - 0.9": 0.9, "0.9 - 1.0": None}
 PRICE_BANDS = {"$0-100": 100, "$100-500": 500, "$500-1000": 1000, "$1000+": None}
 
 

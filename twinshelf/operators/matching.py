@@ -1,15 +1,18 @@
 """The match table: similar pairs with a confidence tier and a rank per own product."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.functions.vectors import confidence_tier
 from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
-from twinshelf.operators.frames import stack, top_per_key
+from twinshelf.operators.frames import broadcast_if_few, stack, top_per_key
 from twinshelf.operators.ordered_groups import ROWS_PER_SLICE, OrderedGroups
-from twinshelf.operators.pairs import SideSizes, count_sides, is_left, one_side
+from twinshelf.operators.pairs import SideSizes, count_sides, is_left, one_side, select_details
 from twinshelf.session import checkpoint
-from twinshelf.settings import HIGH, MEDIUM, PAIR_KEY, PRODUCT_KEY, RETAILERS, WIDE, MatchProfile
+from twinshelf.settings import HIGH, LEFT, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, RETAILERS, WIDE, MatchProfile
 
 MATCH_COLUMNS = ["semantic_similarity", "match_confidence", "match_rank"]
 MATCH_TABLE_COLUMNS = [*PAIR_KEY, "left_name", "right_name", "left_description", "right_description", *MATCH_COLUMNS]
@@ -47,7 +50,8 @@ def match_products(products: DataFrame, profile: MatchProfile = WIDE, sizes: Sid
 def score_pairs(products: DataFrame, sizes: SideSizes, profile: MatchProfile) -> DataFrame:
     """The similar pairs that a profile asks for, by the exact or the approximate join, not yet ranked."""
     if profile.recall:
-        return approximate_cosine_join(products, sizes, profile.floor, profile.recall, profile.medium, profile.cap)
+        search = profile.recall, profile.medium, profile.directions
+        return approximate_cosine_join(products, profile.floor, *search, profile.cap)
     return cosine_join(products, sizes, profile.floor, profile.cap)
 
 
@@ -100,9 +104,14 @@ def grade_pairs(
     return best_of_each(ranked, profile.cap)
 
 
-def narrow_matches(matches: DataFrame, profile: MatchProfile) -> DataFrame:
-    """The matches of a stricter profile, taken from a table that was built with a lower floor and no cap."""
-    return with_tiers(best_of_each(matches.where(F.col("semantic_similarity") >= profile.floor), profile.cap), profile)
+def narrow_matches(matches: DataFrame, built_with: MatchProfile, profile: MatchProfile) -> DataFrame:
+    """The matches of a profile, from a table built with one that covers it. Only the tiers in reach are read."""
+    if profile == built_with:
+        return matches
+    tier_ends = {HIGH: math.inf, MEDIUM: built_with.high, LOW: built_with.medium}
+    in_reach = in_tier(*(tier for tier, end in tier_ends.items() if profile.floor < end))
+    similar = matches.where(in_reach & (F.col("semantic_similarity") >= profile.floor))
+    return with_tiers(best_of_each(similar, profile.cap), profile)
 
 
 def best_of_each(matches: DataFrame, limit: int | None) -> DataFrame:
@@ -110,20 +119,45 @@ def best_of_each(matches: DataFrame, limit: int | None) -> DataFrame:
     return matches if limit is None else matches.where(F.col("match_rank") <= limit)
 
 
-def rematch_changed(matches: DataFrame, products: DataFrame, profile: MatchProfile = WIDE) -> DataFrame:
+class Rematch(NamedTuple):
+    """A refreshed match table: the rows of the affected own products `before` and `after`, and all `others`."""
+
+    before: DataFrame
+    after: DataFrame
+    others: DataFrame
+
+    def table(self) -> DataFrame:
+        """The whole new table."""
+        return self.others.unionByName(self.after)
+
+    def changes(self) -> DataFrame:
+        """The pairs that differ from the old table."""
+        return match_changes(self.before, self.after)
+
+
+def rematch_changed(matches: DataFrame, products: DataFrame, profile: MatchProfile = WIDE) -> Rematch:
     """What a full rebuild would give, scoring only the pairs with a product whose vector has `changed`.
 
-    `products` holds every product with its current vector and the details that `matches` has.
+    `products` holds every product with its current vector and the details that `matches` has. Only the own products
+    that lose or gain a pair are ranked again. Under a cap, one that loses a pair is matched anew, as the table has
+    forgotten the pairs that would move up.
     """
-    if profile.cap:
-        raise ValueError("a capped table has forgotten the pairs that would move up; refresh an uncapped one")
     products = checkpoint(products)
-    changed = products.where("changed").select(*PRODUCT_KEY)
-    untouched = matches.drop("match_confidence", "match_rank")
-    for retailer, key in zip(RETAILERS, PAIR_KEY):
-        untouched = untouched.join(one_side(changed, retailer), key, "left_anti")
-    pairs = untouched.unionByName(score_pairs_touching(products, "changed", profile))
-    return grade_pairs(pairs, profile, count_sides(products).right).select(*matches.columns)
+    changed_left, changed_right = (one_side(select_details(products.where("changed")), side) for side in RETAILERS)
+    losers = checkpoint(matches.join(changed_right, "right_id", "left_semi").select("left_id").distinct())
+    if profile.cap:
+        lost = losers.select(F.lit(LEFT).alias("source_retailer"), F.col("left_id").alias("product_id"), "left_id")
+        anew = F.col("changed") | F.col("left_id").isNotNull()
+        products = checkpoint(products.join(lost, PRODUCT_KEY, "left").withColumn("changed", anew).drop("left_id"))
+        changed_left = changed_left.union(losers)
+
+    scored = checkpoint(score_pairs_touching(products, "changed", profile))
+    affected = broadcast_if_few(stack([changed_left, losers, scored.select("left_id")]).distinct())
+    before = matches.join(affected, "left_id", "left_semi")
+    standing = before.join(changed_left, "left_id", "left_anti").join(changed_right, "right_id", "left_anti")
+    pairs = standing.drop("match_confidence", "match_rank").unionByName(scored)
+    after = checkpoint(grade_pairs(pairs, profile, count_sides(products).right).select(*matches.columns))
+    return Rematch(before, after, matches.join(affected, "left_id", "left_anti"))
 
 
 def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from twinshelf.functions.text import words
 from twinshelf.session import checkpoint, task_count
 from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RETAILERS
 
-PRODUCTS_PER_CELL = 64
+# A product is copied once for every so many of its bucket mates, and a cell makes the square of this many pairs.
+PRODUCTS_PER_CELL = 256
 
 
 class SideSizes(NamedTuple):

@@ -12,10 +12,10 @@ from twinshelf.settings import LEFT, PAIR_KEY
 # The choices of the search form, as conditions on our price.
 ALL_PRICES = "All"
 PRICE_RANGES = {
-    "$0-100": "left_price < 100",
-    "$100-500": "left_price BETWEEN 100 AND 500",
-    "$500-1000": "left_price BETWEEN 500 AND 1000",
-    "$1000+": "left_price >= 1000",
+    "$0-100": lambda price: price < 100,
+    "$100-500": lambda price: price.between(100, 500),
+    "$500-1000": lambda price: price.between(500, 1000),
+    "$1000+": lambda price: price >= 1000,
 }
 DEFAULT_MIN_SIMILARITY = 0.5
 DEFAULT_LIMIT = 25
@@ -34,23 +34,21 @@ def search_products(
     """The best matches whose own product has the term in its name, best first."""
     if price_range != ALL_PRICES and price_range not in PRICE_RANGES:
         raise ValueError(f"price range must be one of {[ALL_PRICES, *PRICE_RANGES]}, got {price_range!r}")
-    hits = matches.where(
-        mentions("left_name", F.lit(term))
-        & (F.col("semantic_similarity") >= min_similarity)
-        & _in_price_range(F.lit(price_range))
-    )
+    found = is_found("left_name", "left_price", F.lit(term), F.lit(price_range))
+    hits = matches.where(found & (F.col("semantic_similarity") >= min_similarity))
     return hits.orderBy(*best_first()).limit(limit).select(*_shown_columns())
 
 
-def run_searches(matches: DataFrame, products: DataFrame, searches: DataFrame) -> DataFrame:
-    """The numbered hits of many searches, each with its own term, similarity floor, price range and limit."""
-    searches = searches.withColumns(
-        {
-            "min_similarity": F.coalesce("min_similarity", F.lit(DEFAULT_MIN_SIMILARITY)),
-            "max_results": F.coalesce("max_results", F.lit(DEFAULT_LIMIT)),
-        }
-    )
-    found = _find_products(one_side(select_details(products, "name", "price"), LEFT), searches)
+def is_found(name: str, price: str, term: Column, price_range: Column) -> Column:
+    """Whether a search finds a product, given the columns of its name and price. An unknown range allows any price."""
+    allowed = F.lit(True)
+    for label, holds in PRICE_RANGES.items():
+        allowed = F.when(price_range == label, holds(F.col(price))).otherwise(allowed)
+    return mentions(name, term) & allowed
+
+
+def run_searches(matches: DataFrame, found: DataFrame) -> DataFrame:
+    """The numbered hits of many searches, each with its own similarity floor and limit, from `find_products`."""
     hits = matches.join(found.hint("merge"), "left_id").where(F.col("semantic_similarity") >= F.col("min_similarity"))
     # A broad search may hit most matches, so its hits are first cut to its limit in many shards.
     shard = F.pmod(F.xxhash64(*PAIR_KEY), task_count(matches.sparkSession))
@@ -60,8 +58,8 @@ def run_searches(matches: DataFrame, products: DataFrame, searches: DataFrame) -
     return hits.select("search_id", "hit_no", *_shown_columns())
 
 
-def _find_products(own_products: DataFrame, searches: DataFrame) -> DataFrame:
-    """Which searches find which products.
+def find_products(products: DataFrame, searches: DataFrame) -> DataFrame:
+    """Which searches find which of our staged products.
 
     A name that holds a term also holds the term's first characters. So the terms are equi-joined on those to all the
     short substrings of each name, and only then compared in full.
@@ -71,20 +69,16 @@ def _find_products(own_products: DataFrame, searches: DataFrame) -> DataFrame:
         for length in range(1, ANCHOR_LENGTH + 1)
     )
     return (
-        own_products.withColumn("anchor", F.explode(F.array_distinct(F.concat(*substrings))))
+        one_side(select_details(products, "name", "price"), LEFT)
+        .withColumn("anchor", F.explode(F.array_distinct(F.concat(*substrings))))
         .join(searches.withColumn("anchor", F.substring(F.lower("term"), 1, ANCHOR_LENGTH)), "anchor")
-        .where(mentions("left_name", F.col("term")) & _in_price_range(F.col("price_range")))
+        .where(is_found("left_name", "left_price", F.col("term"), F.col("price_range")))
         .select("left_id", "search_id", "min_similarity", "max_results")
+        .withColumn("min_similarity", F.coalesce("min_similarity", F.lit(DEFAULT_MIN_SIMILARITY)))
+        .withColumn("max_results", F.coalesce("max_results", F.lit(DEFAULT_LIMIT)))
     )
 
 
-def _in_price_range(choice: Column) -> Column:
-    allowed = F.lit(True)
-    for label, condition in PRICE_RANGES.items():
-        allowed = F.when(choice == label, F.expr(condition)).otherwise(allowed)
-    return allowed
-
-
 def _shown_columns() -> list[Column | str]:
     preview = F.concat(F.substring("left_description", 1, PREVIEW_LENGTH), F.lit("..."))
     similarity = F.round("semantic_similarity", 3)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.functions.prices import parse_price
 from twinshelf.functions.ratios import GAP_PERCENT
-from twinshelf.functions.text import canonical, has_text
+from twinshelf.functions.text import canonical, has_text, space_tokens
 from twinshelf.operators.evaluation import distinct_pairs
 from twinshelf.operators.frames import greatest_per_key, stack
 from twinshelf.operators.ordered_groups import ROWS_PER_SLICE, OrderedGroups
@@ -56,6 +56,18 @@ def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def merged_catalog(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """The whole current catalog after `catalog_changes`."""
+    changes = checkpoint(catalog_changes(catalog, updates))
+    return catalog.join(changes, PRODUCT_KEY, "left_anti").unionByName(changes)
+
+
+def as_staged(catalog: DataFrame) -> DataFrame:
+    """The current catalog with the columns that matching and reports expect of staged products."""
+    tokens = space_tokens("product_name").alias("name_tokens")
+    return catalog.select(*PRODUCT_KEY, *LISTING_COLUMNS, tokens, F.col("valid_since").alias("loaded_timestamp"))
+
+
 def priced_updates(updates: DataFrame) -> DataFrame:
     """Which product changed when, and its `price_numeric` from then on."""
     return updates.select(*PRODUCT_KEY, "changed_at", "update_id", parse_price("price").alias("price_numeric"))
@@ -116,6 +128,45 @@ def daily_price_positions(products: DataFrame, updates: DataFrame, true_pairs: D
     )
 
 
+def category_price_trends(categorized: DataFrame, updates: DataFrame) -> DataFrame:
+    """For every day with an update, each retailer's price level per category as an index against its loaded catalog.
+
+    The index is 100 times the geometric mean of the products' ratios of that day's price to their loaded price; both
+    must be positive. Products are not repeated per day: each adds only its changes to running sums of its category.
+    Logarithms are summed as decimals, so a price that returns to its base cancels out exactly.
+    """
+    group, price, base = ["source_retailer", "category"], F.col("closing.price_numeric"), F.col("base_price")
+    followed = checkpoint(categorized.where(F.col("price_numeric") > 0).drop("description", "name_tokens"))
+    bases = followed.select(*PRODUCT_KEY, "category", F.col("price_numeric").alias("base_price"))
+    terms = {
+        "product_count": F.lit(1),
+        "log_ratios": F.log(price.cast("double") / base.cast("double")).cast("decimal(20,16)"),
+        "above_base_count": (price > base).cast("int"),
+        "below_base_count": (price < base).cast("int"),
+    }
+    # A product, and later a category, has at most one row per day, so the calendar bounds these windows.
+    of_product = Window.partitionBy(*PRODUCT_KEY).orderBy("since")
+    of_group = Window.partitionBy(*group).orderBy("since")
+    levels = (
+        _closing_prices(followed, updates)
+        .join(bases, PRODUCT_KEY)
+        .withColumns({name: F.when(price > 0, term).otherwise(0) for name, term in terms.items()})
+        .withColumns({name: F.col(name) - F.coalesce(F.lag(name).over(of_product), F.lit(0)) for name in terms})
+        .groupBy(*group, "since")
+        .agg(*(F.sum(name).alias(name) for name in terms))
+        .withColumns({name: F.sum(name).over(of_group) for name in terms} | {"until": F.lead("since").over(of_group)})
+    )
+    days = updates.agg(F.collect_set(F.col("changed_at").cast("date"))).scalar()
+    held = F.filter("days", lambda day: (day >= F.col("since")) & F.coalesce(day < F.col("until"), F.lit(True)))
+    index = (100 * F.exp(F.col("log_ratios").cast("double") / F.col("product_count"))).alias("price_index")
+    return (
+        levels.where(F.col("product_count") > 0)
+        .withColumn("days", days)
+        .withColumn("price_date", F.explode(held))
+        .select("price_date", *group, "product_count", index, "above_base_count", "below_base_count")
+    )
+
+
 def manufacturer_price_profile(updates: DataFrame) -> DataFrame:
     """The competitor's feed by manufacturer. Product counts and percentiles come from sketches of a fixed size."""
     feed = updates.where(F.col("source_retailer") == RIGHT).select(

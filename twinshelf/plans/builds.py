@@ -1,7 +1,7 @@
 """Whole builds, from raw tables or delivered files to published marts.
 
-Every table is replaced atomically and from its inputs alone, so after a stop a build is simply run again. An `encoder`
-or a category `model` takes the place of the stored vectors or replies.
+A build's tables follow from its inputs alone and become visible together, so after a stop it is simply run again. An
+`encoder` or a category `model` takes the place of the stored vectors or replies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +9,16 @@ from pyspark.sql import functions as F
 
 from twinshelf.operators import categories, evaluation, match_reports, price_reports, pricing
 from twinshelf.operators.categories import CategoryModel
-from twinshelf.operators.embeddings import Encoder, encode_products, stored_vectors
+from twinshelf.operators.embeddings import Encoder, stored_vectors
 from twinshelf.operators.frames import row_counts, stack
-from twinshelf.operators.matching import MATCH_TABLE_COLUMNS, match_products
+from twinshelf.operators.matching import match_products
 from twinshelf.operators.pairs import SideSizes, select_details, with_details
-from twinshelf.plans.relations import RAW_TABLES, PublishedRelations, Relations, open_relations, staged_catalog
-from twinshelf.plans.steps import (
-    delivered_records,
-    load_records,
-    publish_embeddings,
-    publish_reports,
-    report_row_counts,
-)
-from twinshelf.session import checkpoint, run_together
-from twinshelf.settings import CAPPED, WIDE, MatchProfile
+from twinshelf.plans.relations import Relations, open_relations
+from twinshelf.plans.steps import delivered_records, load_records, publish_products, publish_warehouse
+from twinshelf.session import checkpoint
+from twinshelf.settings import CAPPED, PRODUCT_KEY, WIDE, MatchProfile
 from twinshelf.sources import layout
+from twinshelf.sources.csv_files import FileNames
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
@@ -35,12 +30,13 @@ def build_warehouse_from_files(
     encoder: Encoder | None = None,
     model: CategoryModel | None = None,
     profile: MatchProfile = WIDE,
+    file_kinds: FileNames | None = None,
 ) -> DataFrame:
     """Load a delivery of CSV files, publish all layers from it, and list where the competitor undercuts us."""
     target = Warehouse.at(spark, warehouse)
-    loaded = load_records(delivered_records(spark, data_dir, upload_dir), target)
-    stored = _publish_derived_layers(Relations(spark, data_dir, given=loaded), target, encoder, model, profile)
-    return stored[layout.OPPORTUNITIES]
+    loaded = load_records(delivered_records(spark, data_dir, upload_dir, file_kinds), target)
+    source = Relations(spark, data_dir, given=loaded)
+    return publish_warehouse(source, target, encoder, model, profile, raw_is_stored=True).read(layout.OPPORTUNITIES)
 
 
 def publish_layers(
@@ -53,13 +49,8 @@ def publish_layers(
 ) -> DataFrame:
     """Publish the raw tables and every relation derived from them, and count the rows of each as stored."""
     target = Warehouse.at(spark, warehouse)
-    source = Relations(spark, data_dir, target)
-    raw = {f"raw.{name}": source.table(name) for name in RAW_TABLES}
-    stored_raw, derived = run_together(
-        spark,
-        [lambda: target.publish_all(raw), lambda: _publish_derived_layers(source, target, encoder, model, profile)],
-    )
-    return row_counts(stored_raw | derived).select(
+    built = publish_warehouse(Relations(spark, data_dir, target), target, encoder, model, profile)
+    return row_counts({table: built.read(table) for table in built.tables}).select(
         F.upper(F.substring_index("relation_name", ".", 1)).alias("layer"),
         F.substring_index("relation_name", ".", -1).alias("relation_name"),
         "row_count",
@@ -76,9 +67,11 @@ def build_capped_analytics(
 ) -> DataFrame:
     """Publish matches, prices and validation under a stricter profile, and sum them up in one row."""
     target = Warehouse.at(spark, warehouse)
-    source, published = Relations(spark, data_dir, target), PublishedRelations(target)
-    stored, sizes = _publish_products(source, target, encoder, model)
-    described = published.with_vectors(select_details(published.products, "name", "description", "price"))
+    source = Relations(spark, data_dir, target)
+    stored, sizes = publish_products(source, target, encoder, model)
+    prices = select_details(stack(stored[table] for table in layout.STAGED_CATALOGS.values()), "price")
+    vectors = select_details(stored_vectors(stored[layout.EMBEDDINGS]), "name", "description", "embedding")
+    described = prices.join(vectors.hint("merge"), PRODUCT_KEY)
     matches = pricing.priced_match_table(match_products(described, profile, sizes))
     matches = target.publish(layout.CAPPED_MATCHES, matches)
 
@@ -121,34 +114,3 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, warehouse: Location =
         )
         for number, (name, (_, items)) in enumerate(tiles.items(), start=1)
     )
-
-
-def _publish_products(
-    source: Relations, target: Warehouse, encoder: Encoder | None, model: CategoryModel | None
-) -> tuple[dict[str, DataFrame], SideSizes]:
-    """Publish the staged catalogs, embeddings and categories. Returns them with the vectors per retailer."""
-    staged = target.publish_all(
-        {table: staged_catalog(source, retailer) for retailer, table in layout.STAGED_CATALOGS.items()}
-    )
-    products = stack(staged.values())
-    embedded = encode_products(products, encoder) if encoder else source.with_vectors(products, "left")
-    categorized = categories.with_model_categories(products, model) if model else source.with_categories(products)
-    (embeddings, sizes), category_table, _ = run_together(
-        target.spark,
-        [
-            lambda: publish_embeddings(embedded, target),
-            lambda: target.publish(layout.CATEGORIES, categories.category_table(categorized)),
-            lambda: report_row_counts(staged),
-        ],
-    )
-    return staged | {layout.EMBEDDINGS: embeddings, layout.CATEGORIES: category_table}, sizes
-
-
-def _publish_derived_layers(
-    source: Relations, target: Warehouse, encoder: Encoder | None, model: CategoryModel | None, profile: MatchProfile
-) -> dict[str, DataFrame]:
-    """Publish staging, analytics and marts, each step reading what the steps before it stored."""
-    stored, sizes = _publish_products(source, target, encoder, model)
-    described = select_details(stored_vectors(stored[layout.EMBEDDINGS]), "name", "description", "embedding")
-    matches = target.publish(layout.MATCHES, match_products(described, profile, sizes).select(*MATCH_TABLE_COLUMNS))
-    return stored | {layout.MATCHES: matches} | publish_reports(source.true_pairs, target)

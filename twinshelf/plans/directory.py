@@ -17,6 +17,7 @@ from twinshelf.plans import (
     pricing,
     quality,
     questions,
+    refreshes,
     search,
     streams,
     updates,
@@ -29,7 +30,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     reporting = (match_reports, search, pricing, evaluation, quality, questions)
     return {
         name: job
-        for module in (*building, *reporting, updates, streams, learning)
+        for module in (*building, *reporting, updates, refreshes, streams, learning)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

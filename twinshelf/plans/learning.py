@@ -15,7 +15,7 @@ from twinshelf.operators.features import FEATURE_DETAILS, FEATURES, with_feature
 from twinshelf.operators.frames import stack
 from twinshelf.operators.matching import match_products
 from twinshelf.operators.pairs import count_sides
-from twinshelf.plans.relations import open_relations
+from twinshelf.plans.relations import Wanted, open_relations
 from twinshelf.plans.steps import publish_embeddings, report
 from twinshelf.session import checkpoint
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, WIDE
@@ -52,16 +52,22 @@ def learn_pair_matcher(spark: SparkSession, data_dir: str, warehouse: Location =
     return scored.select(*PAIR_KEY, "semantic_similarity", "is_true", "held_out", "match_probability")
 
 
-def predict_prices(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
-    """Learn prices from product text and estimate one for every product, also for those without a usable price."""
+def predict_prices(
+    spark: SparkSession, data_dir: str, warehouse: Location = None, word_slots: int = price_model.WORD_SLOTS
+) -> DataFrame:
+    """Learn prices from product text and estimate one for every product, also for those without a usable price.
+
+    `word_slots` is the size of the model. Give it a few times as many as the catalogs have distinct words.
+    """
     staged = open_relations(spark, data_dir).products.withColumn("held_out", is_held_out("product_id"))
-    products = checkpoint(staged.select(*PRODUCT_KEY, "product_name", "manufacturer", "price_numeric", "held_out"))
-    model = price_model.train_price_model(products.where(~F.col("held_out")))
+    texts = "product_name", "description", "manufacturer"
+    products = checkpoint(staged.select(*PRODUCT_KEY, *texts, "price_numeric", "held_out"))
+    model = price_model.train_price_model(products.where(~F.col("held_out")), word_slots)
     if model:
         Warehouse.at(spark, warehouse).save_model(PRICE_MODEL, model)
     predicted = price_model.with_predicted_price(products, model)
     report("held-out products", price_model.price_error(predicted.where("held_out")))
-    return predicted.drop("product_name", "manufacturer")
+    return predicted.drop(*texts)
 
 
 def fine_tune_encoder(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
@@ -86,10 +92,11 @@ def compare_encoders(spark: SparkSession, data_dir: str, encoders: dict[str, Enc
     source = open_relations(spark, data_dir)
     products = checkpoint(source.products.select(*PRODUCT_KEY, "product_name", "description"))
     tuned = HashingEncoder.tuned(learn_word_weights(products, source.true_pairs.where(~is_held_out("left_id"))))
-    sizes = count_sides(products)
+    judged = checkpoint(Wanted(among=source.true_pairs).keep(products))
+    sizes = count_sides(judged)
 
     def nearest(name: str, encoder: Encoder) -> DataFrame:
-        vectors = encode_products(products, encoder).select(*PRODUCT_KEY, "embedding").where(is_usable("embedding"))
+        vectors = encode_products(judged, encoder).select(*PRODUCT_KEY, "embedding").where(is_usable("embedding"))
         return match_products(vectors, replace(WIDE, floor=-1, cap=1), sizes).withColumn("encoder", F.lit(name))
 
     picks = stack(nearest(*item) for item in {"default": HashingEncoder(), "tuned": tuned, **(encoders or {})}.items())

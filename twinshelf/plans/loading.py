@@ -1,48 +1,88 @@
 """Loading CSV deliveries and staging the raw catalogs.
 
 The loads read the plain and gzipped files in `upload_dir`, or without one the records in the `upload_records` table.
+`file_kinds` says which files are of which kind, as in {"LEFT": "ours.csv", "RIGHT": ["rival-*", "extra.csv.gz"]}.
+By default their names begin with "left", "right" and "truth".
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.operators import staging
+from twinshelf.operators.differences import catalog_differences
 from twinshelf.operators.frames import stack
 from twinshelf.plans.relations import open_relations, staged_catalog
 from twinshelf.plans.steps import delivered_records, load_records
-from twinshelf.session import cached
+from twinshelf.session import cached, checkpoint
 from twinshelf.settings import LEFT, PRODUCT_KEY, RIGHT
 from twinshelf.sources import layout
-from twinshelf.sources.csv_records import LEFT_FILE, RIGHT_FILE, TRUTH_FILE, check_records, rejected_records
+from twinshelf.sources.csv_files import FileNames
+from twinshelf.sources.csv_records import (
+    LEFT_FILE,
+    RIGHT_FILE,
+    TRUTH_FILE,
+    check_records,
+    loaded_rows,
+    rejected_records,
+)
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
 def load_catalog_files(
-    spark: SparkSession, data_dir: str, upload_dir: str | None = None, warehouse: Location = None
+    spark: SparkSession,
+    data_dir: str,
+    upload_dir: str | None = None,
+    warehouse: Location = None,
+    file_kinds: FileNames | None = None,
 ) -> DataFrame:
     """Load both retailers' catalog files into their raw tables, setting bad records aside."""
     kinds = (LEFT_FILE, RIGHT_FILE)
-    raw = load_records(delivered_records(spark, data_dir, upload_dir), Warehouse.at(spark, warehouse), kinds)
+    records = delivered_records(spark, data_dir, upload_dir, file_kinds)
+    raw = load_records(records, Warehouse.at(spark, warehouse), kinds)
     loaded = stack(raw[kind.table].withColumn("source_retailer", F.lit(kind.name)) for kind in kinds)
     return loaded.select("source_retailer", "file_name", *RIGHT_FILE.columns, "loaded_at")
 
 
 def load_truth_files(
-    spark: SparkSession, data_dir: str, upload_dir: str | None = None, warehouse: Location = None
+    spark: SparkSession,
+    data_dir: str,
+    upload_dir: str | None = None,
+    warehouse: Location = None,
+    file_kinds: FileNames | None = None,
 ) -> DataFrame:
     """Load the files of confirmed pairs into their raw table, setting bad records aside."""
-    raw = load_records(delivered_records(spark, data_dir, upload_dir), Warehouse.at(spark, warehouse), (TRUTH_FILE,))
+    records = delivered_records(spark, data_dir, upload_dir, file_kinds)
+    raw = load_records(records, Warehouse.at(spark, warehouse), (TRUTH_FILE,))
     return raw[TRUTH_FILE.table].select("file_name", *TRUTH_FILE.columns)
 
 
 def quarantine_bad_records(
-    spark: SparkSession, data_dir: str, upload_dir: str | None = None, warehouse: Location = None
+    spark: SparkSession,
+    data_dir: str,
+    upload_dir: str | None = None,
+    warehouse: Location = None,
+    file_kinds: FileNames | None = None,
 ) -> DataFrame:
     """Store every record that a load rejects, with its place and reason, so that it can be repaired."""
-    with cached(check_records(delivered_records(spark, data_dir, upload_dir))) as checked:
+    with cached(check_records(delivered_records(spark, data_dir, upload_dir, file_kinds))) as checked:
         return Warehouse.at(spark, warehouse).publish(layout.QUARANTINE, rejected_records(checked))
 
 
+def diff_catalog_delivery(
+    spark: SparkSession, data_dir: str, upload_dir: str | None = None, file_kinds: FileNames | None = None
+) -> DataFrame:
+    """Compare a delivered full export with the loaded catalogs: which products are new, missing, repriced or reworded.
+
+    Nothing is stored. Both sides are staged first, so a name's case or a price's spelling is no change, and a product
+    whose delivered records are all rejected is missing.
+    """
+    kinds = (LEFT_FILE, RIGHT_FILE)
+    with cached(check_records(delivered_records(spark, data_dir, upload_dir, file_kinds), kinds)) as checked:
+        listings = stack(staging.as_listings(loaded_rows(checked, kind), kind.name) for kind in kinds)
+        delivered = checkpoint(staging.stage_products(listings))
+    return catalog_differences(staging.stage_products(open_relations(spark, data_dir).listings), delivered)
+
+
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the value of every price text in the raw catalogs, and which texts have none."""
     return staging.parsed_prices(open_relations(spark, data_dir).listings)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twinshelf.functions.text import canonical
 from twinshelf.operators import match_reports as reports
 from twinshelf.operators.matching import MATCH_COLUMNS
-from twinshelf.plans.relations import open_relations
+from twinshelf.plans.relations import Wanted, open_relations
 from twinshelf.settings import CAPPED, HIGH, MEDIUM, PAIR_KEY, MatchProfile
 
 
@@ -24,26 +24,29 @@ def best_matches(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFra
 
 def top_priced_matches(spark: SparkSession, data_dir: str, min_similarity: float = 0.8, limit: int = 10) -> DataFrame:
     """Show the best capped matches from a least similarity up, with our price."""
-    matches = open_relations(spark, data_dir).matches("name", "price", profile=CAPPED)
+    source = open_relations(spark, data_dir)
+    matches = source.matches("name", "price", profile=CAPPED, best=max(limit, 1), min_similarity=min_similarity)
     return reports.top_priced_matches(matches, min_similarity, limit)
 
 
 def matches_for_product(spark: SparkSession, data_dir: str, left_id: int = 123) -> DataFrame:
     """Look up all matches of one own product, best first."""
-    matches = open_relations(spark, data_dir).matches("name", ranked=True, own=F.col("product_id") == left_id)
+    wanted = Wanted(F.col("product_id") == left_id)
+    matches = open_relations(spark, data_dir).matches("name", ranked=True, wanted=wanted)
     return matches.select(*PAIR_KEY, "left_name", "right_name", *MATCH_COLUMNS).orderBy("match_rank")
 
 
 def category_matches(spark: SparkSession, data_dir: str, category: str = "Electronics", tier: str = HIGH) -> DataFrame:
     """List the matches of one tier for our products in one category."""
-    in_category = F.col("category") == canonical(F.lit(category))
-    matches = open_relations(spark, data_dir).matches("name", "category", ranked=True, down_to=tier, own=in_category)
+    wanted = Wanted(F.col("category") == canonical(F.lit(category)))
+    matches = open_relations(spark, data_dir).matches("name", "category", ranked=True, down_to=tier, wanted=wanted)
     return reports.category_matches(matches, category, tier)
 
 
 def products_under_price(spark: SparkSession, data_dir: str, limit: float = 500) -> DataFrame:
     """List our products that have a capped match and cost less than `limit`."""
-    matches = open_relations(spark, data_dir).matches("name", "price", profile=CAPPED, best=1)
+    wanted = Wanted(F.col("price_numeric") < limit)
+    matches = open_relations(spark, data_dir).matches("name", "price", profile=CAPPED, best=1, wanted=wanted)
     return reports.products_under_price(matches, limit)
 
 
@@ -86,7 +89,10 @@ def similarity_histogram(
     bands: dict[str, float | None] = reports.SIMILARITY_BANDS,
     profile: MatchProfile | None = None,
 ) -> DataFrame:
-    """Count the matches, or those of a stricter profile, in bands of similarity."""
+    """Count the matches, or those of a stricter profile, in bands of similarity.
+
+    `operators.match_reports` has two sets of labels: `SIMILARITY_BANDS` and `SHORT_SIMILARITY_BANDS`.
+    """
     return reports.similarity_histogram(open_relations(spark, data_dir).matches(profile=profile), bands)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.operators import price_reports as reports
 from twinshelf.operators import pricing
-from twinshelf.plans.relations import open_relations
+from twinshelf.plans.relations import Wanted, has_price, open_relations
 from twinshelf.session import checkpoint
 from twinshelf.settings import CAPPED, MEDIUM, PAIR_KEY
 from twinshelf.sources import layout
@@ -14,7 +14,8 @@ from twinshelf.sources.warehouse import Location, Warehouse
 
 def price_intelligence(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Publish gap, position, competitiveness score and category for every confident match with both prices."""
-    matches = open_relations(spark, data_dir).matches("name", "price", "category", ranked=True, down_to=MEDIUM)
+    source = open_relations(spark, data_dir)
+    matches = source.matches("name", "price", "category", ranked=True, down_to=MEDIUM, wanted=Wanted(has_price()))
     return Warehouse.at(spark, warehouse).publish(layout.PRICE_INTELLIGENCE, pricing.price_intelligence(matches))
 
 

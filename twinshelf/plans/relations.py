@@ -1,30 +1,73 @@
 """The relations that jobs start from, either derived from the input tables or read from a warehouse."""
 
+import logging
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twinshelf.operators import evaluation, matching, pricing, staging
+from twinshelf.operators import evaluation, matching, pricing, staging, updates
 from twinshelf.operators.categories import with_stored_categories
+from twinshelf.operators.cosine_join import MAX_TILE_EDGE
 from twinshelf.operators.embeddings import stored_vectors
 from twinshelf.operators.frames import stack
-from twinshelf.operators.pairs import count_sides, is_left, one_side, select_details, with_details
-from twinshelf.settings import HIGH, LEFT, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, RIGHT, TIERS, WIDE, MatchProfile
+from twinshelf.operators.pairs import SideSizes, count_sides, is_left, one_side, select_details, with_details
+from twinshelf.settings import HIGH, LEFT, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
 from twinshelf.sources import layout
+from twinshelf.sources.snapshots import Snapshot
 from twinshelf.sources.tables import has_table, read_table
 from twinshelf.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RAW_CATALOGS = {LEFT: "left_products", RIGHT: "right_products"}
 RAW_TABLES = (*RAW_CATALOGS.values(), "true_pairs")
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """The products whose matches a caller needs. Others are left out of the matching wherever that changes no rank.
+
+    `own` and `rival` are conditions on the staged columns of either side, and `among` holds the wanted `left_id`s.
+    """
+
+    own: Column | None = None
+    rival: Column | None = None
+    among: DataFrame | None = None
+
+    @property
+    def narrows_own(self) -> bool:
+        """Whether some own products are not wanted."""
+        return self.own is not None or self.among is not None
+
+    def own_ids(self, products: DataFrame) -> DataFrame:
+        """The `left_id` of each wanted own product. A condition on the id carries over to what this is joined with."""
+        chosen = products if self.own is None else products.where(self.own)
+        return one_side(select_details(self.keep(chosen)), LEFT)
+
+    def keep(self, products: DataFrame, all_rivals: bool = True) -> DataFrame:
+        """The products that have to be matched."""
+        if self.own is not None:
+            products = products.where(~is_left() | self.own)
+        if self.rival is not None and not all_rivals:
+            products = products.where(is_left() | self.rival)
+        if self.among is not None:
+            ids = self.among.select(F.lit(LEFT).alias("source_retailer"), F.col("left_id").alias("product_id"))
+            listed = products.join(ids.distinct().withColumn("listed", F.lit(True)), PRODUCT_KEY, "left")
+            products = listed.where(~is_left() | F.col("listed")).drop("listed")
+        return products
+
+
 class Relations:
     """Derives the shared relations from input tables.
 
     A table is taken from `given` if it is there, else from the folder, else from the raw layer of the `warehouse`,
-    which by default is the one in that same folder.
+    which by default is the one in that same folder. `profile` is that of the match table.
     """
 
+    profile = WIDE
+
     def __init__(
         self,
         spark: SparkSession,
@@ -94,51 +137,68 @@ class Relations:
         ranked: bool = False,
         down_to: str = LOW,
         best: int | None = None,
-        own: Column | None = None,
+        min_similarity: float = -1,
+        wanted: Wanted = Wanted(),
     ) -> DataFrame:
-        """The match table, or the matches of a stricter `profile`, with the named details of both products.
+        """The match table, or the matches of another `profile`, with the named details of both products.
 
         Spark cannot push filters or projections into the matching, so callers say what they need:
 
         - `ranked`: the column `match_rank`, which may be missing otherwise
-        - `down_to`: only the tiers down to this one
+        - `down_to` and `min_similarity`: only the tiers down to this one, and the pairs from this similarity up
         - `best`: only this many matches of each own product
-        - `own`: only the matches of own products that meet this condition on their staged columns
+        - `wanted`: only the matches of some own products, and at least those of some of the competitor's
         """
-        profile = (profile or WIDE).narrowed(down_to, best)
-        products = self._described_by(details)
-        if own is not None:
-            products = products.where(~is_left() | own)
-        sizes = count_sides(self.table("product_vectors") if own is None else products)
-        pairs = matching.score_pairs(self.with_vectors(select_details(products, *details)), sizes, profile)
-        if ranked or profile.cap:
-            return matching.grade_pairs(pairs, profile, sizes.right)
-        return matching.with_tiers(pairs, profile)
+        return self._matches(details, (profile or self.profile).narrowed(down_to, best, min_similarity), ranked, wanted)
 
     def cluster_links(self) -> DataFrame:
         """Pairs that connect the same products as the HIGH matches do."""
-        return matching.linking_pairs(self.with_vectors(select_details(self.products)), WIDE.narrowed(HIGH))
+        return matching.linking_pairs(self.with_vectors(select_details(self.products)), self.profile.narrowed(HIGH))
 
-    def prices(self, *details: str) -> DataFrame:
-        """Price intelligence, with at least the named details besides the prices."""
-        return pricing.price_intelligence(self.matches("price", *details, down_to=MEDIUM))
+    def prices(self, *details: str, **scope: object) -> DataFrame:
+        """Price intelligence, with at least the named details and at least the rows in a `scope` of `matches`."""
+        priced = {"down_to": MEDIUM, "wanted": Wanted(own=has_price(), rival=has_price())}
+        return pricing.price_intelligence(self.matches("price", *details, **priced | scope))
 
     def validation(self, profile: MatchProfile | None = None, ranked: bool = False) -> DataFrame:
-        """The match table, or the matches of a stricter `profile`, labelled true or false."""
+        """The match table, or the matches of another `profile`, labelled true or false."""
         return evaluation.match_validation(self.matches(profile=profile, ranked=ranked), self.true_pairs)
 
+    def confirmed_validation(self) -> DataFrame:
+        """At least the rows of `validation` that are labelled true. Only the confirmed pairs are scored for them."""
+        return evaluation.validate_true_pairs(self.true_pairs, self.products, self.vectors, self.profile)
+
+    def _matches(self, details: tuple[str, ...], profile: MatchProfile, ranked: bool, wanted: Wanted) -> DataFrame:
+        ranked = ranked or profile.cap is not None
+        products = wanted.keep(self._described_by(details), all_rivals=ranked)
+        sizes = self._sizes()
+        # Tighter bounds are worth a pass over the products only if they can save tiles.
+        if wanted.narrows_own and sizes.left > MAX_TILE_EDGE:
+            sizes = count_sides(products)
+        pairs = matching.score_pairs(self.with_vectors(select_details(products, *details)), sizes, profile)
+        return matching.grade_pairs(pairs, profile, sizes.right) if ranked else matching.with_tiers(pairs, profile)
+
+    def _sizes(self) -> SideSizes:
+        return count_sides(self.table("product_vectors"))
+
     def _described_by(self, details: tuple[str, ...]) -> DataFrame:
         return self.categorized if "category" in details else self.products
 
 
 class PublishedRelations(Relations):
-    """The same relations, read from the tables that `publish_layers` stored."""
+    """The same relations, read from the tables of one whole build."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.root, warehouse)
+    def __init__(self, snapshot: Snapshot) -> None:
+        super().__init__(snapshot.spark, snapshot.root, snapshot)
+        self.profile = snapshot.profile
+
+    def table(self, name: str) -> DataFrame:
+        return self.warehouse.read(f"raw.{name}") if self.warehouse.has(f"raw.{name}") else super().table(name)
 
     @cached_property
     def products(self) -> DataFrame:
+        if self.warehouse.has(layout.REFRESHED_CATALOG):
+            return updates.as_staged(self.warehouse.read(layout.REFRESHED_CATALOG))
         return stack(map(self.warehouse.read, layout.STAGED_CATALOGS.values()))
 
     @cached_property
@@ -152,50 +212,45 @@ class PublishedRelations(Relations):
     def vectors(self) -> DataFrame:
         return stored_vectors(self.warehouse.read(layout.EMBEDDINGS)).select(*PRODUCT_KEY, "embedding")
 
-    def matches(
-        self,
-        *details: str,
-        profile: MatchProfile | None = None,
-        ranked: bool = False,
-        down_to: str = LOW,
-        best: int | None = None,
-        own: Column | None = None,
-    ) -> DataFrame:
-        in_wanted_tier = matching.in_tier(*TIERS[: TIERS.index(down_to) + 1])
-        matches = matching.best_of_each(self._stored_pairs(layout.MATCHES, profile), best).where(in_wanted_tier)
-        if own is not None:
-            matches = matches.join(one_side(self._described_by(details).where(own), LEFT), "left_id", "left_semi")
-        if missing := tuple(name for name in details if f"left_{name}" not in matches.columns):
-            matches = with_details(matches, self._described_by(missing), *missing)
-        paired_details = (f"{side}_{name}" for name in details for side in ("left", "right"))
-        return matches.select(*PAIR_KEY, *paired_details, *matching.MATCH_COLUMNS)
-
     def cluster_links(self) -> DataFrame:
         return self.matches(down_to=HIGH)
 
-    def prices(self, *details: str) -> DataFrame:
+    def prices(self, *details: str, **scope: object) -> DataFrame:
         return self.warehouse.read(layout.PRICE_INTELLIGENCE)
 
     def validation(self, profile: MatchProfile | None = None, ranked: bool = False) -> DataFrame:
-        return self._stored_pairs(layout.VALIDATION, profile)
+        if profile and not self.profile.covers(profile):
+            return super().validation(profile, ranked)
+        return matching.narrow_matches(self.warehouse.read(layout.VALIDATION), self.profile, profile or self.profile)
+
+    def confirmed_validation(self) -> DataFrame:
+        return self.validation()
+
+    def _matches(self, details: tuple[str, ...], profile: MatchProfile, ranked: bool, wanted: Wanted) -> DataFrame:
+        if not self.profile.covers(profile):
+            log.warning("matching the stored vectors again: %s needs more than the stored %s", profile, self.profile)
+            return super()._matches(details, profile, ranked, wanted)
+        matches = matching.narrow_matches(self.warehouse.read(layout.MATCHES), self.profile, profile)
+        if wanted.narrows_own:
+            matches = matches.join(wanted.own_ids(self._described_by(details)), "left_id", "left_semi")
+        if missing := tuple(name for name in details if f"left_{name}" not in matches.columns):
+            matches = with_details(matches, self._described_by(missing), *missing)
+        paired_details = (f"{side}_{name}" for name in details for side in ("left", "right"))
+        return matches.select(*PAIR_KEY, *paired_details, *matching.MATCH_COLUMNS)
 
-    def _stored_pairs(self, table: str, profile: MatchProfile | None) -> DataFrame:
-        if profile and profile.floor < WIDE.floor:
-            raise ValueError(f"matches below a similarity of {WIDE.floor} must be computed from the input tables")
-        stored = self.warehouse.read(table)
-        return matching.narrow_matches(stored, profile) if profile else stored
+    def _sizes(self) -> SideSizes:
+        return count_sides(self.products)
 
 
-def is_published(warehouse: Warehouse) -> bool:
-    """Whether a warehouse has all the tables that reports read."""
-    analytics = (layout.EMBEDDINGS, layout.CATEGORIES, layout.MATCHES, layout.PRICE_INTELLIGENCE, layout.VALIDATION)
-    return all(map(warehouse.has, (*layout.STAGED_CATALOGS.values(), *analytics)))
+def has_price() -> Column:
+    """Whether a staged product has a price."""
+    return F.col("price_numeric").isNotNull()
 
 
 def open_relations(spark: SparkSession, data_dir: str) -> Relations:
-    """The relations of a folder of input tables, or of a published warehouse."""
-    warehouse = Warehouse(spark, data_dir)
-    return PublishedRelations(warehouse) if is_published(warehouse) else Relations(spark, data_dir)
+    """The relations of a folder of input tables, or of the last whole build of a published warehouse."""
+    snapshot = Snapshot.latest(Warehouse(spark, data_dir))
+    return PublishedRelations(snapshot) if snapshot else Relations(spark, data_dir)
 
 
 def staged_catalog(source: Relations, retailer: str) -> DataFrame:

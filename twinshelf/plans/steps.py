@@ -4,25 +4,32 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinshelf.operators import evaluation, match_reports, price_reports, pricing
-from twinshelf.operators.embeddings import embedding_counts, embedding_table
-from twinshelf.operators.frames import row_counts
-from twinshelf.operators.pairs import SideSizes, with_details
-from twinshelf.plans.relations import PublishedRelations
-from twinshelf.session import cached
-from twinshelf.settings import RETAILERS
+from twinshelf.operators import categories, evaluation, match_reports, price_reports, pricing
+from twinshelf.operators.categories import CategoryModel
+from twinshelf.operators.embeddings import Encoder, embedding_counts, embedding_table, encode_products, stored_vectors
+from twinshelf.operators.frames import row_counts, stack
+from twinshelf.operators.matching import MATCH_TABLE_COLUMNS, match_products
+from twinshelf.operators.pairs import SideSizes, select_details, with_details
+from twinshelf.plans.relations import RAW_TABLES, PublishedRelations, Relations, staged_catalog
+from twinshelf.session import cached, run_together
+from twinshelf.settings import RETAILERS, WIDE, MatchProfile
 from twinshelf.sources import layout
-from twinshelf.sources.csv_files import read_csv_records
+from twinshelf.sources.csv_files import FileNames, read_csv_records
 from twinshelf.sources.csv_records import FILE_KINDS, FileKind, check_records, raw_tables
+from twinshelf.sources.snapshots import Snapshot
 from twinshelf.sources.tables import read_table
 from twinshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def delivered_records(spark: SparkSession, data_dir: str, upload_dir: str | None) -> DataFrame:
+def delivered_records(
+    spark: SparkSession, data_dir: str, upload_dir: str | None, file_kinds: FileNames | None
+) -> DataFrame:
     """The records of the CSV files in `upload_dir`, or without one those of the `upload_records` table."""
-    return read_csv_records(spark, upload_dir) if upload_dir else read_table(spark, data_dir, "upload_records")
+    if upload_dir:
+        return read_csv_records(spark, upload_dir, file_kinds=file_kinds)
+    return read_table(spark, data_dir, "upload_records")
 
 
 def load_records(
@@ -40,6 +47,55 @@ def load_records(
     return {kind.table: stored[f"raw.{kind.table}"] for kind in kinds}
 
 
+def publish_warehouse(
+    source: Relations,
+    warehouse: Warehouse,
+    encoder: Encoder | None = None,
+    model: CategoryModel | None = None,
+    profile: MatchProfile = WIDE,
+    raw_is_stored: bool = False,
+) -> Snapshot:
+    """Publish all four layers as one snapshot, each step reading what the steps before it stored."""
+    snapshot = Snapshot(warehouse, profile, own_models=bool(encoder or model))
+
+    def publish_raw_layer() -> None:
+        if raw_is_stored:
+            snapshot.adopt(f"raw.{name}" for name in RAW_TABLES)
+        else:
+            snapshot.publish_all({f"raw.{name}": source.table(name) for name in RAW_TABLES})
+
+    def publish_derived_layers() -> None:
+        stored, sizes = publish_products(source, snapshot, encoder, model)
+        described = select_details(stored_vectors(stored[layout.EMBEDDINGS]), "name", "description", "embedding")
+        snapshot.publish(layout.MATCHES, match_products(described, profile, sizes).select(*MATCH_TABLE_COLUMNS))
+        publish_reports(source.true_pairs, snapshot)
+
+    run_together(warehouse.spark, [publish_raw_layer, publish_derived_layers])
+    snapshot.commit()
+    return snapshot
+
+
+def publish_products(
+    source: Relations, target: Warehouse, encoder: Encoder | None, model: CategoryModel | None
+) -> tuple[dict[str, DataFrame], SideSizes]:
+    """Publish the staged catalogs, embeddings and categories. Returns them with the vectors per retailer."""
+    staged = target.publish_all(
+        {table: staged_catalog(source, retailer) for retailer, table in layout.STAGED_CATALOGS.items()}
+    )
+    products = stack(staged.values())
+    embedded = encode_products(products, encoder) if encoder else source.with_vectors(products, "left")
+    categorized = categories.with_model_categories(products, model) if model else source.with_categories(products)
+    (embeddings, sizes), category_table, _ = run_together(
+        target.spark,
+        [
+            lambda: publish_embeddings(embedded, target),
+            lambda: target.publish(layout.CATEGORIES, categories.category_table(categorized)),
+            lambda: report_row_counts(staged),
+        ],
+    )
+    return staged | {layout.EMBEDDINGS: embeddings, layout.CATEGORIES: category_table}, sizes
+
+
 def publish_embeddings(embedded: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, SideSizes]:
     """Store the embedding table and report its products and vectors. Returns it with its vectors per retailer."""
     stored = warehouse.publish(layout.EMBEDDINGS, embedding_table(embedded))
@@ -48,11 +104,11 @@ def publish_embeddings(embedded: DataFrame, warehouse: Warehouse) -> tuple[DataF
     return stored, SideSizes(*(vectors.get(retailer, 0) for retailer in RETAILERS))
 
 
-def publish_reports(true_pairs: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def publish_reports(true_pairs: DataFrame, snapshot: Snapshot) -> None:
     """Publish everything that follows from the stored products, categories and matches."""
-    matches = warehouse.read(layout.MATCHES)
-    detailed = with_details(matches, PublishedRelations(warehouse).categorized, "price", "category")
-    stored = warehouse.publish_all(
+    matches = snapshot.read(layout.MATCHES)
+    detailed = with_details(matches, PublishedRelations(snapshot).categorized, "price", "category")
+    stored = snapshot.publish_all(
         {
             layout.PRICE_INTELLIGENCE: pricing.price_intelligence(detailed),
             layout.VALIDATION: evaluation.match_validation(matches, true_pairs),
@@ -60,7 +116,7 @@ def publish_reports(true_pairs: DataFrame, warehouse: Warehouse) -> dict[str, Da
         }
     )
     prices, validation = stored[layout.PRICE_INTELLIGENCE], stored[layout.VALIDATION]
-    return stored | warehouse.publish_all(
+    snapshot.publish_all(
         {
             "analytics.price_insights_summary": price_reports.price_insights_summary(prices),
             "analytics.model_performance": evaluation.model_performance(validation),

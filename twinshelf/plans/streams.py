@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinshelf.plans.relations import Relations, staged_catalog
 from twinshelf.settings import LEFT
 from twinshelf.sources import layout
+from twinshelf.sources.csv_files import FileNames
 from twinshelf.sources.tables import read_table, stream_table
 from twinshelf.sources.warehouse import Location, Warehouse
 from twinshelf.streaming import ingest, matches, prices
@@ -19,11 +20,12 @@ def stream_file_ingest(
     upload_dir: str | None = None,
     warehouse: Location = None,
     every: str | None = None,
+    file_kinds: FileNames | None = None,
 ) -> DataFrame:
     """Load the CSV files in `upload_dir`, or else the `upload_records`, as they arrive, with a report per file."""
     target = Warehouse.at(spark, warehouse)
     if upload_dir:
-        stream = ingest.ingest_folder(upload_dir, target, every)
+        stream = ingest.ingest_folder(upload_dir, target, every, file_kinds)
     else:
         stream = ingest.ingest_records(stream_table(spark, data_dir, "upload_records"), target, every)
     stream.awaitTermination()

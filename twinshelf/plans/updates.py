@@ -30,6 +30,12 @@ def daily_price_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.daily_price_positions(source.products, source.table("listing_updates"), source.true_pairs)
 
 
+def category_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day each retailer's price level in every category, as an index against its loaded catalog."""
+    source = Relations(spark, data_dir)
+    return updates.category_price_trends(source.categorized, source.table("listing_updates"))
+
+
 def approx_manufacturer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the competitor's update feed by manufacturer, with approximate product counts and price percentiles."""
     return updates.manufacturer_price_profile(read_table(spark, data_dir, "listing_updates"))

@@ -1,5 +1,6 @@
 """The vocabulary of the domain and the rules that make a pair of products a match."""
 
+import math
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -50,7 +51,8 @@ class MatchProfile:
     """Inclusive lower bounds of the LOW, MEDIUM and HIGH tiers, and how many matches an own product keeps.
 
     Matching is exact unless a `recall` is given. Then it compares far fewer pairs, and finds that share of those at
-    the MEDIUM bound and more of the closer ones.
+    the MEDIUM bound and more of the closer ones. It sorts the vectors into buckets along so many random `directions`,
+    which changes its speed but not its recall; four times the square root of the number of products is about the best.
     """
 
     floor: float
@@ -58,20 +60,32 @@ class MatchProfile:
     high: float
     cap: int | None = None
     recall: float | None = None
+    directions: int = 512
 
     def __post_init__(self) -> None:
         if not -1 <= self.floor <= self.medium <= self.high <= 1:
             raise ValueError(f"expected -1 <= floor <= medium <= high <= 1, got {self}")
         if self.cap is not None and self.cap < 1:
             raise ValueError(f"cap must be at least 1, got {self.cap}")
+        if self.directions < 1:
+            raise ValueError(f"directions must be at least 1, got {self.directions}")
         if self.recall is not None and not (0 < self.recall < 1 and 0 < self.medium < 1):
             raise ValueError(f"recall and the MEDIUM bound that it refers to must lie between 0 and 1, got {self}")
 
-    def narrowed(self, down_to: str = LOW, best: int | None = None) -> Self:
-        """A profile for the part of these matches that reaches a tier and is among the `best` of its own product."""
-        floor = {HIGH: self.high, MEDIUM: self.medium, LOW: self.floor}[down_to]
+    def narrowed(self, down_to: str = LOW, best: int | None = None, min_similarity: float = -1) -> Self:
+        """A profile for the matches that reach a tier and a similarity and are among an own product's `best`."""
+        tier_bound = {HIGH: self.high, MEDIUM: self.medium, LOW: self.floor}[down_to]
+        floor = max(tier_bound, min(min_similarity, 1 - 10**-SIMILARITY_PLACES))
         cap = min((limit for limit in (self.cap, best) if limit is not None), default=None)
-        return replace(self, floor=floor, medium=max(floor, self.medium), cap=cap)
+        return replace(self, floor=floor, medium=max(floor, self.medium), high=max(floor, self.high), cap=cap)
+
+    def covers(self, other: Self) -> bool:
+        """Whether a match table built with this profile holds all that another profile asks for."""
+        return (
+            self.floor <= other.floor
+            and (self.cap or math.inf) >= (other.cap or math.inf)
+            and (self.recall or 1) >= (other.recall or 1)
+        )
 
 
 WIDE = MatchProfile(floor=0.55, medium=0.70, high=0.85)

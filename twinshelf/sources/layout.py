@@ -9,6 +9,8 @@ LOAD_REPORT = "raw.load_report"
 
 STAGED_CATALOGS = {LEFT: "staging.stage_left_catalog", RIGHT: "staging.stage_right_catalog"}
 CURRENT_CATALOG = "staging.current_catalog"
+# The catalogs as of the last refresh of a published warehouse; its analytics and marts follow from these.
+REFRESHED_CATALOG = "staging.refreshed_catalog"
 
 EMBEDDINGS = "analytics.product_embeddings"
 CATEGORIES = "analytics.categorize_products"
@@ -26,6 +28,11 @@ WORD_WEIGHTS = "analytics.encoder_word_weights"
 OPPORTUNITIES = "mart.price_opportunities"
 ALERTS = "mart.undercut_alerts"
 
+# The large tables have a folder for each value of one column, and files sorted by another. So a read of one retailer
+# or tier opens only its folder, and a read of one product skips the pages that cannot hold it.
+PARTITIONED_BY = {EMBEDDINGS: "source_retailer", MATCHES: "match_confidence"}
+SORTED_BY = {EMBEDDINGS: "product_id", MATCHES: "left_id"}
+
 # The tables that take upserts, with their keys.
 UPSERT_KEYS = {
     CURRENT_CATALOG: PRODUCT_KEY,

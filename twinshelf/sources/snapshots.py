@@ -1,0 +1,82 @@
+"""The tables of one whole build, which become visible together and are read together."""
+
+import json
+import posixpath
+from collections.abc import Iterable
+from dataclasses import asdict
+from functools import partial
+from typing import Self
+
+from pyspark.sql.types import StructType
+
+from twinshelf.session import run_together
+from twinshelf.settings import MatchProfile
+from twinshelf.sources.files import create_marker, write_text
+from twinshelf.sources.warehouse import FINISHED, SNAPSHOT_RECORD, SNAPSHOTS, Warehouse
+
+
+class Snapshot(Warehouse):
+    """One version of each table of a warehouse, all derived from each other under one match `profile`.
+
+    What is published here stays invisible to others until `commit`. Reports read the last committed snapshot, so
+    neither a build that stopped nor a job that later replaces a single table can make them mix versions.
+    `own_models` says that vectors or categories came from the user's models and not from the input tables.
+    """
+
+    def __init__(self, warehouse: Warehouse, profile: MatchProfile, own_models: bool = False) -> None:
+        super().__init__(warehouse.spark, warehouse.root, warehouse.prefix)
+        self.profile = profile
+        self.own_models = own_models
+        self._warehouse = warehouse
+        self._folders: dict[str, str] = {}
+        self._uncommitted: list[str] = []
+
+    @classmethod
+    def latest(cls, warehouse: Warehouse) -> Self | None:
+        """The warehouse's last committed snapshot, if it has one."""
+        record = warehouse.last_snapshot()
+        if not record:
+            return None
+        snapshot = cls(warehouse, MatchProfile(**record["profile"]), record["own_models"])
+        snapshot._folders = record["folders"]
+        snapshot._schemas = {table: StructType.fromJson(schema) for table, schema in record["schemas"].items()}
+        return snapshot
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the snapshot's tables."""
+        return sorted(self._folders)
+
+    def successor(self) -> Self:
+        """A new snapshot with the same settings that starts out with these tables."""
+        following = type(self)(self._warehouse, self.profile, self.own_models)
+        following._folders, following._schemas = dict(self._folders), dict(self._schemas)
+        return following
+
+    def adopt(self, tables: Iterable[str]) -> None:
+        """Take in tables that have just been published whole to the warehouse, without copying them."""
+        for table in tables:
+            (folder,) = self._warehouse._current(table)
+            self._folders[table], self._schemas[table] = posixpath.basename(folder), self._warehouse.read(table).schema
+
+    def commit(self) -> None:
+        """Make this the snapshot that reports read, and its new tables the ones that SQL sees."""
+        schemas = {table: schema.jsonValue() for table, schema in self._schemas.items()}
+        record = {"profile": asdict(self.profile), "own_models": self.own_models}
+        record |= {"folders": self._folders, "schemas": schemas}
+        folder = self.new_folder(SNAPSHOTS, "build")
+        write_text(self.spark, f"{folder}/{SNAPSHOT_RECORD}", json.dumps(record))
+        create_marker(self.spark, f"{folder}/{FINISHED}")
+        finishing = [partial(self._warehouse._finish, *self._written(table)) for table in self._uncommitted]
+        run_together(self.spark, finishing)
+        self._uncommitted = []
+
+    def _written(self, table: str) -> tuple[str, str, StructType]:
+        return table, self._current(table)[0], self._schemas[table]
+
+    def _finish(self, table: str, folder: str, schema: StructType) -> None:
+        self._folders[table], self._schemas[table] = posixpath.basename(folder), schema
+        self._uncommitted.append(table)
+
+    def _current(self, table: str) -> list[str]:
+        return [f"{self.root}/{table.replace('.', '/')}/{self._folders[table]}"] if table in self._folders else []

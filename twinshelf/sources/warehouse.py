@@ -5,6 +5,7 @@ once Spark has marked it finished. A job that stops midway leaves the earlier ta
 deleted: `superseded` lists the folders that a retention policy may remove.
 """
 
+import json
 import logging
 import posixpath
 from functools import partial
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinshelf.session import run_together, scratch_folder
-from twinshelf.sources.files import create_marker, escape_glob, find
-from twinshelf.sources.layout import LAYERS, UPSERT_KEYS
+from twinshelf.sources.files import create_marker, escape_glob, find, read_text, size_of, write_text
+from twinshelf.sources.layout import LAYERS, PARTITIONED_BY, SORTED_BY, UPSERT_KEYS
 
 log = logging.getLogger(__name__)
 
-UPSERTS_BEFORE_REWRITE = 16
+MAX_LIVE_FOLDERS = 16
 
 WHOLE_TABLE = "full"
+MERGED_SINCE = "since"
 FINISHED = "_SUCCESS"
+SCHEMA = "_schema.json"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_RECORD = "snapshot.json"
 
 
 class Warehouse:
@@ -48,26 +53,15 @@ class Warehouse:
         return cls(spark, folder, prefix=f"scratch_{folder[-8:]}_")
 
     def has(self, table: str) -> bool:
-        """Whether a write to the table has ever finished."""
-        return bool(self._finished(table))
+        """Whether the table can be read."""
+        return bool(self._current(table))
 
     def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, whatever is written later; with `keys`, only the rows that match one of them."""
         folders = self._current(table)
         if not folders:
             raise FileNotFoundError(f"{table} has not been written to {self.root}")
-        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
-        rows = reader.parquet(*map(escape_glob, folders))
-        columns = rows.columns
-        has_upserts = table in UPSERT_KEYS and len(folders) > 1
-        if has_upserts:
-            rows = rows.withColumn("written_to", F.col("_metadata.file_path"))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        if has_upserts:
-            newest = F.max_by(F.struct(*columns), "written_to")
-            rows = rows.groupBy(*UPSERT_KEYS[table]).agg(newest.alias("newest")).select("newest.*")
-        return rows.select(*columns)
+        return self._read(table, folders, keys)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and return them as stored."""
@@ -87,15 +81,16 @@ class Warehouse:
             rows.write.format("noop").mode("append").save()
             self._expose(table)
         else:
+            # Merging first keeps the last batch in a live folder, so its replay is recognised under any retention.
+            self._merge_small_folders(table)
             self._write(table, rows, label)
 
     def upsert(self, table: str, rows: DataFrame) -> None:
-        """Insert or replace one row per key. Only these rows are written, except for an occasional rewrite."""
+        """Insert or replace one row per key. Only these rows are written, except for an occasional merge."""
         if table not in UPSERT_KEYS:
             raise ValueError(f"{table} has no declared key")
         self._write(table, rows, "upsert")
-        if len(self._current(table)) > UPSERTS_BEFORE_REWRITE:
-            self.compact(table)
+        self._merge_small_folders(table)
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder, which makes it quicker to read after many appends or upserts."""
@@ -110,10 +105,17 @@ class Warehouse:
                     self._expose(table)
 
     def superseded(self, table: str) -> list[str]:
-        """The folders that the table has outgrown, including those of earlier writes that never finished."""
+        """The folders that neither the table nor the last snapshot uses, including writes that never finished."""
         current = self._current(table)
         folders = self._list(f"{_path(table)}/*")
-        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
+        outgrown = (folder for folder in folders if current and folder < current[-1] and folder not in current)
+        in_snapshot = self.last_snapshot().get("folders", {}).get(table)
+        return [folder for folder in outgrown if posixpath.basename(folder) != in_snapshot]
+
+    def last_snapshot(self) -> dict:
+        """What the last whole build recorded about itself; empty if there has been none."""
+        committed = self._finished(SNAPSHOTS)
+        return json.loads(read_text(self.spark, f"{committed[-1]}/{SNAPSHOT_RECORD}")) if committed else {}
 
     def new_folder(self, name: str, label: str) -> str:
         """The next numbered folder of a table, or of something else that is kept here, like "models.prices"."""
@@ -138,21 +140,64 @@ class Warehouse:
         """Where a stream keeps its progress, beside the tables that it feeds."""
         return f"{self.root}/streams/{name}"
 
+    def _read(self, table: str, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
+        schema = self._schema(table, folders[-1])
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*map(escape_glob, folders))
+        columns = schema.names if schema else rows.columns
+        has_upserts = table in UPSERT_KEYS and len(folders) > 1
+        if has_upserts:
+            rows = rows.withColumn("written_to", F.col("_metadata.file_path"))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if has_upserts:
+            newest = F.max_by(F.struct(*columns), "written_to")
+            rows = rows.groupBy(*UPSERT_KEYS[table]).agg(newest.alias("newest")).select("newest.*")
+        return rows.select(*columns)
+
+    def _schema(self, table: str, folder: str) -> StructType | None:
+        """The files of a partitioned table lack one of its columns, so its schema is stored beside them."""
+        if table in PARTITIONED_BY and table not in self._schemas and find(self.spark, folder, SCHEMA):
+            return StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{SCHEMA}")))
+        return self._schemas.get(table)
+
     def _write(self, table: str, rows: DataFrame, label: str) -> None:
         if table.partition(".")[0] not in LAYERS:
             raise ValueError(f"{table} is in none of the layers {LAYERS}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.new_folder(table, label))
-        self._schemas[table] = rows.schema
+        folder = self.new_folder(table, label)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        if column := PARTITIONED_BY.get(table):
+            ordered = rows.sortWithinPartitions(column, SORTED_BY[table])
+            ordered.write.options(**unmarked).partitionBy(column).parquet(folder)
+            if not find(self.spark, folder, f"{column}=*"):
+                rows.limit(0).write.options(**unmarked).mode("append").parquet(folder)
+            write_text(self.spark, f"{folder}/{SCHEMA}", rows.schema.json())
+        else:
+            rows.write.options(**unmarked).parquet(folder)
+        self._finish(table, folder, rows.schema)
+
+    def _finish(self, table: str, folder: str, schema: StructType) -> None:
+        create_marker(self.spark, f"{folder}/{FINISHED}")
+        self._schemas[table] = schema
         self._expose(table)
 
+    def _merge_small_folders(self, table: str) -> None:
+        """Keep the live folders few. One is rewritten only when the later ones have together grown to its size."""
+        folders = self._current(table)
+        if len(folders) > MAX_LIVE_FOLDERS:
+            sizes = [size_of(self.spark, folder) for folder in folders]
+            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+            label = f"{MERGED_SINCE}{_first_write(folders[first])}" if first else WHOLE_TABLE
+            self._write(table, self._read(table, folders[first:]), label)
+
     def _expose(self, table: str) -> None:
         layer, name = table.split(".")
         folders = self._current(table)
         parent, names = posixpath.dirname(folders[0]), ",".join(map(posixpath.basename, folders))
         pattern = names if len(folders) == 1 else f"{{{names}}}"
         files = f"parquet.`{escape_glob(parent)}/{pattern}`"
-        query = f"SELECT * FROM {files}"
+        schema = self._schema(table, folders[-1])
+        columns = ", ".join(f"`{column}`" for column in schema.names) if schema else "*"
+        query = f"SELECT {columns} FROM {files}"
         if table in UPSERT_KEYS and len(folders) > 1:
             query = f"""
                 SELECT newest.* FROM (
@@ -164,10 +209,11 @@ class Warehouse:
         log.info("%s%s is in %s", self.prefix, table, parent)
 
     def _current(self, table: str) -> list[str]:
-        """The last folder that holds the whole table and all that were finished after it."""
-        folders = self._finished(table)
-        whole = [position for position, folder in enumerate(folders) if folder.endswith(WHOLE_TABLE)]
-        return folders[max(whole, default=0) :]
+        """The finished folders whose rows no later one has replaced or taken over."""
+        live: list[str] = []
+        for folder in self._finished(table):
+            live = [earlier for earlier in live if _first_write(earlier) < _first_write(folder)] + [folder]
+        return live
 
     def _finished(self, table: str, label: str = "*") -> list[str]:
         return [marker.rpartition("/")[0] for marker in self._list(f"{_path(table)}/*-{label}/{FINISHED}")]
@@ -181,3 +227,11 @@ Location = Warehouse | str | None
 
 def _path(name: str) -> str:
     return name.replace(".", "/")
+
+
+def _first_write(folder: str) -> int:
+    """The number of the earliest write that a folder stands for."""
+    number, _, label = posixpath.basename(folder).partition("-")
+    if label == WHOLE_TABLE:
+        return 0
+    return int(label.removeprefix(MERGED_SINCE) if label.startswith(MERGED_SINCE) else number)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinshelf.session import cached, run_together
 from twinshelf.sources import layout
-from twinshelf.sources.csv_files import FILES_PER_BATCH, read_csv_records, stream_csv_paths
+from twinshelf.sources.csv_files import FileNames, read_csv_records, stream_csv_paths
 from twinshelf.sources.csv_records import check_records, load_report, raw_tables
 from twinshelf.sources.warehouse import Warehouse
 from twinshelf.streaming.runner import start
@@ -23,12 +23,15 @@ def ingest_records(records: DataFrame, warehouse: Warehouse, every: str | None =
     return start(writer, warehouse, STREAM_NAME, every)
 
 
-def ingest_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_folder(
+    folder: str, warehouse: Warehouse, every: str | None = None, file_kinds: FileNames | None = None
+) -> StreamingQuery:
     """Like `ingest_records`, for the plain and gzipped CSV files that arrive in a folder."""
 
     def load_files(files: DataFrame, batch_id: int) -> None:
-        paths = [file.path for file in files.head(FILES_PER_BATCH)]
-        _load_batch(warehouse, read_csv_records(warehouse.spark, *paths), batch_id)
+        # The source limits the number of files in a batch.
+        paths = [file.path for file in files.collect()]
+        _load_batch(warehouse, read_csv_records(warehouse.spark, *paths, file_kinds=file_kinds), batch_id)
 
     writer = stream_csv_paths(warehouse.spark, folder).writeStream.foreachBatch(load_files)
     return start(writer, warehouse, STREAM_NAME, every)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twinshelf.operators.cosine_join import MAX_BROADCAST_VECTORS, broadcast_cosine_join
 from twinshelf.operators.frames import stack
-from twinshelf.operators.matching import match_products
+from twinshelf.operators.matching import grade_pairs, score_pairs
 from twinshelf.operators.pairs import SideSizes, one_side, select_details
 from twinshelf.operators.staging import current_vectors
 from twinshelf.session import checkpoint
@@ -23,16 +24,22 @@ def track_best_matches(
     """Keep each competitor product's most similar own product current; it is null below the floor.
 
     `arriving` streams the competitor's vectors and `known` holds ours. The stream's state is each product's current
-    vector, so an older or unusable one changes nothing, and only the products of a batch are scored.
+    vector, so an older or unusable one changes nothing, and only the products of a batch are scored. A batch is sent to
+    our vectors where they lie; only one too large for that has them shuffled.
     """
     own = checkpoint(current_vectors(known.where(F.col("source_retailer") == LEFT)))
-    own_count = own.count()
+    own_count, profile = own.count(), replace(profile, cap=1)
 
     def rematch(batch: DataFrame, _: int) -> None:
         competitors = checkpoint(batch)
         # Matching ranks the partners of the left side, so here the competitor takes that side.
-        swapped = stack([_on_side(competitors, LEFT), _on_side(own, RIGHT)])
-        matches = match_products(swapped, replace(profile, cap=1), SideSizes(competitors.count(), own_count))
+        swapped = _on_side(competitors, LEFT), _on_side(own, RIGHT)
+        sizes = SideSizes(competitors.count(), own_count)
+        if sizes.left <= MAX_BROADCAST_VECTORS and not profile.recall:
+            pairs = broadcast_cosine_join(*swapped, profile.floor, profile.cap)
+        else:
+            pairs = score_pairs(stack(swapped), sizes, profile)
+        matches = grade_pairs(pairs, profile, own_count)
         ids = F.col("left_id").alias("right_id"), F.col("right_id").alias("left_id")
         best = matches.select(*ids, "semantic_similarity", "match_confidence")
         arrived = one_side(select_details(competitors), RIGHT)
