@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from twinshelf.llm.arrays import hash_order, narrow, to_lists
 from twinshelf.llm.storage import create_file, mounted_path, new_folder
 
+# Well below the number of mappings that Linux allows a process.
+MAX_MAPPED_SHARDS = 8192
+
 
 class _Shard(NamedTuple):
     directory: np.ndarray
@@ -111,6 +114,8 @@ class HashArrays:
 
     def _mapped(self, number: int) -> _Shard:
         if number not in self._open:
+            if len(self._open) >= MAX_MAPPED_SHARDS:
+                self._open.popitem()
             folder = mounted_path(self.folder) or SparkFiles.getRootDirectory()
             batch = pa.ipc.open_file(pa.memory_map(f"{folder}/{self._file(number)}")).get_batch(0)
             self._open[number] = _Shard(*(column.values.to_numpy() for column in batch.columns))

@@ -19,6 +19,7 @@ from twinshelf.llm.words import Words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 600_000
+REMEMBERED_IDS_PER_WORD = 8
 WORDS_PER_CALL = 4096
 
 # Shows whether a tokenizer drops white space and lets no token reach across it.
@@ -35,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of the most used words, up to a fixed number."""
+    """Encodes texts word by word, and remembers the most used words, up to a fixed number of words and of ids."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int = REMEMBERED_WORDS) -> None:
         self._encode = encode
@@ -57,7 +58,7 @@ class WordMemo:
         return words.total(self._bounds[slots + 1] - self._bounds[slots])
 
     def _look_up(self, words: Words) -> np.ndarray:
-        if len(self._slots) > self._capacity:
+        if len(self._slots) > self._capacity or len(self._ids) > self._capacity * REMEMBERED_IDS_PER_WORD:
             self._forget_least_used()
         spellings = words.spellings()
         slots = np.fromiter(map(self._slots.get, spellings, repeat(-1)), np.int64, len(spellings))
@@ -82,6 +83,7 @@ class WordMemo:
 
     def _forget_least_used(self) -> None:
         kept = np.argsort(-self._uses, kind="stable")[: self._capacity // 2]
+        kept = kept[np.cumsum(np.diff(self._bounds)[kept]) <= self._capacity * REMEMBERED_IDS_PER_WORD // 2]
         spellings = np.array(list(self._slots), dtype=object)[kept]
         self._slots = dict(zip(spellings, range(len(kept))))
         self._ids, self._bounds = take_rows(self._ids, self._bounds, kept)
