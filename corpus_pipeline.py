@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences: filter, deduplicate three ways, tokenize and pack."""
+"""From raw documents to packed training sequences: filter, deduplicate three ways, tokenize and pack.
+
+Run it as `spark-submit corpus_pipeline.py FOLDER OUTPUT`, where FOLDER holds `documents.parquet`.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +16,7 @@ from twinshelf.llm.quality_rules import drop_low_quality
 from twinshelf.llm.storage import Workspace
 from twinshelf.llm.substring_dedup import remove_repeated_passages
 from twinshelf.llm.tokenization import WORD_TOKENIZER, tokenizer_file
-from twinshelf.session import scratch_table
+from twinshelf.session import create_session, scratch_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = work.table(stage(spark, docs, sf_dir))
         return scratch_table(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(create_session(), options.folder).write.parquet(options.output)
