@@ -22,6 +22,8 @@ KEPT = "kept"
 UPDATED = "updated"
 INSERTED = "inserted"
 
+PAIRS_PER_SLICE = 10_000
+
 LISTING_COLUMNS = ["product_name", "description", "manufacturer", "price_numeric"]
 
 
@@ -96,7 +98,7 @@ def daily_price_positions(products: DataFrame, updates: DataFrame, true_pairs: D
     Pairs are not repeated per day. A pair is added to a position on the day it enters and taken out on the day it
     leaves, and running sums over the calendar give the daily totals.
     """
-    periods = _position_periods(_closing_prices(products, updates), distinct_pairs(true_pairs))
+    periods = _position_periods(_closing_prices(products, updates), checkpoint(distinct_pairs(true_pairs)))
     moves = F.array(
         F.struct(F.col("since").alias("price_date"), F.lit(1).alias("sign")),
         F.struct(F.col("until").alias("price_date"), F.lit(-1).alias("sign")),
@@ -199,7 +201,7 @@ def _closing_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
 def _position_periods(closing_prices: DataFrame, pairs: DataFrame) -> DataFrame:
     """The price comparison of each pair `since` a day `until` the next day on which one of its products changed."""
     changes = stack(
-        pairs.join(one_side(closing_prices, retailer, shared=("since",)), key)
+        _join_in_slices(pairs, one_side(closing_prices, retailer, shared=("since",)), key)
         for retailer, key in zip(RETAILERS, PAIR_KEY)
     )
     # A pair has at most two rows per day, so the calendar bounds these windows.
@@ -212,3 +214,11 @@ def _position_periods(closing_prices: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     prices = {f"{side}_price": F.col(f"{side}_closing.price_numeric") for side in ("left", "right")}
     return compare_prices(carried.dropna(subset=closings).withColumns(prices))
+
+
+def _join_in_slices(pairs: DataFrame, days: DataFrame, key: str) -> DataFrame:
+    """Each pair with each day of one of its products. The pairs of a product that has many are cut into slices."""
+    counts = checkpoint(pairs.groupBy(key).agg(F.ceil(F.count("*") / PAIRS_PER_SLICE).alias("slices")))
+    sliced = pairs.join(counts, key).withColumn("slice", F.pmod(F.xxhash64(*PAIR_KEY), "slices"))
+    copied = days.join(counts, key).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return sliced.join(copied, [key, "slice"]).drop("slice", "slices")
