@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from twinshelf.llm.arrays import append_to_rows, bounds_of, owners, ranges, to_binary
 from twinshelf.llm.documents import boxed, texts
+from twinshelf.llm.storage import Workspace
 from twinshelf.llm.tasks import Columns, map_texts
 from twinshelf.llm.tokenization import shared_tokenizer
-from twinshelf.session import scratch_table
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
@@ -88,7 +88,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, rank_slices
     over many tasks. Other columns are kept, except earlier ones named `sequence_id` or `offset`.
     """
     own_slice = F.pmod(F.xxhash64("doc_id", "start"), F.lit(rank_slices)).alias("slice")
-    pieces = boxed(scratch_table(pieces.drop("sequence_id", "offset")), F.col("length"), own_slice)
+    with Workspace(pieces.sparkSession) as work:
+        pieces = boxed(work.lasting_table(pieces.drop("sequence_id", "offset")), F.col("length"), own_slice)
     slice_sizes = pieces.groupBy("length", "slice").count()
 
     # The histogram has at most `capacity` rows, and the slots follow from it alone, whatever the number of pieces.

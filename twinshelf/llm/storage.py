@@ -16,7 +16,7 @@ from twinshelf.sources.files import escape_glob
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -24,7 +24,7 @@ class Workspace:
     """The intermediate results of one run of an operator, in a new folder that is removed when the block ends.
 
     Each table outlives any executor, cuts the lineage and tells Spark its true size. A result that is needed after
-    the block has to be checkpointed inside it.
+    the block has to be checkpointed inside it, or be a `lasting_table`.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -47,7 +47,13 @@ class Workspace:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back."""
-        path = self.new_path()
+        return self._stored(rows, self.new_path())
+
+    def lasting_table(self, rows: DataFrame) -> DataFrame:
+        """Like `table`, in a scratch folder of its own that stays when the block ends."""
+        return self._stored(rows, scratch_folder(self._spark))
+
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.option("parquet.block.size", 32 << 20).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -45,7 +45,7 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     """
     rows = _with_spans(texts(docs, *row_key()), Sampling(min_bytes))
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    return rows.select("doc_id", n_bytes, "spans", _cut_out(whole_characters=False).alias("kept"))
+    return rows.select("doc_id", n_bytes, "spans", _cut_out(whole_characters=False).cast("binary").alias("kept"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -54,9 +54,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     A character goes whole if any of its bytes does, and `n_chars`, if present, follows the new text. A document that
     loses everything is dropped. One that loses nothing is returned as it is, also if its text is null or empty.
     """
-    rows = _with_spans(boxed(docs, whole_text().alias("text"), *row_key()), Sampling(min_bytes))
-    rest = _cut_out(whole_characters=True).cast("string")
-    rows = rows.select("row", (F.size("spans") > 0).alias("cut"), rest.alias("rest"))
+    rows = _with_spans(boxed(docs, F.make_valid_utf8(whole_text()).alias("text"), *row_key()), Sampling(min_bytes))
+    rows = rows.select("row", (F.size("spans") > 0).alias("cut"), _cut_out(whole_characters=True).alias("rest"))
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -188,17 +187,23 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def _cut_out(whole_characters: bool) -> Column:
-    """The bytes of `text` outside its `spans`."""
-
-    def rest(data: bytes, spans: list[dict]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in (span["start"], span["stop"])), len(data)]
-        pieces = (data[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-        if whole_characters and spans:
-            pieces = (piece.decode(errors="ignore").encode() for piece in pieces)
-        return b"".join(pieces)
-
-    @F.arrow_udf("binary")
-    def cut_out(data: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(rest, data.to_pylist(), spans.to_pylist()), pa.binary())
-
-    return cut_out(F.col("text").cast("binary"), "spans")
+    """The bytes of `text` outside its `spans`, as a string that is valid UTF-8 only with `whole_characters`."""
+    starts = F.array_prepend(F.col("spans.stop"), 0)
+    stops = F.array_append(F.col("spans.start"), F.octet_length("text"))
+
+    def to_character(data: Column, edge: Column, step: int) -> Column:
+        """The nearest position in one direction at which no character continues."""
+        nearby = [edge + step * distance for distance in range(4)]
+        return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby))
+
+    def piece(data: Column, start: Column, stop: Column) -> Column:
+        if whole_characters:
+            start, stop = to_character(data, start, 1), to_character(data, stop, -1)
+        return F.substring(data, start + 1, stop - start).cast("string")
+
+    def joined(data: Column) -> Column:
+        return F.array_join(F.zip_with(starts, stops, lambda start, stop: piece(data, start, stop)), "")
+
+    # As the argument of a lambda, the bytes are copied once and not for every span.
+    rest = F.transform(F.array(F.col("text").cast("binary")), joined)[0]
+    return F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))

@@ -1,5 +1,7 @@
 """Running array code inside Spark tasks, on batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
@@ -14,7 +16,7 @@ from twinshelf.llm.arrays import from_strings, run_starts
 T = TypeVar("T")
 Columns = dict[str, Any]
 
-TEXT_BYTES_PER_BATCH = 4 << 20
+TEXT_BYTES_PER_BATCH = 3 << 20
 
 
 def map_batches(
@@ -24,12 +26,13 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With one allocator for both, NumPy reuses what Arrow has freed and the other way round.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in compute(batch for batch in batches if batch.num_rows):
             size = len(next(iter(columns.values())))
             arrays = [columns[field.name] if field.name in columns else pa.nulls(size, field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)
-        # The worker lives on for other tasks, which may need the memory for NumPy instead.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -43,7 +46,8 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slice batches by the size of their `text`, which bounds the arrays that are derived from it."""
     for batch in batches:
         _, bounds = from_strings(batch["text"])
-        starts = np.flatnonzero(run_starts(bounds[1:] // TEXT_BYTES_PER_BATCH))
+        slices = bounds[-1] // TEXT_BYTES_PER_BATCH + 1
+        starts = np.flatnonzero(run_starts(bounds[1:] * slices // (bounds[-1] + 1)))
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
 
@@ -62,3 +66,9 @@ def per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> C
         return held["built"]
 
     return built
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and the C library of Linux would hold on to all that the task ever used."""
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)

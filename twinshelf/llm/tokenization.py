@@ -18,7 +18,7 @@ from twinshelf.llm.tasks import per_worker
 from twinshelf.llm.words import Words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_IDS_PER_WORD = 8
 WORDS_PER_CALL = 4096
 
