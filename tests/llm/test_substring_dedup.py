@@ -59,7 +59,7 @@ def test_a_key_that_spans_partitions_gets_one_rank_and_one_first_row(spark):
 
 def test_odd_rows_and_repeats_of_every_length_around_the_threshold(spark):
     rows = odd_rows() + [(60, "b" * 200), (61, "c" * 201), (62, "é" * 101), (63, "spam and eggs " * 40)]
-    for length in [*range(195, 205), 263, 264, 265, 400, 1000]:
+    for length in [*range(195, 205), 263, 264, 265, 279, 280, 281, 400, 1000]:
         passage = "".join(random.Random(length).choices("defghij ", k=length))
         rows += [(1000 + length, f"{prose(length, 9)}<{passage}>{prose(-length - 1, 9)}"), (3000 + length, passage)]
     assert_same_spans(spark, rows, 200)

@@ -46,11 +46,12 @@ def double_until(work: Workspace, tied: DataFrame, length: int, goal: int, max_g
 def rank_ties(work: Workspace, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Sort rows by whole-number `keys`, drop those that are unique, and replace the keys with a `rank` in that order.
 
-    One row of each rank is marked `first`. The place is part of the sort, so a key with a third of all rows is spread
-    over a third of the tasks; the runs that partitions cut are joined up afterwards by their end rows.
+    One row of each rank is marked `first`. The place helps to cut the ranges, so a key with a third of all rows is
+    spread over a third of the tasks; the runs that partitions cut are joined up afterwards by their end rows.
     """
     schema = f"{rows.schema.toDDL().replace(' NOT NULL', '')}, rank long, first boolean, tied boolean, at_end boolean"
-    runs = work.table(map_batches(rows.orderBy(*keys, *PLACE), lambda batches: _number_runs(batches, keys), schema))
+    ordered = rows.repartitionByRange(*keys, *PLACE).sortWithinPartitions(*keys)
+    runs = work.table(map_batches(ordered, lambda batches: _number_runs(batches, keys), schema))
 
     same_key = Window.partitionBy(*keys)
     cut_runs = (

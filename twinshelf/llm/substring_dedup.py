@@ -95,22 +95,20 @@ def _open_samples(work: Workspace, seeds: DataFrame, settled: DataFrame) -> Data
     A sample answers for the windows that start in its gap; they are settled if the sample before it is. Of all equal
     settled windows one copy stays in, as it may be the only other occurrence of a window that is still open.
     """
-    by_position = Window.partitionBy(*ROW_KEY).orderBy("position")
+    # The row that marks a sample as settled sorts between that sample and the next.
+    by_position = Window.partitionBy(*ROW_KEY).orderBy("position", "first")
     is_neighbour = F.lag("position").over(by_position) == F.col("position") - F.col("gap")
     samples = work.table(
         seeds.drop("first")
         .unionByName(settled.select(*PLACE, "first"), allowMissingColumns=True)
-        .repartition(*ROW_KEY)
-        .groupBy(*PLACE)
-        .agg(*(F.max(name).alias(name) for name in ("gap", "rank", "first")))
         .withColumn("first_copy", F.when(is_neighbour, F.lag("first").over(by_position)))
-        .where(F.coalesce("first_copy", F.lit(True)))
+        .where(F.isnull("first") & F.coalesce("first_copy", F.lit(True)))
     )
     open_ranks = work.table(samples.where(F.isnull("first_copy")).select("rank").distinct())
     return (
         samples.join(open_ranks, "rank")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct("position", "gap", "rank")).alias("samples"))
+        .agg(F.collect_set(F.struct("position", "gap", "rank")).alias("samples"))
     )
 
 

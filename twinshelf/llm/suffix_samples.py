@@ -26,12 +26,12 @@ class Sampling:
     @property
     def max_gap(self) -> int:
         """The greatest distance between neighbouring samples."""
-        return self.min_bytes // 3 - 2
+        return min(2 * self.min_bytes // 5, (self.min_bytes - WORD_BYTES) // 2)
 
     @property
     def seed_bytes(self) -> int:
         """The prefix by which suffixes are ranked first. It covers all bytes that decide whether they are sampled."""
-        return self.max_gap + max(self.max_gap // 2, WORD_BYTES)
+        return self.min_bytes - self.max_gap
 
     def sample(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each sample with room for its seed: its text, its index in `data`, and its gap.
