@@ -67,14 +67,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     while count := edges.count():
         seed = F.lit(len(merges))
-        roots = checkpoint(
-            edges.repartitionByRange(math.ceil(count / edges_per_task), "a", "b")
-            .withColumns({"a_order": F.xxhash64("a", seed), "b_order": F.xxhash64("b", seed)})
-            .mapInArrow(_local_roots, "node long, root long")
-        )
+        tasks = math.ceil(count / edges_per_task)
+        # The last pass is complete only if one task sees all the edges that are left.
+        dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
+        ordered = dealt.withColumns({"a_order": F.xxhash64("a", seed), "b_order": F.xxhash64("b", seed)})
+        roots = checkpoint(ordered.mapInArrow(_local_roots, "node long, root long"))
         merged = checkpoint(roots.groupBy("node").agg(F.min_by("root", F.xxhash64("root", seed)).alias("component")))
         merges.append(merged)
-        if count <= edges_per_task:
+        if tasks == 1:
             break
         contracted = roots.join(merged.toDF("node", "a"), "node").join(merged.toDF("root", "b"), "root")
         edges = scratch_table(_simple_edges(contracted))
