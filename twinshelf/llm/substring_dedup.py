@@ -6,7 +6,7 @@ else, in any document or the same one. Windows may overlap, and all are judged o
 Sorting a suffix for every byte would move forty times the corpus in each step. So suffixes are sampled by content, and
 prefix doubling ranks them until they are unique or tied past the threshold, which settles the inside of every repeat.
 Its ends are then found to the byte, by comparing the windows around the samples that lost their ties on the way.
-Seeds and the rest of a window are compared by a 64-bit fingerprint each.
+Each part of a window is compared by a 64-bit fingerprint of its own.
 """
 
 from collections.abc import Iterator
@@ -113,59 +113,68 @@ def _open_samples(work: Workspace, seeds: DataFrame, settled: DataFrame) -> Data
 
 
 def _cut_flanks(documents: DataFrame, open_samples: DataFrame, sampling: Sampling) -> DataFrame:
-    """For each open sample, the bytes of all its windows less the seed, which its rank stands for.
+    """The windows of the open samples, a few neighbours to a row: their common `core`, and the `flanks` around it.
 
-    The first window starts at `position`, `lead` bytes before the seed.
+    The core is a fingerprint that includes the sample's rank. The first window starts at `position`, `lead` bytes
+    before it. Cores are nearly as long as a window, so the ends of a very common passage scatter instead of piling up.
     """
+    width, core_bytes = sampling.flank_bytes, sampling.min_bytes - sampling.flank_bytes
 
     def cut(batch: pa.RecordBatch) -> Columns:
         data, bounds = from_strings(batch["text"])
-        text = owners(batch["samples"].offsets.to_numpy())
         position, gap, rank = (field.to_numpy() for field in batch["samples"].flatten().flatten())
-        lead, seed = gap - 1, bounds[text] + position
-        tail = np.minimum(sampling.min_bytes, bounds[text + 1] - seed) - sampling.seed_bytes
-        pieces = np.column_stack([seed - lead, seed + sampling.seed_bytes]), np.column_stack([lead, tail])
-        flanks = to_binary(data[ranges(*map(np.ravel, pieces))], bounds_of(lead + tail))
-        found = {"position": position - lead, "rank": rank, "lead": lead, "flanks": flanks}
-        return {name: batch[name].take(text) for name in ROW_KEY} | found
-
-    schema = f"{ROW_KEY_SCHEMA}, position int, rank long, lead int, flanks binary"
-    has_a_window = F.length("flanks") >= sampling.min_bytes - sampling.seed_bytes
-    return map_texts(documents.join(open_samples, ROW_KEY), cut, schema).where(has_a_window)
+        rows = -(-gap // width)
+        sample, back = owners(bounds_of(rows)), ranges(0, rows) * width
+        text = owners(batch["samples"].offsets.to_numpy())[sample]
+        start, lead = bounds[text] + position[sample] - back, np.minimum(gap[sample] - back, width) - 1
+        tail = np.minimum(bounds[text + 1] - start - core_bytes, width)
+
+        has_a_window = lead + tail >= width
+        sample, text, start, lead, tail = (column[has_a_window] for column in (sample, text, start, lead, tail))
+        pieces = np.column_stack([start - lead, start + core_bytes]), np.column_stack([lead, tail])
+        return {name: batch[name].take(text) for name in ROW_KEY} | {
+            "position": start - lead - bounds[text],
+            "core": combine_hashes([rank[sample], fingerprints(data, start, core_bytes)]).view(np.int64),
+            "lead": lead,
+            "flanks": to_binary(data[ranges(*map(np.ravel, pieces))], bounds_of(lead + tail)),
+        }
+
+    schema = f"{ROW_KEY_SCHEMA}, position int, core long, lead int, flanks binary"
+    return map_texts(documents.join(open_samples, ROW_KEY), cut, schema)
 
 
 def _repeated_windows(work: Workspace, flanks: DataFrame, sampling: Sampling) -> DataFrame:
-    """Spans of the windows that are equal to another one around a seed of the same rank.
+    """Spans of the windows that are equal to another one around the same core.
 
-    Tasks compare batches of the sorted flanks. The first and last rank of a batch may go on elsewhere, over any number
+    Tasks compare batches of the sorted flanks. The first and last core of a batch may go on elsewhere, over any number
     of tasks, so their distinct windows are also ranked across all batches.
     """
-    width = sampling.min_bytes - sampling.seed_bytes
+    width = sampling.flank_bytes
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             data, bounds = from_strings(batch["flanks"])
             counts = np.diff(bounds) - width + 1
             row, step = owners(bounds_of(counts)), ranges(0, counts)
-            position, rank, lead = (batch[name].to_numpy()[row] for name in ("position", "rank", "lead"))
+            position, core, lead = (batch[name].to_numpy()[row] for name in ("position", "core", "lead"))
             position = position + step
             window = combine_hashes([lead - step, fingerprints(data, bounds[row] + step, width)]).view(np.int64)
-            repeated, first = find_repeats(window, rank)
+            repeated, first = find_repeats(window, core)
 
-            # The windows of one sample overlap each other, so those that are repeated make one span.
+            # The windows of one row overlap each other, so those that are repeated make one span.
             found = np.flatnonzero(repeated)
             opens = run_starts(row[found])
             starts, ends = found[opens], found[np.roll(opens, -1)]
             span = {"position": position[starts], "stop": position[ends] + sampling.min_bytes}
             yield {name: batch[name].take(row[starts]) for name in ROW_KEY} | span
 
-            at_border = first & ((rank == rank[0]) | (rank == rank[-1]))
-            single = {"position": position[at_border], "seed": rank[at_border], "window": window[at_border]}
+            at_border = first & ((core == core[0]) | (core == core[-1]))
+            single = {"position": position[at_border], "core": core[at_border], "window": window[at_border]}
             yield {name: batch[name].take(row[at_border]) for name in ROW_KEY} | single
 
-    schema = f"{ROW_KEY_SCHEMA}, position int, stop int, seed long, window long"
-    compared = work.table(map_batches(work.table(flanks).orderBy("rank", *PLACE), compare, schema))
-    across = rank_ties(work, compared.where(F.isnull("stop")).drop("stop"), ["seed", "window"])
+    schema = f"{ROW_KEY_SCHEMA}, position int, stop int, core long, window long"
+    compared = work.table(map_batches(work.table(flanks).orderBy("core", *PLACE), compare, schema))
+    across = rank_ties(work, compared.where(F.isnull("stop")).drop("stop"), ["core", "window"])
     within = compared.where(F.isnotnull("stop")).select(*PLACE, "stop")
     return within.union(across.select(*PLACE, F.col("position") + sampling.min_bytes))
 

@@ -33,6 +33,11 @@ class Sampling:
         """The prefix by which suffixes are ranked first. It covers all bytes that decide whether they are sampled."""
         return self.min_bytes - self.max_gap
 
+    @property
+    def flank_bytes(self) -> int:
+        """How many neighbouring windows are compared as one row. They have all but so many of their bytes in common."""
+        return max(self.max_gap // 4, WORD_BYTES)
+
     def sample(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each sample with room for its seed: its text, its index in `data`, and its gap.
 
