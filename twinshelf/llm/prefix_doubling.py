@@ -54,17 +54,13 @@ def rank_ties(work: Workspace, rows: DataFrame, keys: list[str]) -> DataFrame:
     runs = work.table(map_batches(ordered, lambda batches: _number_runs(batches, keys), schema))
 
     same_key = Window.partitionBy(*keys)
-    cut_runs = (
-        runs.where("at_end")
-        .select("rank", F.min("rank").over(same_key).alias("whole"), F.count("*").over(same_key).alias("ends"))
-        .where(F.col("ends") > 1)
-        .distinct()
-    )
+    whole_run = F.when(F.count("*").over(same_key) > 1, F.min("rank").over(same_key))
+    end_runs = runs.where("at_end").select("rank", whole_run.alias("whole")).distinct()
     rank = F.coalesce("whole", "rank")
     carried = [name for name in rows.columns if name not in keys]
     # Each partition has two end rows, which bounds the broadcast.
     return (
-        runs.join(F.broadcast(work.table(cut_runs)), "rank", "left")
+        runs.join(F.broadcast(work.table(end_runs)), "rank", "left")
         .where(F.col("tied") | F.col("whole").isNotNull())
         .select(*carried, (F.col("first") & (F.col("rank") == rank)).alias("first"), rank.alias("rank"))
     )
