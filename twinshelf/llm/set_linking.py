@@ -14,10 +14,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinshelf.llm.arrays import from_lists, hash_order, owners, run_starts
+from twinshelf.llm.arrays import from_lists, hash_order, owners, ranges, run_starts
 from twinshelf.llm.storage import Workspace
 from twinshelf.operators.clusters import connected_components
 
@@ -63,7 +64,8 @@ class SetLinker:
         if open_buckets.isEmpty():
             return components
 
-        unsettled = members.join(open_buckets, "bucket").select("node", "n_shingles", "component").distinct()
+        home = F.xxhash64("cell").alias("home")
+        unsettled = members.join(open_buckets, "bucket").select("node", "n_shingles", "component", home).distinct()
         rivals = self.shared_buckets(self._rarest_shingles(self.work.table(unsettled.join(sets, "node"))), "component")
         if rivals.isEmpty():
             return components
@@ -80,13 +82,30 @@ class SetLinker:
         """As `bucket`, each shingle of a set that can be the rarest one it shares with a similar set.
 
         Similar sets share at least `threshold` times the size of either, so that many are no rarer than this one.
+        The sets of a `home` cell have most shingles in common, so these are counted and looked up once per cell.
         """
-        shingles = sets.select("node", "n_shingles", "component", F.explode("shingles").alias("bucket"))
-        shared = self.work.table(shingles.groupBy("bucket").count().where(F.col("count") > 1))
-        place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
-        rare_enough = F.col("place") * self.threshold.denominator >= F.col("n_shingles") * self.threshold.numerator
-        ranked = shingles.join(shared, "bucket").withColumn("place", place)
-        return self.work.table(ranked.where(rare_enough).select(*shingles.columns))
+        threshold = self.threshold
+
+        def tally(cell: pa.Table) -> pa.Table:
+            shingles, counts = np.unique(cell["shingles"].combine_chunks().flatten(), return_counts=True)
+            return pa.table({"home": pa.repeat(cell["home"][0], len(counts)), "shingle": shingles, "count": counts})
+
+        def choose(cell: pa.Table, shared: pa.Table) -> pa.Table:
+            shingles, bounds = from_lists(cell["shingles"].combine_chunks())
+            counts = shared["count"].take(pc.index_in(shingles, shared["shingle"])).fill_null(1).to_numpy()
+            row, sizes = owners(bounds), np.diff(bounds)
+            commonest_first = np.lexsort((-counts, row))
+            rare_enough = ranges(1, sizes) * threshold.denominator >= sizes[row] * threshold.numerator
+            chosen = commonest_first[rare_enough & (counts[commonest_first] > 1)]
+            members = cell.select(["node", "n_shingles", "component"]).take(row[chosen])
+            return members.append_column("bucket", pa.array(shingles[chosen]))
+
+        cells = sets.groupBy("home")
+        tallies = self.work.table(cells.applyInArrow(tally, "home long, shingle long, count long"))
+        shared = self.work.table(tallies.groupBy("shingle").agg(F.sum("count").alias("count")).where("count > 1"))
+        shared_by_cell = tallies.drop("count").join(shared, "shingle").groupBy("home")
+        schema = "node long, n_shingles long, component long, bucket long"
+        return self.work.table(cells.cogroup(shared_by_cell).applyInArrow(choose, schema))
 
     def _tiles(self, rivals: DataFrame) -> DataFrame:
         """Cells in which every node outside its pivot's component meets all other followers of that pivot."""
