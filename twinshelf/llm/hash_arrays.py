@@ -17,7 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from twinshelf.llm.arrays import hash_order, narrow, to_lists
+from twinshelf.llm.arrays import bounds_of, narrow, to_lists
 from twinshelf.llm.storage import create_file, mounted_path, new_folder
 
 # Well below the number of mappings that Linux allows a process.
@@ -83,20 +83,22 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The values of the hashes, one array per column; zeros for a hash that the table lacks."""
-        order = hash_order(hashes)
-        wanted = hashes[order]
-        bounds = np.searchsorted(self.shard_of(wanted), np.arange(self.shards + 1))
+        shards = narrow(self.shard_of(hashes))
+        order = np.argsort(shards, kind="stable")
+        wanted, bounds = hashes.take(order), bounds_of(np.bincount(shards, minlength=self.shards))
         found = np.zeros((len(hashes), self.width), dtype=np.int64)
         for number in np.intersect1d(np.flatnonzero(np.diff(bounds)), self.filled):
             part, shard = slice(bounds[number], bounds[number + 1]), self._mapped(number)
             bucket, keys = self._split(wanted[part], len(shard.directory) - 1)
-            at, end = shard.directory[bucket].astype(np.int64), shard.directory[bucket + 1]
+            at, end = (shard.directory.take(bucket + step).astype(np.int64) for step in (0, 1))
             for power in reversed(range(int((end - at).max()).bit_length())):
                 ahead = at + (1 << power)
                 at += ((ahead < end) & (shard.keys.take(ahead, mode="clip") <= keys)) << power
-            hit = (at < end) & (shard.keys.take(at, mode="clip") == keys)
-            found[order[part][hit]] = shard.rows.reshape(-1, self.width).take(shard.row_numbers[at[hit]], axis=0)
-        return found.T
+            found[part] = shard.rows.reshape(-1, self.width).take(shard.row_numbers.take(at, mode="clip"), axis=0)
+            found[part][(at == end) | (shard.keys.take(at, mode="clip") != keys)] = 0
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return found.take(place, axis=0).T
 
     @property
     def _room(self) -> int:

@@ -5,6 +5,7 @@ the unknown token, which has only its share of the uniform distribution below th
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,37 +41,40 @@ class KneserNeyModel:
 
     def score(self, words: Words) -> Columns:
         """The columns of `SCORES_SCHEMA` for a batch of texts."""
-        tokens, counts = look_up_tokens(words, self.vocabulary)
-        bounds = tokens[1]
-        add_one = (counts + 1) / (self.n_tokens + self.n_distinct + 1)
-        score = np.add.reduceat(np.log10(self._probabilities(*tokens)), bounds[:-1])
+        (codes, bounds), ids, counts = look_up_tokens(words, self.vocabulary)
+        add_one = np.log10((counts + 1) / (self.n_tokens + self.n_distinct + 1))
+        score = np.add.reduceat(np.log10(self._probabilities(ids, codes, bounds)), bounds[:-1])
         return {
             "n_tokens": np.diff(bounds),
-            "n_known": row_sums(counts > 0, bounds),
-            "unigram_score": np.add.reduceat(np.log10(add_one), bounds[:-1]),
+            "n_known": row_sums((counts > 0)[codes], bounds),
+            "unigram_score": np.add.reduceat(add_one[codes], bounds[:-1]),
             "score": score,
             "perplexity": 10 ** (-score / np.diff(bounds)),
         }
 
-    def _probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _probabilities(self, ids: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Interpolate upwards from the uniform distribution. An unseen context leaves a probability as it is."""
-        ngrams = histories((ids, bounds), len(self.tables))
-        probabilities = np.full(len(ids), 1 / (self.n_distinct + 1))
-        # The n-gram that ends before a token is its context in the next order; the extra row is that of a first token.
-        context_rows = np.arange(-1, len(ids) - 1)
-        context_rows[bounds[:-1]] = len(ids)
-        followers = self.unigram_followers
+        ngrams = histories((ids[codes], bounds), len(self.tables))
+        probabilities = np.full(len(codes), 1 / (self.n_distinct + 1))
+        total, set_aside = self._as_context(self.unigram_followers, 0)
         for length, (table, discounts) in enumerate(zip(self.tables, self.discounts), start=1):
-            found = table.look_up(combine_hashes(np.append(column, BEGIN_ID) for column in ngrams[-length:]))
-            counts = found[0, :-1]
-            total, once, twice, more, pruned = followers
-            set_aside = discounts[0] * once + discounts[1] * twice + discounts[2] * more + pruned
-            own = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+            # Unigrams are looked up once per distinct token. The extra row is the context of a text's first token.
+            columns, of_token = ([ids], codes) if length == 1 else (ngrams[-length:], slice(-1))
+            counts, *followers = table.look_up(combine_hashes(np.append(column, BEGIN_ID) for column in columns))
+            own = (counts - np.take([0, *discounts], counts, mode="clip"))[of_token]
             np.divide(own + set_aside * probabilities, total, out=probabilities, where=total > 0)
-            if length < len(self.tables):
-                followers = found.T.take(context_rows, axis=0).T[1:]
+            if followers:
+                total, set_aside = contexts = np.empty((2, len(codes)))
+                for context, values in zip(contexts, self._as_context(followers, length)):
+                    context[1:], context[bounds[:-1]] = values[of_token][:-1], values[-1]
         return probabilities
 
+    def _as_context(self, followers: Sequence, length: int) -> tuple:
+        """The total count of the followers of n-grams of this length, and how much of it goes to the order below."""
+        total, *classes, pruned = followers
+        discounts = self.discounts[length] if self.discounts else FALLBACK_DISCOUNTS
+        return total, pruned + sum(discount * size for discount, size in zip(discounts, classes))
+
 
 def train_model(
     docs: DataFrame, folder: str, order: int = ORDER, min_count: int = 1, ngrams_per_shard: int = NGRAMS_PER_SHARD
@@ -108,7 +112,7 @@ def load_model(spark: SparkSession, folder: str) -> KneserNeyModel:
     for table in (vocabulary, *tables):
         make_mappable(spark, table)
     discounts = [estimate_discounts(*order["lowest_counts"]) for order in stored["orders"]]
-    followers = ()
+    followers = 0, 0, 0, 0, 0
     for unigrams in stored["orders"][:1]:
         once, twice = unigrams["lowest_counts"][:2]
         followers = unigrams["total"], once, twice, unigrams["distinct"] - once - twice, 0

@@ -113,11 +113,10 @@ def count_words(documents: DataFrame, folder: str, words_per_shard: int) -> tupl
     return replace(table, filled=sorted(filled)), distinct, total or 0
 
 
-def look_up_tokens(words: Words, vocabulary: HashArrays) -> tuple[Ragged, np.ndarray]:
-    """The ids of each text's tokens, which are its lower-cased words and its end, and each token's training count."""
+def look_up_tokens(words: Words, vocabulary: HashArrays) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Each text's tokens, which are its lower-cased words and its end, as codes; and each code's id and count."""
     ids, counts = vocabulary.look_up(np.append(words.lowered().distinct_hashes(), END_HASH))
-    codes, bounds = append_to_rows(words.codes, words.bounds, len(words.distinct))
-    return (narrow(ids)[codes], bounds), counts[codes]
+    return append_to_rows(words.codes, words.bounds, len(words.distinct)), narrow(ids), counts
 
 
 def histories(tokens: Ragged, order: int) -> list[np.ndarray]:
@@ -136,9 +135,12 @@ def count_ngrams(
     many have the counts 1 to 4. These include the n-grams that `min_count` keeps out of the highest table.
     """
 
+    def occurrences(batch: pa.RecordBatch) -> Ngrams:
+        (codes, bounds), ids, _ = look_up_tokens(Words.split(batch["text"]), vocabulary)
+        return Ngrams.once_each(histories((ids[codes], bounds), order))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens = (look_up_tokens(Words.split(batch["text"]), vocabulary)[0] for batch in text_batches(batches))
-        for parts in _in_portions((Ngrams.once_each(histories(own, order)) for own in tokens), ngrams_per_shard):
+        for parts in _in_portions(map(occurrences, text_batches(batches)), ngrams_per_shard):
             yield Ngrams.summed(parts).pack(tables[order])
 
     def new_table(length: int) -> HashArrays:
