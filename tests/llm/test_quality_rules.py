@@ -1,9 +1,12 @@
 """Base rules and perplexity bands."""
 
 import random
+from statistics import median
+
+import pytest
 
 from tests.llm.brute_force import text_statistics
-from tests.llm.corpus import documents, ids_and_texts, odd_rows, prose, stored_rows
+from tests.llm.corpus import documents, ids_and_texts, odd_rows, prose, reworded, stored_rows
 from tests.support import assert_same_rows
 from twinshelf.llm.documents import read_labels
 from twinshelf.llm.kneser_ney import train_model
@@ -48,6 +51,27 @@ def test_each_language_has_its_own_band(spark):
     assert_same_rows(ids_and_texts(drop_low_quality(docs), docs), [row[:2] for row in rich + plain + rare_language])
 
 
+@pytest.mark.parametrize("language, changes", [("large", 0), ("small", 2)])
+def test_a_large_group_of_copies_leaves_the_other_verdicts_alone(spark, language, changes):
+    clean = [(seed, prose(seed, 150), "large" if seed < 300 else "small") for seed in range(340)]
+    # Gibberish made up for the test.
+    bad = [(400, numbered("zq", 150), "large"), (401, numbered("xj", 150), "small")]
+    copies = [(1000 + seed, reworded(prose(500, 150), changes, seed), language) for seed in range(171)]
+    alone, beside = (
+        {row.doc_id: row for row in judge_quality(documents(spark, clean + bad + more)).collect()}
+        for more in ([], copies)
+    )
+    assert len(beside) == 3 * len(copies)
+    assert {doc_id for doc_id, row in alone.items() if not row.kept} == {400, 401}
+    for doc_id, row in alone.items():
+        assert beside[doc_id].kept == row.kept
+    headroom = [
+        median(rows[doc_id].max_perplexity / rows[doc_id].perplexity for doc_id, _, lang in clean if lang == language)
+        for rows in (alone, beside)
+    ]
+    assert headroom[1] == pytest.approx(headroom[0], rel=0.03)
+
+
 def test_a_given_model_and_fixed_limits_reject_from_both_sides(spark, tmp_path):
     template = numbered("t", 40)
     trusted = [(seed, prose(seed, 200)) for seed in range(30)] + [(99, template)] * 30

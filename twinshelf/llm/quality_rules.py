@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinshelf.llm.copy_groups import CopyGroups, text_hash
 from twinshelf.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, texts, without_rows
 from twinshelf.llm.kneser_ney import KneserNeyModel, train_model
 from twinshelf.llm.storage import Workspace
@@ -33,7 +34,8 @@ OWN_MODEL_MIN_COUNT = 2
 class Bands:
     """How each language gets its band of accepted perplexities.
 
-    The quartiles of log10 perplexity are taken over all its documents that pass the base rules; a language with fewer
+    The quartiles of log10 perplexity are taken over all its documents that pass the base rules. A group of exact or
+    near copies counts as one document, so that its size cannot move the band of the others. A language with fewer
     than `min_documents` takes those of the whole corpus. The band ends at `high_ratio` times the median perplexity, or
     at `fence` times the distance from the median to the upper quartile if that is more. It begins at the median to the
     power `low_power`, far down because good text that was often copied is easy to predict. A language in `fixed` has
@@ -74,15 +76,18 @@ def drop_low_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands
 
 
 def _verdicts(docs: DataFrame, model: KneserNeyModel | None, bands: Bands) -> DataFrame:
+    language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    documents = texts(docs, *row_key(), language.alias("lang")).select("*", text_hash())
     with Workspace(docs.sparkSession) as work:
+        groups = CopyGroups(work, documents)
         model = model or train_model(docs, work.new_path(), OWN_MODEL_ORDER, OWN_MODEL_MIN_COUNT)
         too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
         base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
-        measured = work.table(_measure(docs, model)).withColumn("base_failed", base_failed)
+        measured = work.table(_measure(documents, model)).withColumn("base_failed", base_failed)
 
         # Rounding makes the exact percentile a histogram of a few thousand bins, which is summed before the shuffle.
         quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.5, 0.75])
-        passing = measured.where(~F.col("base_failed"))
+        passing = groups.once_each(measured.where(~F.col("base_failed")), "lang")
         of_corpus = F.lit(passing.agg(quartiles).first()[0]).cast("array<double>")
         of_language = (
             passing.groupBy("lang")
@@ -97,13 +102,12 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel | None, bands: Bands) -> Da
         )
 
 
-def _measure(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+def _measure(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"])
-        carried = {name: batch[name] for name in ("doc_id", *ROW_KEY, "lang")}
+        carried = {name: batch[name] for name in ("doc_id", *ROW_KEY, "lang", "text_hash")}
         return carried | text_statistics(batch["text"], words) | model.score(words)
 
-    language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
     counts = ", ".join(f"{name} long" for name in STATISTICS)
-    schema = f"doc_id long, {ROW_KEY_SCHEMA}, lang string, {counts}, perplexity double"
-    return map_texts(texts(docs, *row_key(), language.alias("lang")), measure, schema)
+    schema = f"doc_id long, {ROW_KEY_SCHEMA}, lang string, text_hash long, {counts}, perplexity double"
+    return map_texts(documents, measure, schema)
