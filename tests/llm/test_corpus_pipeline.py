@@ -39,6 +39,15 @@ def test_every_stage_takes_effect_although_shuffle_output_is_lost_after_each_ste
     assert_same_rows(packed, [(doc_id, library_ids(text) + [2]) for doc_id, text in kept])
 
 
+def test_a_clean_text_with_thousands_of_copies_comes_out_once(spark, tmp_path, library_ids):
+    clean, copied = [(seed, prose(seed, 60)) for seed in range(3000, 5500)], prose(50, 30)
+    copies = [(100 + number, copied) for number in range(2000)] + [(100, copied), (None, copied)] * 50
+    pieces = run_on(spark, tmp_path, clean + copies).collect()
+
+    packed = [(piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces]
+    assert_same_rows(packed, [(doc_id, library_ids(text) + [2]) for doc_id, text in [*clean, (2099, copied)]])
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []).collect() == []
 

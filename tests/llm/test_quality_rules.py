@@ -72,6 +72,20 @@ def test_a_large_group_of_copies_leaves_the_other_verdicts_alone(spark, language
     assert headroom[1] == pytest.approx(headroom[0], rel=0.03)
 
 
+def test_templated_text_is_rejected_but_copied_or_reworded_text_is_not(spark):
+    def filled_in(seed):
+        choose = random.Random(seed).randrange
+        return " ".join(f"field{slot} is{slot} now{slot} value{choose(12)}" for slot in range(25))
+
+    clean = [(seed, prose(seed, 150)) for seed in range(200)]
+    # Made up for the test: filled-in forms, copies, and a few loose rewordings of one text.
+    templated = [(300 + seed, filled_in(seed)) for seed in range(40)]
+    copies = [(1000 + seed, reworded(prose(500, 150), seed % 2, seed)) for seed in range(600)]
+    retold = [(2000 + seed, reworded(numbered("rare", 150), 20, seed)) for seed in range(8)]
+    docs = documents(spark, clean + templated + copies + retold)
+    assert_same_rows(ids_and_texts(drop_low_quality(docs), docs), clean + copies + retold)
+
+
 def test_a_given_model_and_fixed_limits_reject_from_both_sides(spark, tmp_path):
     template = numbered("t", 40)
     trusted = [(seed, prose(seed, 200)) for seed in range(30)] + [(99, template)] * 30
