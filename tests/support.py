@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -124,6 +126,23 @@ def lose_shuffle_output(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def stage_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """What the stages of an action did in all: their `shuffleWriteBytes`, `shuffleWriteRecords` and `inputRecords`."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, totals = context.statusTracker(), Counter()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        for name in ("shuffleWriteBytes", "shuffleWriteRecords", "inputRecords"):
+            totals[name] += getattr(stage, name)()
+    return totals
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, as adaptive execution left it if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()

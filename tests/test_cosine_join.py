@@ -1,18 +1,17 @@
 """Vector joins and ranking, against comparing every pair by brute force."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import all_cosines, assert_same_rows, configured, ranked, read_rows, stated_rows, write_tables
+from tests.support import all_cosines, assert_same_rows, configured, executed_plan, ranked, stage_totals
 from twinshelf.operators import tile_scoring
-from twinshelf.operators.cosine_join import approximate_cosine_join, broadcast_cosine_join, cosine_join
+from twinshelf.operators.cosine_join import broadcast_cosine_join, cosine_join, shuffled_cosine_join
 from twinshelf.operators.matching import grade_pairs, linking_pairs, match_products
-from twinshelf.operators.pairs import count_sides, is_left
-from twinshelf.plans import matching
+from twinshelf.operators.pairs import SideSizes, count_sides, is_left
+from twinshelf.plans import match_reports
 from twinshelf.settings import CAPPED, RETAILERS, WIDE, MatchProfile
 
 SCHEMA = "source_retailer string, product_id long, embedding array<float>"
@@ -89,24 +88,6 @@ def test_the_floor_is_inclusive_to_nine_places(spark):
     assert matches.select(*RANKED_COLUMNS).collect() == [(1, 1, 0.6, 1)]
 
 
-def test_approximate_pairs_are_true_mostly_complete_and_repeatable(spark, sample_dir):
-    exact = set(stated_rows(sample_dir, "similar_pairs"))
-    found = matching.approx_similar_pairs(spark, sample_dir).collect()
-
-    assert len(found) == len(set(found)) and set(found) <= exact
-    for similarity, recall in ((0.85, 0.97), (0.70, 0.85)):
-        wanted = {pair for pair in exact if pair[2] >= similarity}
-        assert len(wanted.intersection(found)) >= recall * len(wanted) > 100
-    with configured(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        assert_same_rows(matching.approx_similar_pairs(spark, sample_dir), found)
-
-
-def test_repeated_rows_leave_the_approximate_pairs_unchanged(spark, sample_dir, tmp_path):
-    tripled = write_tables(tmp_path, product_vectors=3 * read_rows(sample_dir, "product_vectors"))
-    once = matching.approx_similar_pairs(spark, sample_dir).collect()
-    assert_same_rows(matching.approx_similar_pairs(spark, tripled), once)
-
-
 def test_competitor_products_stream_past_held_or_broadcast_ones_in_portions(spark, monkeypatch):
     monkeypatch.setattr("twinshelf.operators.cosine_join.STREAMED_AT_ONCE", 10)
     products = spark.createDataFrame(SHAPES["copies"], SCHEMA)
@@ -116,19 +97,63 @@ def test_competitor_products_stream_past_held_or_broadcast_ones_in_portions(spar
         assert_same_rows(broadcast_cosine_join(products.where(is_left()), products.where(~is_left()), 0.6), expected)
 
 
-def test_crowded_buckets_of_the_approximate_join_lose_no_copies(spark):
+def test_storage_that_tasks_cannot_open_gives_the_same_pairs(spark, monkeypatch):
+    monkeypatch.setattr("twinshelf.sources.files.ARROW_SCHEMES", ())
     products = spark.createDataFrame(SHAPES["copies"], SCHEMA)
-    found = approximate_cosine_join(products, 1.0, 0.5, 0.7, directions=128, max_tile_edge=8)
-    assert_same_rows(found, [row[:3] for row in ranked(all_cosines(SHAPES["copies"]), 1.0)])
+    pairs = cosine_join(products, count_sides(products), 0.6, max_tile_edge=35)
+    assert_same_rows(pairs, [row[:3] for row in ranked(all_cosines(SHAPES["copies"]), 0.6)])
+    assert "Exchange" in executed_plan(pairs)
+
+
+def test_each_vector_is_shuffled_once_however_many_tiles_it_is_in(spark):
+    def shuffled(join, count):
+        products = spark.createDataFrame(scattered(count, 96), SCHEMA)
+        return stage_totals(spark, lambda: join(products, SideSizes(count, count), 0.55, max_tile_edge=50).collect())
+
+    small, large, copied = shuffled(cosine_join, 400), shuffled(cosine_join, 1600), shuffled(shuffled_cosine_join, 1600)
+    assert (small["shuffleWriteRecords"], large["shuffleWriteRecords"]) == (800, 3200)
+    assert large["shuffleWriteBytes"] == pytest.approx(4 * small["shuffleWriteBytes"], rel=0.05)
+    assert copied["shuffleWriteBytes"] > 10 * large["shuffleWriteBytes"]
+
+
+def test_pairs_are_never_broadcast_for_coming_from_few_tiles(spark):
+    products = spark.createDataFrame(SHAPES["narrow"], SCHEMA)
+    joined = cosine_join(products, count_sides(products), 0.6).join(spark.range(10**9).toDF("left_id"), "left_id")
+    assert "Broadcast" not in executed_plan(joined)
+
+
+@pytest.mark.parametrize("shape, cap, top", [("scattered", None, 10), ("copies", 4, 10), ("all close", 1, 7)])
+def test_a_raised_floor_keeps_the_top_list_and_all_that_tie_with_its_end(spark, monkeypatch, shape, cap, top):
+    monkeypatch.setattr("twinshelf.operators.cosine_join.SCOUTS", 20)
+    products = spark.createDataFrame(SHAPES[shape], SCHEMA)
+    found = {row[:2]: row[2] for row in cosine_join(products, count_sides(products), 0.55, cap, top).collect()}
+
+    matches = ranked(all_cosines(SHAPES[shape]), 0.55, cap)
+    last = matches[top - 1][2]
+    assert ranked(found, last, cap) == [row for row in matches if row[2] >= last]
+    assert min(found.values()) > matches[-1][2]
+
+
+def test_too_few_scouted_pairs_leave_the_floor_where_it_is(spark, monkeypatch):
+    monkeypatch.setattr("twinshelf.operators.cosine_join.SCOUTS", 3)
+    products = spark.createDataFrame(SHAPES["scattered"], SCHEMA)
+    pairs = cosine_join(products, count_sides(products), 0.55, top=10)
+    assert_same_rows(pairs, [row[:3] for row in ranked(all_cosines(SHAPES["scattered"]), 0.55)])
+
 
+def test_a_top_list_compares_far_fewer_pairs_in_full(spark, sample_dir, monkeypatch):
+    compared, cosines = spark.sparkContext.accumulator(0), tile_scoring.row_cosines
 
-def test_an_approximate_profile_gives_a_ranked_table_of_true_matches(spark, sample_dir):
-    exact = {row[:8] for row in stated_rows(sample_dir, "matches_capped")}
-    found = matching.matches_capped(spark, sample_dir, replace(CAPPED, recall=0.95)).collect()
+    def counted_cosines(first, second):
+        compared.add(len(first))
+        return cosines(first, second)
 
-    assert {row[:8] for row in found} <= exact and len(found) > 0.9 * len(exact)
-    ranks = [tuple(row[name] for name in RANKED_COLUMNS) for row in found]
-    assert_same_rows(ranks, ranked({row[:2]: row[2] for row in ranks}, CAPPED.floor))
+    monkeypatch.setattr(tile_scoring, "row_cosines", counted_cosines)
+    last = match_reports.best_matches(spark, sample_dir).collect()[-1]
+    for_the_top = compared.value
+    match_reports.top_matches(spark, sample_dir, 10).count()
+    assert 0 < for_the_top < 0.75 * (compared.value - for_the_top)
+    assert 5 * tile_scoring.head_width(768, last.similarity) < tile_scoring.head_width(768, WIDE.floor)
 
 
 def test_a_group_of_copies_is_linked_by_as_many_pairs_as_it_has_members(spark):

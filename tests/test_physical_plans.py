@@ -12,6 +12,7 @@ from twinshelf.operators.pairs import with_details
 from twinshelf.plans import builds, match_reports, pricing, quality
 from twinshelf.plans.directory import jobs
 from twinshelf.plans.relations import Relations, open_relations
+from twinshelf.sources.blocks import Blocks
 
 # Makes a few kilobytes look as large to the planner as terabytes do by default.
 AS_IF_LARGE = {
@@ -41,11 +42,17 @@ def test_a_product_with_a_third_of_the_pairs_is_split_in_lookups(spark, tmp_path
                 assert executed_plan(pairs).count("(skew=true)") == 2
 
 
-def test_price_reports_scan_each_table_once_and_never_shuffle_pairs(spark, sample_dir):
-    plan = executed_plan(pricing.parity_products(spark, sample_dir))
-    after_matching = plan.partition("FlatMapGroupsInArrow")[0]
-    assert plan.count("FileScan") == 4
-    assert not re.search("Exchange|Join|Window", after_matching)
+def test_price_reports_scan_each_table_once_and_never_shuffle_pairs(spark, sample_dir, monkeypatch):
+    before_matching, write = [], Blocks.write
+
+    def watched_write(rows, *arguments):
+        before_matching.append(executed_plan(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(Blocks, "write", watched_write)
+    after_matching = executed_plan(pricing.parity_products(spark, sample_dir))
+    assert [plan.count("FileScan") for plan in before_matching] == [4]
+    assert not re.search("Exchange|Join|Window|FileScan", after_matching)
 
 
 def test_caps_apply_before_the_shuffle(spark, sample_dir):
@@ -100,10 +107,10 @@ CHEAP_AND_CLOSE = "Show matches with left price under $150 and right price over
 def test_only_what_a_report_needs_enters_the_cosine_join(spark, tmp_path, monkeypatch, name, settings, expected):
     entered, join = [], matching.cosine_join
 
-    def watched_join(products, sizes, floor, best):
+    def watched_join(products, sizes, floor, best, top):
         rows = products.select("source_retailer", "product_id").collect()
         entered.append((*({row[1] for row in rows if row[0] == side} for side in ("LEFT", "RIGHT")), floor, best))
-        return join(products, sizes, floor, best)
+        return join(products, sizes, floor, best, top)
 
     monkeypatch.setattr(matching, "cosine_join", watched_join)
     jobs()[name](spark, small_shop(tmp_path), **settings)

@@ -1,37 +1,38 @@
-"""Joining own to competitor products on the cosine of their vectors.
+"""Joining own to competitor products on the cosine of their vectors, without missing a pair.
 
-Both joins take products with one usable `embedding` each. Any other columns are details that travel with the vector
-and come out on both sides of each pair, so a product with very many partners never becomes a hot join key.
+The joins take products with one usable `embedding` each. Any other columns are details that travel with the vector and
+come out on both sides of each pair, so a product with very many partners never becomes a hot join key.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import chain
-from statistics import NormalDist, fmean
+from typing import Self
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from twinshelf.functions.vectors import from_matrix, to_matrix
-from twinshelf.operators.pairs import SideSizes, split_buckets, spread_over_grid
+from twinshelf.operators.frames import top_per_key
+from twinshelf.operators.pairs import SideSizes, is_left, spread_over_grid
 from twinshelf.operators.tile_scoring import score_tile
-from twinshelf.session import task_count
-from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY
+from twinshelf.session import scratch_folder
+from twinshelf.settings import LEFT, PRODUCT_KEY
+from twinshelf.sources.blocks import MAX_TASKS, Blocks, map_tiles
+from twinshelf.sources.files import arrow_can_reach, remove_at_exit
 
 # A task holds the own products of its tile, at most 200 MB of 768-wide vectors, and streams the competitor's past them.
 MIN_TILE_EDGE = 2_048
 MAX_TILE_EDGE = 65_536
 STREAMED_PER_HELD = 32
 STREAMED_AT_ONCE = 8_192
-MAX_TASKS = 200_000
 MAX_BROADCAST_VECTORS = 16_384
 
-DIRECTION_SEED = 2024
-VECTORS_PER_PROJECTION = 256
+# How many own products are matched ahead of the others to raise the floor of a top list. It affects only speed.
+SCOUTS = 512
 
 
 def cosine_join(
@@ -39,21 +40,45 @@ def cosine_join(
     sizes: SideSizes,
     min_similarity: float,
     best: int | None = None,
+    top: int | None = None,
     max_tile_edge: int = MAX_TILE_EDGE,
 ) -> DataFrame:
     """Every pair whose `semantic_similarity` is at least `min_similarity`.
 
-    No index can rule pairs out at low thresholds in hundreds of dimensions, so the work is a distributed matrix
-    product: equally sized tiles, each multiplied in one task, from which only the similar pairs emerge. A tile has at
-    most `max_tile_edge` own products. With `best`, only a few partners of each own product emerge, among which are
-    that many best ones.
+    No index can rule pairs out for certain at low thresholds in hundreds of dimensions, so the work is a distributed
+    matrix product: equally sized tiles, each multiplied in one task, from which only the similar pairs emerge. A tile
+    has about `max_tile_edge` own products at most. The vectors are written to the shared folder once, now, and stay
+    there until the application ends; tasks read their two blocks from it.
+
+    With `best`, only a few partners of each own product emerge, among which are that many best ones. With `top`, pairs
+    that cannot be among that many most similar of all are left out as well; those that tie with the last one stay.
     """
-    height, width = _grid_shape(sizes, products.sparkSession.sparkContext.defaultParallelism, max_tile_edge)
+    spark = products.sparkSession
+    folder = scratch_folder(spark)
+    if not arrow_can_reach(spark, folder):
+        return shuffled_cosine_join(products, sizes, min_similarity, best, max_tile_edge)
+    tiles = StoredTiles.write(products, *grid_shape(spark, sizes, max_tile_edge), folder)
+    remove_at_exit(spark, folder)
+    finder = PairFinder.of(products, min_similarity, best)
+    if top:
+        finder = replace(finder, min_similarity=tiles.proven_floor(finder, top))
+    return tiles.pairs(finder)
+
+
+def shuffled_cosine_join(
+    products: DataFrame,
+    sizes: SideSizes,
+    min_similarity: float,
+    best: int | None = None,
+    max_tile_edge: int = MAX_TILE_EDGE,
+) -> DataFrame:
+    """`cosine_join` for storage that only Spark can read. Each vector is shuffled once for every tile it is in."""
+    height, width = grid_shape(products.sparkSession, sizes, max_tile_edge)
     tiles = spread_over_grid(products, F.lit(height), F.lit(width))
     tasks = min(height * width, MAX_TASKS)
     # Hashing would give some tasks several tiles and others none.
     dealt = tiles.withColumn("task", (F.col("cell") % tasks).cast("int")).repartitionById(tasks, "task")
-    return _score_tiles(dealt, ["task", "cell"], min_similarity, best)
+    return pairs_within_groups(dealt, ["task", "cell"], min_similarity, best)
 
 
 def broadcast_cosine_join(few: DataFrame, many: DataFrame, min_similarity: float, best: int | None = None) -> DataFrame:
@@ -62,40 +87,34 @@ def broadcast_cosine_join(few: DataFrame, many: DataFrame, min_similarity: float
     if len(held) > MAX_BROADCAST_VECTORS:
         raise ValueError(f"more than {MAX_BROADCAST_VECTORS} products are too many to broadcast")
     shared = many.sparkSession.sparkContext.broadcast(held.select(many.columns))
-    similar_pairs, schema = _pair_finder(many, min_similarity, best)
+    finder = PairFinder.of(many, min_similarity, best)
 
     def with_the_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            yield from similar_pairs(chain(shared.value.cast(first.schema).to_batches(), [first], batches))
+            yield from finder.pairs(chain(shared.value.cast(first.schema).to_batches(), [first], batches))
 
-    return _single_precision(many).mapInArrow(with_the_few, schema)
+    return single_precision(many).mapInArrow(with_the_few, finder.schema)
 
 
-def approximate_cosine_join(
-    products: DataFrame,
-    min_similarity: float,
-    recall: float,
-    at_similarity: float,
-    directions: int,
-    best: int | None = None,
-    max_tile_edge: int = MAX_TILE_EDGE // 8,
-) -> DataFrame:
-    """Most of the pairs of `cosine_join`, with their true similarity.
+def pairs_within_groups(products: DataFrame, keys: list[str], min_similarity: float, best: int | None) -> DataFrame:
+    """The similar pairs among products with equal `keys`. The own products of one group must fit in a task."""
+    finder = PairFinder.of(products.drop(*keys), min_similarity, best)
+
+    def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return finder.pairs(batches)
+
+    own_first = single_precision(products).sortWithinPartitions(*keys, "source_retailer")
+    return own_first.groupBy(*keys).applyInArrow(similar_pairs, finder.schema)
 
-    Each vector joins the buckets of the few random directions that it points along most, and only bucket mates are
-    compared (spherical filters: Becker, Ducas, Gama and Laarhoven, 2016). A pair of `at_similarity` is found with
-    probability `recall`; closer pairs are found more often, and equal vectors always. Whether a pair is found depends
-    on its two vectors alone. If `directions` grow like the square root of the catalogs, the work grows like n ** 1.5.
-    """
-    probes = _probes_for(recall, at_similarity, directions)
-    bucketed = products.withColumn("buckets", _nearest_directions(F.col("embedding"), directions, probes))
-    tile_key = ["bucket", "cell"]
-    tiles = split_buckets(bucketed, max_tile_edge).repartition(task_count(products.sparkSession), *tile_key)
-    return _score_tiles(tiles, tile_key, min_similarity, best).dropDuplicates(PAIR_KEY)
+
+def single_precision(products: DataFrame) -> DataFrame:
+    """The products with their vectors in the type that tasks multiply."""
+    return products.withColumn("embedding", F.col("embedding").cast("array<float>"))
 
 
-def _grid_shape(sizes: SideSizes, cores: int, max_tile_edge: int) -> tuple[int, int]:
-    """As few tiles as memory allows, since every further one copies vectors, but one per core if they stay sizeable."""
+def grid_shape(spark: SparkSession, sizes: SideSizes, max_tile_edge: int) -> tuple[int, int]:
+    """As few tiles as memory allows, since each reads its vectors anew, but one per core if they stay sizeable."""
+    cores = spark.sparkContext.defaultParallelism
     left, right = (max(size, 1) for size in sizes)
     height = min(max(math.isqrt(cores * left // right), 1), cores, max(left // MIN_TILE_EDGE, 2))
     height = max(height, math.ceil(left / max_tile_edge))
@@ -103,34 +122,73 @@ def _grid_shape(sizes: SideSizes, cores: int, max_tile_edge: int) -> tuple[int,
     return height, max(width, math.ceil(right / (STREAMED_PER_HELD * max_tile_edge)))
 
 
-def _score_tiles(tiles: DataFrame, tile_key: list[str], min_similarity: float, best: int | None) -> DataFrame:
-    own_first = _single_precision(tiles).sortWithinPartitions(*tile_key, "source_retailer")
-    return own_first.groupBy(*tile_key).applyInArrow(*_pair_finder(tiles.drop(*tile_key), min_similarity, best))
+@dataclass(frozen=True)
+class PairFinder:
+    """Turns the products of a tile into its similar pairs, which have the `carried` columns of both products."""
+
+    carried: list[str]
+    schema: StructType
+    min_similarity: float
+    best: int | None
+
+    @classmethod
+    def of(cls, products: DataFrame, min_similarity: float, best: int | None) -> Self:
+        """The finder for products with these columns."""
+        details = [name for name in products.columns if name not in (*PRODUCT_KEY, "embedding")]
+        carried = {"id": "product_id"} | dict(zip(details, details))
+        fields = [
+            StructField(f"{side}_{name}", products.schema[column].dataType)
+            for name, column in carried.items()
+            for side in ("left", "right")
+        ]
+        schema = StructType([*fields, StructField("semantic_similarity", DoubleType())]).toNullable()
+        return cls(list(carried.values()), schema, min_similarity, best)
+
+    def pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs of one tile, whose own products must come first."""
+        for part in _tile_parts(batches):
+            for lefts, rights, similarities in score_tile(part, self.min_similarity, self.best):
+                columns = [part[column].take(rows) for column in self.carried for rows in (lefts, rights)]
+                yield pa.record_batch([*columns, pa.array(similarities)], names=self.schema.names)
 
 
-def _single_precision(products: DataFrame) -> DataFrame:
-    return products.withColumn("embedding", F.col("embedding").cast("array<float>"))
+@dataclass(frozen=True)
+class StoredTiles:
+    """Products in shared storage: `height` blocks of own products, followed by `width` blocks of the competitor's."""
 
+    spark: SparkSession
+    blocks: Blocks
+    height: int
+    width: int
 
-def _pair_finder(products: DataFrame, min_similarity: float, best: int | None) -> tuple[Callable, StructType]:
-    """The function that turns a tile of such products, own ones first, into its similar pairs, and their schema."""
-    details = [name for name in products.columns if name not in (*PRODUCT_KEY, "embedding")]
-    carried = {"id": "product_id"} | dict(zip(details, details))
-    fields = [
-        StructField(f"{side}_{name}", products.schema[column].dataType)
-        for name, column in carried.items()
-        for side in ("left", "right")
-    ]
-    schema = StructType([*fields, StructField("semantic_similarity", DoubleType())])
-    names = schema.names
+    @classmethod
+    def write(cls, products: DataFrame, height: int, width: int, folder: str) -> Self:
+        """Deal the products into blocks by a hash of their id, which spreads copies of a listing like all others."""
+        lane = F.xxhash64("product_id")
+        block = F.when(is_left(), F.pmod(lane, height)).otherwise(height + F.pmod(lane, width))
+        return cls(products.sparkSession, Blocks.write(single_precision(products), block, folder), height, width)
 
-    def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _tile_parts(batches):
-            for lefts, rights, similarities in score_tile(part, min_similarity, best):
-                columns = [part[column].take(rows) for column in carried.values() for rows in (lefts, rights)]
-                yield pa.record_batch([*columns, pa.array(similarities)], names=names)
+    def pairs(self, finder: PairFinder, scouts: int | None = None) -> DataFrame:
+        """The pairs of all own products, or of just so many `scouts` among them."""
+        blocks, height = self.blocks, self.height
+
+        def score(row: int, column: int) -> Iterator[pa.RecordBatch]:
+            if len(own := blocks.read(row).slice(0, scouts)):
+                yield from finder.pairs(chain([own], blocks.stream(height + column, STREAMED_AT_ONCE)))
+
+        return map_tiles(self.spark, 1 if scouts else height, self.width, score, finder.schema)
 
-    return similar_pairs, schema
+    def proven_floor(self, finder: PairFinder, top: int) -> float:
+        """A similarity that at least `top` of the finder's pairs reach, or else its own floor.
+
+        A few own products are matched against all of the competitor's, which takes linear time. The whole list cannot
+        end lower than theirs does, and the higher the floor, the fewer coordinates it takes to rule out a pair.
+        """
+        scouted, best_first = self.pairs(finder, SCOUTS), F.desc("semantic_similarity")
+        if finder.best and finder.best < top:
+            scouted = top_per_key(scouted, ["left_id"], [best_first], finder.best, "place")
+        found, lowest = scouted.orderBy(best_first).limit(top).agg(F.count("*"), F.min("semantic_similarity")).first()
+        return lowest if found == top else finder.min_similarity
 
 
 def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,54 +199,11 @@ def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if is_own.true_count:
             if streamed:
                 raise RuntimeError("the own products of a tile must come first")
-            held.append(batch.filter(is_own))
-        portion.append(batch.filter(pc.invert(is_own)))
+            held.append(batch.slice(0, is_own.true_count))
+        portion.append(batch.slice(is_own.true_count))
         streamed += is_own.false_count
         if sum(map(len, portion)) >= STREAMED_AT_ONCE:
             yield pa.concat_batches(held + portion)
             portion = []
     if portion:
         yield pa.concat_batches(held + portion)
-
-
-def _nearest_directions(vector: Column, directions: int, probes: int) -> Column:
-    """The `probes` seeded random directions with the largest projections; each way along one is its own bucket.
-
-    Vectors and directions are rounded to small whole numbers, which multiply exactly. So a vector gets the same
-    buckets on any machine and in any batch.
-    """
-
-    @F.arrow_udf("array<long>")
-    def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        basis = None
-        for batch in batches:
-            vectors = to_matrix(batch)
-            if basis is None:
-                shape = (vectors.shape[1], directions)
-                basis = np.rint(8 * np.random.default_rng(DIRECTION_SEED).standard_normal(shape, dtype=np.float32))
-            chosen = []
-            for start in range(0, len(vectors), VECTORS_PER_PROJECTION):
-                part = vectors[start : start + VECTORS_PER_PROJECTION]
-                projections = np.rint(part / np.abs(part).max(axis=1, keepdims=True) * 127) @ basis
-                nearest = np.argpartition(np.abs(projections), -probes)[:, -probes:]
-                chosen.append(2 * nearest + (np.take_along_axis(projections, nearest, axis=1) > 0))
-            yield from_matrix(np.concatenate(chosen))
-
-    return buckets(vector)
-
-
-def _probes_for(recall: float, similarity: float, directions: int) -> int:
-    """The fewest buckets per vector with which two vectors of this similarity share one with probability `recall`.
-
-    Their projections on a random direction are normal, with the similarity as their correlation.
-    """
-    normal = NormalDist()
-    spread = math.sqrt(1 - similarity**2)
-    for probes in range(1, directions):
-        tail = probes / (2 * directions)
-        cut = normal.inv_cdf(1 - tail)
-        chosen = (normal.inv_cdf(1 - tail * (step + 0.5) / 50) for step in range(50))
-        chosen_by_both = fmean(normal.cdf((similarity * projection - cut) / spread) for projection in chosen)
-        if 1 - (1 - chosen_by_both) ** probes >= recall:
-            return probes
-    return directions

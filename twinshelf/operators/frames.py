@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,12 @@ def top_per_key(rows: DataFrame, keys: list[str], order: list[Column], limit: in
     return numbered.where(F.col(rank) <= limit)
 
 
+def hash_sample(rows: DataFrame, keys: list[str], total: int, limit: int) -> pa.Table:
+    """About `limit` of `total` rows and never more, in an order that looks random but depends on the rows alone."""
+    draw = F.xxhash64(*keys)
+    return rows.where(F.pmod(draw, max(total, 1)) < limit).orderBy(draw, *rows.columns).limit(limit).toArrow()
+
+
 def row_counts(relations: dict[str, DataFrame]) -> DataFrame:
     """The `row_count` of each relation beside its `relation_name`."""
     return stack(

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.functions.vectors import confidence_tier
-from twinshelf.operators.cosine_join import approximate_cosine_join, cosine_join
+from twinshelf.operators.cosine_join import cosine_join
 from twinshelf.operators.frames import broadcast_if_few, stack, top_per_key
+from twinshelf.operators.inverted_file import approximate_cosine_join
 from twinshelf.operators.ordered_groups import ROWS_PER_SLICE, OrderedGroups
 from twinshelf.operators.pairs import SideSizes, count_sides, is_left, one_side, select_details
 from twinshelf.session import checkpoint
@@ -47,12 +48,14 @@ def match_products(products: DataFrame, profile: MatchProfile = WIDE, sizes: Sid
     return grade_pairs(score_pairs(products, sizes, profile), profile, sizes.right)
 
 
-def score_pairs(products: DataFrame, sizes: SideSizes, profile: MatchProfile) -> DataFrame:
-    """The similar pairs that a profile asks for, by the exact or the approximate join, not yet ranked."""
+def score_pairs(products: DataFrame, sizes: SideSizes, profile: MatchProfile, top: int | None = None) -> DataFrame:
+    """The similar pairs that a profile asks for, by the exact or the approximate join, not yet ranked.
+
+    With `top`, pairs that are less similar than that many of the profile's matches may be missing.
+    """
     if profile.recall:
-        search = profile.recall, profile.medium, profile.directions
-        return approximate_cosine_join(products, profile.floor, *search, profile.cap)
-    return cosine_join(products, sizes, profile.floor, profile.cap)
+        return approximate_cosine_join(products, profile.floor, profile.recall, profile.cap, profile.cells)
+    return cosine_join(products, sizes, profile.floor, profile.cap, top)
 
 
 def score_pairs_touching(products: DataFrame, flag: str, profile: MatchProfile) -> DataFrame:
@@ -85,21 +88,25 @@ def with_tiers(pairs: DataFrame, profile: MatchProfile) -> DataFrame:
 
 
 def grade_pairs(
-    pairs: DataFrame, profile: MatchProfile, most_partners: int, rows_per_slice: int = ROWS_PER_SLICE
+    pairs: DataFrame,
+    profile: MatchProfile,
+    most_partners: int,
+    rows_per_slice: int = ROWS_PER_SLICE,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add `match_confidence` and `match_rank`, and apply the profile's cap.
+    """Add `match_confidence` and `match_rank`, and apply the profile's cap. Ranks start anew `within` some columns.
 
     `most_partners` bounds the pairs of one own product. If that is more than a task should sort, the pairs are
     counted, and the ranks of a product with too many are assembled from slices.
     """
-    tiered = with_tiers(pairs, profile)
+    tiered, keys = with_tiers(pairs, profile), ["left_id", *within]
     order = [-F.col("semantic_similarity"), F.col("right_id")]
     if profile.cap and profile.cap <= MAX_EARLY_LIMIT:
-        return top_per_key(tiered, ["left_id"], order, profile.cap, "match_rank")
+        return top_per_key(tiered, keys, order, profile.cap, "match_rank")
     if most_partners <= rows_per_slice:
-        groups = OrderedGroups(tiered, ["left_id"], order)
+        groups = OrderedGroups(tiered, keys, order)
     else:
-        groups = OrderedGroups.measure(checkpoint(tiered), ["left_id"], order, rows_per_slice)
+        groups = OrderedGroups.measure(checkpoint(tiered), keys, order, rows_per_slice)
     ranked = groups.scan(totals={"match_rank": F.lit(1)}).rows.select(*tiered.columns, F.col("match_rank").cast("int"))
     return best_of_each(ranked, profile.cap)
 

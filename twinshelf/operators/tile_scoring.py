@@ -20,6 +20,7 @@ PAIRS_PER_BATCH = 10_000
 # this share of the pairs passes it is multiplied out in full.
 UNRELATED_COSINE = 0.28
 LOOSE_BOUND_SHARE = 0.003
+MIN_HEAD = 64
 
 
 def score_tile(
@@ -32,7 +33,7 @@ def score_tile(
     vectors, ids = to_matrix(tile["embedding"]), tile["product_id"].to_numpy()
     own = np.asarray(pc.equal(tile["source_retailer"], LEFT))
     all_lefts, all_rights = np.flatnonzero(own), np.flatnonzero(~own)
-    original = _originals(vectors)
+    original = original_rows(vectors)
     if best:
         # Equal vectors tie and ties go to the smaller id, so only the first copies can be among the best.
         all_rights = all_rights[_first_of_each(original[all_rights], best, ids[all_rights])]
@@ -45,6 +46,11 @@ def score_tile(
             yield lefts[kept[part]], rights[kept[part]], similarities[kept[part]]
 
 
+def head_width(width: int, min_similarity: float) -> int:
+    """How many coordinates of every pair are multiplied to tell whether it can reach a similarity."""
+    return min(max(math.ceil(width * (1 - min_similarity) / (1 - UNRELATED_COSINE)), MIN_HEAD), width)
+
+
 def _screen(
     vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray, min_similarity: float, best: int | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,7 +61,7 @@ def _screen(
     """
     width = vectors.shape[1]
     margin = 2 * (width + 8) * np.finfo(np.float32).eps
-    head = min(math.ceil(width * (1 - min_similarity) / (1 - UNRELATED_COSINE)), width)
+    head = head_width(width, min_similarity)
     left_units, right_units = _split_units(vectors[lefts], head), _split_units(vectors[rights], head)
 
     for left_part, right_part in product(_pieces(len(lefts), BLOCK_EDGE), _pieces(len(rights), BLOCK_EDGE)):
@@ -93,7 +99,7 @@ def _rescore(vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.n
     return similarities[repeats]
 
 
-def _originals(vectors: np.ndarray) -> np.ndarray:
+def original_rows(vectors: np.ndarray) -> np.ndarray:
     """For each row, the first row with the same checksum if it holds the very same vector, or else the row itself."""
     multipliers = np.random.default_rng(0).integers(2**32, size=vectors.shape[1], dtype=np.uint64)
     checksums = np.einsum("ij,j->i", vectors.view(np.uint32), multipliers)

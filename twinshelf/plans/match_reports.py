@@ -18,14 +18,14 @@ def top_matches(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame
 
 def best_matches(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Show the most similar pairs overall."""
-    matches = open_relations(spark, data_dir).matches("name", best=limit)
+    matches = open_relations(spark, data_dir).matches("name", best=limit, wanted=Wanted(top=limit))
     return reports.best_matches(matches, limit)
 
 
 def top_priced_matches(spark: SparkSession, data_dir: str, min_similarity: float = 0.8, limit: int = 10) -> DataFrame:
     """Show the best capped matches from a least similarity up, with our price."""
-    source = open_relations(spark, data_dir)
-    matches = source.matches("name", "price", profile=CAPPED, best=max(limit, 1), min_similarity=min_similarity)
+    scope = {"best": max(limit, 1), "min_similarity": min_similarity, "wanted": Wanted(top=limit)}
+    matches = open_relations(spark, data_dir).matches("name", "price", profile=CAPPED, **scope)
     return reports.top_priced_matches(matches, min_similarity, limit)
 
 

@@ -30,11 +30,13 @@ class Wanted:
     """The products whose matches a caller needs. Others are left out of the matching wherever that changes no rank.
 
     `own` and `rival` are conditions on the staged columns of either side, and `among` holds the wanted `left_id`s.
+    With `top`, only that many most similar of their matches are needed.
     """
 
     own: Column | None = None
     rival: Column | None = None
     among: DataFrame | None = None
+    top: int | None = None
 
     @property
     def narrows_own(self) -> bool:
@@ -175,7 +177,7 @@ class Relations:
         # Tighter bounds are worth a pass over the products only if they can save tiles.
         if wanted.narrows_own and sizes.left > MAX_TILE_EDGE:
             sizes = count_sides(products)
-        pairs = matching.score_pairs(self.with_vectors(select_details(products, *details)), sizes, profile)
+        pairs = matching.score_pairs(self.with_vectors(select_details(products, *details)), sizes, profile, wanted.top)
         return matching.grade_pairs(pairs, profile, sizes.right) if ranked else matching.with_tiers(pairs, profile)
 
     def _sizes(self) -> SideSizes:

@@ -50,9 +50,9 @@ FALLBACK_CATEGORY = "OTHER"
 class MatchProfile:
     """Inclusive lower bounds of the LOW, MEDIUM and HIGH tiers, and how many matches an own product keeps.
 
-    Matching is exact unless a `recall` is given. Then it compares far fewer pairs, and finds that share of those at
-    the MEDIUM bound and more of the closer ones. It sorts the vectors into buckets along so many random `directions`,
-    which changes its speed but not its recall; four times the square root of the number of products is about the best.
+    Matching is exact unless a `recall` is given. Then it goes through an index, compares far fewer pairs, and finds at
+    least about that share of all matches. The number of the index's `cells` changes its speed but not its recall; by
+    default it is the square root of the number of products.
     """
 
     floor: float
@@ -60,17 +60,17 @@ class MatchProfile:
     high: float
     cap: int | None = None
     recall: float | None = None
-    directions: int = 512
+    cells: int | None = None
 
     def __post_init__(self) -> None:
         if not -1 <= self.floor <= self.medium <= self.high <= 1:
             raise ValueError(f"expected -1 <= floor <= medium <= high <= 1, got {self}")
         if self.cap is not None and self.cap < 1:
             raise ValueError(f"cap must be at least 1, got {self.cap}")
-        if self.directions < 1:
-            raise ValueError(f"directions must be at least 1, got {self.directions}")
-        if self.recall is not None and not (0 < self.recall < 1 and 0 < self.medium < 1):
-            raise ValueError(f"recall and the MEDIUM bound that it refers to must lie between 0 and 1, got {self}")
+        if self.cells is not None and self.cells < 1:
+            raise ValueError(f"cells must be at least 1, got {self.cells}")
+        if self.recall is not None and not 0 < self.recall < 1:
+            raise ValueError(f"recall must lie between 0 and 1, got {self.recall}")
 
     def narrowed(self, down_to: str = LOW, best: int | None = None, min_similarity: float = -1) -> Self:
         """A profile for the matches that reach a tier and a similarity and are among an own product's `best`."""

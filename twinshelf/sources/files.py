@@ -2,10 +2,15 @@
 
 import re
 from contextlib import closing
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The kinds of storage that PyArrow, and with it a Python task, can open.
+ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs")
+
 
 def escape_glob(path: str) -> str:
     """The path as a glob pattern that matches only itself."""
@@ -44,6 +49,34 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def remove_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this application has written removed when it ends."""
+    path, file_system = _locate(spark, scratch)
+    file_system.deleteOnExit(path)
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """The path as Spark reads it, with its file system named, so that tasks find the same place."""
+    path, file_system = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def arrow_can_reach(spark: SparkSession, location: str) -> bool:
+    """Whether Python tasks can open the files at a location themselves."""
+    return urlsplit(full_path(spark, location)).scheme in ARROW_SCHEMES
+
+
+def mounted_path(location: str) -> str | None:
+    """Where the operating system finds the file of a `full_path`, if it is on a mounted file system."""
+    return "/" + location.removeprefix("file:").lstrip("/") if urlsplit(location).scheme == "file" else None
+
+
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system of a `full_path`, and the path within it."""
+    mounted = mounted_path(location)
+    return (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(location.replace("s3a://", "s3://"))
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
