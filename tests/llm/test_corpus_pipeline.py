@@ -8,7 +8,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, reworded
 from tests.support import assert_same_rows, lose_shuffle_output
-from twinshelf.llm.storage import STEP_SETTINGS, Workspace, mounted_path
+from twinshelf.llm.storage import STEP_SETTINGS, Workspace
+from twinshelf.sources.files import mounted_path
 
 
 def run_on(spark, folder, rows):

@@ -21,6 +21,16 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(folder)}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `embeddings`: vec_id, embedding and label."""
+    return spark.read.parquet(f"{escape_glob(folder)}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `conversations`: conv_id, turn, role and text."""
+    return spark.read.parquet(f"{escape_glob(folder)}/conversations.parquet")
+
+
 def doc_id() -> Column:
     """The document's id as a long."""
     return F.col("doc_id").cast("long")

@@ -18,7 +18,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.llm.arrays import bounds_of, narrow, to_lists
-from twinshelf.llm.storage import create_file, mounted_path, new_folder
+from twinshelf.llm.storage import create_file, new_folder
+from twinshelf.sources.files import mounted_path
 
 # Well below the number of mappings that Linux allows a process.
 MAX_MAPPED_SHARDS = 8192

@@ -16,9 +16,10 @@ from twinshelf.llm.arrays import combine_hashes, row_sums
 from twinshelf.llm.documents import texts
 from twinshelf.llm.hash_arrays import HashArrays, make_mappable
 from twinshelf.llm.ngram_counts import BEGIN_ID, count_ngrams, count_words, histories, look_up_tokens
-from twinshelf.llm.storage import Workspace, create_file, full_path, new_folder, open_file
+from twinshelf.llm.storage import Workspace, create_file, new_folder, open_file
 from twinshelf.llm.tasks import Columns, map_texts
 from twinshelf.llm.words import Words
+from twinshelf.sources.files import full_path
 
 ORDER = 3
 NGRAMS_PER_SHARD = 1_500_000

@@ -1,16 +1,17 @@
 """Scratch tables and task-written files in storage that every executor can reach."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from twinshelf.session import scratch_folder
-from twinshelf.sources.files import escape_glob
+from twinshelf.sources.files import arrow_path, escape_glob, full_path, remove_at_exit
 
 # Once a step's table is written nothing reads its shuffle again, and small Arrow batches keep Python workers small.
 STEP_SETTINGS = {
@@ -20,6 +21,34 @@ STEP_SETTINGS = {
 }
 
 
+class _StepSettings:
+    """Keeps `STEP_SETTINGS` in force for as long as a session has any open workspace, however these overlap."""
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._open: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, dict[str, str]] = {}
+
+    def hold(self, spark: SparkSession) -> None:
+        with self._lock:
+            if not self._open[spark]:
+                self._before[spark] = {key: spark.conf.get(key) for key in STEP_SETTINGS}
+                for key, value in STEP_SETTINGS.items():
+                    spark.conf.set(key, value)
+            self._open[spark] += 1
+
+    def release(self, spark: SparkSession) -> None:
+        with self._lock:
+            self._open -= Counter([spark])
+            if not self._open[spark]:
+                for key, value in self._before.pop(spark).items():
+                    spark.conf.set(key, value)
+
+
+_step_settings = _StepSettings()
+_innermost: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
+
+
 class Workspace:
     """The intermediate results of one run of an operator, in a new folder that is removed when the block ends.
 
@@ -30,14 +59,16 @@ class Workspace:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = scratch_folder(spark)
-        self._settings_before = {key: spark.conf.get(key) for key in STEP_SETTINGS}
+        self._enclosing = _innermost.get()
 
     def __enter__(self) -> "Workspace":
-        self._configure(STEP_SETTINGS)
+        _step_settings.hold(self._spark)
+        _innermost.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._configure(self._settings_before)
+        _innermost.set(self._enclosing)
+        _step_settings.release(self._spark)
         path, file_system = _hadoop_path(self._spark, self._folder)
         file_system.delete(path, True)
 
@@ -47,25 +78,22 @@ class Workspace:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back."""
-        return self._stored(rows, self.new_path())
+        return store(rows, self.new_path())
 
     def lasting_table(self, rows: DataFrame) -> DataFrame:
-        """Like `table`, in a scratch folder of its own that stays when the block ends."""
-        return self._stored(rows, scratch_folder(self._spark))
+        """Like `table`, but it lasts as long as the workspace around this one, or else until the application ends."""
+        if self._enclosing:
+            return self._enclosing.table(rows)
+        folder = scratch_folder(self._spark)
+        stored = store(rows, folder)
+        remove_at_exit(self._spark, folder)
+        return stored
 
-    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.option("parquet.block.size", 32 << 20).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
-    def _configure(self, settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            self._spark.conf.set(key, value)
-
-
-def full_path(spark: SparkSession, location: str) -> str:
-    """The path as Spark reads it, with its file system named, so that tasks find the same place."""
-    path, file_system = _hadoop_path(spark, location)
-    return file_system.makeQualified(path).toString()
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows as Parquet to a new folder, in row groups that take little memory, and read them back."""
+    rows.write.option("parquet.block.size", 32 << 20).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def new_folder(spark: SparkSession, location: str) -> str:
@@ -77,15 +105,10 @@ def new_folder(spark: SparkSession, location: str) -> str:
     return full_path(spark, location)
 
 
-def mounted_path(location: str) -> str | None:
-    """Where the operating system finds a file, if it is on a mounted file system."""
-    return "/" + location.removeprefix("file:").lstrip("/") if urlsplit(location).scheme == "file" else None
-
-
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is complete, so that a task can be lost or run twice."""
-    file_system, path = _arrow_path(location)
+    file_system, path = arrow_path(location)
     unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:
         yield stream
@@ -94,15 +117,10 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    file_system, path = _arrow_path(location)
+    file_system, path = arrow_path(location)
     return file_system.open_input_file(path)
 
 
-def _arrow_path(location: str) -> tuple[fs.FileSystem, str]:
-    mounted = mounted_path(location)
-    return (fs.LocalFileSystem(), mounted) if mounted else fs.FileSystem.from_uri(location.replace("s3a://", "s3://"))
-
-
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from twinshelf.llm.arrays import append_to_rows, to_binary
 from twinshelf.llm.documents import texts
 from twinshelf.llm.simple8b import Coded, decode, encode
-from twinshelf.llm.storage import Workspace, create_file, full_path, new_folder, open_file
+from twinshelf.llm.storage import Workspace, create_file, new_folder, open_file
 from twinshelf.llm.tasks import Columns, map_batches, text_batches
 from twinshelf.llm.tokenization import shared_tokenizer
 from twinshelf.session import task_count
-from twinshelf.sources.files import escape_glob
+from twinshelf.sources.files import escape_glob, full_path
 
 END_ID = 1
 MAGIC = b"S8BTOK01"
