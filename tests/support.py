@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from twinshelf.operators.matching import MATCH_TABLE_COLUMNS
 from twinshelf.plans.statements import statement
 from twinshelf.settings import VECTOR_WIDTH
 from twinshelf.sources.tables import SCHEMAS
@@ -77,6 +78,12 @@ def stated_rows(folder: str, name: str) -> list[tuple]:
     return run_sql(folder, statement(name))[1]
 
 
+def stored_rows(table: DataFrame) -> list[tuple]:
+    """The rows of a warehouse table without its time stamp, and with its partition column back in its place."""
+    is_match_table = set(table.columns) == set(MATCH_TABLE_COLUMNS)
+    return (table.select(*MATCH_TABLE_COLUMNS) if is_match_table else table.drop("categorized_at")).collect()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
     """Doubles may differ in their last digits; everything else must be equal."""
     actual = [tuple(row) for row in (actual.collect() if isinstance(actual, DataFrame) else actual)]

@@ -1,22 +1,27 @@
 """Storing tables, and building on what is stored."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, stated_rows
-from twinshelf.plans import builds, loading
+from tests.support import assert_same_rows, configured, executed_plan, stage_totals, stated_rows, stored_rows
+from twinshelf.plans import builds, loading, quality
 from twinshelf.session import CHECKPOINT_SETTING, shared_folder
 from twinshelf.settings import MatchProfile
 from twinshelf.sources import layout
-from twinshelf.sources import warehouse as storage
 from twinshelf.sources.warehouse import Warehouse
 
 KEYED = layout.BEST_OWN_MATCHES
 
 
+def some_matches(spark, count, left_id="id DIV 3", rank="1 + id % 3"):
+    tier = "IF(id % 2 = 0, 'HIGH', 'LOW') AS match_confidence"
+    return spark.range(count).selectExpr(f"{left_id} AS left_id", "id AS right_id", tier, f"{rank} AS match_rank")
+
+
 def test_publishing_replaces_a_table_but_not_what_readers_hold(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's {odd}"), prefix="test_")
     earlier = warehouse.publish("mart.numbers", spark.range(3))
@@ -25,6 +30,10 @@ def test_publishing_replaces_a_table_but_not_what_readers_hold(spark, tmp_path):
     assert spark.table("test_mart.numbers").collect() == [(0, "new")]
     assert earlier.count() == 3
 
+    earlier = warehouse.publish(layout.MATCHES, some_matches(spark, 30))
+    warehouse.publish(layout.MATCHES, some_matches(spark, 0))
+    assert (earlier.count(), spark.table(f"test_{layout.MATCHES}").count()) == (30, 0)
+
 
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     warehouse.publish("mart.numbers", spark.range(3))
@@ -35,7 +44,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
 
     assert warehouse.publish("mart.numbers", spark.range(5)).count() == 5
     superseded = warehouse.superseded("mart.numbers")
-    assert [Path(folder).name for folder in superseded] == ["000000001-full", "000000002-full"]
+    assert [Path(folder).name[:9] for folder in superseded] == ["000000001", "000000002"]
 
 
 def test_a_batch_is_appended_once(spark, warehouse):
@@ -44,30 +53,83 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert warehouse.read("raw.numbers").count() == spark.table("raw.numbers").count() == 6
 
 
-def test_many_batches_leave_few_folders_and_a_restart_doubles_no_row(spark, warehouse):
+def test_compacting_many_batches_leaves_one_folder_and_a_restart_doubles_no_row(spark, warehouse):
     large = warehouse.publish("raw.numbers", spark.range(-100_000, 0).coalesce(1)).inputFiles()
-    for batch_id in range(50):
+    for batch_id in range(12):
         warehouse.append("raw.numbers", spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    restarted = Warehouse(spark, warehouse.root)
-    restarted.append("raw.numbers", spark.range(49, 50), 49)
+    assert set(large) < set(warehouse.read("raw.numbers").inputFiles())
 
-    stored = restarted.read("raw.numbers")
-    assert_same_rows(spark.table("raw.numbers").where("id >= 0"), [(number,) for number in range(50)])
-    assert len({Path(file).parent for file in stored.inputFiles()}) <= storage.MAX_LIVE_FOLDERS + 1
-    assert set(large) < set(stored.inputFiles())
+    warehouse.compact("raw.numbers")
+    restarted = Warehouse(spark, warehouse.root)
+    restarted.append("raw.numbers", spark.range(11, 12), 11)
+    assert_same_rows(spark.table("raw.numbers").where("id >= 0"), [(number,) for number in range(12)])
+    assert len({Path(file).parent for file in restarted.read("raw.numbers").inputFiles()}) == 1
 
 
-def test_upserts_replace_rows_by_key_also_across_a_rewrite(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_LIVE_FOLDERS", 2)
-    for rows in ([(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, None)]):
+def test_upserts_replace_rows_by_key(spark, warehouse):
+    for rows in ([(1, "a"), (2, "a")], [(2, "b")], [], [(3, "c"), (1, None)]):
         warehouse.upsert(KEYED, spark.createDataFrame(rows, "right_id long, note string"))
 
     for stored in (warehouse.read(KEYED), spark.table(KEYED)):
         assert_same_rows(stored, [(1, None), (2, "b"), (3, "c")])
-    assert warehouse.read(KEYED, spark.range(2).toDF("right_id")).collect() == [(1, None)]
     assert len(warehouse.superseded(KEYED)) == 3
 
 
+def test_an_upsert_shuffles_only_its_own_rows_and_keeps_one_file_per_bucket(spark, warehouse):
+    Warehouse(spark, warehouse.root, buckets=3).publish(KEYED, spark.range(5_000).selectExpr("id AS right_id", "id"))
+    changed = spark.range(4_995, 5_005).selectExpr("id AS right_id", "-id AS id")
+    assert stage_totals(spark, lambda: warehouse.upsert(KEYED, changed))["shuffleWriteRecords"] == 10
+    assert len(warehouse.read(KEYED).inputFiles()) == 3
+    assert spark.table(KEYED).where("right_id = 4999").collect() == [(4_999, -4_999)]
+
+
+def test_stored_matches_are_pruned_to_one_bucket_and_joined_without_a_shuffle(spark, warehouse):
+    Warehouse(spark, warehouse.root, buckets=16).publish(layout.MATCHES, some_matches(spark, 3_000))
+    Warehouse(spark, warehouse.root, prefix="attached_").attach()
+    in_sql = (spark.table(prefix + layout.MATCHES) for prefix in ("", "attached_"))
+    for matches in (warehouse.read(layout.MATCHES), *in_sql):
+        of_product = matches.where("left_id = 123").groupBy("left_id").count()
+        assert of_product.collect() == [(123, 3)]
+        assert "SelectedBucketsCount: 1 out of 16" in executed_plan(of_product)
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            joined = matches.join(spark.range(40).toDF("left_id"), "left_id")
+            assert executed_plan(joined).count("Exchange") == 1
+            assert stage_totals(spark, joined.collect)["shuffleWriteRecords"] == 40 and joined.count() == 120
+    described = spark.sql(f"DESCRIBE EXTENDED {layout.MATCHES}").where("col_name = 'Statistics'").first()
+    assert re.match(r"[1-9]\d* bytes", described.data_type)
+
+
+def test_the_matches_of_one_product_are_written_by_several_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("twinshelf.sources.warehouse.ROWS_PER_SLICE", 100)
+    stored = warehouse.publish(layout.MATCHES, some_matches(spark, 450, left_id="7L", rank="1 + id"))
+    assert len({Path(file).name[:10] for file in stored.inputFiles()}) == 5
+    assert stored.where("left_id = 7").count() == 450
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    spark.sql("CREATE DATABASE theirs_mart")
+    spark.range(3).write.saveAsTable("theirs_mart.numbers")
+    with pytest.raises(ValueError, match="managed"):
+        Warehouse(spark, warehouse.root, prefix="theirs_").publish("mart.numbers", spark.range(1))
+    assert spark.table("theirs_mart.numbers").count() == 3
+
+
+def test_counting_during_a_write_reads_no_row_twice(spark, warehouse):
+    rows = spark.range(100).selectExpr("IF(id < 7, NULL, 'x') AS name", "IF(id < 9, NULL, '1') AS price")
+    assert stage_totals(spark, lambda: warehouse.publish("raw.left_products", rows))["inputRecords"] == 100
+    assert warehouse.figures["raw.left_products"] == {"rows": 100, "null_names": 7, "null_prices": 9}
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_a_build_answers_the_table_checks_from_what_it_observed(spark, warehouse, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    builds.publish_layers(spark, data_dir, warehouse)
+    for name in ("layer_row_counts", "null_profile", "price_conversion_audit", "embedding_coverage"):
+        observed, scanned = (getattr(quality, name)(spark, source) for source in (warehouse.root, data_dir))
+        assert observed.dtypes == scanned.dtypes and not observed.inputFiles()
+        assert_same_rows(observed, stated_rows(data_dir, name))
+
+
 def test_a_new_session_finds_the_tables(spark, warehouse):
     warehouse.publish("staging.numbers", spark.range(3))
     Warehouse(spark, warehouse.root, prefix="later_").attach()
@@ -94,8 +156,8 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_run(spark, sample_dir, odd_dir,
     published = builds.publish_layers(spark, odd_dir, warehouse).collect()
 
     for layer, name, row_count in published:
-        rows = spark.table(f"{layer}.{name}").drop("categorized_at").collect()
-        assert len(rows) == row_count
+        rows = stored_rows(spark.table(f"{layer}.{name}"))
+        assert len(rows) == row_count and spark.catalog.getTable(f"{layer}.{name}").tableType == "EXTERNAL"
         if layer != "RAW" and name != "product_embeddings":
             assert_same_rows(rows, stated_rows(odd_dir, name))
 

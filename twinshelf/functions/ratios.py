@@ -31,8 +31,17 @@ def similarity_units(similarity: Column) -> Column:
     return F.rint(similarity * SIMILARITY_UNITS).cast("long")
 
 
+def summable_similarity() -> Column:
+    """The `similarity_units` of `semantic_similarity`, in a type whose sum cannot overflow."""
+    return similarity_units(F.col("semantic_similarity")).cast("decimal(10,0)")
+
+
+def from_units(mean_units: Column, places: int) -> Column:
+    """A mean of `summable_similarity` as a rounded similarity."""
+    return F.round(mean_units / SIMILARITY_UNITS, places).cast("double")
+
+
 def mean_similarity(places: int, where: Column | None = None) -> Column:
     """The rounded mean `semantic_similarity` of all rows, or of those that satisfy `where`."""
-    units = similarity_units(F.col("semantic_similarity")).cast("decimal(10,0)")
-    mean = exact_mean(units if where is None else F.when(where, units))
-    return F.round(mean / SIMILARITY_UNITS, places).cast("double")
+    units = summable_similarity()
+    return from_units(exact_mean(units if where is None else F.when(where, units)), places)

@@ -38,10 +38,3 @@ def embedding_table(embedded: DataFrame) -> DataFrame:
 def stored_vectors(embeddings: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The rows of an embedding table that can be matched, with their vector as `embedding`."""
     return embeddings.withColumnRenamed("product_embedding", "embedding").where(is_usable("embedding", width))
-
-
-def embedding_counts(embeddings: DataFrame) -> DataFrame:
-    """Products and vectors per retailer in an embedding table."""
-    return embeddings.groupBy("source_retailer").agg(
-        F.count("*").alias("product_count"), F.count("product_embedding").alias("embedding_count")
-    )

@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.ratios import SHARE_PERCENT, exact_mean, mean_similarity, percentage
+from twinshelf.functions.ratios import (
+    SHARE_PERCENT,
+    exact_mean,
+    from_units,
+    mean_similarity,
+    percentage,
+    summable_similarity,
+)
 from twinshelf.functions.text import canonical
+from twinshelf.operators.distinct_counts import count_products
 from twinshelf.operators.frames import side_by_side
 from twinshelf.operators.matching import MATCH_COLUMNS, best_first, best_of_each, in_tier, is_confident
 from twinshelf.operators.pairs import is_left, pair_members
@@ -53,12 +61,13 @@ def products_under_price(matches: DataFrame, limit: float) -> DataFrame:
 
 def match_statistics(matches: DataFrame) -> DataFrame:
     """One row with the size, reach and tier counts of the match table."""
-    return matches.agg(
-        F.count("*").alias("total_matches"),
-        F.count_distinct("left_id").alias("unique_left_products"),
-        F.count_distinct("right_id").alias("unique_right_products"),
-        mean_similarity(3).alias("avg_similarity"),
-        *(F.count_if(in_tier(tier)).alias(f"{tier.lower()}_confidence_matches") for tier in TIERS),
+    tiers = {f"{tier.lower()}_confidence_matches": in_tier(tier) for tier in TIERS}
+    return count_products(matches, [], tiers | {"similarity": summable_similarity()}).select(
+        F.col("pairs").alias("total_matches"),
+        F.col("left_products").alias("unique_left_products"),
+        F.col("right_products").alias("unique_right_products"),
+        from_units(F.try_divide("similarity", "pairs"), 3).alias("avg_similarity"),
+        *tiers,
     )
 
 
@@ -180,7 +189,12 @@ def unmatched_products(products: DataFrame, vectors: DataFrame, matches: DataFra
     )
 
 
+def band_number(value: Column, bands: dict[str, float | None]) -> Column:
+    """Which of the bands a value lies in, counted from 0."""
+    return sum(((value >= end).cast("int") for end in bands.values() if end is not None), F.lit(0))
+
+
 def _count_bands(matches: DataFrame, value: Column, bands: dict[str, float | None], label: str) -> DataFrame:
-    band = sum(((value >= end).cast("int") for end in bands.values() if end is not None), F.lit(0))
+    band = band_number(value, bands)
     counts = matches.where(value.isNotNull()).groupBy(band.alias("band")).agg(F.count("*").alias("match_count"))
     return counts.select(F.get(F.lit(list(bands)), "band").alias(label), "match_count", "band")

@@ -59,9 +59,10 @@ def with_details(pairs: DataFrame, products: DataFrame, *details: str, how: str
     """Look up details of both products of each pair. With `how="left"`, pairs of unknown products stay.
 
     Both inputs of each join are freshly shuffled, which lets adaptive execution split a product with many pairs.
+    Stored pairs are bucketed by our product, so the competitor's is looked up first.
     """
     described = select_details(products, *details)
-    for retailer, key in zip(RETAILERS, PAIR_KEY):
+    for retailer, key in zip(reversed(RETAILERS), reversed(PAIR_KEY)):
         pairs = pairs.join(one_side(described, retailer), key, how)
     return pairs
 

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.ratios import GAP_PERCENT, MONEY, SHARE_PERCENT, exact_mean, mean_similarity
+from twinshelf.functions.ratios import GAP_PERCENT, MONEY, SHARE_PERCENT, exact_mean, from_units, summable_similarity
+from twinshelf.operators.distinct_counts import count_products
 from twinshelf.operators.frames import top_per_key
 from twinshelf.operators.pricing import GAP_COLUMNS
 from twinshelf.settings import LEFT, LEFT_CHEAPER, PAIR_KEY, PARITY, RIGHT, RIGHT_CHEAPER
 
 LISTED_COLUMNS = [*PAIR_KEY, "left_name", "right_name", "product_category", *GAP_COLUMNS]
+MEAN_TYPES = {"left_price": MONEY, "right_price": MONEY, "price_diff_pct": GAP_PERCENT}
 
 
 def in_position(position: str) -> Column:
@@ -21,6 +23,11 @@ def mean_gap_pct() -> Column:
     return exact_mean("price_diff_pct").cast(GAP_PERCENT).alias("avg_price_diff_pct")
 
 
+def mean_prices() -> list[Column]:
+    """The means of both prices and of the rounded percentages, to 2 places."""
+    return [exact_mean(name).cast(kind).alias(f"avg_{name}") for name, kind in MEAN_TYPES.items()]
+
+
 def cheaper_counts() -> list[Column]:
     """On how many pairs each retailer is cheaper."""
     return [
@@ -71,7 +78,7 @@ def price_insights_summary(prices: DataFrame) -> DataFrame:
     mean_score = F.round(exact_mean(F.col("competitiveness_score").cast("decimal(16,13)")), 11)
     return prices.groupBy("product_category", "price_position").agg(
         F.count("*").alias("product_count"),
-        *_mean_prices(),
+        *mean_prices(),
         mean_score.cast(SHARE_PERCENT).alias("avg_competitiveness"),
         F.min("left_price").alias("min_left_price"),
         F.max("left_price").alias("max_left_price"),
@@ -82,26 +89,29 @@ def price_insights_summary(prices: DataFrame) -> DataFrame:
 
 def category_summary(prices: DataFrame) -> DataFrame:
     """Matched products, similarity, prices and who is cheaper, by category."""
-    return prices.groupBy("product_category").agg(
-        F.count_distinct("left_id").alias("left_product_count"),
-        F.count_distinct("right_id").alias("right_product_count"),
-        F.count("*").alias("total_matches"),
-        mean_similarity(3).alias("avg_similarity"),
-        *_mean_prices(),
-        *cheaper_counts(),
-        F.count_if(in_position(PARITY)).alias("price_parity_count"),
+    positions = {"right_cheaper_count": RIGHT_CHEAPER, "left_cheaper_count": LEFT_CHEAPER, "price_parity_count": PARITY}
+    sums = {name: in_position(position) for name, position in positions.items()}
+    sums |= {name: F.col(name) for name in MEAN_TYPES} | {f"{name}_count": F.isnotnull(name) for name in MEAN_TYPES}
+    return count_products(prices, ["product_category"], sums | {"similarity": summable_similarity()}).select(
+        "product_category",
+        F.col("left_products").alias("left_product_count"),
+        F.col("right_products").alias("right_product_count"),
+        F.col("pairs").alias("total_matches"),
+        from_units(F.try_divide("similarity", "pairs"), 3).alias("avg_similarity"),
+        *(F.try_divide(name, f"{name}_count").cast(kind).alias(f"avg_{name}") for name, kind in MEAN_TYPES.items()),
+        *positions,
     )
 
 
 def price_position_summary(prices: DataFrame) -> DataFrame:
     """Pairs and their mean prices by position."""
-    return prices.groupBy("price_position").agg(F.count("*").alias("product_count"), *_mean_prices())
+    return prices.groupBy("price_position").agg(F.count("*").alias("product_count"), *mean_prices())
 
 
 def category_competitiveness(prices: DataFrame) -> DataFrame:
     """Mean prices and how often each retailer is cheaper, by category."""
     return prices.groupBy("product_category").agg(
-        F.count("*").alias("product_count"), *_mean_prices(), *cheaper_counts()
+        F.count("*").alias("product_count"), *mean_prices(), *cheaper_counts()
     )
 
 
@@ -111,11 +121,3 @@ def cheaper_retailer(prices: DataFrame) -> DataFrame:
     left, right = F.col("left_cheaper_count"), F.col("right_cheaper_count")
     winner = F.when(left > right, LEFT).when(right > left, RIGHT).otherwise("TIE")
     return counts.select(left, right, "parity_count", winner.alias("cheaper_retailer"))
-
-
-def _mean_prices() -> list[Column]:
-    return [
-        exact_mean("left_price").cast(MONEY).alias("avg_left_price"),
-        exact_mean("right_price").cast(MONEY).alias("avg_right_price"),
-        mean_gap_pct(),
-    ]

@@ -7,7 +7,7 @@ A build's tables follow from its inputs alone and become visible together, so af
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinshelf.operators import categories, evaluation, match_reports, price_reports, pricing
+from twinshelf.operators import categories, dashboard, evaluation, match_reports, price_reports, pricing
 from twinshelf.operators.categories import CategoryModel
 from twinshelf.operators.embeddings import Encoder, stored_vectors
 from twinshelf.operators.frames import row_counts, stack
@@ -15,12 +15,24 @@ from twinshelf.operators.matching import match_products
 from twinshelf.operators.pairs import select_details, with_details
 from twinshelf.plans.relations import Relations, open_relations
 from twinshelf.plans.steps import delivered_records, load_records, publish_products, publish_warehouse
-from twinshelf.session import checkpoint
 from twinshelf.settings import CAPPED, PRODUCT_KEY, WIDE, MatchProfile
 from twinshelf.sources import layout
+from twinshelf.sources.build import Build
 from twinshelf.sources.csv_files import FileNames
 from twinshelf.sources.warehouse import Location, Warehouse
 
+# The dashboard's tiles in their order, each with the column that counts its items. A list counts its rows.
+TILES = {
+    "match_statistics": "total_matches",
+    "confidence_share": "match_count",
+    "similarity_histogram": "match_count",
+    "price_position_summary": "product_count",
+    "category_competitiveness": "product_count",
+    "top_price_gaps": None,
+    "category_distribution": "product_count",
+    "truth_label_share": "match_count",
+}
+
 
 def build_warehouse_from_files(
     spark: SparkSession,
@@ -34,9 +46,9 @@ def build_warehouse_from_files(
 ) -> DataFrame:
     """Load a delivery of CSV files, publish all layers from it, and list where the competitor undercuts us."""
     target = Warehouse.at(spark, warehouse)
-    loaded = load_records(delivered_records(spark, data_dir, upload_dir, file_kinds), target)
-    source = Relations(spark, data_dir, given=loaded)
-    return publish_warehouse(source, target, encoder, model, profile, raw_is_stored=True).read(layout.OPPORTUNITIES)
+    build = Build(target, profile)
+    loaded = load_records(delivered_records(spark, data_dir, upload_dir, file_kinds), target, build=build)
+    return publish_warehouse(Relations(spark, data_dir, given=loaded), build, encoder, model).read(layout.OPPORTUNITIES)
 
 
 def publish_layers(
@@ -49,8 +61,8 @@ def publish_layers(
 ) -> DataFrame:
     """Publish the raw tables and every relation derived from them, and count the rows of each as stored."""
     target = Warehouse.at(spark, warehouse)
-    built = publish_warehouse(Relations(spark, data_dir, target), target, encoder, model, profile)
-    return row_counts({table: built.read(table) for table in built.tables}).select(
+    built = publish_warehouse(Relations(spark, data_dir, target), Build(target, profile), encoder, model)
+    return row_counts({table: built.read(table) for table in sorted(built.versions)}).select(
         F.upper(F.substring_index("relation_name", ".", 1)).alias("layer"),
         F.substring_index("relation_name", ".", -1).alias("relation_name"),
         "row_count",
@@ -90,27 +102,18 @@ def build_capped_analytics(
 def refresh_dashboard(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Store the eight dashboard tiles, all from the same matches, and give the rows and items of each."""
     source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
-    matches = checkpoint(source.matches("name", "price", "category"))
-    prices = pricing.price_intelligence(matches)
-    validation = evaluation.match_validation(matches, source.true_pairs)
-    # Each tile with what counts its items.
-    tiles = {
-        "match_statistics": (match_reports.match_statistics(matches), "total_matches"),
-        "confidence_share": (match_reports.confidence_share(matches), "match_count"),
-        "similarity_histogram": (match_reports.similarity_histogram(matches), "match_count"),
-        "price_position_summary": (price_reports.price_position_summary(prices), "product_count"),
-        "category_competitiveness": (price_reports.category_competitiveness(prices), "product_count"),
-        "top_price_gaps": (price_reports.top_price_gaps(prices), F.lit(1)),
-        "category_distribution": (categories.category_distribution(source.categories), "product_count"),
-        "truth_label_share": (evaluation.truth_label_share(validation), "match_count"),
+    validation, prices = source.validation_and_prices()
+    tiles = dashboard.breakdowns(validation, prices) | {
+        "match_statistics": match_reports.match_statistics(validation),
+        "top_price_gaps": price_reports.top_price_gaps(prices),
+        "category_distribution": categories.category_distribution(source.categories),
     }
-    stored = target.publish_all({f"mart.tile_{name}": rows for name, (rows, _) in tiles.items()})
-    return stack(
-        stored[f"mart.tile_{name}"].agg(
-            F.lit(number).alias("tile_no"),
-            F.lit(name).alias("tile_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(items), F.lit(0)).alias("item_total"),
-        )
-        for number, (name, (_, items)) in enumerate(tiles.items(), start=1)
+    stored = target.publish_all({f"mart.tile_{name}": tiles[name] for name in TILES})
+    read_back = (
+        rows.selectExpr(f"{number} AS tile_no", f"{items or 1} AS items")
+        for number, (rows, items) in enumerate(zip(stored.values(), TILES.values()), start=1)
     )
+    numbers = spark.range(1, len(TILES) + 1, numPartitions=1).select(F.col("id").cast("int").alias("tile_no"))
+    counted = F.count("items").alias("row_count"), F.coalesce(F.sum("items"), F.lit(0)).alias("item_total")
+    name = F.element_at(F.lit(list(TILES)), F.col("tile_no")).alias("tile_name")
+    return stack([numbers, *read_back]).groupBy("tile_no", name).agg(*counted)

@@ -16,7 +16,7 @@ from twinshelf.plans.steps import publish_embeddings, publish_reports, publish_w
 from twinshelf.session import checkpoint, run_together
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, WIDE, MatchProfile
 from twinshelf.sources import layout
-from twinshelf.sources.snapshots import Snapshot
+from twinshelf.sources.build import Build
 from twinshelf.sources.warehouse import Location, Warehouse
 
 
@@ -34,7 +34,7 @@ def refresh_matches_incrementally(
     """
     target = Warehouse.at(spark, warehouse)
     source = Relations(spark, data_dir, target)
-    if published := Snapshot.latest(target):
+    if published := Build.latest(target):
         return _refresh(published, published.successor(), source).changes()
     if not target.has(layout.MATCHES):
         first_table = _before(since, source).matches("name", "description", profile=profile, ranked=True)
@@ -52,13 +52,14 @@ def refresh_warehouse_from_updates(
 ) -> DataFrame:
     """Carry listing updates and later vectors through a published warehouse, and show how the opportunities moved.
 
-    The refresh uses the profile that the warehouse was built with and becomes visible all at once, so it can be
-    repeated or run again after a stop. `listing_updates` may hold just the new rows. An empty warehouse is first
-    published from the vectors created before `since`.
+    The refresh uses the profile that the warehouse was built with and becomes visible all at once. Run again after
+    a stop, it gives the same tables and the same changes, which it also stores as `mart.opportunity_changes`.
+    `listing_updates` may hold just the new rows. An empty warehouse is first published from the vectors created before
+    `since`.
     """
     target = Warehouse.at(spark, warehouse)
     source = Relations(spark, data_dir, target)
-    old = Snapshot.latest(target) or publish_warehouse(_before(since, source), target)
+    old = Build.latest(target) or publish_warehouse(_before(since, source), Build(target, WIDE))
     if old.has(layout.REFRESHED_CATALOG):
         catalog = old.read(layout.REFRESHED_CATALOG)
     else:
@@ -67,10 +68,10 @@ def refresh_warehouse_from_updates(
     new = old.successor()
     new.publish(layout.REFRESHED_CATALOG, updates.merged_catalog(catalog, source.table("listing_updates")))
     _refresh(old, new, source)
-    return opportunity_changes(old.read(layout.OPPORTUNITIES), new.read(layout.OPPORTUNITIES))
+    return new.read(layout.OPPORTUNITY_CHANGES)
 
 
-def _refresh(old: Snapshot, new: Snapshot, source: Relations) -> matching.Rematch:
+def _refresh(old: Build, new: Build, source: Relations) -> matching.Rematch:
     """Derive all analytics and marts of `new` from its products, and commit it.
 
     Vectors and replies come from `source`; a product for which it has none keeps what `old` stored.
@@ -110,6 +111,8 @@ def _refresh(old: Snapshot, new: Snapshot, source: Relations) -> matching.Rematc
         ],
     )
     publish_reports(before.true_pairs, new)
+    changes = opportunity_changes(old.read(layout.OPPORTUNITIES), new.read(layout.OPPORTUNITIES))
+    new.publish(layout.OPPORTUNITY_CHANGES, changes)
     new.commit()
     return rematch
 

@@ -13,15 +13,16 @@ from twinshelf.operators.cosine_join import MAX_TILE_EDGE
 from twinshelf.operators.embeddings import stored_vectors
 from twinshelf.operators.frames import stack
 from twinshelf.operators.pairs import SideSizes, count_sides, is_left, one_side, select_details, with_details
-from twinshelf.settings import HIGH, LEFT, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, RIGHT, WIDE, MatchProfile
+from twinshelf.session import checkpoint
+from twinshelf.settings import HIGH, LEFT, LOW, MEDIUM, PAIR_KEY, PRODUCT_KEY, WIDE, MatchProfile
 from twinshelf.sources import layout
-from twinshelf.sources.snapshots import Snapshot
+from twinshelf.sources.build import Build
 from twinshelf.sources.tables import has_table, read_table
 from twinshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RAW_CATALOGS = {LEFT: "left_products", RIGHT: "right_products"}
+RAW_CATALOGS = {retailer: table.removeprefix("raw.") for retailer, table in layout.RAW_CATALOGS.items()}
 RAW_TABLES = (*RAW_CATALOGS.values(), "true_pairs")
 
 
@@ -166,6 +167,11 @@ class Relations:
         """The match table, or the matches of another `profile`, labelled true or false."""
         return evaluation.match_validation(self.matches(profile=profile, ranked=ranked), self.true_pairs)
 
+    def validation_and_prices(self) -> tuple[DataFrame, DataFrame]:
+        """The labelled match table and price intelligence with names and categories, from the very same matches."""
+        matches = checkpoint(self.matches("name", "price", "category"))
+        return evaluation.match_validation(matches, self.true_pairs), pricing.price_intelligence(matches)
+
     def confirmed_validation(self) -> DataFrame:
         """At least the rows of `validation` that are labelled true. Only the confirmed pairs are scored for them."""
         return evaluation.validate_true_pairs(self.true_pairs, self.products, self.vectors, self.profile)
@@ -190,9 +196,9 @@ class Relations:
 class PublishedRelations(Relations):
     """The same relations, read from the tables of one whole build."""
 
-    def __init__(self, snapshot: Snapshot) -> None:
-        super().__init__(snapshot.spark, snapshot.root, snapshot)
-        self.profile = snapshot.profile
+    def __init__(self, build: Build) -> None:
+        super().__init__(build.spark, build.root, build)
+        self.profile = build.profile
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(f"raw.{name}") if self.warehouse.has(f"raw.{name}") else super().table(name)
@@ -225,6 +231,9 @@ class PublishedRelations(Relations):
             return super().validation(profile, ranked)
         return matching.narrow_matches(self.warehouse.read(layout.VALIDATION), self.profile, profile or self.profile)
 
+    def validation_and_prices(self) -> tuple[DataFrame, DataFrame]:
+        return self.validation(), self.prices()
+
     def confirmed_validation(self) -> DataFrame:
         return self.validation()
 
@@ -251,8 +260,8 @@ def has_price() -> Column:
 
 def open_relations(spark: SparkSession, data_dir: str) -> Relations:
     """The relations of a folder of input tables, or of the last whole build of a published warehouse."""
-    snapshot = Snapshot.latest(Warehouse(spark, data_dir))
-    return PublishedRelations(snapshot) if snapshot else Relations(spark, data_dir)
+    build = Build.latest(Warehouse(spark, data_dir))
+    return PublishedRelations(build) if build else Relations(spark, data_dir)
 
 
 def staged_catalog(source: Relations, retailer: str) -> DataFrame:

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinshelf.operators import categories, evaluation, match_reports, price_reports, pricing
 from twinshelf.operators.categories import CategoryModel
-from twinshelf.operators.embeddings import Encoder, embedding_counts, embedding_table, encode_products, stored_vectors
-from twinshelf.operators.frames import row_counts, stack
+from twinshelf.operators.embeddings import Encoder, embedding_table, encode_products, stored_vectors
+from twinshelf.operators.frames import stack
 from twinshelf.operators.matching import MATCH_TABLE_COLUMNS, match_products
 from twinshelf.operators.pairs import SideSizes, select_details, with_details
 from twinshelf.plans.relations import RAW_TABLES, PublishedRelations, Relations, staged_catalog
 from twinshelf.session import cached, run_together
-from twinshelf.settings import RETAILERS, WIDE, MatchProfile
 from twinshelf.sources import layout
+from twinshelf.sources.build import Build
 from twinshelf.sources.csv_files import FileNames, read_csv_records
 from twinshelf.sources.csv_records import FILE_KINDS, FileKind, check_records, raw_tables
-from twinshelf.sources.snapshots import Snapshot
 from twinshelf.sources.tables import read_table
 from twinshelf.sources.warehouse import Warehouse
 
@@ -33,46 +32,43 @@ def delivered_records(
 
 
 def load_records(
-    records: DataFrame, warehouse: Warehouse, kinds: tuple[FileKind, ...] = FILE_KINDS
+    records: DataFrame, warehouse: Warehouse, kinds: tuple[FileKind, ...] = FILE_KINDS, build: Build | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the raw tables of these kinds of file and their part of the quarantine. Returns them by name."""
+    """Replace the raw tables of these kinds of file and their part of the quarantine. Returns them by name.
+
+    With a `build`, the raw tables become part of it.
+    """
     with cached(check_records(records, kinds)) as checked:
         tables = raw_tables(checked, kinds)
+        rejected = tables.pop(layout.QUARANTINE)
         if warehouse.has(layout.QUARANTINE):
             earlier = warehouse.read(layout.QUARANTINE)
-            other_kinds = earlier.where(~earlier["file_kind"].isin([kind.name for kind in kinds]))
-            tables[layout.QUARANTINE] = tables[layout.QUARANTINE].unionByName(other_kinds)
-        stored = warehouse.publish_all(tables)
-    report_row_counts(stored)
+            rejected = rejected.unionByName(earlier.where(~earlier["file_kind"].isin([kind.name for kind in kinds])))
+        stored, _ = run_together(
+            warehouse.spark,
+            [lambda: (build or warehouse).publish_all(tables), lambda: warehouse.publish(layout.QUARANTINE, rejected)],
+        )
     return {kind.table: stored[f"raw.{kind.table}"] for kind in kinds}
 
 
 def publish_warehouse(
-    source: Relations,
-    warehouse: Warehouse,
-    encoder: Encoder | None = None,
-    model: CategoryModel | None = None,
-    profile: MatchProfile = WIDE,
-    raw_is_stored: bool = False,
-) -> Snapshot:
-    """Publish all four layers as one snapshot, each step reading what the steps before it stored."""
-    snapshot = Snapshot(warehouse, profile, own_models=bool(encoder or model))
+    source: Relations, build: Build, encoder: Encoder | None = None, model: CategoryModel | None = None
+) -> Build:
+    """Fill a new build with all four layers and commit it. Each step reads what the steps before it stored."""
+    build.own_models = bool(encoder or model)
 
     def publish_raw_layer() -> None:
-        if raw_is_stored:
-            snapshot.adopt(f"raw.{name}" for name in RAW_TABLES)
-        else:
-            snapshot.publish_all({f"raw.{name}": source.table(name) for name in RAW_TABLES})
+        build.publish_all({f"raw.{name}": source.table(name) for name in RAW_TABLES if not build.has(f"raw.{name}")})
 
     def publish_derived_layers() -> None:
-        stored, sizes = publish_products(source, snapshot, encoder, model)
+        stored, sizes = publish_products(source, build, encoder, model)
         described = select_details(stored_vectors(stored[layout.EMBEDDINGS]), "name", "description", "embedding")
-        snapshot.publish(layout.MATCHES, match_products(described, profile, sizes).select(*MATCH_TABLE_COLUMNS))
-        publish_reports(source.true_pairs, snapshot)
+        build.publish(layout.MATCHES, match_products(described, build.profile, sizes).select(*MATCH_TABLE_COLUMNS))
+        publish_reports(source.true_pairs, build)
 
-    run_together(warehouse.spark, [publish_raw_layer, publish_derived_layers])
-    snapshot.commit()
-    return snapshot
+    run_together(build.spark, [publish_raw_layer, publish_derived_layers])
+    build.commit()
+    return build
 
 
 def publish_products(
@@ -85,12 +81,11 @@ def publish_products(
     products = stack(staged.values())
     embedded = encode_products(products, encoder) if encoder else source.with_vectors(products, "left")
     categorized = categories.with_model_categories(products, model) if model else source.with_categories(products)
-    (embeddings, sizes), category_table, _ = run_together(
+    (embeddings, sizes), category_table = run_together(
         target.spark,
         [
             lambda: publish_embeddings(embedded, target),
             lambda: target.publish(layout.CATEGORIES, categories.category_table(categorized)),
-            lambda: report_row_counts(staged),
         ],
     )
     return staged | {layout.EMBEDDINGS: embeddings, layout.CATEGORIES: category_table}, sizes
@@ -99,16 +94,15 @@ def publish_products(
 def publish_embeddings(embedded: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, SideSizes]:
     """Store the embedding table and report its products and vectors. Returns it with its vectors per retailer."""
     stored = warehouse.publish(layout.EMBEDDINGS, embedding_table(embedded))
-    counts = report(layout.EMBEDDINGS, embedding_counts(stored))
-    vectors = {row["source_retailer"]: row["embedding_count"] for row in counts}
-    return stored, SideSizes(*(vectors.get(retailer, 0) for retailer in RETAILERS))
+    counted = warehouse.figures[layout.EMBEDDINGS]
+    return stored, SideSizes(counted["left_vectors"], counted["right_vectors"])
 
 
-def publish_reports(true_pairs: DataFrame, snapshot: Snapshot) -> None:
+def publish_reports(true_pairs: DataFrame, build: Build) -> None:
     """Publish everything that follows from the stored products, categories and matches."""
-    matches = snapshot.read(layout.MATCHES)
-    detailed = with_details(matches, PublishedRelations(snapshot).categorized, "price", "category")
-    stored = snapshot.publish_all(
+    matches = build.read(layout.MATCHES)
+    detailed = with_details(matches, PublishedRelations(build).categorized, "price", "category")
+    stored = build.publish_all(
         {
             layout.PRICE_INTELLIGENCE: pricing.price_intelligence(detailed),
             layout.VALIDATION: evaluation.match_validation(matches, true_pairs),
@@ -116,7 +110,7 @@ def publish_reports(true_pairs: DataFrame, snapshot: Snapshot) -> None:
         }
     )
     prices, validation = stored[layout.PRICE_INTELLIGENCE], stored[layout.VALIDATION]
-    snapshot.publish_all(
+    build.publish_all(
         {
             "analytics.price_insights_summary": price_reports.price_insights_summary(prices),
             "analytics.model_performance": evaluation.model_performance(validation),
@@ -127,11 +121,6 @@ def publish_reports(true_pairs: DataFrame, snapshot: Snapshot) -> None:
     )
 
 
-def report_row_counts(relations: dict[str, DataFrame]) -> None:
-    """Log the number of rows of each relation."""
-    report("stored", row_counts(relations))
-
-
 def report(subject: str, summary: DataFrame) -> list[dict]:
     """Log and return the rows of a summary that has a row per relation or retailer at most."""
     rows = [row.asDict() for row in summary.collect()]

@@ -17,7 +17,7 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", str(path))
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted paths inside a folder that match a glob pattern."""
     path, file_system = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
@@ -43,10 +43,11 @@ def read_text(spark: SparkSession, location: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def size_of(spark: SparkSession, location: str) -> int:
-    """The bytes in a file or folder."""
-    path, file_system = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def rename(spark: SparkSession, written: str, name: str) -> None:
+    """Give a file or folder that has just been written its final name, which must be free."""
+    (source, file_system), (target, _) = _locate(spark, written), _locate(spark, name)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not rename {written} to {name}")
 
 
 def remove_at_exit(spark: SparkSession, scratch: str) -> None:

@@ -4,6 +4,8 @@ from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT
 
 LAYERS = ("raw", "staging", "analytics", "mart")
 
+RAW_CATALOGS = {LEFT: "raw.left_products", RIGHT: "raw.right_products"}
+TRUE_PAIRS = "raw.true_pairs"
 QUARANTINE = "raw.quarantine"
 LOAD_REPORT = "raw.load_report"
 
@@ -26,12 +28,18 @@ PAIR_MATCHER_WEIGHTS = "analytics.pair_matcher_weights"
 WORD_WEIGHTS = "analytics.encoder_word_weights"
 
 OPPORTUNITIES = "mart.price_opportunities"
+OPPORTUNITY_CHANGES = "mart.opportunity_changes"
 ALERTS = "mart.undercut_alerts"
 
-# The large tables have a folder for each value of one column, and files sorted by another. So a read of one retailer
-# or tier opens only its folder, and a read of one product skips the pages that cannot hold it.
-PARTITIONED_BY = {EMBEDDINGS: "source_retailer", MATCHES: "match_confidence"}
-SORTED_BY = {EMBEDDINGS: "product_id", MATCHES: "left_id"}
+# The tables that only a refreshed build has.
+REFRESH_TABLES = (REFRESHED_CATALOG, OPPORTUNITY_CHANGES)
+
+# Each whole build writes one row: its settings, the folder of each of its tables, and what it counted in them.
+BUILD_INFO = "build_info"
+BUILD_INFO_SCHEMA = (
+    "profile struct<floor double, medium double, high double, cap long, recall double, cells long>, "
+    "own_models boolean, versions map<string, string>, figures map<string, map<string, long>>"
+)
 
 # The tables that take upserts, with their keys.
 UPSERT_KEYS = {
@@ -40,3 +48,10 @@ UPSERT_KEYS = {
     DAILY_RANGES: [*PRODUCT_KEY, "price_date"],
     BEST_OWN_MATCHES: ["right_id"],
 }
+
+# These tables are bucketed and sorted by a key. A read of one key opens one bucket, and a join on the key does not
+# shuffle them. The tables in which pairs look up their products are left plain, as adaptive execution can
+# split a product with very many pairs only in a join that shuffles both sides.
+BUCKETED_BY = {EMBEDDINGS: PRODUCT_KEY, MATCHES: ["left_id"], CAPPED_MATCHES: ["left_id"], **UPSERT_KEYS}
+# A read of one tier opens only its folder. In SQL, such a column comes last.
+PARTITIONED_BY = {MATCHES: "match_confidence"}

@@ -1,48 +1,45 @@
-"""Parquet tables in four layers, each exposed to SQL as `<layer>.<name>`.
+"""Ordinary Parquet tables in four layers, each known to Spark's catalog as `<layer>.<name>`.
 
-Plain Parquet cannot be replaced or updated atomically, so every write goes to a new numbered folder and counts only
-once Spark has marked it finished. A job that stops midway leaves the earlier table readable, and nothing is ever
-deleted: `superseded` lists the folders that a retention policy may remove.
+A table is replaced by writing a new folder and then pointing its name there, so a job that stops leaves the earlier
+table readable. Nothing is ever deleted: `superseded` lists the folders that a retention policy may remove.
 """
 
-import json
 import logging
 import posixpath
-from functools import partial
+import uuid
+from functools import lru_cache, partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from twinshelf.session import run_together, scratch_folder
-from twinshelf.sources.files import create_marker, escape_glob, find, read_text, size_of, write_text
-from twinshelf.sources.layout import LAYERS, PARTITIONED_BY, SORTED_BY, UPSERT_KEYS
+from twinshelf.operators.ordered_groups import ROWS_PER_SLICE
+from twinshelf.session import run_together, scratch_folder, task_count
+from twinshelf.sources.catalog import StoredTable, create_database, unregister
+from twinshelf.sources.figures import counts_for
+from twinshelf.sources.files import create_marker, find, rename
+from twinshelf.sources.layout import BUCKETED_BY, BUILD_INFO, BUILD_INFO_SCHEMA, LAYERS, UPSERT_KEYS
 
 log = logging.getLogger(__name__)
 
-MAX_LIVE_FOLDERS = 16
-
-WHOLE_TABLE = "full"
-MERGED_SINCE = "since"
-FINISHED = "_SUCCESS"
-SCHEMA = "_schema.json"
-SNAPSHOTS = "snapshots"
-SNAPSHOT_RECORD = "snapshot.json"
+PUBLISHED = "_PUBLISHED"
 
 
 class Warehouse:
-    """The tables under one root folder, named like "mart.top_matches".
+    """The tables under one root folder, named like "mart.top_matches". A table must have one writer at a time.
 
-    `prefix` goes before the layer in SQL names, so that several warehouses can share a catalog.
+    `prefix` goes before the layer in SQL names, so that several warehouses can share a catalog. Large tables are
+    written in so many `buckets`, by default as many as a shuffle has partitions. `figures` holds what was counted
+    while tables were written through this object.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.prefix = prefix
-        self._schemas: dict[str, StructType] = {}
+        self.buckets = buckets
+        self.figures: dict[str, dict[str, int]] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, location: "Location") -> Self:
@@ -54,184 +51,159 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         """Whether the table can be read."""
-        return bool(self._current(table))
+        return self._current(table) is not None
 
-    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, whatever is written later; with `keys`, only the rows that match one of them."""
-        folders = self._current(table)
-        if not folders:
-            raise FileNotFoundError(f"{table} has not been written to {self.root}")
-        return self._read(table, folders, keys)
+    def read(self, table: str) -> DataFrame:
+        """The table as it is now, whatever is written later."""
+        return self._existing(table).read()
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and return them as stored."""
-        self._write(table, rows, WHOLE_TABLE)
-        return self.read(table)
+        return self.publish_all({table: rows})[table]
 
     def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish tables that do not depend on each other, all at once."""
-        stored = run_together(self.spark, (partial(self.publish, *item) for item in tables.items()))
-        return dict(zip(tables, stored))
+        """Write tables that do not depend on each other all at once, and replace the earlier ones together."""
+        written = dict(zip(tables, run_together(self.spark, (partial(self._write, *item) for item in tables.items()))))
+        self._make_current(written)
+        return {table: stored.read().select(*tables[table].columns) for table, stored in written.items()}
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream's batch, unless an earlier attempt at that batch already did."""
-        label = f"batch{batch_id}"
-        if self._finished(table, label):
+        """Add the rows of a stream's batch as a subfolder, unless an earlier attempt at that batch already did."""
+        if table in BUCKETED_BY:
+            raise ValueError(f"{table} is bucketed, so it can only be replaced")
+        if not self.has(table):
+            self.publish(table, self.spark.createDataFrame([], rows.schema).limit(0))
+        stored = self._existing(table)
+        if find(self.spark, self._home(table), f"*/batch-{batch_id}"):
             # A stateful stream commits its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-            self._expose(table)
         else:
-            # Merging first keeps the last batch in a live folder, so its replay is recognised under any retention.
-            self._merge_small_folders(table)
-            self._write(table, rows, label)
+            hidden = f"{stored.folder}/_{uuid.uuid4().hex}"
+            rows.write.parquet(hidden)
+            rename(self.spark, hidden, f"{stored.folder}/batch-{batch_id}")
+        self._point({table: stored})
 
     def upsert(self, table: str, rows: DataFrame) -> None:
-        """Insert or replace one row per key. Only these rows are written, except for an occasional merge."""
+        """Insert or replace one row per key. The table is rewritten bucket by bucket; only `rows` are shuffled."""
         if table not in UPSERT_KEYS:
             raise ValueError(f"{table} has no declared key")
-        self._write(table, rows, "upsert")
-        self._merge_small_folders(table)
+        if stored := self._current(table):
+            old, keys = stored.read(), UPSERT_KEYS[table]
+            both = old.join(rows.select(*keys, F.struct(*old.columns).alias("new")), keys, "full")
+            rows = both.select(F.coalesce("new", F.struct(*old.columns)).alias("newest")).select("newest.*")
+        self._make_current({table: self._write(table, rows, in_buckets=stored.buckets if stored else 0)})
 
     def compact(self, table: str) -> None:
-        """Rewrite a table as one folder, which makes it quicker to read after many appends or upserts."""
-        self.publish(table, self.read(table))
+        """Rewrite a table in few files, which makes it quicker to read after many appends."""
+        self.publish(table, self.read(table).hint("rebalance"))
 
     def attach(self) -> None:
-        """Expose every stored table to SQL, for sessions whose catalog does not remember them."""
-        for layer in LAYERS:
-            for folder in self._list(f"{layer}/*"):
-                table = f"{layer}.{folder.rpartition('/')[2]}"
-                if self.has(table):
-                    self._expose(table)
+        """Enter every stored table in the catalog, for sessions that do not remember them or after a stopped job."""
+        homes = ((layer, posixpath.basename(home)) for layer in LAYERS for home in find(self.spark, self._home(layer)))
+        self._point({f"{layer}.{name}": self._current(f"{layer}.{name}") for layer, name in homes})
 
     def superseded(self, table: str) -> list[str]:
-        """The folders that neither the table nor the last snapshot uses, including writes that never finished."""
-        current = self._current(table)
-        folders = self._list(f"{_path(table)}/*")
-        outgrown = (folder for folder in folders if current and folder < current[-1] and folder not in current)
-        in_snapshot = self.last_snapshot().get("folders", {}).get(table)
-        return [folder for folder in outgrown if posixpath.basename(folder) != in_snapshot]
-
-    def last_snapshot(self) -> dict:
-        """What the last whole build recorded about itself; empty if there has been none."""
-        committed = self._finished(SNAPSHOTS)
-        return json.loads(read_text(self.spark, f"{committed[-1]}/{SNAPSHOT_RECORD}")) if committed else {}
-
-    def new_folder(self, name: str, label: str) -> str:
+        """The earlier folders that neither the table nor the last build uses, including writes that never finished."""
+        current, of_build = posixpath.basename(self._existing(table).folder), self._built_versions().get(table)
+        versions = map(posixpath.basename, find(self.spark, self._home(table)))
+        return [f"{self._home(table)}/{version}" for version in versions if of_build != version < current]
+
+    def build_info(self) -> Row | None:
+        """The row that the last whole build wrote about itself, if there has been one."""
+        version = self._last_published(BUILD_INFO)
+        return _read_build_info(self.spark, f"{self._home(BUILD_INFO)}/{version}") if version else None
+
+    def new_folder(self, name: str) -> str:
         """The next numbered folder of a table, or of something else that is kept here, like "models.prices"."""
-        taken = self._list(f"{_path(name)}/[0-9]*-*")
-        number = int(taken[-1].rpartition("/")[2].partition("-")[0]) + 1 if taken else 1
-        return f"{self.root}/{_path(name)}/{number:09d}-{label}"
+        taken = find(self.spark, self._home(name), "[0-9]*-*")
+        number = int(posixpath.basename(taken[-1]).partition("-")[0]) + 1 if taken else 1
+        return f"{self._home(name)}/{number:09d}-{uuid.uuid4().hex[:8]}"
 
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Keep a trained model as the newest of its name."""
-        folder = self.new_folder(f"models.{name}", "model")
+        folder = self.new_folder(f"models.{name}")
         model.save(folder)
-        create_marker(self.spark, f"{folder}/{FINISHED}")
+        create_marker(self.spark, f"{folder}/{PUBLISHED}")
 
     def load_model(self, name: str) -> PipelineModel:
         """The newest model of a name that was saved completely."""
-        saved = self._finished(f"models.{name}")
-        if not saved:
+        version = self._last_published(f"models.{name}")
+        if not version:
             raise FileNotFoundError(f"no model {name} has been saved to {self.root}")
-        return PipelineModel.load(saved[-1])
+        return PipelineModel.load(f"{self._home(f'models.{name}')}/{version}")
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress, beside the tables that it feeds."""
-        return f"{self.root}/streams/{name}"
-
-    def _read(self, table: str, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
-        schema = self._schema(table, folders[-1])
-        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*map(escape_glob, folders))
-        columns = schema.names if schema else rows.columns
-        has_upserts = table in UPSERT_KEYS and len(folders) > 1
-        if has_upserts:
-            rows = rows.withColumn("written_to", F.col("_metadata.file_path"))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        if has_upserts:
-            newest = F.max_by(F.struct(*columns), "written_to")
-            rows = rows.groupBy(*UPSERT_KEYS[table]).agg(newest.alias("newest")).select("newest.*")
-        return rows.select(*columns)
-
-    def _schema(self, table: str, folder: str) -> StructType | None:
-        """The files of a partitioned table lack one of its columns, so its schema is stored beside them."""
-        if table in PARTITIONED_BY and table not in self._schemas and find(self.spark, folder, SCHEMA):
-            return StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{SCHEMA}")))
-        return self._schemas.get(table)
-
-    def _write(self, table: str, rows: DataFrame, label: str) -> None:
+        return self._home(f"streams.{name}")
+
+    def _write(self, table: str, rows: DataFrame, in_buckets: int = 0) -> StoredTable:
+        """Store a new version that no reader finds yet. Rows that already lie `in_buckets` are not shuffled."""
         if table.partition(".")[0] not in LAYERS:
             raise ValueError(f"{table} is in none of the layers {LAYERS}")
-        folder = self.new_folder(table, label)
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-        if column := PARTITIONED_BY.get(table):
-            ordered = rows.sortWithinPartitions(column, SORTED_BY[table])
-            ordered.write.options(**unmarked).partitionBy(column).parquet(folder)
-            if not find(self.spark, folder, f"{column}=*"):
-                rows.limit(0).write.options(**unmarked).mode("append").parquet(folder)
-            write_text(self.spark, f"{folder}/{SCHEMA}", rows.schema.json())
-        else:
-            rows.write.options(**unmarked).parquet(folder)
-        self._finish(table, folder, rows.schema)
-
-    def _finish(self, table: str, folder: str, schema: StructType) -> None:
-        create_marker(self.spark, f"{folder}/{FINISHED}")
-        self._schemas[table] = schema
-        self._expose(table)
-
-    def _merge_small_folders(self, table: str) -> None:
-        """Keep the live folders few. One is rewritten only when the later ones have together grown to its size."""
-        folders = self._current(table)
-        if len(folders) > MAX_LIVE_FOLDERS:
-            sizes = [size_of(self.spark, folder) for folder in folders]
-            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
-            label = f"{MERGED_SINCE}{_first_write(folders[first])}" if first else WHOLE_TABLE
-            self._write(table, self._read(table, folders[first:]), label)
-
-    def _expose(self, table: str) -> None:
-        layer, name = table.split(".")
-        folders = self._current(table)
-        parent, names = posixpath.dirname(folders[0]), ",".join(map(posixpath.basename, folders))
-        pattern = names if len(folders) == 1 else f"{{{names}}}"
-        files = f"parquet.`{escape_glob(parent)}/{pattern}`"
-        schema = self._schema(table, folders[-1])
-        columns = ", ".join(f"`{column}`" for column in schema.names) if schema else "*"
-        query = f"SELECT {columns} FROM {files}"
-        if table in UPSERT_KEYS and len(folders) > 1:
-            query = f"""
-                SELECT newest.* FROM (
-                    SELECT max_by(struct(*), _metadata.file_path) AS newest
-                    FROM {files} GROUP BY {", ".join(UPSERT_KEYS[table])})"""
-        database = f"`{self.prefix}{layer}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": f"{self.root}/{layer}"})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {query}")
-        log.info("%s%s is in %s", self.prefix, table, parent)
-
-    def _current(self, table: str) -> list[str]:
-        """The finished folders whose rows no later one has replaced or taken over."""
-        live: list[str] = []
-        for folder in self._finished(table):
-            live = [earlier for earlier in live if _first_write(earlier) < _first_write(folder)] + [folder]
-        return live
-
-    def _finished(self, table: str, label: str = "*") -> list[str]:
-        return [marker.rpartition("/")[0] for marker in self._list(f"{_path(table)}/*-{label}/{FINISHED}")]
-
-    def _list(self, pattern: str) -> list[str]:
-        return find(self.spark, self.root, pattern)
+        buckets = in_buckets
+        if table in BUCKETED_BY and not in_buckets:
+            buckets = self.buckets or task_count(self.spark)
+            rows = _one_task_per_bucket(rows, BUCKETED_BY[table], buckets)
+        # Counting in the writing stage itself keeps the figures exact when earlier stages have to be run again.
+        counts, observation = counts_for(table), Observation()
+        rows = rows.observe(observation, *counts) if counts else rows
+        folder = StoredTable.write(table, rows, self.new_folder(table), buckets).folder
+        if counts:
+            self.figures[table] = observation.get
+            log.info("%s: %s", table, ", ".join(f"{name}={count}" for name, count in self.figures[table].items()))
+        return StoredTable.open(self.spark, table, folder)
+
+    def _make_current(self, written: dict[str, StoredTable]) -> None:
+        for stored in written.values():
+            create_marker(self.spark, f"{stored.folder}/{PUBLISHED}")
+        self._point(written)
+
+    def _point(self, tables: dict[str, StoredTable | None]) -> None:
+        """Point SQL names at these versions. Several are all freed first, so SQL finds an error but never a mixture."""
+        names = {table: "`{}{}`.`{}`".format(self.prefix, *table.split(".")) for table in tables}
+        for layer in {table.partition(".")[0] for table in tables}:
+            create_database(self.spark, self.prefix + layer, self._home(layer))
+        freed = (names[table] for table, stored in tables.items() if len(tables) > 1 or not stored)
+        run_together(self.spark, (partial(unregister, self.spark, name) for name in freed))
+        run_together(self.spark, (partial(stored.register, names[table]) for table, stored in tables.items() if stored))
+
+    def _current(self, table: str) -> StoredTable | None:
+        return self._newest(table, self._built_versions())
+
+    def _existing(self, table: str) -> StoredTable:
+        stored = self._current(table)
+        if not stored:
+            raise FileNotFoundError(f"{table} has not been written to {self.root}")
+        return stored
+
+    def _newest(self, table: str, built_versions: dict[str, str]) -> StoredTable | None:
+        """A build's version of the table, or one that was published by itself after that."""
+        return self._open(table, max(built_versions.get(table, ""), self._last_published(table)))
+
+    def _open(self, table: str, version: str) -> StoredTable | None:
+        return StoredTable.open(self.spark, table, f"{self._home(table)}/{version}") if version else None
+
+    def _built_versions(self) -> dict[str, str]:
+        info = self.build_info()
+        return info.versions if info else {}
+
+    def _last_published(self, name: str) -> str:
+        markers = find(self.spark, self._home(name), f"*/{PUBLISHED}")
+        return markers[-1].split("/")[-2] if markers else ""
+
+    def _home(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/')}"
 
 
 Location = Warehouse | str | None
 
 
-def _path(name: str) -> str:
-    return name.replace(".", "/")
+def _one_task_per_bucket(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Bring each bucket to one task, so that it becomes one file. Very many matches of a product spill to the next."""
+    spill = F.expr(f"match_rank DIV {ROWS_PER_SLICE}") if "match_rank" in rows.columns else 0
+    return rows.repartitionById(buckets, F.pmod(F.hash(*keys) + spill, buckets).cast("int"))
 
 
-def _first_write(folder: str) -> int:
-    """The number of the earliest write that a folder stands for."""
-    number, _, label = posixpath.basename(folder).partition("-")
-    if label == WHOLE_TABLE:
-        return 0
-    return int(label.removeprefix(MERGED_SINCE) if label.startswith(MERGED_SINCE) else number)
+@lru_cache
+def _read_build_info(spark: SparkSession, folder: str) -> Row:
+    return StoredTable(spark, BUILD_INFO, folder, BUILD_INFO_SCHEMA, buckets=0).read().first()

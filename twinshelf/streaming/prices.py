@@ -37,12 +37,14 @@ def track_price_positions(
     # Pairs may have been confirmed or withdrawn since the stream last ran.
     warehouse.publish(layout.CURRENT_POSITIONS, _positions(pairs, warehouse.read(layout.CURRENT_CATALOG)))
 
+    def listings_of(keys: DataFrame) -> DataFrame:
+        return warehouse.read(layout.CURRENT_CATALOG).join(keys, PRODUCT_KEY, "left_semi")
+
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = broadcast_if_few(batch.select(*PRODUCT_KEY).distinct())
-        changes = catalog_changes(warehouse.read(layout.CURRENT_CATALOG, touched), batch)
-        warehouse.upsert(layout.CURRENT_CATALOG, changes)
+        warehouse.upsert(layout.CURRENT_CATALOG, catalog_changes(listings_of(touched), batch))
         affected = checkpoint(members.join(touched, PRODUCT_KEY, "left_semi").select(*PAIR_KEY).distinct())
-        listings = warehouse.read(layout.CURRENT_CATALOG, broadcast_if_few(pair_members(affected).distinct()))
+        listings = listings_of(broadcast_if_few(pair_members(affected).distinct()))
         warehouse.upsert(layout.CURRENT_POSITIONS, _positions(affected, listings))
 
     return start(updates.writeStream.foreachBatch(apply_batch), warehouse, "price_positions", every)
