@@ -42,6 +42,11 @@ def prose(seed: int, words: int) -> str:
     return " ".join(random.Random(seed).choices(WORDS, WEIGHTS, k=words))
 
 
+def foreign(mark: str, seed: int, words: int) -> str:
+    """Prose in a language of its own, all of whose words begin with the mark."""
+    return " ".join(mark + word for word in prose(seed, words).split())
+
+
 def reworded(text: str, changes: int, seed: int) -> str:
     """The text with some words replaced by ones that occur nowhere else."""
     words = text.split(" ")

@@ -3,10 +3,11 @@
 import random
 from statistics import median
 
+import numpy as np
 import pytest
 
-from tests.llm.brute_force import text_statistics
-from tests.llm.corpus import documents, ids_and_texts, odd_rows, prose, reworded, stored_rows
+from tests.llm.brute_force import KneserNey, text_statistics
+from tests.llm.corpus import documents, foreign, ids_and_texts, odd_rows, prose, reworded, stored_rows
 from tests.support import assert_same_rows
 from twinshelf.llm.documents import read_labels
 from twinshelf.llm.kneser_ney import train_model
@@ -51,6 +52,32 @@ def test_each_language_has_its_own_band(spark):
     assert_same_rows(ids_and_texts(drop_low_quality(docs), docs), [row[:2] for row in rich + plain + rare_language])
 
 
+def test_limits_and_verdicts_by_brute_force_keep_small_languages_of_every_size(spark):
+    rows = [(prose(seed, 80), "large") for seed in range(400)]
+    small = [(foreign(f"{size}x", seed, 80), f"of {size}") for size in (1, 5, 19, 20) for seed in range(size)]
+    # Deliberately bad texts: gibberish, a stutter, and ones that are too short.
+    stutter = " ".join(word for word in numbered("st", 14).split() for _ in range(7))
+    bad = [(numbered("zq", 80), "large"), (stutter, "large"), ("few words", "large"), ("too few", "all short")]
+    rows += small + bad
+
+    model, passing = KneserNey([text for text, _ in rows], order=2, min_count=2), rows[:-2]
+    logs = {text: -scores[3] / scores[0] for text, _ in rows for scores in [model.scores(text)]}
+    by_language = {name: [round(logs[text], 3) for text, lang in passing if lang == name] for _, name in passing}
+    spreads = {name: np.percentile(own, 75) - median(own) for name, own in by_language.items()}
+    pooled = np.mean([spreads[lang] for _, lang in passing])
+
+    verdicts = judge_quality(documents(spark, [(number, *row) for number, row in enumerate(rows)])).collect()
+    for row, (text, lang) in zip(sorted(verdicts), rows, strict=True):
+        assert row.kept == ((text, lang) not in bad)
+        if own := by_language.get(lang):
+            spread = (len(own) * spreads[lang] + 20 * pooled) / (len(own) + 20)
+            low, high = 0.45 * median(own) - 15 / (len(text.split()) + 1), median(own) + max(4 * spread, np.log10(5))
+            assert np.log10(row[-3:]) == pytest.approx([logs[text], low, high])
+            assert row.kept == (low <= logs[text] <= high and (text, lang) in passing)
+        else:
+            assert row[-2:] == (None, None)
+
+
 @pytest.mark.parametrize("language, changes", [("large", 0), ("small", 2)])
 def test_a_large_group_of_copies_leaves_the_other_verdicts_alone(spark, language, changes):
     clean = [(seed, prose(seed, 150), "large" if seed < 300 else "small") for seed in range(340)]

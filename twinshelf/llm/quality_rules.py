@@ -7,16 +7,13 @@ rules come first: a document needs `MIN_WORDS` words, and at most `MAX_REPEAT_PE
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.llm.arrays import combine_hashes
 from twinshelf.llm.copy_groups import CopyGroups, text_hash
 from twinshelf.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, texts, without_rows
 from twinshelf.llm.kneser_ney import KneserNeyModel, train_model
-from twinshelf.llm.ngram_counts import histories, look_up_tokens
 from twinshelf.llm.storage import Workspace
 from twinshelf.llm.tasks import Columns, map_texts
 from twinshelf.llm.text_statistics import STATISTICS, text_statistics
@@ -31,45 +28,50 @@ MAX_REPEAT_PERCENT = 30
 # n-grams, and gives no credit for one that occurs only once: that one would be the document vouching for itself.
 OWN_MODEL_ORDER = 2
 OWN_MODEL_MIN_COUNT = 2
-# A text that a few others quote or reword is easy to predict too. Only word pairs this frequent point to a template.
-TEMPLATE_MIN_COUNT = 20
 
 
 @dataclass(frozen=True)
 class Bands:
-    """How each language gets its band of accepted perplexities.
-
-    The quartiles of log10 perplexity are taken over all its documents that pass the base rules. A group of exact or
-    near copies counts as one document, so that its size cannot move the band of the others. A language with fewer
-    than `min_documents` takes those of the whole corpus. The band ends at `high_ratio` times the median perplexity, or
-    at `fence` times the distance from the median to the upper quartile if that is more. It begins at the median divided
-    by `low_ratio`, or `fence` times the distance between the quartiles below the median if that is less. A language in
-    `fixed` has those two limits instead.
+    """How each language gets its band of accepted perplexities, by the same rule however many documents it has.
+
+    The band lies around the language's own median of log10 perplexity, over its documents that pass the base rules. A
+    group of exact or near copies counts as one document, so that its size cannot move the band of the others.
+
+    It ends at `high_ratio` times the median perplexity, or `fence` spreads above the median if that is more. The spread
+    is the distance from the median to the upper quartile. As few documents say little about it, it is averaged with
+    that of all languages, which weighs like `prior_documents` more.
+
+    It begins at the share `low_share` of the median's logarithm. A short text may be predictable by accident, through
+    a stock sentence or two, so each text as a whole may be 10 ** `allowance` times likelier than that.
+
+    A language in `fixed` has those two limits instead.
     """
 
     high_ratio: float = 5.0
     fence: float = 4.0
-    low_ratio: float = 5.0
-    min_documents: int = 20
+    prior_documents: float = 20
+    low_share: float = 0.45
+    allowance: float = 15
     fixed: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
-    def limits(self, language: Column, quartiles: Column) -> dict[str, Column]:
-        """The columns `min_perplexity` and `max_perplexity`, from the three quartiles."""
-        lower, median, upper = quartiles[0], quartiles[1], quartiles[2]
-        low = F.pow(10, median) / F.greatest(F.pow(10, self.fence * (upper - lower)), F.lit(self.low_ratio))
-        high = F.pow(10, median) * F.greatest(F.pow(10, self.fence * (upper - median)), F.lit(self.high_ratio))
+    def limits(self, pooled_spread: float) -> dict[str, Column]:
+        """The columns of the two limits, from `n_words` and the `median`, `spread` and `documents` of `lang`."""
+        median, documents = F.col("median"), F.col("documents")
+        own_weight = documents / (documents + self.prior_documents)
+        spread = own_weight * F.col("spread") + (1 - own_weight) * pooled_spread
+        low = F.pow(10, self.low_share * median - self.allowance / (F.col("n_words") + 1))
+        high = F.pow(10, median) * F.greatest(F.pow(10, self.fence * spread), F.lit(self.high_ratio))
         for name, (fixed_low, fixed_high) in self.fixed.items():
-            low = F.when(language == name, fixed_low).otherwise(low)
-            high = F.when(language == name, fixed_high).otherwise(high)
+            low = F.when(F.col("lang") == name, fixed_low).otherwise(low)
+            high = F.when(F.col("lang") == name, fixed_high).otherwise(high)
         return {"min_perplexity": low, "max_perplexity": high}
 
 
 def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: Bands = Bands()) -> DataFrame:
-    """One row per document: doc_id, `STATISTICS`, base_failed, kept, perplexity, its band and template_perplexity.
+    """One row per document: doc_id, `STATISTICS`, base_failed, kept, its perplexity and the two limits on that.
 
     Without a `model`, such as one trained on trusted text, one is counted from the documents, each group of copies
-    once. The lower limit applies to `template_perplexity`, which gives credit only for word pairs that this model saw
-    `TEMPLATE_MIN_COUNT` times or more; with a given model it is the perplexity.
+    once. The limits are null in a language in which every document fails the base rules.
 
     A null or empty text has no words and fails the base rules. A null or missing `lang` is a language of its own, and
     a perplexity on a limit is accepted. Copies and rows with a null or repeated id are judged like any other, other
@@ -88,49 +90,29 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel | None, bands: Bands) -> Da
     documents = texts(docs, *row_key(), language.alias("lang")).select("*", text_hash())
     with Workspace(docs.sparkSession) as work:
         groups = CopyGroups(work, documents)
-        own_model = model is None
         model = model or train_model(groups.once_each(documents), work.new_path(), OWN_MODEL_ORDER, OWN_MODEL_MIN_COUNT)
         too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
         base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
-        measured = work.table(_measure(documents, model, own_model)).withColumn("base_failed", base_failed)
+        measured = work.table(_measure(documents, model)).withColumn("base_failed", base_failed)
 
         # Rounding makes the exact percentile a histogram of a few thousand bins, which is summed before the shuffle.
-        quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.5, 0.75])
+        quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.5, 0.75])
+        median, spread = quartiles[0].alias("median"), (quartiles[1] - quartiles[0]).alias("spread")
         passing = groups.once_each(measured.where(~F.col("base_failed")), "lang")
-        of_corpus = F.lit(passing.agg(quartiles).first()[0]).cast("array<double>")
-        of_language = (
-            passing.groupBy("lang")
-            .agg(quartiles.alias("quartiles"), F.count("*").alias("documents"))
-            .where(F.col("documents") >= bands.min_documents)
-        )
-        limits = bands.limits(F.col("lang"), F.coalesce("quartiles", of_corpus))
-        banded = measured.join(broadcast_if_few(of_language), "lang", "left").withColumns(limits)
-        low, high = map(F.col, limits)
-        kept = ~F.col("base_failed") & (F.col("template_perplexity") >= low) & (F.col("perplexity") <= high)
-        reasons = "perplexity", *limits, "template_perplexity"
-        return checkpoint(banded.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), *reasons, *ROW_KEY))
-
-
-def _measure(documents: DataFrame, model: KneserNeyModel, own_model: bool) -> DataFrame:
+        languages = work.table(passing.groupBy("lang").agg(median, spread, F.count("*").alias("documents")))
+        pooled_spread = languages.selectExpr("sum(documents * spread) / sum(documents)").first()[0]
+        limits = bands.limits(pooled_spread or 0.0)
+        banded = measured.join(broadcast_if_few(languages), "lang", "left").withColumns(limits)
+        kept = (~F.col("base_failed") & F.col("perplexity").between(*map(F.col, limits))).alias("kept")
+        return checkpoint(banded.select("doc_id", *STATISTICS, "base_failed", kept, "perplexity", *limits, *ROW_KEY))
+
+
+def _measure(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"])
         carried = {name: batch[name] for name in ("doc_id", *ROW_KEY, "lang", "text_hash")}
-        scores = model.score(words)
-        scores["template_perplexity"] = _template_perplexity(model, words) if own_model else scores["perplexity"]
-        return carried | text_statistics(batch["text"], words) | scores
+        return carried | text_statistics(batch["text"], words) | model.score(words)
 
     counts = ", ".join(f"{name} long" for name in STATISTICS)
-    perplexities = "perplexity double, template_perplexity double"
-    schema = f"doc_id long, {ROW_KEY_SCHEMA}, lang string, text_hash long, {counts}, {perplexities}"
+    schema = f"doc_id long, {ROW_KEY_SCHEMA}, lang string, text_hash long, {counts}, perplexity double"
     return map_texts(documents, measure, schema)
-
-
-def _template_perplexity(model: KneserNeyModel, words: Words) -> np.ndarray:
-    """Predict a word from the one before it where that pair is frequent, and from its own frequency elsewhere."""
-    (codes, bounds), ids, counts = look_up_tokens(words, model.vocabulary)
-    (pairs,) = model.tables[-1].look_up(combine_hashes(histories((ids[codes], bounds), OWN_MODEL_ORDER)))
-    # Before a text's first word comes an end token, whose count is the number of texts.
-    before = np.maximum(np.roll(counts[codes], 1), pairs)
-    probabilities = ((counts + 1) / (model.n_tokens + model.n_distinct + 1))[codes]
-    np.divide(pairs, before, out=probabilities, where=pairs >= TEMPLATE_MIN_COUNT)
-    return 10 ** (-np.add.reduceat(np.log10(probabilities), bounds[:-1]) / np.diff(bounds))
