@@ -1,5 +1,7 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from tests.support import assert_same_rows
 from twinshelf.llm.minhash import SCATTERING, SHIFTED, permute, signatures
 from twinshelf.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
 from twinshelf.llm.queries import near_duplicate_classes
+from twinshelf.llm.set_linking import SetLinker
 
 
 def sliding(start, shingles):
@@ -46,6 +49,25 @@ def test_crowded_buckets_lose_no_link_when_blocks_are_tiny(spark):
     assert_same_rows(marked, brute_force.near_duplicate_classes(rows, "0.8"))
 
 
+def test_filled_in_forms_are_copied_no_more_often_than_one_grid_would(spark, monkeypatch):
+    def filled_in(seed):
+        choose = random.Random(seed).choice
+        return " ".join(f"slot{place}{choose('ab')}" if place % 15 == 7 else f"w{place}" for place in range(330))
+
+    copies, tiles_of = [], SetLinker._tiles
+
+    def counted_tiles(linker, rivals):
+        tiles = tiles_of(linker, rivals)
+        copies.extend(row["count"] for row in tiles.groupBy("node").count().collect())
+        return tiles
+
+    monkeypatch.setattr(SetLinker, "_tiles", counted_tiles)
+    rows = [(seed, filled_in(seed)) for seed in range(240)]
+    expected = brute_force.near_duplicate_classes(rows, "0.88")
+    assert_same_rows(mark_near_duplicates(documents(spark, rows), Similarity(0.88, sets_per_block=20)), expected)
+    assert 20 < sum(kept for *_, kept in expected) < 220 and 0 < max(copies) <= 240 // 20
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     kept = [(3, reworded(text, 1, 1)), (5, None), (6, ""), (None, prose(2, 50))]

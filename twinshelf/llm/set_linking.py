@@ -108,25 +108,49 @@ class SetLinker:
         return self.work.table(cells.cogroup(shared_by_cell).applyInArrow(choose, schema))
 
     def _tiles(self, rivals: DataFrame) -> DataFrame:
-        """Cells in which every node outside its pivot's component meets all other followers of that pivot."""
-        outside = F.col("component") != F.col("pivot.unit")
-        followers = rivals.select("node", "n_shingles", outside.alias("outside"), F.col("pivot.node").alias("pivot"))
-        followers = self.work.table(followers.distinct())
-        outside = F.col("outside")
-        counts = self._blocks(outside).alias("outer"), self._blocks(~outside).alias("inner")
-        groups = self.work.table(followers.groupBy("pivot").agg(*counts))
-
-        outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
+        """Cells in which every node outside its pivot's component meets all other followers of that pivot.
+
+        In a long chain of rivals, a small grid for each pivot is cheapest. But filled-in copies of one form each follow
+        hundreds of pivots, and would be copied into all their grids. So a connected `group` of rivals may instead
+        follow one pivot as a `whole`. Both ways are costed on the ids, and each group takes the one with fewer copies.
+        """
+        outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
+        way = ["group", "whole"]
+        followers = self._followers_both_ways(rivals)
+        grids = self.work.table(
+            followers.groupBy(*way, "pivot").agg(
+                self._blocks(outside).alias("outer"),
+                self._blocks(~outside).alias("inner"),
+                F.count_if(outside).alias("outsiders"),
+                F.count_if(~outside).alias("insiders"),
+            )
+        )
+        copies = F.sum(F.col("outsiders") * (outer + inner - 1) + F.col("insiders") * outer).alias("copies")
+        cheaper = F.min_by("whole", F.struct("copies", "whole")).alias("whole")
+        chosen = self.work.table(grids.join(grids.groupBy(*way).agg(copies).groupBy("group").agg(cheaper), way))
+
+        draw = F.xxhash64("node")
         block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
         others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
         cell = F.struct("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         return (
-            followers.join(groups, "pivot")
+            followers.join(chosen, [*way, "pivot"])
             .select("node", "pivot", block.alias("block"), F.explode(others).alias("other"))
             .where(F.col("block") != F.col("other"))
             .select("node", cell.alias("cell"))
         )
 
+    def _followers_both_ways(self, rivals: DataFrame) -> DataFrame:
+        """Each node with each of its pivots, and once more with the most central pivot of its `whole` group."""
+        own = self.work.table(rivals.select("node", "n_shingles", "component", "pivot").distinct())
+        groups = connected_components(own.selectExpr("node AS a", "pivot.node AS b")).toDF("node", "group")
+        by_pivot = own.join(groups, "node")
+        leaders = self.work.table(by_pivot.groupBy("group").agg(F.max("pivot").alias("pivot")))
+        as_whole = by_pivot.drop("pivot").distinct().join(leaders, "group")
+        both = by_pivot.withColumn("whole", F.lit(False)).unionByName(as_whole.withColumn("whole", F.lit(True)))
+        kept = "group", "whole", "node", "n_shingles", "pivot.node AS pivot", "component != pivot.unit AS outside"
+        return self.work.table(both.selectExpr(*kept))
+
     def _blocks(self, counted: Column) -> Column:
         places = F.sum(F.when(counted, 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE)))
         return F.ceil(places / self.sets_per_block)
