@@ -1,14 +1,16 @@
 """The five stages together."""
 
+from contextvars import copy_context
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose, reworded
+from tests.llm.corpus import documents, foreign, prose, reworded
 from tests.support import assert_same_rows, lose_shuffle_output
 from twinshelf.llm.storage import STEP_SETTINGS, Workspace
+from twinshelf.session import shared_folder
 from twinshelf.sources.files import mounted_path
 
 
@@ -49,6 +51,20 @@ def test_a_clean_text_with_thousands_of_copies_comes_out_once(spark, tmp_path, l
     assert_same_rows(packed, [(doc_id, library_ids(text) + [2]) for doc_id, text in [*clean, (2099, copied)]])
 
 
+def test_a_very_long_text_and_small_languages_come_through_and_only_the_result_stays(spark, tmp_path, library_ids):
+    rows = [(seed, prose(seed, 80), "large") for seed in range(300)] + [(300, prose(300, 30_000), "large")]
+    for size in (1, 5, 19, 20):
+        rows += [(1000 * size + seed, foreign(f"{size}x", seed, 80), f"of {size}") for seed in range(size)]
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("twinshelf-*"))
+    pieces = run_on(spark, tmp_path, rows).orderBy("start").collect()
+
+    assert len(set(scratch.glob("twinshelf-*")) - before) == 1
+    for doc_id, text, _ in rows:
+        ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
+        assert ids.tolist() == library_ids(text) + [2]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []).collect() == []
 
@@ -61,3 +77,17 @@ def test_a_workspace_leaves_no_files_or_settings_behind_even_after_a_failure(spa
         raise KeyError
     assert not any(file.exists() for file in files)
     assert before == {key: spark.conf.get(key) for key in STEP_SETTINGS}
+
+
+def test_overlapping_workspaces_keep_their_settings_until_the_last_one_ends(spark):
+    def settings():
+        return {key: spark.conf.get(key) for key in STEP_SETTINGS}
+
+    before = settings()
+    (first, in_first), (second, in_second) = ((Workspace(spark), copy_context().run) for _ in range(2))
+    in_first(first.__enter__)
+    in_second(second.__enter__)
+    in_first(first.__exit__)
+    assert settings() == STEP_SETTINGS
+    in_second(second.__exit__)
+    assert settings() == before

@@ -114,3 +114,12 @@ def test_a_full_memo_forgets_words_without_changing_ids():
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         shared_tokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
+
+
+def test_assembling_skips_null_and_repeated_pieces_and_takes_no_pieces(spark):
+    one, two = (number.to_bytes(4, "little") for number in (1, 2))
+    rows = [(0, 1, None, 1, two), *[(0, 0, 7, 1, one)] * 2]
+    rows += [(0, 2, 8, 1, None), (None, 0, 9, 1, one), (0, None, 9, 1, one)]
+    placed = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    assert assemble_sequences(placed, capacity=3).collect() == [(0, one + two + bytes(4), [7, None], [1, 1])]
+    assert assemble_sequences(placed.limit(0)).collect() == []

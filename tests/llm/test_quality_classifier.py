@@ -1,15 +1,26 @@
 """The factorisation machine and the classifier built on it."""
 
+import math
+import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 
+from tests.llm.brute_force import text_statistics, words_of
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows
 from twinshelf.llm.documents import read_labels
-from twinshelf.llm.factorization_machine import SparseRows, probabilities
-from twinshelf.llm.quality_classifier import Training, score_quality, train_classifier
+from twinshelf.llm.factorization_machine import SparseRows, descend, probabilities
+from twinshelf.llm.quality_classifier import (
+    RESERVED_FEATURES,
+    QualityClassifier,
+    Training,
+    score_quality,
+    train_classifier,
+)
 from twinshelf.llm.queries import quality_predictions
 
 SMALL = Training(hash_bits=12, shards=2, epochs=3)
@@ -25,6 +36,48 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     assert probabilities(parameters, rows) == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
+def test_a_step_follows_the_gradient_that_finite_differences_give():
+    draw = np.random.default_rng(1)
+    rows = SparseRows(np.array([0, 2, 3, 1, 2, 4, 0]), draw.normal(size=7), np.array([0, 3, 6, 7]))
+    parameters, labels, penalty = draw.normal(0, 0.5, (3, 5)), np.array([1, 0, 0.5]), 0.1
+
+    def loss(at):
+        predicted = probabilities(at, rows)
+        return penalty * (at**2).sum() / 2 - np.mean(labels * np.log(predicted) + (1 - labels) * np.log(1 - predicted))
+
+    nudges = 1e-6 * np.eye(parameters.size).reshape(-1, *parameters.shape)
+    gradient = np.reshape([(loss(parameters + own) - loss(parameters - own)) / 2e-6 for own in nudges], (3, 5))
+    stepped = parameters.copy()
+    descend(stepped, np.ones_like(stepped), rows, labels, rate=0.3, penalty=penalty)
+    assert parameters - stepped == pytest.approx(0.3 * gradient / np.sqrt(1 + gradient**2), abs=1e-7)
+
+
+def plain_features(text, hash_bits):
+    """The number and value of each feature of a text, word by word."""
+    words, chars, symbols, repeated_lines, repeated_words = text_statistics(text)
+    slots = Counter(xxhash.xxh3_64_intdigest(word.encode()) % 2**hash_bits for word in words_of(text, lower=True))
+    n_words, n_chars, n_lines = max(words, 1), max(chars, 1), text.count("\n") + 1
+    classes = string.ascii_uppercase, string.digits, string.punctuation, "!?", ".,"
+    shares = [sum(character in own for character in text) / n_chars for own in classes]
+    shares += [symbols / n_chars, repeated_lines / n_lines, repeated_words / n_words, (words - len(slots)) / n_words]
+    shares += [min(n_lines / n_words, 1), 1 / n_words]
+    structure = [1, *(3 * math.sqrt(own) for own in shares), math.log10(n_words) - 2, math.log2(n_chars / n_words) - 2]
+    length = math.hypot(*map(math.log1p, slots.values()))
+    return dict(enumerate(structure)) | {RESERVED_FEATURES + slot: math.log1p(n) / length for slot, n in slots.items()}
+
+
+def test_scores_of_odd_rows_equal_the_sum_over_all_pairs_of_plain_features(spark):
+    parameters = np.random.default_rng(2).normal(0, 0.1, (4, RESERVED_FEATURES + 64))
+    expected = []
+    for _, text in odd_rows():
+        features = plain_features(text or "", hash_bits=6).items()
+        logit = sum(parameters[0, feature] * value for feature, value in features)
+        logit += sum(parameters[1:, a] @ parameters[1:, b] * x * y for (a, x), (b, y) in combinations(features, 2))
+        expected.append(1 / (1 + math.exp(-logit)))
+    scores = score_quality(documents(spark, odd_rows(), partitions=1), QualityClassifier(parameters, 6, ())).collect()
+    assert sorted(score for _, score in scores) == pytest.approx(sorted(expected), abs=1e-6)
+
+
 def test_it_learns_an_interaction_of_a_word_with_metadata_that_no_linear_model_can(spark):
     rows = [(number, f"{'ab'[number % 2]} {prose(number, 3)}", "xy"[number // 2 % 2]) for number in range(600)]
     truth = {number: (number + number // 2) % 2 for number in range(600)}

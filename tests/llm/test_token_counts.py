@@ -1,14 +1,18 @@
 """Counts kept through edits against encoding the edited texts from scratch."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows
+from twinshelf.llm.queries import token_counts_through_edits
 from twinshelf.llm.token_counts import EDITS_TYPE, apply_edits, count_tokens
 
+ONE_EDIT = "array(named_struct('start', 5, 'length', 3, 'replacement', 'new'))"
+
 
 def edited(text, edits):
     text = text or ""
@@ -61,3 +65,21 @@ def test_a_small_edit_of_a_long_text_encodes_only_its_surroundings(spark, tokeni
     counted = count_tokens(documents(spark, [(1, prose(1, 30_000))]), tokenizer_path, edit)
     assert counted.first().n_chars_encoded < 400
     assert count_tokens(documents(spark, []), tokenizer_path, edit).collect() == []
+
+
+def test_missing_trees_are_built_first_also_for_odd_and_repeated_rows(spark, tokenizer_path, library_ids):
+    counted = count_tokens(documents(spark, odd_rows()), tokenizer_path).withColumn("edits", F.expr(ONE_EDIT))
+    partly = counted.withColumn("tree", F.expr("CASE doc_id % 3 WHEN 0 THEN tree WHEN 1 THEN array() END"))
+    versions = ((doc_id, text, edited(text, [(5, 3, "new")])) for doc_id, text in odd_rows())
+    expected = [(doc_id, len(library_ids(before)), len(library_ids(after))) for doc_id, before, after in versions]
+    assert_same_rows(apply_edits(partly, tokenizer_path).select("doc_id", "n_tokens_before", "n_tokens"), expected)
+    assert apply_edits(partly.limit(0), tokenizer_path).collect() == []
+
+
+def test_a_stored_corpus_is_counted_before_and_after_an_edit(spark, sample_dir, library_ids):
+    versions = ((doc_id, text, edited(text, [(5, 3, "new")])) for doc_id, text in stored_rows(sample_dir))
+    expected = [
+        (doc_id, len(library_ids(before)), len(library_ids(after)), sha256(after.encode()).hexdigest())
+        for doc_id, before, after in versions
+    ]
+    assert_same_rows(token_counts_through_edits(spark, sample_dir, F.expr(ONE_EDIT)).drop("n_chars_encoded"), expected)

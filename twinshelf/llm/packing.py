@@ -116,11 +116,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, rank_slices
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to `capacity`, and the `doc_ids` and `lengths` of its pieces in order."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    """One row per sequence: its `ids` padded to `capacity`, and the `doc_ids` and `lengths` of its pieces in order.
+
+    A piece with null `ids` or a null place is left out, a repeated one counts once, and a null `doc_id` stays null.
+    Other columns are ignored, and no pieces give no sequences.
+    """
+    pieces = F.sort_array(F.collect_set(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
-        placed.groupBy("sequence_id")
+        placed.select("sequence_id", "offset", "doc_id", "length", "ids")
+        .dropna(subset=["sequence_id", "offset", "ids"])
+        .groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",

@@ -1,6 +1,6 @@
 """Each operator applied with its production settings to the whole tables of a folder, with digests of its outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.llm.documents import id_remainder, read_documents, read_labels, whole_text
@@ -13,6 +13,7 @@ from twinshelf.llm.quality_classifier import score_quality, train_classifier
 from twinshelf.llm.quality_rules import judge_quality
 from twinshelf.llm.storage import Workspace
 from twinshelf.llm.substring_dedup import find_repeated_spans
+from twinshelf.llm.token_counts import count_tokens
 from twinshelf.llm.token_files import read_token_files, write_token_files
 from twinshelf.llm.tokenization import WORD_TOKENIZER, tokenizer_file
 from twinshelf.session import checkpoint, scratch_folder
@@ -80,6 +81,19 @@ def quality_predictions(spark: SparkSession, folder: str, min_score: float = 0.3
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def token_counts_through_edits(
+    spark: SparkSession, folder: str, edits: Column, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens as given and after its `edits`, and how much text was encoded again."""
+    return count_tokens(read_documents(spark, folder), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), edits).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        "n_chars_encoded",
+        F.sha2("text", 256).alias("edited_sha256"),
+    )
+
+
 def token_file_contents(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -41,8 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, edits: Column | None = No
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
 
     def build(batch: pa.RecordBatch) -> Columns:
-        leaves = _measure([_leaves(text) for text in batch["text"].to_pylist()], tokenizer())
-        trees = [SegmentTree.over(own) for own in leaves]
+        trees = _new_trees(batch["text"], tokenizer())
         if "edits" in batch.column_names:
             return _revised(batch, trees, tokenizer())
         return {"doc_id": batch["doc_id"], "text": batch["text"]} | _tree_columns(trees)
@@ -59,12 +58,17 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
     order, each to the result of the one before. Positions outside the text move to its nearest end. A null start means
     the end, a null length 0 and a null replacement nothing; null edits and a null list change nothing.
     Adds `n_tokens_before` and `n_chars_encoded`, the text that had to be encoded again. Other columns are dropped.
+
+    A null or empty `tree`, as a left join gives a new document, is first built from the text. A null text is empty,
+    rows with a null or repeated id are edited each by itself, and no rows give no rows.
     """
     tokenizer = shared_tokenizer(counted.sparkSession, tokenizer_path)
 
     def revise(batch: pa.RecordBatch) -> Columns:
         nodes, bounds = from_lists(batch["tree"])
-        trees = [SegmentTree(own.reshape(-1, 2)) for own in np.split(nodes.copy(), bounds[1:-1])]
+        new = iter(_new_trees(batch["text"].filter(np.diff(bounds) == 0), tokenizer()))
+        stored = np.split(nodes.copy(), bounds[1:-1])
+        trees = [SegmentTree(own.reshape(-1, 2)) if len(own) else next(new) for own in stored]
         return _revised(batch, trees, tokenizer())
 
     return map_texts(texts(counted, "tree", _as_edits(F.col("edits"))), revise, REVISED_SCHEMA)
@@ -142,6 +146,11 @@ class _Document:
         return first, last + 1, _leaves(region)
 
 
+def _new_trees(values: pa.Array, tokenizer: WordTokenizer) -> list[SegmentTree]:
+    leaves = [_leaves(text) for text in values.to_pylist()]
+    return [SegmentTree.over(own) for own in _measure(leaves, tokenizer)] if leaves else []
+
+
 def _revised(batch: pa.RecordBatch, trees: list[SegmentTree], tokenizer: WordTokenizer) -> Columns:
     """The columns of `REVISED_SCHEMA` after a batch's edits. The trees are changed in place."""
     before = [tree.nodes.item(1, TOKENS) for tree in trees]

@@ -90,7 +90,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The corpus's ids from position `start` up to `stop`, as rows of `start` and `ids`, one per frame touched."""
+    """The corpus's ids from position `start` up to `stop`, as rows of `start` and `ids`, one per frame touched.
+
+    A range is cut to the corpus. An empty or reversed range gives no rows, and so do the files of no documents.
+    """
     folder = full_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
