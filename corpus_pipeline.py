@@ -13,40 +13,59 @@ from twinshelf.llm.exact_dedup import drop_exact_copies
 from twinshelf.llm.near_dedup import drop_near_duplicates
 from twinshelf.llm.packing import pack_documents
 from twinshelf.llm.quality_rules import drop_low_quality
-from twinshelf.llm.storage import Workspace
+from twinshelf.llm.storage import Workspace, store
 from twinshelf.llm.substring_dedup import remove_repeated_passages
 from twinshelf.llm.tokenization import WORD_TOKENIZER, tokenizer_file
-from twinshelf.session import create_session, scratch_table
+from twinshelf.session import create_session, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or outside their language's band of perplexities."""
+    """Drop documents that are null, empty, short, repetitive or outside their language's band of perplexities.
+
+    Texts of any length are judged whole, repeated rows share their verdict, and a null `lang` is a language of its own.
+    All columns are kept, whatever their names, and no rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, repeated rows included, keep the one with the largest id."""
+    """Of texts that differ only in the case of A to Z, repeated rows included, keep the one with the largest id.
+
+    Texts of any length are compared whole, a null text equals an empty one, and a null id is the smallest.
+    All columns are kept, whatever their names, and no rows give no rows.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a five-word-shingle similarity of 0.8 or more, keep the one with the smallest id."""
+    """Of documents linked by a five-word-shingle similarity of 0.8 or more, keep the one with the smallest id.
+
+    Texts of any length are compared whole, null and empty ones all stay, and repeated rows share their verdict. A null
+    id loses to any other. All columns are kept, whatever their names, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeat of 200 bytes or more out of the texts, and drop the documents that this empties."""
+    """Cut every repeat of 200 bytes or more out of the texts, and drop the documents that this empties.
+
+    Texts of any length are searched whole, null and empty ones stay as they are, and a repeated row is a repeat.
+    All columns are kept, whatever their names, and no rows give no rows.
+    """
     return remove_repeated_passages(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, each with its ids and its place in a sequence of 4096."""
+    """Tokenize the documents and return their pieces, each with its ids and its place in a sequence of 4096.
+
+    A null or empty text is just the end id, and a long one becomes several pieces. Every row is packed, also with a
+    null or repeated id. Other columns are ignored, and no rows give no pieces.
+    """
     pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
-# No rows give no rows, and all stages but the last keep every column. Each operator states what it does with odd rows.
 STAGES = [
     ("quality_rules", filter_by_quality),
     ("exact_dedup", remove_exact_copies),
@@ -56,14 +75,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read by the next stage.
+
+    Only the last one stays, in the new folder `output` or else in scratch space.
+    """
     docs = read_documents(spark, sf_dir)
     *cleaning, (_, last_stage) = STAGES
     with Workspace(spark) as work:
         for _, stage in cleaning:
             docs = work.table(stage(spark, docs, sf_dir))
-        return scratch_table(last_stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir), output or scratch_folder(spark))
 
 
 if __name__ == "__main__":
@@ -71,4 +93,4 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     options = parser.parse_args()
-    run(create_session(), options.folder).write.parquet(options.output)
+    run(create_session(), options.folder, options.output)
