@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.support import all_cosines, assert_same_rows, day, ranked, read_rows, write_tables
 from twinshelf.models.adapters import batch_encoder, batch_responder
 from twinshelf.models.category_classifier import with_predicted_category
-from twinshelf.models.encoder import HashingEncoder
+from twinshelf.models.encoder import TRIGRAM_SHARE, HashingEncoder
 from twinshelf.models.pair_matcher import with_match_probability
 from twinshelf.models.price_model import with_predicted_price
 from twinshelf.operators.features import FEATURE_DETAILS, with_features
-from twinshelf.plans import builds, enrichment, learning, matching
+from twinshelf.plans import builds, enrichment, learning, matching, search
 from twinshelf.plans.relations import Relations
 from twinshelf.settings import CATEGORY_NAMES, PAIR_KEY, PRODUCT_KEY
 from twinshelf.sources import layout
@@ -47,6 +47,36 @@ def test_the_default_encoder_reads_whole_texts_and_always_gives_a_direction(spar
     assert (vectors[0] == vectors[1]).all() and (vectors[4] != vectors[5]).any()
 
 
+def test_a_misspelt_word_stays_close_but_another_number_does_not(spark):
+    texts = ["HEADPHONES", "HEADPHNES", "headphone", "KEYBOARD", "70512", "70513", None]
+    rows = spark.createDataFrame(texts * 200, "string").coalesce(1).select(HashingEncoder()(F.col("value"))).collect()
+    vectors = np.array([row[0] for row in rows])
+
+    assert min(vectors[1:3] @ vectors[0]) > TRIGRAM_SHARE / 2 and abs(vectors[3] @ vectors[0]) < 0.1
+    assert abs(vectors[4] @ vectors[5]) < 0.3
+    assert (vectors[: len(texts)] == vectors[-len(texts) :]).all()
+
+
+def test_typed_names_find_their_products_and_keep_their_rows(spark, tmp_path):
+    names = {5: "Cordless drill 18V", 3: "Cordless drill 18V", 7: "Cordless grinder 18V", 9: "Espresso machine"}
+    folder = write_tables(tmp_path, left_products=[(*item, "a drill", None, day(0)) for item in names.items()])
+    # Misspelt on purpose.
+    wanted = {"cordles dril 18v": 3, "CORDLESS GRNDER": 7, "expresso machin": 9}
+    wanted |= dict.fromkeys(["xylophone", " ", None])
+    typed = spark.createDataFrame([(0, name, "stale") for name in wanted] * 2, ["name", "typed_name", "found_id"])
+
+    found = search.look_up_names(spark, folder, typed)
+    assert found.columns == ["name", "typed_name", "found_id", "found_name", "semantic_similarity"]
+    assert_same_rows(found.select("typed_name", "found_id"), [*wanted.items()] * 2)
+    vectors = (HashingEncoder()(F.col(name)) for name in ("typed_name", "found_name"))
+    for similarity, *both in found.dropna().select("semantic_similarity", *vectors).collect():
+        assert similarity == pytest.approx(np.dot(*both), abs=1e-6)
+
+    by_initial = batch_encoder(lambda: lambda texts: [[float(text[0] in "Ee"), 0.1] for text in texts])
+    found = search.look_up_names(spark, folder, typed.where("typed_name = 'xylophone'"), by_initial, width=2)
+    assert found.first().found_id == 3
+
+
 @pytest.mark.parametrize("name_words", [0, 5, 20])
 def test_texts_that_share_only_their_beginning_are_no_match(spark, name_words):
     words = ["".join(letters) for letters in product("abcdefgh", repeat=3)]

@@ -61,6 +61,10 @@ def parsed_prices(listings: DataFrame) -> DataFrame:
 
 
 def current_vectors(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Each product's latest usable `embedding`; the greatest vector settles a tie. Works on streams too."""
-    usable = vectors.where(F.col("source_retailer").isin(*RETAILERS) & is_usable("embedding", width))
-    return greatest_per_key(usable, PRODUCT_KEY, ["created_at", "embedding"])
+    """The `latest_vectors` of our products and the competitor's. Works on streams too."""
+    return latest_vectors(vectors.where(F.col("source_retailer").isin(*RETAILERS)), width)
+
+
+def latest_vectors(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """Each product's latest usable `embedding`; the greatest vector settles a tie."""
+    return greatest_per_key(vectors.where(is_usable("embedding", width)), PRODUCT_KEY, ["created_at", "embedding"])

@@ -3,7 +3,7 @@
 Updates count by when the retailer made them, so lateness, arrival order and redelivery never change a result.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinshelf.functions.prices import parse_price
@@ -98,7 +98,7 @@ def daily_price_positions(products: DataFrame, updates: DataFrame, true_pairs: D
     Pairs are not repeated per day. A pair is added to a position on the day it enters and taken out on the day it
     leaves, and running sums over the calendar give the daily totals.
     """
-    periods = _position_periods(_closing_prices(products, updates), checkpoint(distinct_pairs(true_pairs)))
+    periods = _position_periods(closing_prices(products, updates, _day()), checkpoint(distinct_pairs(true_pairs)))
     moves = F.array(
         F.struct(F.col("since").alias("price_date"), F.lit(1).alias("sign")),
         F.struct(F.col("until").alias("price_date"), F.lit(-1).alias("sign")),
@@ -150,7 +150,7 @@ def category_price_trends(categorized: DataFrame, updates: DataFrame) -> DataFra
     of_product = Window.partitionBy(*PRODUCT_KEY).orderBy("since")
     of_group = Window.partitionBy(*group).orderBy("since")
     levels = (
-        _closing_prices(followed, updates)
+        closing_prices(followed, updates, _day())
         .join(bases, PRODUCT_KEY)
         .withColumns({name: F.when(price > 0, term).otherwise(0) for name, term in terms.items()})
         .withColumns({name: F.col(name) - F.coalesce(F.lag(name).over(of_product), F.lit(0)) for name in terms})
@@ -184,26 +184,34 @@ def manufacturer_price_profile(updates: DataFrame) -> DataFrame:
     )
 
 
-def _mergeable(updates: DataFrame) -> DataFrame:
-    return updates.where(has_text("name") & F.col("source_retailer").isin(*RETAILERS))
-
-
-def _closing_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each product's last price of every day on which it was loaded or changed; a load wins a tie."""
+def closing_prices(products: DataFrame, updates: DataFrame, since: Column) -> DataFrame:
+    """Each product's `closing` price for every `since`, a day or instant of `changed_at`; a load wins a tie."""
     loads = products.select(*PRODUCT_KEY, F.col("loaded_timestamp").alias("changed_at"), "price_numeric")
-    events = stack([loads, priced_updates(_mergeable(updates))]).withColumns(
-        {"since": F.col("changed_at").cast("date"), "is_load": F.isnull("update_id")}
-    )
+    events = stack([loads, priced_updates(_mergeable(updates))])
+    events = events.withColumns({"since": since, "is_load": F.isnull("update_id")})
     closing = greatest_per_key(events, [*PRODUCT_KEY, "since"], ["changed_at", "is_load", "update_id", "price_numeric"])
     return checkpoint(closing.select(*PRODUCT_KEY, "since", F.struct("price_numeric").alias("closing")))
 
 
-def _position_periods(closing_prices: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The price comparison of each pair `since` a day `until` the next day on which one of its products changed."""
-    changes = stack(
-        _join_in_slices(pairs, one_side(closing_prices, retailer, shared=("since",)), key)
+def pair_changes(prices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair with each of its products' `closing_prices`, as `left_closing` or `right_closing`."""
+    return stack(
+        _join_in_slices(pairs, one_side(prices, retailer, shared=("since",)), key)
         for retailer, key in zip(RETAILERS, PAIR_KEY)
     )
+
+
+def _day() -> Column:
+    return F.col("changed_at").cast("date")
+
+
+def _mergeable(updates: DataFrame) -> DataFrame:
+    return updates.where(has_text("name") & F.col("source_retailer").isin(*RETAILERS))
+
+
+def _position_periods(daily_prices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The price comparison of each pair `since` a day `until` the next day on which one of its products changed."""
+    changes = pair_changes(daily_prices, pairs)
     # A pair has at most two rows per day, so the calendar bounds these windows.
     by_day = Window.partitionBy(*PAIR_KEY).orderBy("since")
     closings = ["left_closing", "right_closing"]
@@ -216,9 +224,9 @@ def _position_periods(closing_prices: DataFrame, pairs: DataFrame) -> DataFrame:
     return compare_prices(carried.dropna(subset=closings).withColumns(prices))
 
 
-def _join_in_slices(pairs: DataFrame, days: DataFrame, key: str) -> DataFrame:
-    """Each pair with each day of one of its products. The pairs of a product that has many are cut into slices."""
+def _join_in_slices(pairs: DataFrame, prices: DataFrame, key: str) -> DataFrame:
+    """Each pair with each price of one of its products. The pairs of a product that has many are cut into slices."""
     counts = checkpoint(pairs.groupBy(key).agg(F.ceil(F.count("*") / PAIRS_PER_SLICE).alias("slices")))
     sliced = pairs.join(counts, key).withColumn("slice", F.pmod(F.xxhash64(*PAIR_KEY), "slices"))
-    copied = days.join(counts, key).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    copied = prices.join(counts, key).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return sliced.join(copied, [key, "slice"]).drop("slice", "slices")

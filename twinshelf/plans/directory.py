@@ -12,6 +12,7 @@ from twinshelf.plans import (
     features,
     learning,
     loading,
+    market,
     match_reports,
     matching,
     pricing,
@@ -27,7 +28,7 @@ from twinshelf.plans import (
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, in the order in which data flows through them."""
     building = (builds, loading, enrichment, matching, features)
-    reporting = (match_reports, search, pricing, evaluation, quality, questions)
+    reporting = (match_reports, search, pricing, market, evaluation, quality, questions)
     return {
         name: job
         for module in (*building, *reporting, updates, refreshes, streams, learning)

@@ -152,7 +152,8 @@ class Relations:
         - `best`: only this many matches of each own product
         - `wanted`: only the matches of some own products, and at least those of some of the competitor's
         """
-        return self._matches(details, (profile or self.profile).narrowed(down_to, best, min_similarity), ranked, wanted)
+        narrowed = (profile or self.profile).narrowed(down_to, best, min_similarity)
+        return self._matches(tuple(dict.fromkeys(details)), narrowed, ranked, wanted)
 
     def cluster_links(self) -> DataFrame:
         """Pairs that connect the same products as the HIGH matches do."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinshelf.operators import updates
+from twinshelf.operators import episodes, updates
 from twinshelf.plans.relations import Relations
 from twinshelf.sources import layout
 from twinshelf.sources.tables import read_table
@@ -30,6 +30,12 @@ def daily_price_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.daily_price_positions(source.products, source.table("listing_updates"), source.true_pairs)
 
 
+def undercut_episodes(spark: SparkSession, data_dir: str, min_pct: float = 10) -> DataFrame:
+    """Find every period in which the competitor undercut a confirmed pair: how long, how deep and who ended it."""
+    source = Relations(spark, data_dir)
+    return episodes.undercut_episodes(source.products, source.table("listing_updates"), source.true_pairs, min_pct)
+
+
 def category_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day each retailer's price level in every category, as an index against its loaded catalog."""
     source = Relations(spark, data_dir)

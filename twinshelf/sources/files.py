@@ -23,6 +23,12 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    path, file_system = _locate(spark, str(location))
+    return file_system.exists(path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create a new empty file."""
     path, file_system = _locate(spark, location)

@@ -18,6 +18,8 @@ EMBEDDINGS = "analytics.product_embeddings"
 CATEGORIES = "analytics.categorize_products"
 MATCHES = "analytics.matches_wide"
 CAPPED_MATCHES = "analytics.matches_capped"
+COMPETITOR_MATCHES = "analytics.competitor_matches"
+TIER_CUTOFFS = "analytics.confidence_cutoffs"
 PAIR_FEATURES = "analytics.product_pair_features"
 PRICE_INTELLIGENCE = "analytics.price_intelligence"
 VALIDATION = "analytics.match_validation"
@@ -29,6 +31,7 @@ WORD_WEIGHTS = "analytics.encoder_word_weights"
 
 OPPORTUNITIES = "mart.price_opportunities"
 OPPORTUNITY_CHANGES = "mart.opportunity_changes"
+MARKET_POSITIONS = "mart.market_positions"
 ALERTS = "mart.undercut_alerts"
 
 # The tables that only a refreshed build has.
@@ -52,6 +55,7 @@ UPSERT_KEYS = {
 # These tables are bucketed and sorted by a key. A read of one key opens one bucket, and a join on the key does not
 # shuffle them. The tables in which pairs look up their products are left plain, as adaptive execution can
 # split a product with very many pairs only in a join that shuffles both sides.
-BUCKETED_BY = {EMBEDDINGS: PRODUCT_KEY, MATCHES: ["left_id"], CAPPED_MATCHES: ["left_id"], **UPSERT_KEYS}
+BUCKETED_BY = {EMBEDDINGS: PRODUCT_KEY, **UPSERT_KEYS}
+BUCKETED_BY |= dict.fromkeys((MATCHES, CAPPED_MATCHES, COMPETITOR_MATCHES), ["left_id"])
 # A read of one tier opens only its folder. In SQL, such a column comes last.
 PARTITIONED_BY = {MATCHES: "match_confidence"}
