@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import repeated_spans
 from tests.llm.corpus import documents, ids_and_texts, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows, configured
-from twinshelf.llm.prefix_doubling import rank_ties
+from twinshelf.llm.prefix_doubling import doubling_steps, rank_ties
 from twinshelf.llm.queries import repeated_span_summary
 from twinshelf.llm.storage import Workspace
 from twinshelf.llm.substring_dedup import find_repeated_spans, remove_repeated_passages
@@ -23,6 +23,10 @@ MANY_BORDERS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
 }
 
+# Two texts that differ in one byte of every 191.
+PARTS = ["".join(random.Random(seed).choices("abcdefgh", k=190)) for seed in range(12)]
+NO_WINDOW_SHARED = [(70, "X".join(PARTS)), (71, "Y".join(PARTS))]
+
 
 def assert_same_spans(spark, rows, min_bytes):
     found = find_repeated_spans(documents(spark, rows), min_bytes).collect()
@@ -62,7 +66,7 @@ def test_odd_rows_and_repeats_of_every_length_around_the_threshold(spark):
     for length in [*range(195, 205), 263, 264, 265, 279, 280, 281, 400, 1000]:
         passage = "".join(random.Random(length).choices("defghij ", k=length))
         rows += [(1000 + length, f"{prose(length, 9)}<{passage}>{prose(-length - 1, 9)}"), (3000 + length, passage)]
-    assert_same_spans(spark, rows, 200)
+    assert_same_spans(spark, rows + NO_WINDOW_SHARED, 200)
 
 
 @pytest.mark.parametrize("min_bytes", [24, 200])
@@ -80,6 +84,17 @@ def test_overlapping_and_hot_repeats_across_many_borders(spark, min_bytes):
         assert_same_spans(spark, [(number, patchwork()) for number in range(90)], min_bytes)
 
 
+@pytest.mark.parametrize("skipped", [0, 1])
+def test_every_doubling_step_decides_what_is_removed(spark, monkeypatch, skipped):
+    def one_step_fewer(length, goal, max_gap=1):
+        steps = doubling_steps(length, goal, max_gap)
+        return steps if max_gap > 1 else steps[:skipped] + steps[skipped + 1 :]
+
+    assert not any(spans for spans, _ in repeated_spans([text for _, text in NO_WINDOW_SHARED], 200))
+    monkeypatch.setattr("twinshelf.llm.prefix_doubling.doubling_steps", one_step_fewer)
+    assert all(row.spans for row in find_repeated_spans(documents(spark, NO_WINDOW_SHARED)).collect())
+
+
 def test_removal_takes_whole_characters_and_drops_only_emptied_documents(spark):
     passage = prose(1, 80)
     untouched = [(4, prose(2, 80)), (5, None), (None, "")]

@@ -23,14 +23,29 @@ PLACE = [*ROW_KEY, "position"]
 RANKS_PER_PARTITION = 1 << 40
 
 
-def double_until(work: Workspace, tied: DataFrame, length: int, goal: int, max_gap: int) -> DataFrame:
-    """From suffixes tied over `length` bytes to those still tied over `goal` bytes, with their `rank` and `first`.
+def doubling_steps(length: int, goal: int, max_gap: int = 1) -> list[tuple[int, int]]:
+    """The lengths of prefix that are ranked before and after each step on the way from `length` bytes to `goal`.
 
-    Samples lie at most `max_gap` bytes apart, so the partner starts a little before the end of the known prefix, and
+    If suffixes lie up to `max_gap` bytes apart, the partner starts a little before the end of the known prefix, and
     each step proves twice the length less that overlap.
     """
-    while length < goal:
-        longer = min(2 * length - max_gap + 1, goal)
+    lengths = [length]
+    while lengths[-1] < goal:
+        lengths.append(min(2 * lengths[-1] - max_gap + 1, goal))
+    return list(pairwise(lengths))
+
+
+def partner_offsets(length: int, goal: int) -> list[int]:
+    """Where the suffixes start, counted from a position, whose ranks doubling needs to rank that position."""
+    offsets = {0}
+    for known, longer in doubling_steps(length, goal):
+        offsets |= {offset + longer - known for offset in offsets}
+    return sorted(offsets)
+
+
+def double_until(work: Workspace, tied: DataFrame, first_length: int, goal: int, max_gap: int = 1) -> DataFrame:
+    """From suffixes tied over `first_length` bytes to those still tied over `goal`, with their `rank` and `first`."""
+    for length, longer in doubling_steps(first_length, goal, max_gap):
         ahead = Window.partitionBy(*ROW_KEY).orderBy("position").rangeBetween(longer - length, length)
         pairs = tied.select(
             *PLACE,
@@ -39,7 +54,6 @@ def double_until(work: Workspace, tied: DataFrame, length: int, goal: int, max_g
             F.first("rank").over(ahead).alias("partner_rank"),
         )
         tied = rank_ties(work, pairs.where(F.col("offset").isNotNull()), ["own_rank", "offset", "partner_rank"])
-        length = longer
     return tied
 
 

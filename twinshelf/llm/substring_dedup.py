@@ -3,10 +3,11 @@
 A window is `min_bytes` consecutive UTF-8 bytes of one text. A byte goes if a window that covers it also starts anywhere
 else, in any document or the same one. Windows may overlap, and all are judged on the input.
 
-Sorting a suffix for every byte would move forty times the corpus in each step. So suffixes are sampled by content, and
-prefix doubling ranks them until they are unique or tied past the threshold, which settles the inside of every repeat.
-Its ends are then found to the byte, by comparing the windows around the samples that lost their ties on the way.
-Each part of a window is compared by a 64-bit fingerprint of its own.
+Sorting a suffix for every byte would move forty times the corpus in each step, so prefix doubling runs twice on fewer.
+First it ranks suffixes that are sampled by content until they are unique or tied past the threshold, which settles the
+inside of every long repeat. Around the samples that this leaves open it then ranks a suffix every few bytes, up to the
+core that so many neighbouring windows share. Windows of equal rank are finally told apart by their few other bytes.
+Only the first ranks and those last bytes come from 64-bit fingerprints.
 """
 
 from collections.abc import Iterator
@@ -27,10 +28,10 @@ from twinshelf.llm.arrays import (
     to_binary,
 )
 from twinshelf.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, boxed, row_key, texts, whole_text
-from twinshelf.llm.prefix_doubling import PLACE, double_until, rank_ties
+from twinshelf.llm.prefix_doubling import PLACE, double_until, partner_offsets, rank_ties
 from twinshelf.llm.storage import Workspace
 from twinshelf.llm.suffix_samples import Sampling, fingerprints
-from twinshelf.llm.tasks import Columns, map_batches, map_texts
+from twinshelf.llm.tasks import Columns, map_batches, map_texts, text_batches
 from twinshelf.operators.frames import MAX_BROADCAST_KEYS
 from twinshelf.session import checkpoint
 
@@ -71,7 +72,7 @@ def _with_spans(rows: DataFrame, sampling: Sampling) -> DataFrame:
         seeds = rank_ties(work, _sample_suffixes(documents, sampling), ["seed"])
         settled = double_until(work, seeds, sampling.seed_bytes, goal, sampling.max_gap)
         inner = settled.select(*PLACE, (F.col("position") + goal).alias("stop"))
-        flanks = _cut_flanks(documents, _open_samples(work, seeds, settled), sampling)
+        flanks = _rank_cores(work, _cut_flanks(documents, _open_samples(work, seeds, settled), sampling), sampling)
         spans = checkpoint(_merge_spans(inner.union(_repeated_windows(work, flanks, sampling))))
     few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_KEYS
     joined = rows.join(F.broadcast(spans) if few else spans, ROW_KEY, "left")
@@ -108,39 +109,57 @@ def _open_samples(work: Workspace, seeds: DataFrame, settled: DataFrame) -> Data
     return (
         samples.join(open_ranks, "rank")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("position", "gap", "rank")).alias("samples"))
+        .agg(F.collect_set(F.struct("position", "gap")).alias("samples"))
     )
 
 
 def _cut_flanks(documents: DataFrame, open_samples: DataFrame, sampling: Sampling) -> DataFrame:
-    """The windows of the open samples, a few neighbours to a row: their common `core`, and the `flanks` around it.
+    """The windows of the open samples, a few neighbours to a row, and the suffixes that it takes to rank them.
 
-    The core is a fingerprint that includes the sample's rank. The first window starts at `position`, `lead` bytes
-    before it. Cores are nearly as long as a window, so the ends of a very common passage scatter instead of piling up.
+    A row of windows has the `position` of their common core and the `flanks` around it; the first starts `lead` bytes
+    earlier. A suffix has a `position` and a `seed`. Cores lie at fixed distances before their sample, so all copies of
+    a window have theirs in the same place. They are nearly as long as a window, so the ends of a very common passage
+    scatter instead of piling up.
     """
-    width, core_bytes = sampling.flank_bytes, sampling.min_bytes - sampling.flank_bytes
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        data, bounds = from_strings(batch["text"])
-        position, gap, rank = (field.to_numpy() for field in batch["samples"].flatten().flatten())
-        rows = -(-gap // width)
-        sample, back = owners(bounds_of(rows)), ranges(0, rows) * width
-        text = owners(batch["samples"].offsets.to_numpy())[sample]
-        start, lead = bounds[text] + position[sample] - back, np.minimum(gap[sample] - back, width) - 1
-        tail = np.minimum(bounds[text + 1] - start - core_bytes, width)
-
-        has_a_window = lead + tail >= width
-        sample, text, start, lead, tail = (column[has_a_window] for column in (sample, text, start, lead, tail))
-        pieces = np.column_stack([start - lead, start + core_bytes]), np.column_stack([lead, tail])
-        return {name: batch[name].take(text) for name in ROW_KEY} | {
-            "position": start - lead - bounds[text],
-            "core": combine_hashes([rank[sample], fingerprints(data, start, core_bytes)]).view(np.int64),
-            "lead": lead,
-            "flanks": to_binary(data[ranges(*map(np.ravel, pieces))], bounds_of(lead + tail)),
-        }
-
-    schema = f"{ROW_KEY_SCHEMA}, position int, core long, lead int, flanks binary"
-    return map_texts(documents.join(open_samples, ROW_KEY), cut, schema)
+    width, core_bytes = sampling.flank_bytes, sampling.core_bytes
+    offsets = partner_offsets(sampling.part_bytes, core_bytes)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            data, bounds = from_strings(batch["text"])
+            position, gap = (field.to_numpy() for field in batch["samples"].flatten().flatten())
+            rows = -(-gap // width)
+            sample, back = owners(bounds_of(rows)), ranges(0, rows) * width
+            text = owners(batch["samples"].offsets.to_numpy())[sample]
+            start, lead = bounds[text] + position[sample] - back, np.minimum(gap[sample] - back, width) - 1
+            tail = np.minimum(bounds[text + 1] - start - core_bytes, width)
+
+            has_a_window = lead + tail >= width
+            start, lead, tail = (column[has_a_window] for column in (start, lead, tail))
+            pieces = np.column_stack([start - lead, start + core_bytes]), np.column_stack([lead, tail])
+            flanks = to_binary(data[ranges(*map(np.ravel, pieces))], bounds_of(lead + tail))
+            yield _places(batch, bounds, start) | {"lead": lead, "flanks": flanks}
+            suffixes = np.unique(np.add.outer(start, offsets))
+            yield _places(batch, bounds, suffixes) | {"seed": fingerprints(data, suffixes, sampling.part_bytes)}
+
+    schema = f"{ROW_KEY_SCHEMA}, position int, lead int, flanks binary, seed long"
+    return map_batches(documents.join(open_samples, ROW_KEY), cut, schema)
+
+
+def _places(batch: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray) -> Columns:
+    """The columns of `PLACE` for indexes into the bytes of a batch's texts."""
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    return {name: batch[name].take(text) for name in ROW_KEY} | {"position": starts - bounds[text]}
+
+
+def _rank_cores(work: Workspace, cut: DataFrame, sampling: Sampling) -> DataFrame:
+    """The rows of windows whose core ties with another, with its rank as `core` and their first window's `position`."""
+    cut = work.table(cut)
+    with Workspace(cut.sparkSession) as steps:
+        seeds = rank_ties(steps, cut.where(F.isnotnull("seed")).select(*PLACE, "seed"), ["seed"])
+        cores = double_until(steps, seeds, sampling.part_bytes, sampling.core_bytes)
+        ranked = cut.where(F.isnull("seed")).join(cores.select(*PLACE, F.col("rank").alias("core")).distinct(), PLACE)
+        return work.table(ranked.withColumn("position", F.col("position") - F.col("lead")).drop("seed"))
 
 
 def _repeated_windows(work: Workspace, flanks: DataFrame, sampling: Sampling) -> DataFrame:
@@ -173,7 +192,7 @@ def _repeated_windows(work: Workspace, flanks: DataFrame, sampling: Sampling) ->
             yield {name: batch[name].take(row[at_border]) for name in ROW_KEY} | single
 
     schema = f"{ROW_KEY_SCHEMA}, position int, stop int, core long, window long"
-    compared = work.table(map_batches(work.table(flanks).orderBy("core", *PLACE), compare, schema))
+    compared = work.table(map_batches(flanks.orderBy("core", *PLACE), compare, schema))
     across = rank_ties(work, compared.where(F.isnull("stop")).drop("stop"), ["core", "window"])
     within = compared.where(F.isnotnull("stop")).select(*PLACE, "stop")
     return within.union(across.select(*PLACE, F.col("position") + sampling.min_bytes))

@@ -38,6 +38,16 @@ class Sampling:
         """How many neighbouring windows are compared as one row. They have all but so many of their bytes in common."""
         return max(self.max_gap // 4, WORD_BYTES)
 
+    @property
+    def core_bytes(self) -> int:
+        """What the windows of one row have in common."""
+        return self.min_bytes - self.flank_bytes
+
+    @property
+    def part_bytes(self) -> int:
+        """The prefix by which the suffixes at cores are ranked first."""
+        return max(-(-self.core_bytes // 3), WORD_BYTES)
+
     def sample(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each sample with room for its seed: its text, its index in `data`, and its gap.
 
