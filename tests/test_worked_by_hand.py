@@ -71,7 +71,7 @@ QUESTIONS = {
     "What is the total price gap by category": [("ELECTRONICS", 3, 42)],
     "What is the smallest price gap?": [(3, 2)],
     "Which two matches have the lowest similarity?": [(2, 14), (1, 12)],
-    "Show matches with right price under $100": [(1, 11)],
+    "Show matches with right price under $100": [(1, 11), (2, 14)],
     "Show matches with a competitiveness score above 40": [(1, 11), (1, 12)],
     "Show matches of rank 1 with similarity below 0.99": [(2, 13)],
     "List matches whose prices differ by more than $19.99 either way": [(1, 11), (2, 13)],

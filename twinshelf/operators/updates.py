@@ -60,7 +60,11 @@ def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merged_catalog(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The whole current catalog after `catalog_changes`."""
-    changes = checkpoint(catalog_changes(catalog, updates))
+    return with_changes(catalog, checkpoint(catalog_changes(catalog, updates)))
+
+
+def with_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of the current catalog, with these `catalog_changes` put in."""
     return catalog.join(changes, PRODUCT_KEY, "left_anti").unionByName(changes)
 
 

@@ -13,7 +13,7 @@ from twinshelf.operators.evaluation import distinct_pairs
 from twinshelf.operators.frames import MAX_BROADCAST_KEYS, broadcast_if_few
 from twinshelf.operators.pairs import is_left, one_side, pair_members, select_details, with_details
 from twinshelf.operators.pricing import GAP_COLUMNS, compare_prices
-from twinshelf.operators.updates import catalog_changes, initial_catalog, priced_updates
+from twinshelf.operators.updates import catalog_changes, initial_catalog, priced_updates, with_changes
 from twinshelf.session import checkpoint
 from twinshelf.settings import LEFT, PAIR_KEY, PRODUCT_KEY, RIGHT
 from twinshelf.sources import layout
@@ -37,15 +37,16 @@ def track_price_positions(
     # Pairs may have been confirmed or withdrawn since the stream last ran.
     warehouse.publish(layout.CURRENT_POSITIONS, _positions(pairs, warehouse.read(layout.CURRENT_CATALOG)))
 
-    def listings_of(keys: DataFrame) -> DataFrame:
-        return warehouse.read(layout.CURRENT_CATALOG).join(keys, PRODUCT_KEY, "left_semi")
-
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = broadcast_if_few(batch.select(*PRODUCT_KEY).distinct())
-        warehouse.upsert(layout.CURRENT_CATALOG, catalog_changes(listings_of(touched), batch))
         affected = checkpoint(members.join(touched, PRODUCT_KEY, "left_semi").select(*PAIR_KEY).distinct())
-        listings = listings_of(broadcast_if_few(pair_members(affected).distinct()))
-        warehouse.upsert(layout.CURRENT_POSITIONS, _positions(affected, listings))
+        needed = broadcast_if_few(pair_members(affected).union(batch.select(*PRODUCT_KEY)).distinct())
+        listings = checkpoint(warehouse.read(layout.CURRENT_CATALOG).join(needed, PRODUCT_KEY, "left_semi"))
+        changes = checkpoint(catalog_changes(listings, batch))
+        if not changes.isEmpty():
+            warehouse.upsert(layout.CURRENT_CATALOG, changes)
+        if not affected.isEmpty():
+            warehouse.upsert(layout.CURRENT_POSITIONS, _positions(affected, with_changes(listings, changes)))
 
     return start(updates.writeStream.foreachBatch(apply_batch), warehouse, "price_positions", every)
 
