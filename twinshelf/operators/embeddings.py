@@ -12,6 +12,8 @@ from twinshelf.settings import PRODUCT_KEY, VECTOR_WIDTH
 # Turns a column of texts into a column of array<float>.
 Encoder = Callable[[Column], Column]
 
+TEXT_COLUMNS = ["product_name", "description"]
+
 
 def input_text() -> Column:
     """What an encoder reads of a product: its whole name, then its whole description."""
@@ -28,13 +30,29 @@ def embedding_table(embedded: DataFrame) -> DataFrame:
     """The rows that are stored about products with an `embedding`, which is null if a product has none."""
     return embedded.select(
         *PRODUCT_KEY,
-        "product_name",
-        "description",
+        *TEXT_COLUMNS,
         F.col("embedding").alias("product_embedding"),
         F.localtimestamp().alias("embedding_created_at"),
     )
 
 
+def revised_products(embedded: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """The products with an `embedding` that an embedding table lacks, or holds with another text or vector.
+
+    A null `embedding` stands for the stored one. `changed` says that the vector differs, and not just the text.
+    """
+    stored = embeddings.select(*PRODUCT_KEY, F.struct(*TEXT_COLUMNS, "product_embedding").alias("stored"))
+    same_name, same_description = (F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in TEXT_COLUMNS)
+    return (
+        embedded.select(*PRODUCT_KEY, *TEXT_COLUMNS, "embedding")
+        .join(stored.hint("merge"), PRODUCT_KEY, "left")
+        .withColumn("embedding", F.coalesce("embedding", "stored.product_embedding"))
+        .withColumn("changed", ~F.col("embedding").eqNullSafe(F.col("stored.product_embedding")))
+        .where(F.isnull("stored") | F.col("changed") | ~(same_name & same_description))
+        .drop("stored")
+    )
+
+
 def stored_vectors(embeddings: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The rows of an embedding table that can be matched, with their vector as `embedding`."""
     return embeddings.withColumnRenamed("product_embedding", "embedding").where(is_usable("embedding", width))

@@ -127,8 +127,9 @@ def best_of_each(matches: DataFrame, limit: int | None) -> DataFrame:
 
 
 class Rematch(NamedTuple):
-    """A refreshed match table: the rows of the affected own products `before` and `after`, and all `others`."""
+    """A refreshed match table: the `affected` own products, their rows `before` and `after`, and all `others`."""
 
+    affected: DataFrame
     before: DataFrame
     after: DataFrame
     others: DataFrame
@@ -142,15 +143,18 @@ class Rematch(NamedTuple):
         return match_changes(self.before, self.after)
 
 
-def rematch_changed(matches: DataFrame, products: DataFrame, profile: MatchProfile = WIDE) -> Rematch:
+def rematch_changed(
+    matches: DataFrame, products: DataFrame, profile: MatchProfile = WIDE, reworded: DataFrame | None = None
+) -> Rematch:
     """What a full rebuild would give, scoring only the pairs with a product whose vector has `changed`.
 
-    `products` holds every product with its current vector and the details that `matches` has. Only the own products
-    that lose or gain a pair are ranked again. Under a cap, one that loses a pair is matched anew, as the table has
+    `products` holds every product with its current vector and the details that `matches` has; it is read several
+    times, so it should be stored. Only the own products that lose or gain a pair are affected, and those that have a
+    pair with one of the `reworded` products. Under a cap, one that loses a pair is matched anew, as the table has
     forgotten the pairs that would move up.
     """
-    products = checkpoint(products)
-    changed_left, changed_right = (one_side(select_details(products.where("changed")), side) for side in RETAILERS)
+    changed = checkpoint(select_details(products.where("changed")))
+    changed_left, changed_right = (one_side(changed, side) for side in RETAILERS)
     losers = checkpoint(matches.join(changed_right, "right_id", "left_semi").select("left_id").distinct())
     if profile.cap:
         lost = losers.select(F.lit(LEFT).alias("source_retailer"), F.col("left_id").alias("product_id"), "left_id")
@@ -159,12 +163,16 @@ def rematch_changed(matches: DataFrame, products: DataFrame, profile: MatchProfi
         changed_left = changed_left.union(losers)
 
     scored = checkpoint(score_pairs_touching(products, "changed", profile))
-    affected = broadcast_if_few(stack([changed_left, losers, scored.select("left_id")]).distinct())
+    own_ids = [changed_left, losers, scored.select("left_id")]
+    if reworded is not None:
+        for side, key in zip(RETAILERS, PAIR_KEY):
+            own_ids.append(matches.join(one_side(select_details(reworded), side), key, "left_semi").select("left_id"))
+    affected = broadcast_if_few(stack(own_ids).distinct())
     before = matches.join(affected, "left_id", "left_semi")
     standing = before.join(changed_left, "left_id", "left_anti").join(changed_right, "right_id", "left_anti")
     pairs = standing.drop("match_confidence", "match_rank").unionByName(scored)
     after = checkpoint(grade_pairs(pairs, profile, count_sides(products).right).select(*matches.columns))
-    return Rematch(before, after, matches.join(affected, "left_id", "left_anti"))
+    return Rematch(affected, before, after, matches.join(affected, "left_id", "left_anti"))
 
 
 def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from twinshelf.operators import matching, updates
 from twinshelf.operators.categories import category_table
 from twinshelf.operators.differences import opportunity_changes
+from twinshelf.operators.embeddings import embedding_table, revised_products
+from twinshelf.operators.frames import broadcast_if_few
 from twinshelf.operators.matching import MATCH_COLUMNS, MATCH_TABLE_COLUMNS
 from twinshelf.operators.pairs import select_details, with_details
 from twinshelf.operators.staging import current_vectors
 from twinshelf.plans.relations import PublishedRelations, Relations
-from twinshelf.plans.steps import publish_embeddings, publish_reports, publish_warehouse
+from twinshelf.plans.steps import publish_price_reports, publish_reports, publish_warehouse
 from twinshelf.session import checkpoint, run_together
 from twinshelf.settings import PAIR_KEY, PRODUCT_KEY, WIDE, MatchProfile
 from twinshelf.sources import layout
@@ -35,15 +37,15 @@ def refresh_matches_incrementally(
     target = Warehouse.at(spark, warehouse)
     source = Relations(spark, data_dir, target)
     if published := Build.latest(target):
-        return _refresh(published, published.successor(), source).changes()
+        return _refresh(published, published.successor(), source)
     if not target.has(layout.MATCHES):
         first_table = _before(since, source).matches("name", "description", profile=profile, ranked=True)
         target.publish(layout.MATCHES, first_table.select(*MATCH_TABLE_COLUMNS))
 
     current = current_vectors(source.table("product_vectors")).withColumn("changed", _is_new(since)).drop("created_at")
     products = select_details(source.products, "name", "description").join(current.hint("merge"), PRODUCT_KEY)
-    rematch = matching.rematch_changed(target.read(layout.MATCHES), products, profile)
-    target.publish(layout.MATCHES, rematch.table())
+    rematch = matching.rematch_changed(target.read(layout.MATCHES), checkpoint(products), profile)
+    target.replace_keys(layout.MATCHES, rematch.affected, rematch.after)
     return rematch.changes()
 
 
@@ -55,7 +57,7 @@ def refresh_warehouse_from_updates(
     The refresh uses the profile that the warehouse was built with and becomes visible all at once. Run again after
     a stop, it gives the same tables and the same changes, which it also stores as `mart.opportunity_changes`.
     `listing_updates` may hold just the new rows. An empty warehouse is first published from the vectors created before
-    `since`.
+    `since`. Updates that only change prices leave the embeddings, the matches and their evaluation as they are.
     """
     target = Warehouse.at(spark, warehouse)
     source = Relations(spark, data_dir, target)
@@ -71,50 +73,51 @@ def refresh_warehouse_from_updates(
     return new.read(layout.OPPORTUNITY_CHANGES)
 
 
-def _refresh(old: Build, new: Build, source: Relations) -> matching.Rematch:
-    """Derive all analytics and marts of `new` from its products, and commit it.
+def _refresh(old: Build, new: Build, source: Relations) -> DataFrame:
+    """Bring the analytics and marts of `new` in line with its products, commit it, and list the pairs that changed.
 
     Vectors and replies come from `source`; a product for which it has none keeps what `old` stored.
     """
     if old.own_models:
         raise ValueError("this warehouse was built with your own encoder or model; publish it again with them instead")
     before, products = PublishedRelations(old), PublishedRelations(new).products
-    stored_vectors = before.vectors.withColumnRenamed("embedding", "stored").hint("merge")
-    embedded = checkpoint(
-        source.with_vectors(products, "left")
-        .join(stored_vectors, PRODUCT_KEY, "left")
-        .withColumn("embedding", F.coalesce("embedding", "stored"))
-        .withColumn("changed", ~F.col("embedding").eqNullSafe(F.col("stored")))
-        .drop("stored")
-    )
     labels = ("ai_category", "category")
     categorized = (
         source.with_categories(products)
         .join(before.categories.select(*PRODUCT_KEY, F.struct(*labels).alias("stored")), PRODUCT_KEY, "left")
         .withColumns({name: F.coalesce(name, f"stored.{name}") for name in labels})
     )
-
-    def publish_matches() -> matching.Rematch:
-        vectors = select_details(embedded, "embedding", "changed").dropna(subset="embedding")
-        stored = old.read(layout.MATCHES).select(*PAIR_KEY, *MATCH_COLUMNS)
-        rematch = matching.rematch_changed(stored, vectors, old.profile)
-        described = with_details(rematch.table(), products, "name", "description")
-        new.publish(layout.MATCHES, described.select(*MATCH_TABLE_COLUMNS))
-        return rematch
-
-    rematch, *_ = run_together(
+    changed_pairs, _ = run_together(
         new.spark,
         [
-            publish_matches,
-            lambda: publish_embeddings(embedded, new),
+            lambda: _revise_matches(new, products, source),
             lambda: new.publish(layout.CATEGORIES, category_table(categorized)),
         ],
     )
-    publish_reports(before.true_pairs, new)
+    if new.versions[layout.MATCHES] == old.versions[layout.MATCHES]:
+        publish_price_reports(new)
+    else:
+        publish_reports(before.true_pairs, new)
     changes = opportunity_changes(old.read(layout.OPPORTUNITIES), new.read(layout.OPPORTUNITIES))
     new.publish(layout.OPPORTUNITY_CHANGES, changes)
     new.commit()
-    return rematch
+    return changed_pairs
+
+
+def _revise_matches(build: Build, products: DataFrame, source: Relations) -> DataFrame:
+    """Replace the embeddings and matches that new texts or vectors reach, and list the pairs that changed."""
+    stored = build.read(layout.MATCHES).select(*PAIR_KEY, *MATCH_COLUMNS)
+    revised = checkpoint(revised_products(source.with_vectors(products, "left"), build.read(layout.EMBEDDINGS)))
+    if revised.isEmpty():
+        return matching.match_changes(stored.limit(0), stored.limit(0))
+
+    keys = broadcast_if_few(revised.select(*PRODUCT_KEY, "changed"))
+    build.replace_keys(layout.EMBEDDINGS, keys, embedding_table(revised))
+    vectors = PublishedRelations(build).vectors.join(keys, PRODUCT_KEY, "left").fillna({"changed": False})
+    rematch = matching.rematch_changed(stored, vectors, build.profile, reworded=keys.where(~F.col("changed")))
+    described = with_details(rematch.after, products, "name", "description")
+    build.replace_keys(layout.MATCHES, rematch.affected, described.select(*MATCH_TABLE_COLUMNS))
+    return rematch.changes()
 
 
 def _is_new(since: datetime | str) -> Column:

@@ -100,23 +100,34 @@ def publish_embeddings(embedded: DataFrame, warehouse: Warehouse) -> tuple[DataF
 
 def publish_reports(true_pairs: DataFrame, build: Build) -> None:
     """Publish everything that follows from the stored products, categories and matches."""
+    run_together(build.spark, [lambda: publish_price_reports(build), lambda: _publish_match_reports(true_pairs, build)])
+
+
+def publish_price_reports(build: Build) -> None:
+    """Publish the tables that depend on prices and categories as well as on the stored matches."""
+    detailed = with_details(build.read(layout.MATCHES), PublishedRelations(build).categorized, "price", "category")
+    prices = build.publish(layout.PRICE_INTELLIGENCE, pricing.price_intelligence(detailed))
+    build.publish_all(
+        {
+            "analytics.price_insights_summary": price_reports.price_insights_summary(prices),
+            layout.OPPORTUNITIES: price_reports.price_opportunities(prices),
+            "mart.category_summary": price_reports.category_summary(prices),
+        }
+    )
+
+
+def _publish_match_reports(true_pairs: DataFrame, build: Build) -> None:
     matches = build.read(layout.MATCHES)
-    detailed = with_details(matches, PublishedRelations(build).categorized, "price", "category")
-    stored = build.publish_all(
+    validation, _ = build.publish_all(
         {
-            layout.PRICE_INTELLIGENCE: pricing.price_intelligence(detailed),
             layout.VALIDATION: evaluation.match_validation(matches, true_pairs),
             "mart.top_matches": match_reports.top_matches(matches),
         }
-    )
-    prices, validation = stored[layout.PRICE_INTELLIGENCE], stored[layout.VALIDATION]
+    ).values()
     build.publish_all(
         {
-            "analytics.price_insights_summary": price_reports.price_insights_summary(prices),
             "analytics.model_performance": evaluation.model_performance(validation),
             "analytics.overall_performance": evaluation.overall_performance(validation, true_pairs),
-            layout.OPPORTUNITIES: price_reports.price_opportunities(prices),
-            "mart.category_summary": price_reports.category_summary(prices),
         }
     )
 

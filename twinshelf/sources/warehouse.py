@@ -93,6 +93,20 @@ class Warehouse:
             rows = both.select(F.coalesce("new", F.struct(*old.columns)).alias("newest")).select("newest.*")
         self._make_current({table: self._write(table, rows, in_buckets=stored.buckets if stored else 0)})
 
+    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """In a bucketed table, let `rows` take the place of all rows whose bucket key is among `keys`.
+
+        Only `rows` are shuffled, and they add one file to a bucket until the table is next published. The others are
+        copied by the task that reads them. Without any key the table stays as it is.
+        """
+        if table not in BUCKETED_BY:
+            raise ValueError(f"{table} has no bucket key")
+        stored, key = self._existing(table), BUCKETED_BY[table]
+        if not keys.isEmpty():
+            others = stored.read().join(keys, key, "left_anti")
+            merged = _one_task_per_bucket(rows, key, stored.buckets).unionByName(others)
+            self._make_current({table: self._write(table, merged, in_buckets=stored.buckets)})
+
     def compact(self, table: str) -> None:
         """Rewrite a table in few files, which makes it quicker to read after many appends."""
         self.publish(table, self.read(table).hint("rebalance"))
