@@ -1,10 +1,9 @@
 """Token ids for batches of texts, from tokenizers that encode every word on its own."""
 
-import json
 import os
 import string
 from collections.abc import Callable, Iterable
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -36,12 +35,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the most used words, up to a fixed number of words and of ids."""
+    """Encodes texts word by word, and remembers the most used words, up to a fixed number of words and of ids.
+
+    The words lie in one Arrow array. As keys of a dictionary they would take several times the memory, and a worker
+    could not give that back afterwards.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int = REMEMBERED_WORDS) -> None:
         self._encode = encode
         self._capacity = capacity
-        self._slots: dict[bytes, int] = {}
+        self._known = pa.array([], pa.large_string())
         self._ids = np.zeros(0, dtype=np.uint32)
         self._bounds = np.zeros(1, dtype=np.int64)
         self._uses = np.zeros(0, dtype=np.int64)
@@ -58,24 +61,26 @@ class WordMemo:
         return words.total(self._bounds[slots + 1] - self._bounds[slots])
 
     def _look_up(self, words: Words) -> np.ndarray:
-        if len(self._slots) > self._capacity or len(self._ids) > self._capacity * REMEMBERED_IDS_PER_WORD:
+        if len(self._known) > self._capacity or len(self._ids) > self._capacity * REMEMBERED_IDS_PER_WORD:
             self._forget_least_used()
-        spellings = words.spellings()
-        slots = np.fromiter(map(self._slots.get, spellings, repeat(-1)), np.int64, len(spellings))
+        spellings = words.distinct.cast(pa.large_string())
+        # The hash table is built over the batch's words, which are far fewer than the known ones.
+        places = pc.index_in(self._known, spellings)
+        slots = np.full(len(spellings), -1)
+        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         if (unknown := slots < 0).any():
-            slots[unknown] = self._learn(spellings[unknown])
+            slots[unknown] = self._learn(spellings.filter(unknown))
         self._uses[slots] += 1
         return slots
 
-    def _learn(self, spellings: np.ndarray) -> np.ndarray:
+    def _learn(self, spellings: pa.Array) -> np.ndarray:
         ids, lengths = [self._ids], []
         for start in range(0, len(spellings), WORDS_PER_CALL):
-            words = [word.decode() for word in spellings[start : start + WORDS_PER_CALL]]
-            encoded = list(self._encode(words))
+            encoded = list(self._encode(spellings.slice(start, WORDS_PER_CALL).to_pylist()))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths.extend(map(len, encoded))
-        slots = len(self._slots) + np.arange(len(spellings))
-        self._slots.update(zip(spellings, slots.tolist()))
+        slots = len(self._known) + np.arange(len(spellings))
+        self._known = pa.concat_arrays([self._known, spellings])
         self._ids = np.concatenate(ids)
         self._bounds = np.append(self._bounds, self._bounds[-1] + bounds_of(np.array(lengths))[1:])
         self._uses = np.append(self._uses, np.zeros_like(slots))
@@ -84,8 +89,7 @@ class WordMemo:
     def _forget_least_used(self) -> None:
         kept = np.argsort(-self._uses, kind="stable")[: self._capacity // 2]
         kept = kept[np.cumsum(np.diff(self._bounds)[kept]) <= self._capacity * REMEMBERED_IDS_PER_WORD // 2]
-        spellings = np.array(list(self._slots), dtype=object)[kept]
-        self._slots = dict(zip(spellings, range(len(kept))))
+        self._known = self._known.take(kept)
         self._ids, self._bounds = take_rows(self._ids, self._bounds, kept)
         self._uses = self._uses[kept] - self._uses[kept] // 4
 
@@ -108,7 +112,7 @@ class WordTokenizer:
             return [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
         whole, *by_word = encode([SPACING_PROBE, *SPACING_PROBE.split()])
-        if whole != list(chain.from_iterable(by_word)) or json.loads(definition)["model"].get("dropout"):
+        if whole != list(chain.from_iterable(by_word)) or getattr(tokenizer.model, "dropout", None):
             raise ValueError("the tokenizer must drop white space and give each word the same ids everywhere")
         plain = [f"{letter}a{letter}{mark}" for letter in LETTERS for mark in MARKS]
         self._simplifies = encode(plain) == encode(_simplified(pa.array(plain)).to_pylist())
