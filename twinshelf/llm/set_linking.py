@@ -24,6 +24,8 @@ from twinshelf.operators.clusters import connected_components
 
 # A set takes up one more place in its block for every so many shingles.
 SHINGLES_PER_PLACE = 4096
+# The shingles that a home shares with others grow with its sets, and one task looks them all up. So homes are small.
+SETS_PER_HOME = 16
 MATRIX_CELLS = 1 << 22
 
 
@@ -54,7 +56,7 @@ class SetLinker:
         """The `component` of each linked `node`, from `shared_buckets` and those nodes' sorted `shingles`."""
         homes = self._home_cells(candidates)
         visiting_pivots = homes.select(F.col("cell.pivot").alias("node"), "cell")
-        edges = self._compare(homes.union(visiting_pivots).distinct(), sets)
+        edges = self._compare(homes.drop("home").union(visiting_pivots).distinct(), sets)
         components = connected_components(edges)
 
         placed = homes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -64,25 +66,26 @@ class SetLinker:
         if open_buckets.isEmpty():
             return components
 
-        home = F.xxhash64("cell").alias("home")
-        unsettled = members.join(open_buckets, "bucket").select("node", "n_shingles", "component", home).distinct()
+        unsettled = members.join(open_buckets, "bucket").select("node", "n_shingles", "component", "home").distinct()
         rivals = self.shared_buckets(self._rarest_shingles(self.work.table(unsettled.join(sets, "node"))), "component")
         if rivals.isEmpty():
             return components
         return connected_components(edges.union(self._compare(self._tiles(rivals), sets)))
 
     def _home_cells(self, candidates: DataFrame) -> DataFrame:
-        """Each node's `cell`: one of the blocks of the nodes that follow the same pivot."""
+        """Each node's `cell` and `home`: a large and a small block of the nodes that follow the same pivot."""
         followers = candidates.groupBy("node", "n_shingles").agg(F.max("pivot")["node"].alias("pivot"))
-        groups = self.work.table(followers.groupBy("pivot").agg(self._blocks(F.lit(True)).alias("blocks")))
+        blocks, homes = self._blocks(F.lit(True)).alias("blocks"), self._blocks(F.lit(True), SETS_PER_HOME)
+        groups = self.work.table(followers.groupBy("pivot").agg(blocks, homes.alias("homes")))
         cell = F.struct("pivot", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        return self.work.table(followers.join(groups, "pivot").select("node", cell.alias("cell")))
+        home = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "homes"))
+        return self.work.table(followers.join(groups, "pivot").select("node", cell.alias("cell"), home.alias("home")))
 
     def _rarest_shingles(self, sets: DataFrame) -> DataFrame:
         """As `bucket`, each shingle of a set that can be the rarest one it shares with a similar set.
 
         Similar sets share at least `threshold` times the size of either, so that many are no rarer than this one.
-        The sets of a `home` cell have most shingles in common, so these are counted and looked up once per cell.
+        The sets of a `home` have most shingles in common, so these are counted and looked up once per home.
         """
         threshold = self.threshold
 
@@ -151,9 +154,9 @@ class SetLinker:
         kept = "group", "whole", "node", "n_shingles", "pivot.node AS pivot", "component != pivot.unit AS outside"
         return self.work.table(both.selectExpr(*kept))
 
-    def _blocks(self, counted: Column) -> Column:
+    def _blocks(self, counted: Column, sets_per_block: int | None = None) -> Column:
         places = F.sum(F.when(counted, 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE)))
-        return F.ceil(places / self.sets_per_block)
+        return F.ceil(places / (sets_per_block or self.sets_per_block))
 
     def _compare(self, cells: DataFrame, sets: DataFrame) -> DataFrame:
         """Edges `a`-`b` that connect whatever is linked inside a cell."""
