@@ -56,3 +56,10 @@ def test_no_documents_give_no_rows(spark):
 
 def test_a_stored_corpus_has_the_groups_of_the_plain_statement(spark, sample_dir):
     assert_same_rows(exact_copy_groups(spark, sample_dir), stated_rows(sample_dir, "exact_copy_groups"))
+
+
+def test_groups_are_caught_at_every_size_around_the_limit_of_a_counter(spark):
+    sizes = F.sequence(F.lit(0), F.col("id") % 34 + 1)
+    copies = spark.range(34 * 40).select("id", F.explode(sizes))
+    unique, suspects = split_suspects(copies, F.xxhash64("id"))
+    assert unique.isEmpty() and suspects.count() == copies.count()

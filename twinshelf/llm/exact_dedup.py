@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinshelf.llm.documents import boxed, doc_id, whole_text
-from twinshelf.session import checkpoint
+from twinshelf.session import checkpoint, task_count
 
 # A hash picks one block of counters and one counter in each of its sectors. At two rows a block, about 0.5% of the
 # unique rows become suspects.
@@ -24,9 +24,13 @@ SECTOR_BITS = 3
 SECTOR_COUNTERS = 1 << SECTOR_BITS
 BLOCK_COUNTERS = SECTORS * SECTOR_COUNTERS
 ROWS_PER_BLOCK = 2
+# Counters are summed side by side in 64-bit words.
+COUNTER_BITS = 4
+COUNTER_LIMIT = (1 << COUNTER_BITS) - 1
+WORD_COUNTERS = 64 // COUNTER_BITS
 
 MAX_FILTER_WORDS = 1 << 22
-GROUP_SLICES = 256
+MIN_GROUP_SLICES = 256
 
 
 def mark_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
@@ -39,7 +43,8 @@ def mark_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     unique, suspects = split_suspects(digests, F.xxhash64("text_sha256"), max_filter_words)
 
     # A group is summed up and joined in slices, so that one with a third of all rows is still spread over many tasks.
-    suspects = suspects.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(GROUP_SLICES)))
+    slice_count = max(MIN_GROUP_SLICES, task_count(docs.sparkSession))
+    suspects = suspects.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slice_count)))
     group = Window.partitionBy("text_sha256")
     slices = suspects.groupBy("text_sha256", "slice").agg(
         F.max(F.max("doc_id")).over(group).alias("keep_id"), F.sum(F.count("*")).over(group).alias("group_size")
@@ -80,15 +85,10 @@ def split_suspects(
         (F.shiftrightunsigned("hash", SECTORS * SECTOR_BITS) % blocks).alias("block"),
         _union(_counter_bit(sector) for sector in range(SECTORS)).alias("counters"),
     )
-    reached_two = _union(
-        F.shiftleft((F.sum(F.getbit("counters", F.lit(counter))) > 1).cast("long"), counter)
-        for counter in range(BLOCK_COUNTERS)
-    )
     word = F.shiftright("block", 1) % max_filter_words
     bits = F.expr(f"shiftleft(counters, {BLOCK_COUNTERS} * CAST(block % 2 AS INT))")
     repeated = checkpoint(
-        probes.groupBy("block")
-        .agg(reached_two.alias("counters"))
+        _reached_two(probes)
         .where(_every_sector_is_hit())
         .groupBy(word.alias("word"))
         .agg(F.bit_or(bits).alias("repeated"))
@@ -98,6 +98,24 @@ def split_suspects(
     return probed.where(~suspect).select("row.*"), probed.where(suspect).select("row.*")
 
 
+def _reached_two(probes: DataFrame) -> DataFrame:
+    """For each `block`, the mask of the `counters` that several rows hit; all of them if one could have overflowed."""
+    places = [(counter, *divmod(counter * COUNTER_BITS, 64)) for counter in range(BLOCK_COUNTERS)]
+
+    def summed(word: int) -> Column:
+        own = ((counter, shift) for counter, its_word, shift in places if its_word == word)
+        ones = " | ".join(f"shiftleft(bigint(getbit(counters, {counter})), {shift})" for counter, shift in own)
+        return F.expr(f"try_sum({ones}) AS sums{word}")
+
+    above_one = " | ".join(
+        f"shiftleft(bigint((shiftright(sums{word}, {shift}) & {COUNTER_LIMIT}) > 1), {counter})"
+        for counter, word, shift in places
+    )
+    mask = f"coalesce(if(hashes <= {COUNTER_LIMIT}, {above_one}, NULL), {(1 << BLOCK_COUNTERS) - 1})"
+    sums = map(summed, range(BLOCK_COUNTERS // WORD_COUNTERS))
+    return probes.groupBy("block").agg(F.count("*").alias("hashes"), *sums).selectExpr("block", f"{mask} AS counters")
+
+
 def _text_sha256() -> Column:
     text = whole_text()
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
