@@ -63,3 +63,9 @@ def test_groups_are_caught_at_every_size_around_the_limit_of_a_counter(spark):
     copies = spark.range(34 * 40).select("id", F.explode(sizes))
     unique, suspects = split_suspects(copies, F.xxhash64("id"))
     assert unique.isEmpty() and suspects.count() == copies.count()
+
+
+def test_a_probe_hashes_each_text_once(spark):
+    rows = spark.createDataFrame([("a",), ("A",), (None,)], "text string")
+    for probed in split_suspects(rows, F.xxhash64(F.lower("text"))):
+        assert executed_plan(probed).count("lower(") == 1

@@ -94,7 +94,8 @@ def split_suspects(
         .agg(F.bit_or(bits).alias("repeated"))
     )
     probed = probes.select("row", word.alias("word"), bits.alias("bits")).join(F.broadcast(repeated), "word", "left")
-    suspect = F.expr("(coalesce(repeated, 0) & bits) = bits")
+    # From a plain `=` Spark would infer a null check at the scan, which hashes every text five more times.
+    suspect = F.expr("(coalesce(repeated, 0) & bits) <=> bits")
     return probed.where(~suspect).select("row.*"), probed.where(suspect).select("row.*")
 
 
