@@ -1,7 +1,9 @@
 """Storing tables, and building on what is stored."""
 
 import re
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -47,6 +49,23 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     assert [Path(folder).name[:9] for folder in superseded] == ["000000001", "000000002"]
 
 
+def test_groups_of_tables_are_prepared_side_by_side_and_replaced_together_or_not_at_all(spark, warehouse):
+    both_started = Barrier(2, timeout=60)
+
+    def group(table, count):
+        both_started.wait()
+        if count is None:
+            raise RuntimeError("stopped")
+        return {table: spark.range(count)}
+
+    stored = warehouse.publish_groups(partial(group, "mart.one", 1), partial(group, "mart.two", 2))
+    assert {table: rows.count() for table, rows in stored.items()} == {"mart.one": 1, "mart.two": 2}
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.publish_groups(partial(group, "mart.one", 5), partial(group, "mart.two", None))
+    assert warehouse.read("mart.one").count() == spark.table("mart.one").count() == 1
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     for batch_id in (0, 1, 1, 11):
         warehouse.append("raw.numbers", spark.range(2), batch_id)

@@ -21,6 +21,7 @@ from twinshelf.sources.build import Build
 from twinshelf.sources.csv_files import FileNames
 from twinshelf.sources.warehouse import Location, Warehouse
 
+TILE_PREFIX = "mart.tile_"
 # The dashboard's tiles in their order, each with the column that counts its items. A list counts its rows.
 TILES = {
     "match_statistics": "total_matches",
@@ -103,15 +104,19 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, warehouse: Location =
     """Store the eight dashboard tiles, all from the same matches, and give the rows and items of each."""
     source, target = open_relations(spark, data_dir), Warehouse.at(spark, warehouse)
     validation, prices = source.validation_and_prices()
-    tiles = dashboard.breakdowns(validation, prices) | {
-        "match_statistics": match_reports.match_statistics(validation),
-        "top_price_gaps": price_reports.top_price_gaps(prices),
-        "category_distribution": categories.category_distribution(source.categories),
-    }
-    stored = target.publish_all({f"mart.tile_{name}": tiles[name] for name in TILES})
+
+    def as_tables(**tiles: DataFrame) -> dict[str, DataFrame]:
+        return {TILE_PREFIX + name: rows for name, rows in tiles.items()}
+
+    stored = target.publish_groups(
+        lambda: as_tables(**dashboard.breakdowns(validation, prices)),
+        lambda: as_tables(match_statistics=match_reports.match_statistics(validation)),
+        lambda: as_tables(top_price_gaps=price_reports.top_price_gaps(prices)),
+        lambda: as_tables(category_distribution=categories.category_distribution(source.categories)),
+    )
     read_back = (
-        rows.selectExpr(f"{number} AS tile_no", f"{items or 1} AS items")
-        for number, (rows, items) in enumerate(zip(stored.values(), TILES.values()), start=1)
+        stored[TILE_PREFIX + tile].selectExpr(f"{number} AS tile_no", f"{items or 1} AS items")
+        for number, (tile, items) in enumerate(TILES.items(), start=1)
     )
     numbers = spark.range(1, len(TILES) + 1, numPartitions=1).select(F.col("id").cast("int").alias("tile_no"))
     counted = F.count("items").alias("row_count"), F.coalesce(F.sum("items"), F.lit(0)).alias("item_total")

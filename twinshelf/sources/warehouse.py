@@ -7,7 +7,10 @@ table readable. Nothing is ever deleted: `superseded` lists the folders that a r
 import logging
 import posixpath
 import uuid
+from collections.abc import Callable
+from dataclasses import replace
 from functools import lru_cache, partial
+from itertools import chain
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -63,9 +66,21 @@ class Warehouse:
 
     def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables that do not depend on each other all at once, and replace the earlier ones together."""
-        written = dict(zip(tables, run_together(self.spark, (partial(self._write, *item) for item in tables.items()))))
-        self._make_current(written)
-        return {table: stored.read().select(*tables[table].columns) for table, stored in written.items()}
+        return self.publish_groups(lambda: tables)
+
+    def publish_groups(self, *groups: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        """`publish_all` for tables that take time to prepare. Each function gives some, and none waits for another."""
+
+        def write(table: str, rows: DataFrame) -> tuple[StoredTable, DataFrame]:
+            stored = self._write(table, rows)
+            return stored, stored.read().select(*rows.columns)
+
+        def write_group(group: Callable[[], dict[str, DataFrame]]) -> list[tuple[StoredTable, DataFrame]]:
+            return run_together(self.spark, (partial(write, *item) for item in group().items()))
+
+        written = list(chain.from_iterable(run_together(self.spark, (partial(write_group, own) for own in groups))))
+        self._make_current({stored.name: stored for stored, _ in written})
+        return {stored.name: rows for stored, rows in written}
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch as a subfolder, unless an earlier attempt at that batch already did."""
@@ -161,11 +176,12 @@ class Warehouse:
         # Counting in the writing stage itself keeps the figures exact when earlier stages have to be run again.
         counts, observation = counts_for(table), Observation()
         rows = rows.observe(observation, *counts) if counts else rows
-        folder = StoredTable.write(table, rows, self.new_folder(table), buckets).folder
+        stored = StoredTable.write(table, rows, self.new_folder(table), buckets)
         if counts:
             self.figures[table] = observation.get
             log.info("%s: %s", table, ", ".join(f"{name}={count}" for name, count in self.figures[table].items()))
-        return StoredTable.open(self.spark, table, folder)
+        # The rows of a stream's batch belong to a session of their own.
+        return replace(stored, spark=self.spark)
 
     def _make_current(self, written: dict[str, StoredTable]) -> None:
         for stored in written.values():
