@@ -99,6 +99,15 @@ def test_every_row_comes_back_exactly_whatever_it_says(spark):
     assert not any(word in executed_plan(formatted) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_loss_mask_of_a_conversation_with_very_many_turns(spark):
+    said, turns = "\N{BOM}é🙂 ok", 20_000
+    turn = f"{TEMPLATE.turn_start}assistant{TEMPLATE.role_end}{said}{TEMPLATE.turn_end}"
+    starts = F.sequence(F.lit(turn.index(said)), F.lit(turns * len(turn)), F.lit(len(turn)))
+    spans = F.transform(starts, lambda start: F.struct(start.alias("start"), (start + len(said)).alias("stop")))
+    formatted = spark.createDataFrame([(turn * turns,)], "text string")
+    assert formatted.select(TEMPLATE.read_learned(F.col("text"), spans)).first()[0] == said * turns
+
+
 def test_no_rows_give_no_conversations(spark):
     assert format_turns(table(spark, [], TURNS)).collect() == []
 

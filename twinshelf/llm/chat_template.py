@@ -1,5 +1,6 @@
 """Writing the turns of a conversation as one text and reading them back, in column expressions."""
 
+import codecs
 import re
 from dataclasses import dataclass
 from itertools import product
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 ESCAPE = "\\"
 
+UTF32_BYTES = 4
+# A decoder drops one leading byte-order mark. Giving it this one spares a text that begins with its own.
+UTF32_MARK = codecs.BOM_UTF32_BE
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -67,6 +72,18 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.turn_end}\E"), ""), read)
 
     def read_learned(self, formatted: Column, loss_spans: Column) -> Column:
-        """All text under the loss mask, unescaped and with nothing in between."""
-        learned = F.transform(loss_spans, lambda span: F.substring(formatted, span.start + 1, span.stop - span.start))
-        return self.unescape(F.array_join(learned, ""))
+        """All text under the loss mask, unescaped and with nothing in between.
+
+        A string is walked from its start for every span that is cut from it. So the spans are cut from an encoding of
+        fixed width instead, and the time stays linear however many turns there are.
+        """
+
+        def cut(wide: Column, span: Column) -> Column:
+            part = F.substring(wide, UTF32_BYTES * span.start + 1, UTF32_BYTES * (span.stop - span.start))
+            return F.decode(F.concat(F.lit(UTF32_MARK), part), "UTF-32")
+
+        def learned(wide: Column) -> Column:
+            return F.array_join(F.transform(loss_spans, lambda span: cut(wide, span)), "")
+
+        # As the argument of a lambda, the text is encoded once and not for every span.
+        return self.unescape(F.transform(F.array(F.encode(formatted, "UTF-32")), learned)[0])
