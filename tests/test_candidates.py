@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import product
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, stated_rows, write_tables
-from twinshelf.operators import candidates
+from twinshelf.operators import candidates, cell_comparison
 from twinshelf.operators.features import FEATURES
 from twinshelf.operators.pairs import split_buckets
 from twinshelf.plans import features
@@ -121,3 +123,39 @@ def test_the_feature_table_describes_both_products(spark, odd_dir, warehouse):
     stored = warehouse.read(layout.PAIR_FEATURES).where("left_id = 123 AND right_id = 3").first()
     assert (stored.left_tokens, stored.left_description) == (["CAMERA", "HUB"], "hub")
     assert (stored.right_manufacturer, stored.right_price) == ("ACME", 95)
+
+
+def test_long_descriptions_take_little_room_in_the_feature_table(spark, tmp_path, warehouse):
+    # Made-up descriptions of random digits, more than a default Parquet dictionary holds.
+    generator = random.Random(5)
+    left = [(number, f"a{number}", generator.randbytes(1_000).hex(), "10", day(0)) for number in range(1_000)]
+    right = [(number, f"b{number}", None, None, "10", day(0)) for number in range(100)]
+    folder = write_tables(tmp_path, left_products=left, right_products=right)
+    assert features.candidate_pair_features(spark, folder, warehouse).count() == 100_000
+    assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 2_000_000
+
+
+@pytest.mark.parametrize("crowded_from", [0, 1_000])
+def test_crowded_and_quiet_buckets_give_the_same_candidates(products, all_pairs, monkeypatch, crowded_from):
+    monkeypatch.setattr(candidates, "CROWDED_FROM", crowded_from)
+    found = candidates.candidate_pairs(products).select("left_id", "right_id", *FEATURES)
+    assert_same_rows(found, [pair["row"] for pair in all_pairs if pair["by_name"] or pair["by_price"]])
+
+
+def test_edit_distances_of_a_cell_count_code_points(monkeypatch):
+    monkeypatch.setattr(cell_comparison, "DISTANCES_AT_ONCE", 50)
+    generator, lengths = random.Random(6), [0, 1, 2, 9, 30, 63, 64, 65] * 2 + [512, 513]
+    own, rivals = (["".join(generator.choices("abß語😀 ", k=length)) for length in lengths] for _ in range(2))
+    expected = [[levenshtein(a, b) if len(a) <= 64 and len(b) <= 512 else -1 for b in rivals] for a in own]
+    assert cell_comparison.edit_distances(pa.array(own), pa.array(rivals)).tolist() == expected
+    for a, b, distance in (("", "", 0), ("a" * 65, "a", -1), ("a", "a" * 513, -1)):
+        assert cell_comparison.edit_distances(pa.array([a]), pa.array([b])).tolist() == [[distance]]
+
+
+def test_word_counts_of_a_cell_add_up_over_portions_of_its_words(monkeypatch):
+    monkeypatch.setattr(cell_comparison, "WORDS_AT_ONCE", 3)
+    generator = random.Random(7)
+    own, rivals = ([generator.sample(["", *"abcdefghij"], size) for size in range(12)] for _ in range(2))
+    shared, either = cell_comparison.word_counts(pa.array(own), pa.array(rivals))
+    assert shared.tolist() == [[len({*a} & {*b}) for b in rivals] for a in own]
+    assert either.tolist() == [[len({*a} | {*b}) for b in rivals] for a in own]
