@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, stated_rows, write_tables
+from tests.support import assert_same_rows, configured, day, stage_totals, stated_rows, write_tables
 from twinshelf.operators import candidates, cell_comparison
 from twinshelf.operators.features import FEATURES
 from twinshelf.operators.pairs import split_buckets
@@ -159,3 +159,13 @@ def test_word_counts_of_a_cell_add_up_over_portions_of_its_words(monkeypatch):
     shared, either = cell_comparison.word_counts(pa.array(own), pa.array(rivals))
     assert shared.tolist() == [[len({*a} & {*b}) for b in rivals] for a in own]
     assert either.tolist() == [[len({*a} | {*b}) for b in rivals] for a in own]
+
+
+def test_the_pairs_of_common_words_are_never_shuffled(spark, tmp_path):
+    left = [(number, f"digital camera a{number}", "zoom lens", "10", day(0)) for number in range(400)]
+    right = [(number, f"digital camera b{number}", "wide lens", None, "99", day(0)) for number in range(400)]
+    folder, found = write_tables(tmp_path, left_products=left, right_products=right), []
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        totals = stage_totals(spark, lambda: found.append(features.text_candidate_pairs(spark, folder).toArrow()))
+    assert len(found[0]) == 400 * 400
+    assert totals["shuffleWriteRecords"] < 400 * 400 / 4
