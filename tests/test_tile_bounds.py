@@ -8,7 +8,7 @@ import pytest
 
 from tests.small_shop import small_shop
 from twinshelf.functions.vectors import from_matrix
-from twinshelf.operators import cosine_join
+from twinshelf.operators import cosine_join, tile_scoring
 from twinshelf.operators.pairs import SideSizes
 from twinshelf.plans.directory import jobs
 
@@ -58,8 +58,26 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
     "name",
     [
         "refresh_warehouse_from_updates",
+        "compare_encoders",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
     jobs()[name](spark, small_shop(tmp_path))
     assert_small(tiles_of_millions)
+
+
+def test_a_nearest_partner_rules_out_worse_ones_in_later_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tile_scoring, "BLOCK_EDGE", 16)
+    vectors = np.random.default_rng(2).standard_normal((3_200, 32))
+    tile = [products("LEFT", vectors[::100]), products("RIGHT", vectors)]
+    found = pa.Table.from_batches(finder(spark, -1, 1).pairs(tile)).to_pylist()
+    nearest = {(pair["left_id"], pair["right_id"]) for pair in found if pair["semantic_similarity"] == 1}
+    assert nearest == {(own, 100 * own) for own in range(32)}
+    assert len(found) < 10 * len(nearest)
+
+
+def test_a_later_tie_emerges_only_with_a_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(cosine_join, "STREAMED_AT_ONCE", 1)
+    copies = products("RIGHT", np.ones((9, 4)))
+    tile = [products("LEFT", np.ones((1, 4))), *(copies.slice(number, 1) for number in (5, 7, 2, 3, 0))]
+    assert pa.Table.from_batches(finder(spark, -1, 1).pairs(tile))["right_id"].to_pylist() == [5, 2, 0]
