@@ -81,3 +81,9 @@ def test_a_later_tie_emerges_only_with_a_smaller_id(spark, monkeypatch):
     copies = products("RIGHT", np.ones((9, 4)))
     tile = [products("LEFT", np.ones((1, 4))), *(copies.slice(number, 1) for number in (5, 7, 2, 3, 0))]
     assert pa.Table.from_batches(finder(spark, -1, 1).pairs(tile))["right_id"].to_pylist() == [5, 2, 0]
+
+
+def test_typed_names_are_looked_up_in_small_tiles(spark, tmp_path, tiles_of_millions):
+    typed = spark.createDataFrame([("TWO WAY RAIO",)], "typed_name string")
+    assert jobs()["look_up_names"](spark, small_shop(tmp_path), typed).first().found_id == 2
+    assert_small(tiles_of_millions)
