@@ -60,6 +60,7 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
         "refresh_warehouse_from_updates",
         "compare_encoders",
         "refresh_matches_incrementally",
+        "build_capped_analytics",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
