@@ -89,3 +89,10 @@ def test_typed_names_are_looked_up_in_small_tiles(spark, tmp_path, tiles_of_mill
     typed = spark.createDataFrame([("TWO WAY RAIO",)], "typed_name string")
     assert jobs()["look_up_names"](spark, small_shop(tmp_path), typed).first().found_id == 2
     assert_small(tiles_of_millions)
+
+
+def test_many_competitors_are_matched_in_small_tiles(spark, tmp_path, tiles_of_millions):
+    folder = small_shop(tmp_path)
+    positions = jobs()["compare_competitors"](spark, folder, {"north": folder, "south": folder})
+    assert positions.where("left_id = 1").first().offer_count == 2
+    assert_small(tiles_of_millions)
