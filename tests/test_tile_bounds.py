@@ -61,6 +61,7 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
         "compare_encoders",
         "refresh_matches_incrementally",
         "build_capped_analytics",
+        "match_from_text",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
