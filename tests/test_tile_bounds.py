@@ -62,6 +62,7 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
         "refresh_matches_incrementally",
         "build_capped_analytics",
         "match_from_text",
+        "confidence_share",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
