@@ -67,6 +67,7 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
         "product_clusters",
         "price_insights_summary",
         "cheaper_retailer",
+        "price_histogram",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
