@@ -72,6 +72,7 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
         "products_under_price",
         "match_kpis",
         "run_saved_searches",
+        "publish_layers",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
