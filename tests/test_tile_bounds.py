@@ -73,6 +73,7 @@ def test_a_task_makes_one_working_copy_of_its_own_vectors(spark):
         "match_kpis",
         "run_saved_searches",
         "publish_layers",
+        "top_undercuts",
     ],
 )
 def test_jobs_match_in_small_tiles(spark, tmp_path, tiles_of_millions, name):
