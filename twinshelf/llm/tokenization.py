@@ -2,8 +2,8 @@
 
 import os
 import string
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
 REMEMBERED_IDS_PER_WORD = 8
 WORDS_PER_CALL = 4096
+WORDS_PER_LINE = 256
 
 # Shows whether a tokenizer drops white space and lets no token reach across it.
 SPACING_PROBE = " It's one\ttwo,\r\n\n  three ! ! 4 5\x0b\x0cend. "
@@ -94,6 +95,37 @@ class WordMemo:
         self._uses = self._uses[kept] - self._uses[kept] // 4
 
 
+class LineEncoder:
+    """Encodes words of letters many to a line, since the library spends as long on starting a text as on one word.
+
+    The ids of a line are cut after the tokens that end a word. Unless these fall on the very bytes where the words end,
+    as they do not if the tokenizer splits or shortens a word, the words of that line are encoded one by one.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], vocabulary: dict[str, int], suffix: str) -> None:
+        self._encode = encode
+        ids = list(vocabulary.values())
+        self._ends_word, self._sizes = np.zeros(max(ids) + 1, bool), np.zeros(max(ids) + 1, np.int32)
+        self._ends_word[ids] = [token.endswith(suffix) for token in vocabulary]
+        self._sizes[ids] = [len(token.removesuffix(suffix)) for token in vocabulary]
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        joined = self._in_lines(list(filter(str.isalpha, words)))
+        single = iter(self._encode(list(filterfalse(str.isalpha, words))))
+        return [next(joined if word.isalpha() else single) for word in words]
+
+    def _in_lines(self, words: list[str]) -> Iterator[list[int]]:
+        lines = [words[start : start + WORDS_PER_LINE] for start in range(0, len(words), WORDS_PER_LINE)]
+        for line, ids in zip(lines, self._encode([" ".join(line) for line in lines])):
+            tokens = np.array(ids, np.intp)
+            ends = np.flatnonzero(self._ends_word[tokens])
+            if np.array_equal(np.cumsum(self._sizes[tokens])[ends], np.cumsum([len(word.encode()) for word in line])):
+                yield from (ids[start:stop] for start, stop in pairwise([0, *(ends + 1).tolist()]))
+            else:
+                yield from self._encode(line)
+
+
 class WordTokenizer:
     """A tokenizer of the `tokenizers` library that drops white space, applied once to each distinct word.
 
@@ -116,7 +148,8 @@ class WordTokenizer:
             raise ValueError("the tokenizer must drop white space and give each word the same ids everywhere")
         plain = [f"{letter}a{letter}{mark}" for letter in LETTERS for mark in MARKS]
         self._simplifies = encode(plain) == encode(_simplified(pa.array(plain)).to_pylist())
-        self._memo = WordMemo(encode)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._memo = WordMemo(LineEncoder(encode, tokenizer.get_vocab(), suffix) if suffix else encode)
 
     def ids(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as unsigned 32-bit numbers."""
