@@ -6,11 +6,12 @@ from fractions import Fraction
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, day, stage_totals, stated_rows, write_tables
+from tests.support import assert_same_rows, configured, day, executed_plan, stage_totals, stated_rows, write_tables
 from twinshelf.operators import candidates, cell_comparison
 from twinshelf.operators.features import FEATURES
 from twinshelf.operators.pairs import split_buckets
@@ -169,3 +170,34 @@ def test_the_pairs_of_common_words_are_never_shuffled(spark, tmp_path):
         totals = stage_totals(spark, lambda: found.append(features.text_candidate_pairs(spark, folder).toArrow()))
     assert len(found[0]) == 400 * 400
     assert totals["shuffleWriteRecords"] < 400 * 400 / 4
+
+
+@pytest.mark.parametrize("letters_at_once", [100, 100_000])
+def test_marked_distances_take_names_of_any_length(monkeypatch, letters_at_once):
+    monkeypatch.setattr(cell_comparison, "LETTERS_AT_ONCE", letters_at_once)
+    generator, lengths = random.Random(8), [0, 1, 7, 64, 65, 0, 130, 512, 513]
+    own, rivals = (
+        [None, "a" * 70, *("".join(generator.choices("abß語😀 ", k=length)) for length in lengths)] for _ in range(2)
+    )
+    marked = np.random.default_rng(8).random((len(own), len(rivals))) < 0.8
+    marked[3], marked[:, 4] = False, False
+    expected = [levenshtein(own[row] or "", rivals[column] or "") for row, column in np.argwhere(marked)]
+    assert cell_comparison.marked_distances(pa.array(own), pa.array(rivals), marked).tolist() == expected
+
+
+def test_long_names_with_many_common_words_leave_their_cells_once_and_scored(spark, tmp_path, monkeypatch):
+    compared, compare = [], candidates.compare_in_cells
+
+    def watched_compare(*arguments):
+        compared.append(compare(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(candidates, "compare_in_cells", watched_compare)
+    names = [f"COMPACT DIGITAL VIDEO CAMERA {'X' * (30 + number)}" for number in range(15)]
+    left = [(number, name, None, "10", day(0)) for number, name in enumerate(names)]
+    right = [(number, name, None, None, "10", day(0)) for number, name in enumerate(names)]
+    found = features.text_candidate_pairs(spark, write_tables(tmp_path, left_products=left, right_products=right))
+    expected = [(a, b, abs(a - b)) for a, b in product(range(15), repeat=2)]
+    for pairs in (found, *compared):
+        assert_same_rows(pairs.select("left_id", "right_id", "name_levenshtein"), expected)
+    assert "levenshtein(" not in executed_plan(compared[0])
