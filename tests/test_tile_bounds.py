@@ -7,10 +7,13 @@ import pyarrow as pa
 import pytest
 
 from tests.small_shop import small_shop
+from tests.support import all_cosines, assert_same_rows, day, ranked, write_tables
 from twinshelf.functions.vectors import from_matrix
-from twinshelf.operators import cosine_join, tile_scoring
+from twinshelf.operators import cosine_join, matching, tile_scoring
+from twinshelf.operators.evaluation import with_partner_floors
 from twinshelf.operators.pairs import SideSizes
 from twinshelf.plans.directory import jobs
+from twinshelf.settings import MatchProfile
 
 MILLIONS = SideSizes(2_000_000, 2_400_000)
 
@@ -109,3 +112,59 @@ def test_many_competitors_are_matched_in_small_tiles(spark, tmp_path, tiles_of_m
     positions = jobs()["compare_competitors"](spark, folder, {"north": folder, "south": folder})
     assert positions.where("left_id = 1").first().offer_count == 2
     assert_small(tiles_of_millions)
+
+
+@pytest.mark.parametrize("loose_share", [0, 0.003, 1])
+def test_each_own_product_gets_all_partners_from_its_own_floor(spark, monkeypatch, loose_share):
+    monkeypatch.setattr(tile_scoring, "BLOCK_EDGE", 16)
+    monkeypatch.setattr(tile_scoring, "LOOSE_BOUND_SHARE", loose_share)
+    generator = np.random.default_rng(3)
+    own = np.tile(generator.standard_normal((10, 300)), (10, 1))
+    rivals = own + generator.standard_normal(own.shape) * generator.uniform(0, 2, (100, 1))
+    floors = [None if number % 7 == 0 else generator.uniform(0.3, 1) for number in range(100)]
+    tile = [products("LEFT", own).append_column("own_floor", pa.array(floors)), products("RIGHT", rivals)]
+    found = pa.Table.from_batches(finder(spark, 0.5, None).pairs(tile)).to_pylist()
+
+    sides = ("LEFT", own), ("RIGHT", rivals)
+    cosines = all_cosines((side, *row) for side, vectors in sides for row in enumerate(vectors))
+    expected = [row[:3] for row in ranked(cosines, 0.5) if row[2] >= (floors[row[0]] or 0)]
+    assert_same_rows((pair.values() for pair in found), expected)
+
+
+def test_a_loose_bound_is_tightened_for_later_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tile_scoring, "BLOCK_EDGE", 100)
+    generator, in_full, outer = np.random.default_rng(4), [], np.outer
+    sparse = generator.standard_normal((4_000, 768)) * (generator.random((4_000, 768)) < 0.05)
+    monkeypatch.setattr(np, "outer", lambda *tails: in_full.append(1) or outer(*tails))
+    pairs = finder(spark, 0.55, None).pairs([products("LEFT", sparse[:100]), products("RIGHT", sparse)])
+    assert sum(map(len, pairs)) == 100
+    assert 0 < len(in_full) < 5
+
+
+def test_confirmed_pairs_never_change_the_nearest_partner(spark):
+    # Confirmed with the nearest product, with one that ties with it, with a far one, an unknown one, and none.
+    own = [("LEFT", number, [1.0, 0.1 * number]) for number in range(1, 6)]
+    rivals = [("RIGHT", 1, [3.0, 1.0]), ("RIGHT", 2, [6.0, 2.0]), ("RIGHT", 3, [-1.0, 0.0])]
+    confirmed = spark.createDataFrame([(1, 1), (1, 1), (1, 3), (2, 2), (3, 3), (4, 9)], "left_id long, right_id long")
+    vectors = spark.createDataFrame(own + rivals, "source_retailer string, product_id long, embedding array<float>")
+    nearest = matching.match_products(with_partner_floors(vectors, confirmed), MatchProfile(-1, 0.7, 0.8, cap=1))
+    expected = [row[:3] for row in ranked(all_cosines(own + rivals), -1, 1)]
+    assert_same_rows(nearest.select("left_id", "right_id", "semantic_similarity"), expected)
+
+
+def test_comparing_encoders_forms_no_pair_below_a_confirmed_partner(spark, tmp_path, monkeypatch):
+    formed, join = [], matching.cosine_join
+
+    def watched_join(*arguments):
+        formed.append(join(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(matching, "cosine_join", watched_join)
+    folder = write_tables(
+        tmp_path,
+        left_products=[(number, f"camera {number}", None, "1", day(0)) for number in range(20)],
+        right_products=[(number, f"camera {number}", None, None, "1", day(0)) for number in range(20)],
+        true_pairs=[(number, number) for number in range(20)],
+    )
+    assert sum(row.correct_picks for row in jobs()["compare_encoders"](spark, folder).collect()) == 2 * 20
+    assert [pairs.count() for pairs in formed] == [20, 20]

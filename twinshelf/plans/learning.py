@@ -10,7 +10,7 @@ from twinshelf.models import category_classifier, pair_matcher, price_model
 from twinshelf.models.encoder import HashingEncoder, learn_word_weights
 from twinshelf.models.holdout import is_held_out
 from twinshelf.operators.embeddings import Encoder, encode_products, input_text
-from twinshelf.operators.evaluation import pick_accuracy, with_truth
+from twinshelf.operators.evaluation import pick_accuracy, with_partner_floors, with_truth
 from twinshelf.operators.features import FEATURE_DETAILS, FEATURES, with_features
 from twinshelf.operators.frames import stack
 from twinshelf.operators.matching import match_products
@@ -97,7 +97,8 @@ def compare_encoders(spark: SparkSession, data_dir: str, encoders: dict[str, Enc
 
     def nearest(name: str, encoder: Encoder) -> DataFrame:
         vectors = encode_products(judged, encoder).select(*PRODUCT_KEY, "embedding").where(is_usable("embedding"))
-        return match_products(vectors, replace(WIDE, floor=-1, cap=1), sizes).withColumn("encoder", F.lit(name))
+        floored = with_partner_floors(checkpoint(vectors), source.true_pairs)
+        return match_products(floored, replace(WIDE, floor=-1, cap=1), sizes).withColumn("encoder", F.lit(name))
 
     picks = stack(nearest(*item) for item in {"default": HashingEncoder(), "tuned": tuned, **(encoders or {})}.items())
     return pick_accuracy(picks.withColumn("held_out", is_held_out("left_id")), source.true_pairs, "encoder", "held_out")
